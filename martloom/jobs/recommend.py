@@ -1,4 +1,4 @@
-"""Writing the recommendation table, and recording what users did with it."""
+"""Writing the recommendation table, recording what users did with it, and expiring it."""
 
 from datetime import datetime
 
@@ -6,22 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martloom.functions.clock import moment
+from martloom.functions.vectors import VECTOR_WIDTH
 from martloom.operators.embedding import DEFAULT_EMBEDDER, Embedder
 from martloom.plans import preference_recommendations, vector_recommendations
+from martloom.plans.preference_recommendations import RECOMMENDATION_LIFE
 from martloom.storage import catalog
-from martloom.storage.table import TableSpec
+from martloom.storage.table import Table
 from martloom.storage.warehouse import Warehouse
 
 
 def _issued(recommendations: DataFrame, now: datetime) -> DataFrame:
-    columns = {
-        "recommend_time": moment(now),
-        "is_clicked": F.lit(0),
-        "is_purchased": F.lit(0),
-        "recommend_reason": F.lit(vector_recommendations.PROFILE_REASON),
-        "profile_text": F.lit(None),
-    }
-    return recommendations.withColumns({name: columns[name] for name in columns if name not in recommendations.columns})
+    if "profile_text" not in recommendations.columns:
+        recommendations = recommendations.withColumn("profile_text", F.lit(None))
+    return recommendations.withColumns({"recommend_time": moment(now), "is_clicked": F.lit(0), "is_purchased": F.lit(0)})
+
+
+def _stored_methods(warehouse: Warehouse) -> list[Table]:
+    return [warehouse[spec] for spec in catalog.RECOMMENDATIONS_BY_METHOD if warehouse[spec].exists()]
 
 
 def recommend_by_preference(portraits: DataFrame, products: DataFrame, warehouse: Warehouse, now: datetime) -> None:
@@ -30,9 +31,11 @@ def recommend_by_preference(portraits: DataFrame, products: DataFrame, warehouse
     warehouse[catalog.PREFERENCE_RECOMMENDATIONS].overwrite(_issued(rows, now))
 
 
-def recommend_by_purchases(order_lines: DataFrame, vectors: DataFrame, warehouse: Warehouse, now: datetime) -> None:
+def recommend_by_purchases(
+    order_lines: DataFrame, vectors: DataFrame, warehouse: Warehouse, now: datetime, width: int = VECTOR_WIDTH
+) -> None:
     """Replace the recommendations that lie near the mean vector of each buyer's purchases."""
-    rows = vector_recommendations.near_purchases_of_all(order_lines, vectors)
+    rows = vector_recommendations.near_purchases_of_all(order_lines, vectors, width=width)
     warehouse[catalog.CENTROID_RECOMMENDATIONS].overwrite(_issued(rows, now))
 
 
@@ -55,13 +58,16 @@ def recommend_by_profile(
         table.merge(rows, replacing=chosen.select("user_id"))
 
 
-def record_feedback(
-    events: DataFrame,
-    order_lines: DataFrame,
-    warehouse: Warehouse,
-    issued_at: datetime,
-    recommendations: TableSpec = catalog.PREFERENCE_RECOMMENDATIONS,
-) -> None:
+def record_feedback(events: DataFrame, order_lines: DataFrame, warehouse: Warehouse, issued_at: datetime) -> None:
     """Flag the stored recommendations of `issued_at` that were clicked or bought during their life."""
-    table = warehouse[recommendations]
-    table.rewrite(preference_recommendations.with_feedback(table.current(), events, order_lines, issued_at))
+    for table in _stored_methods(warehouse):
+        table.rewrite(preference_recommendations.with_feedback(table.current(), events, order_lines, issued_at))
+
+
+def expire_recommendations(warehouse: Warehouse, now: datetime) -> None:
+    """Remove the recommendations whose life has ended."""
+    has_ended = F.col("recommend_time") <= moment(now - RECOMMENDATION_LIFE)
+    for table in _stored_methods(warehouse):
+        stored = table.current()
+        if partitions := table.partitions_of(stored.where(has_ended)):
+            table.rewrite(table.read(partitions).where(~has_ended), partitions)

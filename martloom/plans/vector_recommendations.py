@@ -67,6 +67,17 @@ def _purchase_centroids(purchases: DataFrame, items: DataFrame, width: int) -> D
     return sums.where(is_usable("vector", width))
 
 
+def _nearest_unbought(
+    users: DataFrame, items: DataFrame, purchases: DataFrame, count: int, accuracy: Accuracy
+) -> DataFrame:
+    pair = ["user_id", "product_id"]
+    return (
+        nearest_unseen(users, items, purchases.select(*pair), *pair, count, accuracy)
+        .selectExpr("user_id", "rank", "product_id", "product_name", "score AS recommend_score")
+        .withColumn("recommend_reason", F.lit(PROFILE_REASON))
+    )
+
+
 def near_purchases_of_requested(
     requests: DataFrame, order_lines: DataFrame, vectors: DataFrame, count: int = 10, width: int = VECTOR_WIDTH
 ) -> DataFrame:
@@ -96,8 +107,7 @@ def near_purchases_of_all(
         items=searchable_items(vectors, "product_name", width=width), purchases=_purchases(order_lines)
     )
     centroids = _purchase_centroids(purchases, items, width)
-    found = nearest_unseen(centroids, items, purchases, "user_id", "product_id", count, accuracy)
-    return found.selectExpr("user_id", "rank", "product_id", "product_name", "score AS recommend_score")
+    return _nearest_unbought(centroids, items, purchases, count, accuracy)
 
 
 def profile_texts(purchases: DataFrame) -> DataFrame:
@@ -140,12 +150,7 @@ def near_profiles(
     )
     profiles = materialize(profile_texts(purchases), "profiles")
     queries = profiles.select("user_id", embedder.embed("profile_text").alias("vector"))
-    for_buyers = (
-        nearest_unseen(queries, items, purchases.select("user_id", "product_id"), "user_id", "product_id", count, accuracy)
-        .join(profiles, "user_id")
-        .selectExpr("user_id", "rank", "product_id", "product_name", "score AS recommend_score", "profile_text")
-        .withColumn("recommend_reason", F.lit(PROFILE_REASON))
-    )
+    for_buyers = _nearest_unbought(queries, items, purchases, count, accuracy).join(profiles, "user_id")
     best_sellers = popular.agg(F.collect_list(F.struct("rank", "product_id", "product_name"))).scalar()
     for_others = (
         users.join(profiles, "user_id", "left_anti")

@@ -320,7 +320,7 @@ _RECOMMENDATION = {
 RECOMMENDATIONS = TableSpec(
     "ads", "product_recommend", _RECOMMENDATION | {"method": "string"}, ("method", "user_id", "product_id")
 )
-PREFERENCE_RECOMMENDATIONS, PROFILE_RECOMMENDATIONS, CENTROID_RECOMMENDATIONS = (
+RECOMMENDATIONS_BY_METHOD = tuple(
     TableSpec(
         "ads",
         f"product_recommend/method={method}",
@@ -331,6 +331,7 @@ PREFERENCE_RECOMMENDATIONS, PROFILE_RECOMMENDATIONS, CENTROID_RECOMMENDATIONS =
     )
     for method in ("preference", "profile", "centroid")
 )
+PREFERENCE_RECOMMENDATIONS, PROFILE_RECOMMENDATIONS, CENTROID_RECOMMENDATIONS = RECOMMENDATIONS_BY_METHOD
 
 # vector: embeddings, their index, the document store and its query log.
 
