@@ -177,7 +177,8 @@ def restate_revenue(extract: Extract, change_log: DataFrame, warehouse: Warehous
         lambda: _snapshot_orders(extract, warehouse),
         lambda: warehouse.once("revenue_snapshot", store_starting_view),
     )
-    with cached(_record_order_changes(change_log, warehouse).select("order_date").distinct()) as days:
-        paid = concerning(conform.paid_lines(_current_order_fact(warehouse, now)), days, "order_date")
-        view.merge(rollups.gmv_1d(paid), replacing=days.toDF("dt"))
+    days = _record_order_changes(change_log, warehouse).selectExpr("order_date AS dt").distinct().toArrow()
+    paid = conform.paid_lines(_current_order_fact(warehouse, now))
+    restated = rollups.gmv_1d(paid.where(F.col("order_date").isin(days["dt"].to_pylist())))
+    view.merge(restated, replacing=warehouse.spark.createDataFrame(days))
     return revenue.restatement(before.read(), view.read())

@@ -25,7 +25,11 @@ from martloom.storage.scratch import materialize
 MAX_CELLS = 1 << 18
 
 FIRST_PROBES = 4
-DEFAULT_REACH = 0.4
+
+# How many standard deviations an item's score may exceed that of its centroid. Wide embeddings use far
+# fewer directions than they have values, so a cell's spread is taken to cover only so many.
+REACH_DEVIATIONS = 4
+MAX_SPREAD_DIRECTIONS = 64
 
 
 def root_of_count(items: int) -> int:
@@ -90,10 +94,10 @@ class CellIndex:
 
         return nearest_cells("vector", probes, min_items) if len(self.centroids) else _no_cells()
 
-    def promising_cells(self, floor: Column, reach: float) -> Column:
+    def promising_cells(self, floor: Column) -> Column:
         """The cells that may hold an item scoring at least `floor` for a row's `vector`.
 
-        A cell's items score about as its centroid does, plus at best `reach` times the cell's spread.
+        A cell's items score about as its centroid does, give or take a part of the cell's spread.
         """
         shared = self._shared_cells
 
@@ -101,7 +105,7 @@ class CellIndex:
         def promising_cells(vectors: pa.Array, floors: pa.Array) -> pa.Array:
             centroids, _, spreads = shared.value
             # Floors are rounded scores, so a cell of identical items needs a little leeway too.
-            leeway = reach * spreads + 1e-5
+            leeway = REACH_DEVIATIONS * spreads / min(centroids.shape[1], MAX_SPREAD_DIRECTIONS) ** 0.5 + 1e-5
             pairs = zip(as_unit_matrix(vectors), floors.to_pylist())
             cells = [np.flatnonzero(centroids @ vector + leeway >= least) for vector, least in pairs]
             return pa.array(cells, pa.list_(pa.int32()))
@@ -113,7 +117,7 @@ class CellIndex:
         routed = materialize(queries.withColumn("cells", cells), "probes")
         return top_matches_in_cells(routed.withColumn("cell_id", F.explode("cells")).drop("cells"), self.items, search)
 
-    def search_filtered(self, queries: DataFrame, search: Search, reach: float = DEFAULT_REACH) -> DataFrame:
+    def search_filtered(self, queries: DataFrame, search: Search) -> DataFrame:
         """Cosine search whose conditions may rule out most items, so that no fixed probe count fits.
 
         A first look at the nearest cells gives each query a score to beat. It then searches every cell
@@ -122,7 +126,7 @@ class CellIndex:
         first_cells = self.nearest_cells(F.lit(FIRST_PROBES), F.col("depth"))
         first_look = self.search_cells(queries, first_cells, search)
         floors = first_look.where("rank = depth").select(search.query_key, F.col("score").alias("floor"))
-        cells = F.array_union(first_cells, self.promising_cells(F.coalesce("floor", F.lit(-math.inf)), reach))
+        cells = F.array_union(first_cells, self.promising_cells(F.coalesce("floor", F.lit(-math.inf))))
         return self.search_cells(queries.join(floors, search.query_key, "left"), cells, search)
 
     def probe_yield(self, queries: DataFrame, query_key: str, item_key: str, probes: int) -> DataFrame:

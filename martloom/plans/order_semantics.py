@@ -2,14 +2,14 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martloom.functions.measures import ratio
-from martloom.functions.vectors import vector_sum
 from martloom.operators.embedding import Embedder
-from martloom.operators.scoring import as_matrix, as_unit_matrix
-from martloom.storage.scratch import materialize
+from martloom.operators.scoring import as_matrix
+from martloom.plans.product_vectors import product_text
+from martloom.storage.scratch import materialize_all
 
 # Words in a product's name or description that present it as a gift.
 GIFT_CUES = "(?i)礼品|礼物|礼盒|送礼|送长辈|送朋友|节日|生日|gift"
@@ -18,78 +18,104 @@ GIFT_CUES = "(?i)礼品|礼物|礼盒|送礼|送长辈|送朋友|节日|生日|g
 PROMOTION_DISCOUNT = 0.10
 GIFT_SHARE = 0.5
 
+# Each intent with the sign that an order must show at least faintly to get it.
+INTENT_SIGNS = {"daily": "true", "gift": "gift_share > 0", "promotion": "discount > 0"}
 
-def _order_text() -> Column:
-    # Aggregate. A set drops repeated lines before the shuffle; its size is that of the text it becomes.
-    products = F.sort_array(F.collect_set(F.struct("product_name", "product_id")))
-    return F.array_join(products["product_name"], " ").alias("order_text")
+# Intents differ by small angles, which need more room than the stored vectors have.
+INTENT_EMBEDDER = Embedder(width=256)
 
 
 def order_vectors(order_lines: DataFrame, products: DataFrame, embedder: Embedder) -> DataFrame:
     """Per order with a known product: the sorted names of its products, and their embedding."""
-    named = order_lines.join(products.select("product_id", "product_name"), "product_id")
-    described = named.groupBy("order_id", "user_id", "order_date").agg(_order_text())
-    return described.withColumn("embedding", embedder.embed("order_text"))
+    # A set drops repeated lines before the shuffle, so it never outgrows the text that it becomes.
+    names = F.sort_array(F.collect_set(F.struct("product_name", "product_id")))["product_name"]
+    return (
+        order_lines.join(products.select("product_id", "product_name"), "product_id")
+        .groupBy("order_id", "user_id", "order_date")
+        .agg(F.array_join(names, " ").alias("order_text"))
+        .withColumn("embedding", embedder.embed("order_text"))
+    )
 
 
-def intent_labels(orders: DataFrame, order_lines: DataFrame, products: DataFrame, embedder: Embedder) -> DataFrame:
+def intent_labels(
+    orders: DataFrame, order_lines: DataFrame, products: DataFrame, embedder: Embedder = INTENT_EMBEDDER
+) -> DataFrame:
     """Label every source order 'daily', 'gift' or 'promotion'. `label_basis` says how.
 
     No labelled orders exist, so plain cases serve as examples ('rule'): mostly gift products, a clear
-    discount on list prices, or no sign of either. An order with only weak signs gets the label whose
-    examples' mean vector is closest to its own, among 'daily' and the labels it shows signs of
-    ('vector'). An order without a valid line of a known product is 'daily' ('default').
+    discount on list prices, or no sign of either. An order with only weak signs gets, of the intents
+    that it shows signs of, the one whose examples' mean vector is closest to its own ('vector'). An
+    order without a valid line of a known product is 'daily' ('default').
+
+    An order's vector is the sum of its products' vectors. Similarities to it are then sums over its
+    lines, so the model runs once per product rather than once per order.
     """
-    is_gift = F.concat_ws(" ", "product_name", "description").rlike(GIFT_CUES)
-    catalogue = products.select("product_id", "product_name", F.col("price").alias("list_price"), is_gift.alias("gift"))
-    listed = F.col("quantity") * F.greatest("list_price", "price")
-    mixes = (
-        order_lines.join(catalogue, "product_id")
-        .groupBy("order_id")
-        .agg(
-            _order_text(),
-            F.avg(F.col("gift").cast("int")).alias("gift_share"),
-            ratio(F.sum(listed - F.col("amount")), F.sum(listed)).alias("discount"),
+    mixes, vectors = materialize_all(
+        mixes=_product_mixes(order_lines, products),
+        vectors=products.select("product_id", embedder.embed(product_text()).alias("vector")),
+    )
+    lines = order_lines.select("order_id", "product_id").join(mixes, "order_id")
+    leanings = _leanings(lines.where("plain_label IS NOT NULL"), vectors, embedder.width)
+
+    choices = [
+        F.when(F.expr(sign), F.struct(F.sum(intent).alias("leaning"), F.lit(intent).alias("label")))
+        for intent, sign in INTENT_SIGNS.items()
+    ]
+    closest = (
+        lines.where("plain_label IS NULL")
+        .join(leanings, "product_id")
+        .groupBy("order_id", "gift_share", "discount")
+        .agg(F.array_max(F.array(*choices))["label"].alias("closest_label"))
+        .select("order_id", "closest_label")
+    )
+    basis = F.when(F.isnotnull("plain_label"), "rule").when(F.isnotnull("closest_label"), "vector").otherwise("default")
+    return (
+        orders.join(mixes, "order_id", "left")
+        .join(closest, "order_id", "left")
+        .select(
+            "order_id",
+            "user_id",
+            F.col("order_time").cast("date").alias("order_date"),
+            F.coalesce("plain_label", "closest_label", F.lit("daily")).alias("intent_label"),
+            basis.alias("label_basis"),
+            "gift_share",
+            "discount",
         )
     )
-    gift_share, discount = F.col("gift_share"), F.col("discount")
+
+
+def _product_mixes(order_lines: DataFrame, products: DataFrame) -> DataFrame:
+    is_gift = F.concat_ws(" ", "product_name", "description").rlike(GIFT_CUES).cast("int")
+    catalogue = products.select("product_id", F.col("price").alias("list_price"), is_gift.alias("is_gift"))
+    listed = F.col("quantity") * F.greatest("list_price", "price")
+    gift_share, discount = F.avg("is_gift"), ratio(F.sum(listed - F.col("amount")), F.sum(listed))
     plain_label = (
         F.when(gift_share >= GIFT_SHARE, "gift")
         .when(discount >= PROMOTION_DISCOUNT, "promotion")
         .when((gift_share == 0) & (discount == 0), "daily")
     )
-    mixes = mixes.withColumns({"plain_label": plain_label, "vector": embedder.embed("order_text")})
-    mixes = materialize(mixes.drop("order_text"), "order-mixes")
-
-    signs = {"daily": F.lit(True), "gift": gift_share > 0, "promotion": discount > 0}
-    labelled = mixes.select(
-        "order_id",
-        F.coalesce("plain_label", _closest_label(mixes, signs, embedder.width)).alias("intent_label"),
-        F.when(F.isnull("plain_label"), "vector").otherwise("rule").alias("label_basis"),
-        "gift_share",
-        "discount",
-    )
     return (
-        orders.selectExpr("order_id", "user_id", "date(order_time) AS order_date")
-        .join(labelled, "order_id", "left")
-        .fillna({"intent_label": "daily", "label_basis": "default"})
+        order_lines.join(catalogue, "product_id")
+        .groupBy("order_id")
+        .agg(gift_share.alias("gift_share"), discount.alias("discount"), plain_label.alias("plain_label"))
     )
 
 
-def _closest_label(mixes: DataFrame, allowed: dict[str, Column], width: int) -> Column:
-    examples = mixes.where("plain_label IS NOT NULL").groupBy("plain_label")
-    sums = examples.agg(vector_sum("vector", width).alias("vector")).toArrow()
-    if not len(sums):
-        return F.lit(None)
-    labels, directions = sums["plain_label"].to_pylist(), as_unit_matrix(sums["vector"])
-
-    @F.arrow_udf("array<double>")
-    def label_similarities(vectors: pa.Array) -> pa.Array:
-        return pa.array(list(np.round(as_matrix(vectors) @ directions.T, 9)))
-
-    similarities = label_similarities("vector")
-    choices = [
-        F.when(allowed[label], F.struct(similarities[position].alias("similarity"), F.lit(label).alias("label")))
-        for position, label in enumerate(labels)
-    ]
-    return F.array_max(F.array(*choices))["label"]
+def _leanings(example_lines: DataFrame, vectors: DataFrame, width: int) -> DataFrame:
+    """Per product and intent: its cosine, in millionths, with the mean vector of the intent's examples."""
+    uses = example_lines.groupBy("product_id").agg(
+        *(F.count_if(F.col("plain_label") == intent).alias(intent) for intent in INTENT_SIGNS)
+    )
+    elements = vectors.join(uses, "product_id").select(*INTENT_SIGNS, F.posexplode("vector").alias("position", "value"))
+    sums = elements.groupBy("position").agg(*(F.sum(F.col(intent) * F.col("value")) for intent in INTENT_SIGNS))
+    directions = np.zeros((width, len(INTENT_SIGNS)))
+    for position, *totals in sums.collect():
+        directions[position] = totals
+    directions /= np.maximum(np.linalg.norm(directions, axis=0), np.finfo(float).tiny)
+
+    @F.arrow_udf("array<bigint>")
+    def cosines(batch: pa.Array) -> pa.Array:
+        return pa.array(list(np.rint(as_matrix(batch) @ directions * 1e6).astype(np.int64)))
+
+    leaning = cosines("vector")
+    return vectors.select("product_id", *(leaning[place].alias(intent) for place, intent in enumerate(INTENT_SIGNS)))

@@ -16,6 +16,8 @@ LOGGED_TEXT_LENGTH = 500
 LOGGED_FILTERS = ("source_type", "tags", "date_from", "date_to", "author")
 CACHE_LIFETIME = timedelta(hours=1)
 
+_FILTERS_AS_JSON = {"ignoreNullFields": "true", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 
 def query_id() -> Column:
     """A request's id in the log. It follows from the request, so a rerun recognises what it has logged."""
@@ -30,7 +32,7 @@ def entries(requests: DataFrame, answers: DataFrame, latency: timedelta) -> Data
         query_id(),
         F.left("query_text", F.lit(LOGGED_TEXT_LENGTH)).alias("query_text"),
         "query_vector",
-        F.to_json(filters, {"ignoreNullFields": "true"}).alias("filters"),
+        F.to_json(filters, _FILTERS_AS_JSON).alias("filters"),
         "top_k",
         F.coalesce("results", F.lit(0)).cast("int").alias("result_count"),
         F.lit(latency // timedelta(milliseconds=1)).alias("latency_ms"),

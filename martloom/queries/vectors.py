@@ -99,7 +99,7 @@ def semantic_order(spark: SparkSession, source_dir: str, embedder: Embedder = DE
     return shop.stored(catalog.ORDER_VECTORS)
 
 
-def order_intent_labels(spark: SparkSession, source_dir: str, embedder: Embedder = DEFAULT_EMBEDDER) -> DataFrame:
+def order_intent_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Label every order as a daily, gift or promotion purchase, from its product mix and vector."""
     shop = Shop(spark, source_dir)
-    return order_semantics.intent_labels(shop["ods_order_info"], shop.order_lines, shop.products, embedder)
+    return order_semantics.intent_labels(shop["ods_order_info"], shop.order_lines, shop.products)
