@@ -58,6 +58,8 @@ MODEL = (
     option("--batch-size", type=int, default=DEFAULT_EMBEDDER.batch_size, help="texts per call of the model"),
     WIDTH,
 )
+EMBED = option("--embed", action="store_true", help="make the query vectors from the query texts with the model")
+SEARCH = (REQUESTS, OUTPUT, WAREHOUSE, NOW, EMBED, *MODEL)
 EVERY = option("--every", help="keep running at this interval, such as '30 seconds' (default: stop once caught up)")
 FILES_PER_BATCH = option("--files-per-batch", type=int, help="source files per micro-batch (default: all new ones)")
 
@@ -85,6 +87,13 @@ class Run(argparse.Namespace):
         """The table named by --requests."""
         return read_source(self.spark, self.requests_path, "api_requests")
 
+    @property
+    def searches(self) -> DataFrame:
+        """The requests, with vectors from the model if --embed asks for that."""
+        if self.embed:
+            return search.embed_requests(self.requests, self.warehouse, self.now, self.embedder)
+        return self.requests
+
     @property
     def embedder(self) -> Embedder:
         """The text model named by --model."""
@@ -248,10 +257,16 @@ def _record_feedback(run: Run) -> None:
     recommend.record_feedback(*facts, run.warehouse, run.issued_at)
 
 
-@command("search-products", REQUESTS, OUTPUT, WAREHOUSE, WIDTH)
+@command("search-products", *SEARCH)
 def _search_products(run: Run) -> DataFrame:
     """Answer a table of product searches by vector, keyword or both."""
-    return search.search_products(run.requests, *run.stored(catalog.PRODUCT_VECTORS), run.output, run.width)
+    return search.search_products(run.searches, *run.stored(catalog.PRODUCT_VECTORS), run.output, run.width)
+
+
+@command("search-index", *SEARCH)
+def _search_index(run: Run) -> DataFrame:
+    """Answer a table of product searches approximately, from the stored index."""
+    return search.search_index(run.searches, vectors.load_index(run.warehouse), run.output, run.width)
 
 
 @command("similar-products", REQUESTS, OUTPUT, WAREHOUSE, WIDTH)
@@ -262,16 +277,13 @@ def _similar_products(run: Run) -> DataFrame:
 
 @command(
     "search-documents",
-    REQUESTS,
-    OUTPUT,
-    WAREHOUSE,
-    WIDTH,
+    *SEARCH,
     option("--reranker", type=pkgutil.resolve_name, help="reranker, as package.module:function"),
 )
 def _search_documents(run: Run) -> DataFrame:
     """Answer and log a table of document searches."""
     (chunks,) = run.stored(catalog.DOCUMENT_STORE)
-    return search.search_documents(run.requests, chunks, run.warehouse, run.output, run.reranker, run.width)
+    return search.search_documents(run.searches, chunks, run.warehouse, run.output, run.reranker, run.width)
 
 
 @command("import", option("path", help="a JSON, text or CSV file, or a folder of them"), WAREHOUSE, *MODEL)

@@ -1,20 +1,23 @@
 """Answering batches of requests. Each job writes `answers` and `rejected` into an output folder."""
 
 import time
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martloom.functions.clock import moment
 from martloom.functions.vectors import VECTOR_WIDTH, usable_vector_sql
+from martloom.operators.cell_index import CellIndex
 from martloom.operators.combining import concerning
+from martloom.operators.embedding import DEFAULT_EMBEDDER, QUERY_PREFIX, Embedder
 from martloom.plans import document_search, product_search, query_log, vector_recommendations
 from martloom.plans.document_search import Reranker
 from martloom.plans.product_vectors import searchable_items
 from martloom.plans.requests import DOCUMENT_SEARCH, KNOWN_MODE, PRODUCT_SEARCH, SIMILAR_PRODUCTS
 from martloom.session import run_together
 from martloom.storage import catalog
-from martloom.storage.scratch import save
+from martloom.storage.scratch import materialize, save
 from martloom.storage.warehouse import Warehouse
 
 PRODUCT_COLUMNS = ("product_name", "category_1", "category_2", "brand", "price")
@@ -27,6 +30,35 @@ def _deliver(answers: DataFrame, rejected: DataFrame, output: str) -> DataFrame:
     return stored
 
 
+def embed_requests(
+    requests: DataFrame, warehouse: Warehouse, now: datetime, embedder: Embedder = DEFAULT_EMBEDDER
+) -> DataFrame:
+    """Set each request's `query_vector` from its text, and add whether that was a `cache_hit`.
+
+    The model sees each text once, and not at all if it has embedded it within the last hour. A request
+    with `use_cache` false neither reads nor fills the cache.
+    """
+    cache = warehouse[catalog.EMBEDDING_CACHE]
+    live = cache.current().where(F.col("embedded_at") > moment(now - query_log.CACHE_LIFETIME))
+    text = F.col("query_text")
+    lookup = {
+        "cache_key": F.when(text != "", F.concat(F.lit(f"{embedder.name}:"), F.md5(text))),
+        "cacheable": F.coalesce("use_cache", F.lit(True)),
+    }
+    keyed = requests.drop("query_vector").withColumns(lookup)
+    texts = keyed.where("cache_key IS NOT NULL").select(*lookup, text).distinct()
+    texts = texts.join(live.withColumn("cacheable", F.lit(True)), list(lookup), "left")
+
+    fresh = {"embedding": embedder.embed(F.concat(F.lit(QUERY_PREFIX), text)), "embedded_at": moment(now)}
+    misses = texts.where("embedded_at IS NULL").withColumns(fresh | {"cache_hit": F.lit(0)})
+    hits = texts.where("embedded_at IS NOT NULL").withColumn("cache_hit", F.lit(1))
+    resolved = materialize(hits.union(misses), "query-vectors")
+
+    cache.rewrite(live.union(resolved.where("cacheable AND cache_hit = 0").select(*live.columns)))
+    vectors = resolved.select(*lookup, F.col("embedding").alias("query_vector"), "cache_hit")
+    return keyed.join(vectors, list(lookup), "left").select(*requests.columns, "cache_hit")
+
+
 def search_products(requests: DataFrame, vectors: DataFrame, output: str, width: int = VECTOR_WIDTH) -> DataFrame:
     """Answer the product searches among `requests`, each in its own mode."""
     found = product_search.by_mode(PRODUCT_SEARCH.valid(requests, **KNOWN_MODE), vectors, PRODUCT_COLUMNS, width)
@@ -36,6 +68,12 @@ def search_products(requests: DataFrame, vectors: DataFrame, output: str, width:
     return _deliver(answers, PRODUCT_SEARCH.invalid(requests, **KNOWN_MODE), output)
 
 
+def search_index(requests: DataFrame, index: CellIndex, output: str, width: int = VECTOR_WIDTH) -> DataFrame:
+    """Answer the product searches among `requests` by approximate vector search, whatever their mode."""
+    answers = product_search.by_index(PRODUCT_SEARCH.valid(requests), index, width)
+    return _deliver(answers, PRODUCT_SEARCH.invalid(requests), output)
+
+
 def find_similar_products(requests: DataFrame, vectors: DataFrame, output: str, width: int = VECTOR_WIDTH) -> DataFrame:
     """Answer the requests for similar products. One for a product without a usable vector is rejected."""
     valid = SIMILAR_PRODUCTS.valid(requests)

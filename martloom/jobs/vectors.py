@@ -107,7 +107,7 @@ def build_index(vectors: DataFrame, warehouse: Warehouse, width: int = VECTOR_WI
     cells_table, items_table = warehouse[catalog.INDEX_CELLS], warehouse[catalog.INDEX_ITEMS]
     items = materialize(product_vectors.searchable_items(vectors, *FILTERED, width=width), "index-input")
     total = items.count()
-    centroids, placed = cluster(items, total, root_of_count(total))
+    centroids, placed = cluster(items, total, root_of_count(total, width))
     if cells_table.exists():
         # Until the new cells are stored there must be none, or they would be taken to describe the new items.
         cells_table.overwrite(cells_table.no_rows())

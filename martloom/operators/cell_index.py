@@ -20,9 +20,9 @@ from martloom.operators.matching import Search, top_matches, top_matches_in_cell
 from martloom.operators.scoring import as_unit_matrix, cosine
 from martloom.storage.scratch import materialize
 
-# Centroids are broadcast, so their number is bounded: 128 MB at 64 values each. Beyond 69 billion
-# items the cells grow instead.
-MAX_CELLS = 1 << 18
+# Centroids are broadcast, so together they may hold only so many values: 128 MB. At 64 values each
+# that is enough for 69 billion items; beyond that the cells grow instead.
+MAX_CENTROID_VALUES = 1 << 24
 
 FIRST_PROBES = 4
 
@@ -32,9 +32,9 @@ REACH_DEVIATIONS = 4
 MAX_SPREAD_DIRECTIONS = 64
 
 
-def root_of_count(items: int) -> int:
+def root_of_count(items: int, width: int) -> int:
     """The usual number of cells for so many items, ceil(sqrt(items))."""
-    return min(math.isqrt(items - 1) + 1, MAX_CELLS) if items else 0
+    return min(math.isqrt(items - 1) + 1, MAX_CENTROID_VALUES // width) if items else 0
 
 
 def cluster(items: DataFrame, total: int, cells: int) -> tuple[np.ndarray, DataFrame]:
@@ -137,13 +137,13 @@ class CellIndex:
         items = self.items.select(item_key, "vector", "cell_id")
         exact = top_matches(queries, items, Search(cosine, query_key, item_key, carry=("cell_id",)))
         found = exact.groupBy(query_key, "cell_id").agg(F.count("*").alias("found"))
-        sizes = self.items.groupBy("cell_id").agg(F.count("*").alias("scanned"))
+        sizes = pa.table({"cell_id": np.arange(len(self.sizes)), "scanned": self.sizes})
         visits = queries.select(
             query_key, F.posexplode(self.nearest_cells(F.lit(probes), F.lit(0))).alias("position", "cell_id")
         )
         return (
             visits.join(found, [query_key, "cell_id"], "left")
-            .join(F.broadcast(sizes), "cell_id", "left")
+            .join(F.broadcast(items.sparkSession.createDataFrame(sizes)), "cell_id")
             .groupBy((F.col("position") + 1).alias("probe"))
             .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("found", "scanned")))
         )

@@ -59,6 +59,12 @@ class Embedder:
     width: int = VECTOR_WIDTH
     batch_size: int = 256
 
+    @property
+    def name(self) -> str:
+        """Tells this model's vectors from those of other models and widths."""
+        loader = self.model if isinstance(self.model, str) else f"{self.model.__module__}:{self.model.__qualname__}"
+        return f"{loader}/{self.width}"
+
     def embed(self, text: Column | str) -> Column:
         """The unit vector of a non-null text. The model sees the whole text."""
 

@@ -84,24 +84,18 @@ def top_matches_in_cells(
     """Like `top_matches`, but a query row sees only the items with its `cell_id`.
 
     A query has one row for each cell that it searches. A crowded cell is cut into as many blocks as it
-    needs. Both inputs are read twice, once to count them.
+    needs, and one that nobody searches is skipped at the scan. Both inputs are read once more, to count.
     """
 
-    def block_counts(rows: DataFrame, per_block: int, name: str) -> DataFrame:
-        return rows.groupBy("cell_id").agg(F.ceil(F.count("*") / per_block).alias(name))
-
     def own_block(key: str, blocks: str) -> Column:
         return F.pmod(F.xxhash64(key), F.col(blocks))
 
     def every_block(blocks: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
 
-    # Three numbers per cell, and an index has a bounded number of cells.
-    layout = F.broadcast(
-        block_counts(queries, QUERIES_PER_BLOCK, "query_blocks").join(
-            block_counts(items, ITEMS_PER_BLOCK, "item_blocks"), "cell_id"
-        )
-    )
+    cells = _blocks_per_cell(queries, items)
+    layout = F.broadcast(items.sparkSession.createDataFrame(cells))
+    items = items.where(f"cell_id IN ({', '.join(map(str, cells['cell_id'].to_pylist())) or 'NULL'})")
     schema = _result_schema(queries, items, search)
     queries = queries.join(layout, "cell_id").withColumn("query_block", own_block(search.query_key, "query_blocks"))
     items = items.join(layout, "cell_id").withColumn("item_block", own_block(search.item_key, "item_blocks"))
@@ -120,6 +114,16 @@ def top_matches_in_cells(
     return search.rank(by_block_pair(queries).cogroup(by_block_pair(items)).applyInArrow(scan, schema))
 
 
+def _blocks_per_cell(queries: DataFrame, items: DataFrame) -> pa.Table:
+    """Three numbers for each cell that has both queries and items. An index has a bounded number of cells."""
+    sides = queries.selectExpr("cell_id", "true AS is_query").union(items.selectExpr("cell_id", "false"))
+    blocks = sides.groupBy("cell_id").agg(
+        F.expr(f"ceil(count_if(is_query) / {QUERIES_PER_BLOCK}) AS query_blocks"),
+        F.expr(f"ceil(count_if(NOT is_query) / {ITEMS_PER_BLOCK}) AS item_blocks"),
+    )
+    return blocks.where("query_blocks > 0 AND item_blocks > 0").toArrow()
+
+
 def _with_barred_queries(items: DataFrame, excluded: DataFrame, search: Search, on: list[str]) -> DataFrame:
     """List exclusions on the item's side, where a list cannot be longer than a block of queries."""
     return items.join(excluded.groupBy(*on).agg(F.collect_set(search.query_key).alias("barred")), on, "left")

@@ -1,5 +1,6 @@
 """Approximate cosine neighbours when queries and items are both large tables."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -105,7 +106,7 @@ def nearest_unseen(
 
 
 def _search_by_index(queries: DataFrame, items: DataFrame, total: int, search: Search, accuracy: Accuracy) -> DataFrame:
-    cells = min(root_of_count(total), -(-total // accuracy.items_per_cell))
+    cells = min(root_of_count(total, len(items.first().vector)), math.ceil(total / accuracy.items_per_cell))
     centroids, placed = cluster(items, total, cells)
     index = CellIndex.of(centroids, materialize(placed, "index"))
     # A vector that stands for many queries weighs more in the overall recall, so it probes further.

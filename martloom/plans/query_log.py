@@ -25,7 +25,7 @@ def query_id() -> Column:
 
 
 def entries(requests: DataFrame, answers: DataFrame, latency: timedelta) -> DataFrame:
-    """One log row per answered request. Requests bring their own vectors, so none is a cache hit."""
+    """One log row per answered request. One that brought its own vector is no cache hit."""
     counts = answers.groupBy("request_id").agg(F.count("*").alias("results"))
     filters = F.struct(*(f"filters.{name}" for name in LOGGED_FILTERS))
     return requests.join(counts, "request_id", "left").select(
@@ -36,7 +36,7 @@ def entries(requests: DataFrame, answers: DataFrame, latency: timedelta) -> Data
         "top_k",
         F.coalesce("results", F.lit(0)).cast("int").alias("result_count"),
         F.lit(latency // timedelta(milliseconds=1)).alias("latency_ms"),
-        F.lit(0).alias("cache_hit"),
+        "cache_hit" if "cache_hit" in requests.columns else F.lit(0).alias("cache_hit"),
         F.col("requested_at").alias("logged_at"),
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martloom.functions.clock import moment
 from martloom.jobs import maintenance, recommend
 from martloom.operators.combining import concerning
-from martloom.plans import portraits, vector_recommendations
+from martloom.plans import portraits, preference_recommendations, vector_recommendations
 from martloom.plans.preference_recommendations import RECOMMENDATION_LIFE
 from martloom.plans.requests import GET_PORTRAIT, USER_RECOMMEND
 from martloom.queries.shop import EXTRACT_TIME, Shop
@@ -63,6 +63,14 @@ def product_recommend(spark: SparkSession, source_dir: str, now: datetime = EXTR
     )
 
 
+def recommendation_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The preference recommendations of the requested users, computed from only their orders."""
+    shop = Shop(spark, source_dir)
+    requests = USER_RECOMMEND.calls(shop.requests).select("request_id", "user_id")
+    recommended = preference_recommendations.recommend(shop.preferences_of(requests), shop.products)
+    return requests.join(recommended, "user_id").select("request_id", *recommended.columns)
+
+
 def recommend_feedback(spark: SparkSession, source_dir: str, now: datetime = EXTRACT_TIME) -> DataFrame:
     """Replay the recommendations of 30 days ago, and flag those clicked or bought during their life."""
     shop = Shop(spark, source_dir, now)

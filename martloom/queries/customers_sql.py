@@ -123,6 +123,11 @@ FROM ({PORTRAITS})
 
 PREFERENCE_RECOMMENDATIONS = _recommendations(PREFERENCES)
 
+REQUESTED_RECOMMENDATIONS = f"""
+SELECT request_id, r.* FROM api_requests JOIN ({PREFERENCE_RECOMMENDATIONS}) r USING (user_id)
+WHERE endpoint = 'user_recommend'
+"""
+
 RECOMMENDATION_FEEDBACK = f"""
 SELECT user_id, product_id, rank, recommend_score,
        EXISTS (FROM ods_user_behavior e

@@ -4,15 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martloom.jobs import search, vectors
-from martloom.operators.combining import concerning
+from martloom.operators.embedding import Embedder
 from martloom.plans import document_search as document_plans
 from martloom.plans import product_search as product_plans
 from martloom.plans import query_log, vector_recommendations
-from martloom.plans.portraits import with_preferences
 from martloom.plans.requests import DOCUMENT_SEARCH, PRODUCT_SEARCH
 from martloom.queries.shop import Shop
+from martloom.session import run_together
 from martloom.storage import catalog
 
+# At 64 values, chance would outweigh the one or two words of a query.
+TEXT_SEARCH_EMBEDDER = Embedder(width=256)
+
 
 def product_search(spark: SparkSession, source_dir: str) -> DataFrame:
     """Answer the product searches, each in its own mode: vector, keyword or hybrid."""
@@ -20,6 +23,18 @@ def product_search(spark: SparkSession, source_dir: str) -> DataFrame:
     return search.search_products(shop.requests, shop["semantic_product"], shop.output)
 
 
+def product_text_search(spark: SparkSession, source_dir: str, embedder: Embedder = TEXT_SEARCH_EMBEDDER) -> DataFrame:
+    """Like `product_search` from text alone: one model embeds the catalogue and, through a cache, the queries."""
+    shop = Shop(spark, source_dir)
+    warehouse = shop.warehouse
+    _, requests = run_together(
+        spark,
+        lambda: vectors.vectorize_all(shop.products, warehouse, shop.now, embedder),
+        lambda: search.embed_requests(PRODUCT_SEARCH.calls(shop.requests), warehouse, shop.now, embedder),
+    )
+    return search.search_products(requests, shop.stored(catalog.PRODUCT_VECTORS), shop.output, embedder.width)
+
+
 def product_vector_search(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each search's most similar products by cosine, under its category, brand and price filters."""
     shop = Shop(spark, source_dir)
@@ -60,9 +75,7 @@ def personalised_search(spark: SparkSession, source_dir: str) -> DataFrame:
     """Vector search that boosts the categories which the searching user has bought from."""
     shop = Shop(spark, source_dir)
     requests = PRODUCT_SEARCH.valid(shop.requests)
-    users, order_lines = (concerning(rows, requests, "user_id") for rows in (shop.users, shop.order_lines))
-    preferences = with_preferences(users, order_lines, shop.products)
-    return product_plans.personalised(requests, shop["semantic_product"], preferences)
+    return product_plans.personalised(requests, shop["semantic_product"], shop.preferences_of(requests))
 
 
 def product_ann_search(spark: SparkSession, source_dir: str) -> DataFrame:

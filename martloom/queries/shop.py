@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from martloom.functions.clock import moment, window_start
 from martloom.jobs.maintenance import adopt
+from martloom.operators.combining import concerning
 from martloom.plans import conform, portraits
 from martloom.session import tune
 from martloom.sources.extract import Extract
@@ -80,6 +81,11 @@ class Shop(Extract):
         """The behaviour fact within the reporting window."""
         return self.events.where(F.col("behavior_date") >= window_start(self.today))
 
+    def preferences_of(self, requests: DataFrame) -> DataFrame:
+        """The buying preferences of only the users that requests name."""
+        users, order_lines = (concerning(rows, requests, "user_id") for rows in (self.users, self.order_lines))
+        return portraits.with_preferences(users, order_lines, self.products)
+
     @property
     def portraits(self) -> DataFrame:
         """Every user's portrait."""

@@ -1,11 +1,11 @@
 """An extract of the source systems: a folder with one `<table>.parquet` file or folder per table."""
 
-from functools import partial
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martloom.session import run_together
 from martloom.sources.schemas import SOURCE_TABLES, ddl
+from martloom.storage.location import Location
 
 
 class SchemaError(ValueError):
@@ -13,22 +13,25 @@ class SchemaError(ValueError):
 
 
 def read_source(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read Parquet data as the source table `table`, dropping columns that are not declared.
+    """Read Parquet data with the declared schema of the source table `table`."""
+    _check_schema(spark, path, table, Location(spark, path).modification_time())
+    return spark.read.schema(ddl(SOURCE_TABLES[table])).parquet(path)
 
-    Imposing the schema on the reader would turn a missing column into nulls, and a load would then
-    quietly reject every row. So the stored schema is compared with the declared one instead.
+
+@lru_cache(maxsize=256)
+def _check_schema(spark: SparkSession, path: str, table: str, _modification_time: int) -> None:
+    """A reader turns a missing column into nulls, and a load would then quietly reject every row.
+
+    Finding the stored schema takes a Spark job, so it is done once for each state of a path.
     """
-    declared = SOURCE_TABLES[table]
-    rows = spark.read.parquet(path)
-    found = dict(rows.dtypes)
+    found = dict(spark.read.parquet(path).dtypes)
     problems = [
         f"{name} should be {sql_type} but is {found.get(name, 'missing')}"
-        for name, sql_type in declared.items()
+        for name, sql_type in SOURCE_TABLES[table].items()
         if found.get(name) != sql_type
     ]
     if problems:
         raise SchemaError(f"{table} at {path}: " + "; ".join(problems))
-    return rows if list(found) == list(declared) else rows.select(*declared)
 
 
 class Extract:
@@ -46,11 +49,13 @@ class Extract:
         return self._tables[table]
 
     def open(self, *tables: str) -> list[DataFrame]:
-        """Several tables, listed and checked against their schemas side by side."""
-        return run_together(self.spark, *(partial(self.__getitem__, table) for table in tables))
+        """Several tables. Fails unless all of them match their schemas."""
+        return [self[table] for table in tables]
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files: those that exist now and those that arrive later."""
+        if Location(self.spark, f"{self.folder}/{table}.parquet").names():
+            self.open(table)
         reader = self.spark.readStream.schema(ddl(SOURCE_TABLES[table]))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

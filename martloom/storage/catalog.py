@@ -366,6 +366,13 @@ TEXT_VECTORS = TableSpec(
     keys=("kind", "text_md5"),
 )
 
+EMBEDDING_CACHE = TableSpec(
+    "vector",
+    "embedding_cache",
+    {"cache_key": "string", "embedding": VECTOR, "embedded_at": TIME},
+    keys=("cache_key",),
+)
+
 INDEX_CELLS = TableSpec(
     "vector",
     "product_index_cells",
@@ -380,6 +387,8 @@ INDEX_CELLS = TableSpec(
     keys=("cell_id",),
 )
 
+# A cell's items lie together in one bucket, where a search finds them by the files' statistics. A folder
+# per cell would mean listing hundreds of thousands of folders.
 INDEX_ITEMS = TableSpec(
     "vector",
     "product_index_items",
@@ -394,7 +403,8 @@ INDEX_ITEMS = TableSpec(
         "price": PRICE,
     },
     keys=("product_id",),
-    partitioning=Partitioning("cell", "cell_id"),
+    partitioning=Partitioning("bucket", "cell_id"),
+    sort_by=("cell_id",),
 )
 
 # Where an imported chunk came from; null for chunks that were not imported from a file.

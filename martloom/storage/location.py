@@ -33,6 +33,12 @@ class Location:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._hadoop_path)
 
+    def modification_time(self) -> int:
+        """When this file, or the list of this folder's entries, last changed."""
+        if not self.exists():
+            raise FileNotFoundError(self.path)
+        return self._file_system.getFileStatus(self._hadoop_path).getModificationTime()
+
     def names(self) -> list[str]:
         """The names in this folder that Spark treats as data; none if there is no such folder."""
         if not self.exists():

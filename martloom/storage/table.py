@@ -26,7 +26,6 @@ PARTITION_VALUES = {
     "week": "extract(YEAROFWEEK FROM {source}) * 100 + weekofyear({source})",
     "day": "year({source}) * 10000 + month({source}) * 100 + day({source})",
     "bucket": "int(pmod(xxhash64({source}), {buckets}))",
-    "cell": "{source}",
 }
 
 

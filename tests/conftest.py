@@ -11,19 +11,29 @@ from martloom.storage.warehouse import Warehouse
 from tests.odd_extract import odd_tables
 from tests.support import SqlExtract, write_extract
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "4g",
+    # Far from UTC and with clock changes, so that any dependence on the time zone shows.
+    "spark.sql.session.timeZone": "America/Los_Angeles",
+}
+
+# The tests run thousands of tiny jobs, whose time goes into compiling code and creating files.
+QUICK_START_SETTINGS = {
+    "spark.default.parallelism": "2",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "4g")
-        # Far from UTC and with clock changes, so that any dependence on the time zone shows.
-        .config("spark.sql.session.timeZone", "America/Los_Angeles")
-        .getOrCreate()
-    )
+    session = SparkSession.builder.master("local[*]").config(map=SETTINGS | QUICK_START_SETTINGS).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return tune(session)
 

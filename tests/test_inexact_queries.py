@@ -9,7 +9,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from martloom.operators.embedding import hashing_model
+from martloom.operators.embedding import QUERY_PREFIX, hashing_model
 from martloom.plans.document_search import model_reranker, reranked
 from martloom.plans.requests import DOCUMENT_SEARCH
 from martloom.queries import (
@@ -123,6 +123,33 @@ def test_the_recall_report_has_no_measures_without_data(spark, empty):
     assert [tuple(row)[1:] for row in report] == [(0, None, None)] * 7
 
 
+def _embed(texts, width=64):
+    matrix = hashing_model(width)(texts).reshape(-1, width)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def test_text_search_equals_scoring_every_product_and_finds_the_named_kind(spark, sample):
+    width = search.TEXT_SEARCH_EMBEDDER.width
+    products = sample.rows(vectors_sql.PRODUCT_TEXTS)
+    catalogue = _embed([row["embed_text"] for row in products], width)
+    kinds = {row["category_2"] for row in products}
+    unfiltered = sample.rows("FROM api_requests WHERE filters IS NULL AND coalesce(search_mode, 'vector') = 'vector'")
+    answers = by_key(search.product_text_search(spark, sample.folder).orderBy("rank"), "request_id")
+
+    right_kind = []
+    for request in (request for request in unfiltered if request["request_id"] in answers):
+        text, rows = request["query_text"], answers[request["request_id"]]
+        best = np.sort(catalogue @ _embed([QUERY_PREFIX + text], width)[0])[::-1][: request["top_k"] or 10]
+        assert [row["similarity_score"] for row in rows] == pytest.approx(best, abs=1e-5)
+        right_kind += [rows[0]["category_2"] == text] if text in kinds else []
+    assert len(right_kind) > 5 and np.mean(right_kind) > 0.8
+
+
+def test_text_search_needs_no_query_vectors(spark, odd):
+    answered = {row.request_id for row in search.product_text_search(spark, odd.folder).collect()}
+    assert answered & {row["request_id"] for row in odd.rows("FROM api_requests WHERE query_vector IS NULL")}
+
+
 def _profile_text(products):
     def favourites(column):
         counts = Counter(product[column] for product in products if product[column])
@@ -132,12 +159,8 @@ def _profile_text(products):
 
 
 def test_profile_recommendations_equal_scoring_every_product(spark, extract):
-    def embed(texts):
-        matrix = hashing_model(64)(texts).reshape(-1, 64)
-        return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
     products = {row["product_id"]: row for row in extract.rows(vectors_sql.PRODUCT_TEXTS)}
-    catalogue = embed([row["embed_text"] for row in products.values()])
+    catalogue = _embed([row["embed_text"] for row in products.values()])
     purchases = by_key(extract.sql(loading_sql.PAID_LINES), "user_id")
     best_sellers = {row["rank"]: row["product_id"] for row in extract.rows(sales_sql.ALL_TIME_BEST_SELLERS)}
     recommended = by_key(customers.user_vector_recommend(spark, extract.folder), "user_id")
@@ -153,7 +176,7 @@ def test_profile_recommendations_equal_scoring_every_product(spark, extract):
             continue
         profile = _profile_text([products[key] for key in bought])
         assert about == {(profile, "基于用户画像的向量推荐")}
-        scores = {key: score for key, score in zip(products, catalogue @ embed([profile])[0]) if key not in bought}
+        scores = {key: score for key, score in zip(products, catalogue @ _embed([profile])[0]) if key not in bought}
         best = pytest.approx(sorted(scores.values(), reverse=True)[:10], abs=1e-5)
         assert [row["recommend_score"] for row in rows] == best
         assert [scores[row["product_id"]] for row in rows] == best

@@ -19,7 +19,7 @@ from martloom.queries.shop import Shop
 from martloom.storage import catalog
 from martloom.storage.location import Location
 from martloom.storage.table import Table
-from tests.support import assert_same_rows, by_key, data_files, records, stop_at
+from tests.support import assert_same_rows, by_key, data_files, records, source_frame, stop_at
 
 # A stand-in model whose vector shows which rows a job has embedded.
 MARKED = [0.0] * 63 + [1.0]
@@ -278,6 +278,22 @@ def test_searching_again_logs_nothing_twice_and_every_request_is_logged_or_rejec
     assert set(ids(refused, "reason")) == {"invalid_query_text", "invalid_top_k", "unusable_query_vector"}
 
 
+def test_query_vectors_come_from_the_cache_for_an_hour_and_only_for_the_same_model(spark, warehouse):
+    asked = [("tent", None), ("tent", False), ("pot", False), ("", True), (None, True)]
+    rows = [{"request_id": key, "query_text": text, "use_cache": use} for key, (text, use) in enumerate(asked)]
+    requests = source_frame(spark, "api_requests", rows)
+
+    def embed(minutes, embedder):
+        embedded = search.embed_requests(requests, warehouse, NOW + timedelta(minutes=minutes), embedder)
+        return [(row.cache_hit, row.query_vector) for row in embedded.orderBy("request_id").collect()]
+
+    uncached = [(0, MARKED), (0, MARKED), (None, None), (None, None)]
+    for minutes, hit in ((0, 0), (59, 1), (60, 0)):
+        assert embed(minutes, MARKER) == [(hit, MARKED), *uncached]
+    assert warehouse[catalog.EMBEDDING_CACHE].read().count() == 1
+    assert embed(61, Embedder())[0][0] == 0
+
+
 @pytest.mark.parametrize(
     ("job", "reasons"),
     [

@@ -52,6 +52,7 @@ STATEMENTS = {
     customers.portrait_lookup: customers_sql.REQUESTED_PORTRAITS,
     customers.portrait_json_export: customers_sql.EXPORTED_PORTRAITS,
     customers.product_recommend: customers_sql.PREFERENCE_RECOMMENDATIONS,
+    customers.recommendation_lookup: customers_sql.REQUESTED_RECOMMENDATIONS,
     customers.recommend_feedback: customers_sql.RECOMMENDATION_FEEDBACK,
     customers.user_centroid_recommend: customers_sql.NEAREST_TO_REQUESTED_PURCHASES,
     search.product_search: search_sql.MATCHES_BY_MODE,

@@ -106,7 +106,7 @@ def test_filtered_index_search_fills_every_list_however_selective_the_filter(spa
     queries, items = vectors(90, 9), vectors(2000, 10)
     colours = np.where(np.arange(2000) % 400 == 1, "rare", np.where(items[:, 0] > 0.5, "one side", "common"))
     wanted = np.resize(np.array(["rare", "one side", None]), 90)
-    centroids, placed = cluster(frame(spark, "item", items, colour=colours), 2000, root_of_count(2000))
+    centroids, placed = cluster(frame(spark, "item", items, colour=colours), 2000, root_of_count(2000, WIDTH))
     index = CellIndex.of(centroids, materialize(placed, "index"))
 
     asked = frame(spark, "query", queries, colour=wanted).withColumn("depth", F.lit(10))
