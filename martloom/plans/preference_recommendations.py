@@ -7,6 +7,7 @@ ties go to the smaller id. So only the first few products of each liked shelf ca
 list, and an equi-join of users with these shelf fronts gives the exact result.
 """
 
+import itertools
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -30,24 +31,33 @@ CATEGORY_REASON = "根据您对「%s」的偏好推荐"
 BRAND_REASON = "您喜欢的品牌「%s」推荐"
 POPULAR_REASON = "热门商品推荐"
 
-MAX_BROADCAST_SHELF_ROWS = 1_000_000
+# The points that a shelf can be worth, from the most to the least.
+_MATCH_OUTCOMES = itertools.product(*((0, worth) for worth in MATCH_POINTS.values()))
+TIERS = sorted({BASE_POINTS + sum(outcome) for outcome in _MATCH_OUTCOMES}, reverse=True)
+
+MAX_BROADCAST_SHELVES = 250_000
 
 
 def _on_shelves(rows: DataFrame, values: dict[str, Column]) -> DataFrame:
-    """One row for each shelf that can be formed from the given values of each attribute, null being open."""
+    """One row for each `shelf` that can be formed from the given values of each attribute, null being open."""
     for attribute, choices in values.items():
         rows = rows.withColumn(attribute, F.explode(F.array_append(choices, F.lit(None).cast("string"))))
-    return rows
+    return rows.withColumn("shelf", F.struct(*MATCH_POINTS))
 
 
 def _shelf_fronts(products: DataFrame, count: int) -> DataFrame:
-    listed = products.select("product_id", "category_1", "brand", price_range(F.col("price")).alias("price_range"))
+    """Per shelf: its `points`, and as its `front` the ids and names of its first products."""
+    listed = products.withColumn("price_range", price_range(F.col("price")))
     # The front of a broad shelf comes from the fronts of its narrowest ones, so cut these first.
     narrowest = top_per_group(listed, list(MATCH_POINTS), ["product_id"], count)
     shelved = _on_shelves(narrowest, {attribute: F.array(attribute) for attribute in MATCH_POINTS})
-    points = sum(F.isnotnull(attribute).cast("int") * worth for attribute, worth in MATCH_POINTS.items())
-    fronts = top_per_group(shelved, list(MATCH_POINTS), ["product_id"], count)
-    return fronts.select(F.struct(*MATCH_POINTS).alias("shelf"), "product_id", (points + BASE_POINTS).alias("points"))
+    points = sum(F.isnotnull(f"shelf.{attribute}").cast("int") * worth for attribute, worth in MATCH_POINTS.items())
+    return (
+        top_per_group(shelved, ["shelf"], ["product_id"], count)
+        .groupBy("shelf")
+        .agg(F.collect_list(F.struct("product_id", "product_name")).alias("front"))
+        .withColumn("points", points + BASE_POINTS)
+    )
 
 
 def _reason() -> Column:
@@ -62,12 +72,10 @@ def _reason() -> Column:
 
 def recommend(portraits: DataFrame, products: DataFrame, count: int = 7) -> DataFrame:
     """Each user's `count` best products, bought ones included, with a score from 0.1 to 1 and a reason."""
-    fronts = materialize(_shelf_fronts(products, count), "shelves")
-    offers = fronts.join(products, "product_id").select(
-        "product_id", "points", "product_name", _reason().alias("recommend_reason")
-    )
+    shelves = materialize(_shelf_fronts(products, count), "shelves")
+    fronts = shelves.selectExpr("shelf", "points", "front.product_id AS ids")
     # A longer list of shelves is joined by shuffle, where Spark splits the shelves that everyone likes.
-    if fronts.count() <= MAX_BROADCAST_SHELF_ROWS:
+    if shelves.count() <= MAX_BROADCAST_SHELVES:
         fronts = F.broadcast(fronts)
 
     likes = {
@@ -75,18 +83,27 @@ def recommend(portraits: DataFrame, products: DataFrame, count: int = 7) -> Data
         "brand": F.col("prefer_brand"),
         "price_range": F.array("prefer_price_range"),
     }
-    # A portrait fans out to hundreds of candidates. Spreading users first keeps those out of any shuffle.
+    # A portrait fans out to dozens of shelves. Spreading users first keeps those out of any shuffle.
     tasks = int(portraits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    liked = _on_shelves(portraits.repartition(tasks, "user_id"), likes)
-    candidates = (
-        liked.select("user_id", F.struct(*MATCH_POINTS).alias("shelf"))
-        .join(fronts, "shelf")
-        .groupBy("user_id", "product_id")
-        .agg(F.max("points").alias("points"))
+    liked = _on_shelves(portraits.repartition(tasks, "user_id"), likes).join(fronts, "shelf")
+
+    def first_ids(points: int) -> Column:
+        ids = F.flatten(F.collect_list(F.when(F.col("points") == points, F.col("ids"))))
+        return F.slice(F.sort_array(ids), 1, count)
+
+    tiers = {f"tier_{points}": points for points in TIERS}
+    by_tier = liked.groupBy("user_id").agg(*(first_ids(points).alias(name) for name, points in tiers.items()))
+    best = by_tier.select(
+        "*", F.posexplode(F.slice(F.array_distinct(F.concat(*tiers)), 1, count)).alias("position", "product_id")
     )
-    best = top_per_group(candidates, ["user_id"], [F.desc("points"), "product_id"], count)
-    return best.join(offers, ["product_id", "points"]).selectExpr(
-        "user_id", "rank", "product_id", "product_name", "points / 10 AS recommend_score", "recommend_reason"
+    own_tier = F.coalesce(*(F.when(F.array_contains(name, F.col("product_id")), tiers[name]) for name in tiers))
+
+    offers = shelves.select("points", _reason().alias("recommend_reason"), F.inline("front"))
+    return (
+        best.withColumn("points", own_tier)
+        .join(offers, ["product_id", "points"])
+        .withColumns({"rank": F.col("position") + 1, "recommend_score": F.col("points") / 10})
+        .select("user_id", "rank", "product_id", "product_name", "recommend_score", "recommend_reason")
     )
 
 

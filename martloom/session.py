@@ -11,12 +11,15 @@ from pyspark.sql import SparkSession
 # One order, user or product can hold a large part of a fact, so splitting is always worth it here.
 SQL_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
+# Recording the Python call site of every column costs several extra calls to the JVM each.
+START_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 MAX_PARALLEL_ACTIONS = 8
 
 
 def start_session(app_name: str = "martloom") -> SparkSession:
     """Get or start a session. Master and resources come from spark-submit or spark-defaults."""
-    return tune(SparkSession.builder.appName(app_name).getOrCreate())
+    return tune(SparkSession.builder.appName(app_name).config(map=START_SETTINGS).getOrCreate())
 
 
 def tune(spark: SparkSession) -> SparkSession:

@@ -60,7 +60,7 @@ def test_recommendations_are_the_same_when_the_shelves_are_too_many_to_broadcast
     spark, odd, settings, monkeypatch, plan_of
 ):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(preference_recommendations, "MAX_BROADCAST_SHELF_ROWS", 0)
+    monkeypatch.setattr(preference_recommendations, "MAX_BROADCAST_SHELVES", 0)
     shop = Shop(spark, odd.folder)
     recommended = preference_recommendations.recommend(shop.portraits, shop.products)
     assert not re.search("Broadcast|Cartesian", plan_of(recommended))
