@@ -62,6 +62,7 @@ EMBED = option("--embed", action="store_true", help="make the query vectors from
 SEARCH = (REQUESTS, OUTPUT, WAREHOUSE, NOW, EMBED, *MODEL)
 EVERY = option("--every", help="keep running at this interval, such as '30 seconds' (default: stop once caught up)")
 FILES_PER_BATCH = option("--files-per-batch", type=int, help="source files per micro-batch (default: all new ones)")
+STREAM = (SOURCE, WAREHOUSE, EVERY, FILES_PER_BATCH)
 
 
 class Run(argparse.Namespace):
@@ -197,23 +198,22 @@ def _check_sources(run: Run) -> Sequence[DataFrame]:
 @command("diagnose", WAREHOUSE, NOW)
 def _diagnose(run: Run) -> Sequence[DataFrame]:
     """Explain empty or thin rollups from the order fact's dates and statuses."""
-    coverage, days, statuses = monitoring.diagnose(*run.stored(catalog.FACT_ORDER_DETAIL), run.warehouse, run.now.date())
+    (order_lines,) = run.stored(catalog.FACT_ORDER_DETAIL)
+    coverage, days, statuses = monitoring.diagnose(order_lines, run.warehouse, run.now.date())
     return coverage, days.orderBy("dt", ascending=False), statuses
 
 
-@command("vectorize", option("what", nargs="?", default="products", choices=["products", "changed", "orders", "texts"]), WAREHOUSE, NOW, *MODEL)
-def _vectorize(run: Run) -> DataFrame | None:
-    """Embed all products, only the changed ones, all orders, or all document and query texts."""
-    if run.what == "changed":
-        actions = vectors.vectorize_changed(*run.stored(catalog.DIM_PRODUCT), run.warehouse, run.now, run.embedder)
-        return actions.groupBy("action").count()
-    if run.what == "products":
-        vectors.vectorize_all(*run.stored(catalog.DIM_PRODUCT), run.warehouse, run.now, run.embedder)
-    elif run.what == "orders":
-        vectors.vectorize_orders(*run.stored(catalog.FACT_ORDER_DETAIL, catalog.DIM_PRODUCT), run.warehouse, run.embedder)
-    else:
-        vectors.vectorize_texts(*run.stored(catalog.DOCUMENT_STORE, catalog.QUERY_LOG), run.warehouse, run.embedder)
-    return None
+@command("vectorize", WAREHOUSE, NOW, *MODEL)
+def _vectorize(run: Run) -> None:
+    """Embed every product and replace the product vector table."""
+    vectors.vectorize_all(*run.stored(catalog.DIM_PRODUCT), run.warehouse, run.now, run.embedder)
+
+
+@command("vectorize-changed", WAREHOUSE, NOW, *MODEL)
+def _vectorize_changed(run: Run) -> DataFrame:
+    """Embed only the products that are new, reworded or badly stored."""
+    actions = vectors.vectorize_changed(*run.stored(catalog.DIM_PRODUCT), run.warehouse, run.now, run.embedder)
+    return actions.groupBy("action").count()
 
 
 @command("vectorize-requested", REQUESTS, WAREHOUSE, NOW, *MODEL)
@@ -223,6 +223,18 @@ def _vectorize_requested(run: Run) -> None:
     vectors.vectorize_requested(requests, *run.stored(catalog.DIM_PRODUCT), run.warehouse, run.now, run.embedder)
 
 
+@command("vectorize-orders", WAREHOUSE, *MODEL)
+def _vectorize_orders(run: Run) -> None:
+    """Embed the product mix of every order."""
+    vectors.vectorize_orders(*run.stored(catalog.FACT_ORDER_DETAIL, catalog.DIM_PRODUCT), run.warehouse, run.embedder)
+
+
+@command("vectorize-texts", WAREHOUSE, *MODEL)
+def _vectorize_texts(run: Run) -> None:
+    """Embed every distinct document text and logged query text."""
+    vectors.vectorize_texts(*run.stored(catalog.DOCUMENT_STORE, catalog.QUERY_LOG), run.warehouse, run.embedder)
+
+
 @command("build-index", WAREHOUSE, WIDTH)
 def _build_index(run: Run) -> None:
     """Cluster the product vectors into an index for approximate search."""
@@ -320,7 +332,7 @@ def _merge_changes(run: Run) -> DataFrame | None:
     return None
 
 
-@command("stream-changes", option("target", choices=[*DIMENSIONS, "orders"]), SOURCE, WAREHOUSE, NOW, EVERY, FILES_PER_BATCH)
+@command("stream-changes", option("target", choices=[*DIMENSIONS, "orders"]), NOW, *STREAM)
 def _stream_changes(run: Run) -> None:
     """Follow the change log into a dimension or the order fact."""
     arguments = run.source.stream("ods_change_log", run.files_per_batch), run.source, run.warehouse, run.now, run.every
@@ -330,7 +342,7 @@ def _stream_changes(run: Run) -> None:
         change_streams.start_dimension(DIMENSIONS[run.target], *arguments).awaitTermination()
 
 
-@command("stream-view", option("view", choices=["revenue", *VIEW_STREAMS]), SOURCE, WAREHOUSE, EVERY, FILES_PER_BATCH)
+@command("stream-view", option("view", choices=["revenue", *VIEW_STREAMS]), *STREAM)
 def _stream_view(run: Run) -> None:
     """Keep a stored view current as files are added to its source table."""
     if run.view == "revenue":

@@ -44,18 +44,24 @@ def import_files(files: DataFrame, warehouse: Warehouse, embedder: Embedder = DE
     return document_files.file_report(candidates)
 
 
-def sync_wiki(pages: DataFrame, warehouse: Warehouse, now: datetime, embedder: Embedder = DEFAULT_EMBEDDER) -> DataFrame:
+def _as_deleted(chunks: DataFrame, named: DataFrame) -> DataFrame:
+    return concerning(chunks, named, "doc_id").withColumn("is_deleted", F.lit(1))
+
+
+def sync_wiki(
+    pages: DataFrame, warehouse: Warehouse, now: datetime, embedder: Embedder = DEFAULT_EMBEDDER
+) -> DataFrame:
     """Store new and edited pages as one chunk each, and mark unpublished ones deleted. Returns the actions."""
     store = warehouse[catalog.DOCUMENT_STORE]
     stored = store.current()
     plan = materialize(documents.wiki_actions(pages, stored), "wiki-actions")
 
-    written = with_ids(plan.where("action IN ('insert', 'update')"), "insert_seq", ["doc_id"], store.greatest("insert_seq"))
-    chunks = documents.as_chunks(written, embedder, moment(now), F.col("version")).withColumn("source_type", F.lit("wiki"))
-    retired = concerning(stored, plan.where("action = 'delete'"), "doc_id").withColumn("is_deleted", F.lit(1))
+    written = plan.where("action IN ('insert', 'update')").withColumn("source_type", F.lit("wiki"))
+    numbered = with_ids(written, "insert_seq", ["doc_id"], above=store.greatest("insert_seq"))
+    chunks = documents.as_chunks(numbered, embedder, moment(now), F.col("version"))
+    retired = _as_deleted(stored, plan.where("action = 'delete'"))
     store.merge(
-        retired.unionByName(chunks.drop("action"), allowMissingColumns=True),
-        replacing=plan.where("action <> 'none'").select("doc_id"),
+        retired.unionByName(chunks, allowMissingColumns=True), replacing=plan.where("action <> 'none'").select("doc_id")
     )
     return plan.drop("content")
 
@@ -63,7 +69,6 @@ def sync_wiki(pages: DataFrame, warehouse: Warehouse, now: datetime, embedder: E
 def soft_delete(requests: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Mark all chunks and versions of the requested documents as deleted. Returns the rows it changed."""
     store = warehouse[catalog.DOCUMENT_STORE]
-    changed = concerning(store.current().where("is_deleted <> 1"), requests, "doc_id").withColumn("is_deleted", F.lit(1))
-    changed = materialize(changed, "deleted-chunks")
+    changed = materialize(_as_deleted(store.current().where("is_deleted <> 1"), requests), "deleted-chunks")
     store.merge(changed, replacing=changed.select("insert_seq", "created_at"))
     return changed

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from martloom.functions.clock import moment
 from martloom.operators.combining import sum_by_key, union_labelled
-from martloom.operators.ranking import latest_by_key
-from martloom.plans.product_vectors import VERSION
+from martloom.plans.product_vectors import current_items
 from martloom.session import run_together
 from martloom.sources.schemas import TIME
 from martloom.storage import catalog
@@ -39,10 +38,10 @@ def adopt(rows: DataFrame, table: Table) -> None:
 def compact_product_vectors(warehouse: Warehouse) -> DataFrame:
     """Reduce the vector table to each product's newest row. Returns these with their `version_count`."""
     table = warehouse[catalog.PRODUCT_VECTORS]
-    newest = latest_by_key(table.current(), ["product_id"], VERSION, F.count("*").alias("version_count"))
-    newest = materialize(newest, "newest-vectors")
-    table.rewrite(newest)
-    return newest
+    stored = table.current()
+    counts = materialize(stored.groupBy("product_id").agg(F.count("*").alias("version_count")), "version-counts")
+    table.rewrite(current_items(stored))
+    return table.read().join(counts, "product_id")
 
 
 def compact_sums(table: Table) -> None:

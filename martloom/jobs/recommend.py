@@ -18,7 +18,8 @@ from martloom.storage.warehouse import Warehouse
 def _issued(recommendations: DataFrame, now: datetime) -> DataFrame:
     if "profile_text" not in recommendations.columns:
         recommendations = recommendations.withColumn("profile_text", F.lit(None))
-    return recommendations.withColumns({"recommend_time": moment(now), "is_clicked": F.lit(0), "is_purchased": F.lit(0)})
+    flags = {"is_clicked": F.lit(0), "is_purchased": F.lit(0)}
+    return recommendations.withColumns({"recommend_time": moment(now), **flags})
 
 
 def _stored_methods(warehouse: Warehouse) -> list[Table]:

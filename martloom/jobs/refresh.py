@@ -30,7 +30,8 @@ def _stamped(rows: DataFrame, now: datetime) -> DataFrame:
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """`table_name` and `row_count` of each table."""
-    return union_labelled({name: rows.selectExpr("count(*) AS row_count") for name, rows in tables.items()}, "table_name")
+    counts = {name: rows.selectExpr("count(*) AS row_count") for name, rows in tables.items()}
+    return union_labelled(counts, "table_name")
 
 
 def rebuild_rollups(order_lines: DataFrame, warehouse: Warehouse, now: datetime) -> None:

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martloom.functions.vectors import VECTOR_WIDTH
-from martloom.operators.combining import concerning
 from martloom.operators.cell_index import CellIndex, cluster, root_of_count
+from martloom.operators.combining import concerning
 from martloom.operators.embedding import DEFAULT_EMBEDDER, Embedder
 from martloom.operators.scoring import as_matrix
 from martloom.plans import documents, order_semantics, product_vectors, vector_recommendations
@@ -33,7 +33,9 @@ class RequestCounts(NamedTuple):
     failed: int
 
 
-def vectorize_all(products: DataFrame, warehouse: Warehouse, now: datetime, embedder: Embedder = DEFAULT_EMBEDDER) -> None:
+def vectorize_all(
+    products: DataFrame, warehouse: Warehouse, now: datetime, embedder: Embedder = DEFAULT_EMBEDDER
+) -> None:
     """Embed every product and replace the vector table. Without products, or if the model fails, it stays."""
     table = warehouse[catalog.PRODUCT_VECTORS]
     embedder.check(warehouse.spark)

@@ -16,6 +16,7 @@ from martloom.operators.scoring import as_matrix, as_unit_matrix
 from martloom.storage.scratch import cached
 
 SETTLED_GAIN = 0.015
+NEGLIGIBLE_COST = 1e-9
 MAX_ITERATIONS = 100
 WARM_UP_VECTORS_PER_CENTROID = 128
 DISTANCES_PER_MATRIX = 1 << 21
@@ -57,7 +58,7 @@ def _settle(vectors: DataFrame, centroids: np.ndarray) -> np.ndarray:
     cost, moved = _iterate(vectors, centroids)
     for _ in range(MAX_ITERATIONS):
         moved_cost, moved_again = _iterate(vectors, moved)
-        if cost - moved_cost <= SETTLED_GAIN * cost:
+        if cost - moved_cost <= SETTLED_GAIN * cost + NEGLIGIBLE_COST:
             break
         cost, centroids, moved = moved_cost, moved, moved_again
     return centroids

@@ -30,6 +30,7 @@ def cut_points(values: DataFrame, parts: int, accuracy: int = SKETCH_ACCURACY) -
     moved = F.coalesce(
         *(F.when(value <= F.col("highs")[cut - 1], F.greatest(value, F.col("lows")[cut - 1])) for cut in cuts)
     )
+    # The brackets are one row per metric.
     histogram = (
         values.join(F.broadcast(brackets), "metric")
         .groupBy("metric", "total", moved.alias("value"))

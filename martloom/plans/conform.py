@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martloom.functions.clock import moment
 from martloom.functions.measures import AMOUNT, PRICE, money
 from martloom.functions.text import or_empty, sql_list
 from martloom.operators.screening import accepted, rejected

@@ -16,7 +16,7 @@ OLDEST_LABEL = "30天前"
 
 def date_range(order_lines: DataFrame) -> DataFrame:
     """One row: the fact's first and last day and its number of lines."""
-    return order_lines.selectExpr("min(order_date) AS min_date", "max(order_date) AS max_date", "count(*) AS total_count")
+    return order_lines.agg(F.min("order_date"), F.max("order_date"), F.count("*")).toDF("first", "last", "lines")
 
 
 def window_coverage(order_lines: DataFrame, today: date, days: int = WINDOW_DAYS) -> DataFrame:

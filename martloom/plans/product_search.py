@@ -124,7 +124,8 @@ def by_dot_product(requests: DataFrame, vectors: DataFrame, count: int = 10, wid
     """The best products of the whole catalogue by the dot product of the vectors as they are stored."""
     shown = ("product_name", "brand", "category_1", "price")
     search = Search(dot_product, "request_id", "product_id", shown)
-    matches = top_matches(_unfiltered_queries(requests, count, width), searchable_items(vectors, *shown, width=width), search)
+    items = searchable_items(vectors, *shown, width=width)
+    matches = top_matches(_unfiltered_queries(requests, count, width), items, search)
     return _answers(matches, *shown).withColumnRenamed("similarity_score", "similarity")
 
 

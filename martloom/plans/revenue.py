@@ -134,7 +134,7 @@ def layer_top_rows(trade: DataFrame, sales: DataFrame, portraits: DataFrame, cou
     """The leading rows of both rollups, newest day first, and of the portraits, as one list."""
 
     def leading(rows: DataFrame, entity: str, day: str, value: str) -> DataFrame:
-        listed = rows.select(F.col(entity).alias("entity_id"), F.expr(day).alias("dt"), money(value).alias("sort_value"))
+        listed = rows.select(entity, F.expr(day), money(value)).toDF("entity_id", "dt", "sort_value")
         return top_rows(listed, [F.desc("dt"), F.desc("sort_value"), "entity_id"], count)
 
     views = {

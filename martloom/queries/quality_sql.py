@@ -1,6 +1,6 @@
 """The results of `quality` in DuckDB SQL."""
 
-from martloom.queries.loading_sql import EVENTS, ORDER_LINES, PAID, TODAY, WINDOW_START
+from martloom.queries.loading_sql import EVENTS, ORDER_LINES, PAID, PRODUCTS, TODAY, USERS, WINDOW_START
 from martloom.queries.sales_sql import DAILY_TOTALS, PRODUCT_DAYS, USER_DAYS
 
 
@@ -29,16 +29,16 @@ DAILY_METRICS = _union(
     _metric("dwd_layer.fact_order_detail", ORDER_LINES, "null_ratio_user_id", _null_share("user_id"), 0.01),
     _metric("dwd_layer.fact_order_detail", ORDER_LINES, "duplicate_ratio", _REPEATED_LINES, 0.001),
     _metric("dwd_layer.fact_order_detail", ORDER_LINES, "hours_since_last_update", _LOAD_AGE, 24),
-    _metric("dwd_layer.dim_user", "FROM ods_user_info", "row_count", "count(*)", 50),
-    _metric("dwd_layer.dim_user", "FROM ods_user_info", "null_ratio_username", _null_share("username"), 0),
-    _metric("dwd_layer.dim_product", "FROM ods_product_info", "row_count", "count(*)", 50),
-    _metric("dwd_layer.dim_product", "FROM ods_product_info", "null_ratio_product_name", _null_share("product_name"), 0),
+    _metric("dwd_layer.dim_user", USERS, "row_count", "count(*)", 50),
+    _metric("dwd_layer.dim_user", USERS, "null_ratio_username", _null_share("username"), 0),
+    _metric("dwd_layer.dim_product", PRODUCTS, "row_count", "count(*)", 50),
+    _metric("dwd_layer.dim_product", PRODUCTS, "null_ratio_product_name", _null_share("product_name"), 0),
     _metric("dws_layer.trade_user_1d", USER_DAYS, "row_count", "count(*)", 10),
     _metric("dws_layer.trade_user_1d", USER_DAYS, "hours_since_last_update", _LOAD_AGE, 48),
     _metric("dws_layer.product_sale_1d", PRODUCT_DAYS, "row_count", "count(*)", 10),
     _metric("ads_layer.gmv_dashboard", DAILY_TOTALS, "row_count", "count(*)", 1),
     _metric("ads_layer.gmv_dashboard", DAILY_TOTALS, "hours_since_last_update", _LOAD_AGE, 48),
-    _metric("ads_layer.user_portrait", "FROM ods_user_info", "row_count", "count(*)", 10),
+    _metric("ads_layer.user_portrait", USERS, "row_count", "count(*)", 10),
 )
 
 

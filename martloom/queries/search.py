@@ -7,7 +7,7 @@ from martloom.jobs import search, vectors
 from martloom.operators.embedding import Embedder
 from martloom.plans import document_search as document_plans
 from martloom.plans import product_search as product_plans
-from martloom.plans import query_log, vector_recommendations
+from martloom.plans import query_log
 from martloom.plans.requests import DOCUMENT_SEARCH, PRODUCT_SEARCH
 from martloom.queries.shop import Shop
 from martloom.session import run_together

@@ -48,7 +48,8 @@ SELECT product_id, if(product_id IN (SELECT product_id FROM semantic_product), '
        product_name, price, product_name || ' ' || description AS embed_text, {NOW} AS created_at
 FROM requested
 UNION ALL
-SELECT product_id, 'kept', product_name, price, NULL, created_at FROM ({NEWEST_ITEMS}) ANTI JOIN requested USING (product_id)
+SELECT product_id, 'kept', product_name, price, NULL, created_at
+FROM ({NEWEST_ITEMS}) ANTI JOIN requested USING (product_id)
 """
 
 REFRESH_ACTIONS = f"""

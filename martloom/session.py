@@ -11,8 +11,14 @@ from pyspark.sql import SparkSession
 # One order, user or product can hold a large part of a fact, so splitting is always worth it here.
 SQL_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
-# Recording the Python call site of every column costs several extra calls to the JVM each.
-START_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+START_SETTINGS = {
+    # Recording the Python call site of every column costs several extra calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams keep their state for good, so it belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
 
 MAX_PARALLEL_ACTIONS = 8
 

@@ -54,7 +54,9 @@ class Extract:
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files: those that exist now and those that arrive later."""
-        if Location(self.spark, f"{self.folder}/{table}.parquet").names():
+        location = Location(self.spark, f"{self.folder}/{table}.parquet")
+        awaits_first_file = location.exists() and not location.names()
+        if not awaits_first_file:
             self.open(table)
         reader = self.spark.readStream.schema(ddl(SOURCE_TABLES[table]))
         if files_per_batch:

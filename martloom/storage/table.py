@@ -8,6 +8,7 @@ from __future__ import annotations
 import json
 import secrets
 from collections.abc import Collection
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property, partial
@@ -149,7 +150,8 @@ class Table:
             self.append(rows)
             return
         source = self.spec.partitioning.source
-        with cached(rows), cached(rows.select(*self.spec.keys) if replacing is None else replacing) as stale:
+        with nullcontext() if replacing is None else cached(replacing), cached(rows):
+            stale = rows.select(*self.spec.keys) if replacing is None else replacing
             leaving = stale if source in stale.columns else self.read().join(stale, stale.columns, "left_semi")
             touched = self.partitions_of(rows.select(source).union(leaving.select(source)))
             if touched:

@@ -43,8 +43,8 @@ PAUSES = [timedelta(seconds=seconds) for seconds in (0, 0, 1e-6, 900, 1800, 1800
 PRICES = [Decimal(text) for text in ("0", "0.01", "0.02", "19.99", "499.99", "500", "2000", "4999.99", "5000", "-700")]
 CATEGORIES = ["厨具", "户外", "", "\U0001f3d5", "～"]
 BRANDS = ["Velo", "velo", "", "Öko", "a%s"]
-NAMES = ["Velo 汤锅", "VELO 汤锅", "öko 100% tent", "ÖKO a_b", " ", "", 'say "hi"\\\n ', "\U0001f3d5 x.*", "～"]
-QUERIES = [None, "", " ", "velo", "VELO 汤锅", "汤锅　velo\xa0velo", "öko", "%", "a_b", ".*", "锅 ", "x" * 500]
+NAMES = ["Velo 汤锅", "VELO 汤锅", "öko 100% tent", "ÖKO a_b", " ", "", 'say "hi"\\\n\u2028', "\U0001f3d5 x.*", "～"]
+QUERIES = [None, "", " ", "velo", "VELO 汤锅", "汤锅\u3000velo\xa0velo", "öko", "%", "a_b", ".*", "锅 ", "x" * 500]
 QUERIES += ["x" * 501, "\U0001f3d5" * 1000, "y" * 1001, "o " * 12]
 CONTENTS = ["alpha beta", "alpha beta ", "汤锅 velo", "", "\U0001f3d5\U0001f3d5"]
 METADATA = ["{}", '{"ingest_ms": 5}', '{"ingest_ms": 2.5e1}', '{"ingest_ms": "7"}', '{"ingest_ms": null}']
@@ -73,7 +73,7 @@ FILES = {
     "header-only.csv": CSV_HEADER,
     "other-header.csv": f"{CSV_HEADER},more\na,t,c,,,,\n",
     "empty.csv": "",
-    "notes.v2.TXT": "　a\r\n\r\nb\n \nb\r\r\xa0\n\n\n\n\nc\x85\n\na",
+    "notes.v2.TXT": "\u3000a\r\n\r\nb\n \nb\r\r\xa0\n\n\n\n\nc\x85\n\na",
     "long.txt": "\n\n".join(map(str, range(1002))),
     "blank.txt": " \n\n",
     ".txt": "no stem",
@@ -166,7 +166,8 @@ class _Maker:
         )
         lost = self.mostly([{}], *({name: None} for name in fields))
         operation = self.mostly(["insert", "update", "update", "delete"], "ddl", "UPDATE", "update")
-        return {"change_id": change_id, "source_table": table, "op": operation, "commit_time": self.time()} | fields | lost
+        entry = {"change_id": change_id, "source_table": table, "op": operation, "commit_time": self.time()}
+        return entry | fields | lost
 
     def chunk(self):
         doc_id = self.any(*DOC_IDS)

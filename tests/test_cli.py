@@ -81,8 +81,8 @@ def test_vector_commands_with_another_width(spark, run, folders, tmp_path):
     run(f"sync SOURCE NOW {warehouse}")
     for line in (
         "vectorize",
-        "vectorize changed",
-        "vectorize orders",
+        "vectorize-changed",
+        "vectorize-orders",
         "vectorize-requested REQUESTS",
         "build-neighbours",
         "recommend-by-purchases NOW",
@@ -120,9 +120,28 @@ def test_stream_and_change_commands(spark, run, small, tmp_path):
     assert_same_rows(stored[catalog.DIM_PRODUCT].read(), small.sql(incremental_sql.CHANGED_PRODUCTS))
 
 
+def test_document_and_housekeeping_commands(spark, run, small, tmp_path):
+    for line in ("adopt SOURCE", "sync-wiki SOURCE NOW", "delete-documents REQUESTS", "vectorize-texts", "expire NOW"):
+        run(f"{line} --warehouse {tmp_path}")
+    run(f"adopt SOURCE --warehouse {tmp_path}")
+    chunks = Warehouse(spark, tmp_path)[catalog.DOCUMENT_STORE].read().collect()
+    deleted = {row["doc_id"] for row in small.rows("FROM api_requests WHERE endpoint = 'document_delete'")}
+    assert {row.is_deleted for row in chunks if row.doc_id in deleted} == {1}
+    assert min(row.created_at for row in chunks).isoformat() > "2025-03-15T12"
+
+
+def test_one_users_recommendations_and_the_portrait_export(spark, built, run, folders):
+    user = built[catalog.DIM_USER].read().first().user_id
+    run(f"recommend-by-profile WAREHOUSE NOW --user-id {user}")
+    assert [row.user_id for row in built[catalog.PROFILE_RECOMMENDATIONS].read().collect()] == [user] * 10
+    run("export-portraits OUTPUT WAREHOUSE")
+    assert spark.read.json(f"{folders['OUTPUT'][1]}/user_portrait").count() == built[catalog.DIM_USER].read().count()
+
+
 def test_sql_sees_the_tables_and_the_vector_functions(built, run, capsys):
     measures = "cosine_similarity(array(3, 4), array(4, 3)), euclidean_distance(array(3, 4), array(0, 0))"
-    run("sql WAREHOUSE", f"SELECT concat_ws('/', {measures}, max(euclidean_distance(embedding, embedding))) FROM doc_chunks")
+    measures += ", max(euclidean_distance(embedding, embedding))"
+    run("sql WAREHOUSE", f"SELECT concat_ws('/', {measures}) FROM doc_chunks")
     assert "0.96/5.0/0.0" in capsys.readouterr().out
 
 

@@ -187,10 +187,11 @@ def test_reranking_promotes_chunks_that_contain_the_query_words(spark, sample):
     texts = {row["request_id"]: row["query_text"] for row in sample.rows("FROM api_requests")}
 
     def leading_matches(rows):
-        leaders = [row for row in rows if row["rank"] == 1]
-        return sum(word in contents[row["insert_seq"]] for row in leaders for word in set(texts[row["request_id"]].split()))
+        leaders = [(texts[row["request_id"]], contents[row["insert_seq"]]) for row in rows if row["rank"] == 1]
+        return sum(word in content for text, content in leaders for word in set(text.split()))
 
-    before, after = sample.rows(search_sql.DOCUMENT_MATCHES), records(search.document_model_rerank(spark, sample.folder))
+    before = sample.rows(search_sql.DOCUMENT_MATCHES)
+    after = records(search.document_model_rerank(spark, sample.folder))
     lengths = Counter(row["request_id"] for row in before)
     assert Counter(row["request_id"] for row in after) == lengths
     assert all(row["vector_rank"] <= 2 * lengths[row["request_id"]] for row in after)

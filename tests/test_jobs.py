@@ -182,7 +182,8 @@ def test_only_changed_products_are_embedded(shop, odd, warehouse):
     before = {row["product_id"]: row["embedding"] for row in odd.rows(vectors_sql.NEWEST_ITEMS)}
     stored = shop.stored(catalog.PRODUCT_VECTORS)
     assert kept
-    assert all(row.embedding == (before[row.product_id] if row.product_id in kept else MARKED) for row in stored.collect())
+    for row in stored.collect():
+        assert row.embedding == (before[row.product_id] if row.product_id in kept else MARKED)
     assert_same_rows(stored.select("product_id", "price"), shop.products.select("product_id", "price"))
     assert set(ids(vectors.vectorize_changed(shop.products, warehouse, NOW), "action")) == {"keep"}
 
@@ -191,7 +192,8 @@ def test_compacting_twice_drops_nothing_more(shop, odd, warehouse):
     shop.adopt(catalog.PRODUCT_VECTORS)
     maintenance.compact_product_vectors(warehouse)
     assert set(ids(maintenance.compact_product_vectors(warehouse), "version_count")) == {1}
-    assert ids(shop.stored(catalog.PRODUCT_VECTORS), "insert_seq") == ids(odd.sql(vectors_sql.NEWEST_ITEMS), "insert_seq")
+    newest = odd.sql(vectors_sql.NEWEST_ITEMS).select(list(catalog.PRODUCT_VECTORS.columns))
+    assert_same_rows(shop.stored(catalog.PRODUCT_VECTORS), newest)
 
 
 def test_a_stored_index_loads_as_built_and_a_half_built_one_is_refused(shop, warehouse):
@@ -230,7 +232,8 @@ def test_a_file_is_imported_again_only_if_its_content_has_changed(shop, warehous
 def test_after_a_wiki_sync_the_store_mirrors_the_published_pages(spark, sample):
     shop = Shop(spark, sample.folder)
     shop.adopt(catalog.DOCUMENT_STORE)
-    actions = {row.doc_id: row.action for row in documents.sync_wiki(shop["wiki_documents"], shop.warehouse, NOW, MARKER).collect()}
+    plan = documents.sync_wiki(shop["wiki_documents"], shop.warehouse, NOW, MARKER)
+    actions = {row.doc_id: row.action for row in plan.collect()}
     assert set(actions.values()) == {"insert", "update", "delete", "none"}
 
     before = by_key(shop["doc_chunks"].orderBy("insert_seq"), "doc_id")

@@ -35,10 +35,11 @@ def test_a_row_is_either_accepted_or_rejected_for_its_first_broken_rule(spark):
 
 
 def test_the_latest_row_is_taken_whole_also_in_portions(spark):
-    rows = spark.createDataFrame([(1, 1, 1, "old"), (1, 2, 1, "tied"), (1, 2, 2, None), (2, 0, 3, "only")], list("kvst"))
-    portions = [latest_by_key(rows.where(part), ["k"], ["v", "s"]) for part in ("s = 1", "s > 1")]
+    versions = [(1, 1, 1, "old"), (1, 2, 1, "tied"), (1, 2, 2, None), (2, 0, 3, "only")]
+    rows = spark.createDataFrame(versions, "key int, day int, seq int, text string")
+    portions = [latest_by_key(rows.where(part), ["key"], ["day", "seq"]) for part in ("seq = 1", "seq > 1")]
     for candidates in (rows, portions[0].union(portions[1])):
-        latest = latest_by_key(candidates, ["k"], ["v", "s"])
+        latest = latest_by_key(candidates, ["key"], ["day", "seq"])
         assert sorted(map(tuple, latest.collect())) == [(1, 2, 2, None), (2, 0, 3, "only")]
 
 

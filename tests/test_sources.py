@@ -65,7 +65,8 @@ def test_every_odd_file_is_accounted_for(spark, odd):
         "repeated.json": ("json", "ok", 1, 1, 0),
         "nothing.json": ("json", "ok", 0, 0, 0),
         "scalar.json": ("json", "ok", 1, 0, 1),
-        **dict.fromkeys(["cut.json", "two-values.json", "constant.json", "empty.json"], ("json", "unreadable", 0, 0, 0)),
+        **dict.fromkeys(["cut.json", "two-values.json"], ("json", "unreadable", 0, 0, 0)),
+        **dict.fromkeys(["constant.json", "empty.json"], ("json", "unreadable", 0, 0, 0)),
         "plain.csv": ("csv", "ok", 6, 2, 4),
         "no-last-break.CSV": ("csv", "ok", 3, 1, 2),
         "header-only.csv": ("csv", "ok", 0, 0, 0),

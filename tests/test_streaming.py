@@ -107,7 +107,8 @@ def test_query_stats_in_one_run(spark, extract):
     ids=["users", "products"],
 )
 def test_late_changes_neither_overwrite_newer_ones_nor_revive_rows(spark, odd, warehouse, deliver, follower, statement):
-    start = partial(start_dimension, follower, snapshot=Extract(spark, odd.folder), warehouse=warehouse, now=EXTRACT_TIME)
+    snapshot = Extract(spark, odd.folder)
+    start = partial(start_dimension, follower, snapshot=snapshot, warehouse=warehouse, now=EXTRACT_TIME)
     deliver("ods_change_log", start, follower.dimension)
     assert_same_rows(warehouse[follower.dimension].read().drop("is_active"), odd.sql(statement))
 

@@ -14,7 +14,6 @@ from martloom.storage.scratch import materialize
 from tests.support import assert_same_rows, recall, records
 
 WIDTH = 16
-COSINE = Search(cosine, "query", "item")
 USE_INDEX = Accuracy(exhaustive_items=0, items_per_cell=20, trial_queries=150)
 
 
@@ -68,7 +67,8 @@ def test_top_matches_is_exact_with_ties_filters_and_exclusions(spark, monkeypatc
     generator = np.random.default_rng(1)
     queries, items = a_third_are_copies(50, 2), a_third_are_copies(700, 3)
     depth = generator.integers(1, 12, 50, dtype=np.int32)
-    wanted, colours = generator.choice(["red", "rare", "unknown", None], 50), np.array(["red", "blue"] * 349 + ["rare"] * 2)
+    wanted = generator.choice(["red", "rare", "unknown", None], 50)
+    colours = np.array(["red", "blue"] * 349 + ["rare"] * 2)
     barred = generator.random((50, 700)) < np.linspace(0, 1, 50)[:, None]
 
     found = top_matches(
