@@ -13,8 +13,9 @@ from martloom.sources.schemas import OPERATIONAL_TABLES
 from martloom.storage import catalog
 from martloom.storage.warehouse import Warehouse
 
+DIMENSIONS = (catalog.DIM_USER, catalog.DIM_PRODUCT)
 BUILT_TABLES = {
-    "dwd": (catalog.DIM_USER, catalog.DIM_PRODUCT, catalog.FACT_ORDER_DETAIL, catalog.FACT_USER_BEHAVIOR),
+    "dwd": (*DIMENSIONS, catalog.FACT_ORDER_DETAIL, catalog.FACT_USER_BEHAVIOR),
     "dws": (catalog.TRADE_USER_1D, catalog.PRODUCT_SALE_1D, catalog.GMV_VIEW, catalog.CONVERSION_VIEW),
     "ads": (catalog.GMV_DASHBOARD, catalog.USER_PORTRAIT, catalog.RECOMMENDATIONS),
 }
@@ -28,6 +29,10 @@ def build_revenue_tables(warehouse: Warehouse, now: datetime) -> None:
 
 def build_warehouse(extract: Extract, warehouse: Warehouse, now: datetime) -> DataFrame:
     """Build or rebuild all layers, check their quality, and return the row count of every table."""
+    extract.open(*OPERATIONAL_TABLES)
+    # The steps below replace every other table, but would only add to these.
+    for spec in (*DIMENSIONS, *catalog.RECOMMENDATIONS_BY_METHOD):
+        warehouse[spec].truncate()
     sync.load_all(extract, warehouse, now)
     run_together(
         warehouse.spark,

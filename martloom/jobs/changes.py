@@ -20,7 +20,7 @@ from martloom.plans import conform, revenue, rollups
 from martloom.session import run_together
 from martloom.sources.extract import Extract
 from martloom.storage import catalog
-from martloom.storage.scratch import cached
+from martloom.storage.scratch import held
 from martloom.storage.table import TableSpec
 from martloom.storage.warehouse import Warehouse
 
@@ -66,11 +66,6 @@ class Feed:
         """The last change of each key, unless that is a delete."""
         return latest_by_key(history, [self.key], ["change_id"]).where("op <> 'delete'")
 
-    def current_rows(self, snapshot: DataFrame, history: DataFrame) -> DataFrame:
-        """The source table as it is after all changes in `history`."""
-        unchanged = snapshot.join(history.select(self.key).distinct(), self.key, "left_anti")
-        return unchanged.unionByName(self.survivors(history).select(*snapshot.columns))
-
 
 USERS = Feed("ods_user_info", {"user_id": "user_id"}, "user_row", catalog.USER_CHANGES)
 PRODUCTS = Feed("ods_product_info", {"product_id": "product_id"}, "product_row", catalog.PRODUCT_CHANGES)
@@ -99,9 +94,9 @@ class DimensionFollower:
     def apply(self, change_log: DataFrame, warehouse: Warehouse) -> None:
         """Apply any portion of the change log."""
         keys = self.feed.record(change_log, warehouse)
-        history = concerning(warehouse[self.feed.history].read(), keys, self.feed.key)
-        rows = self.conform(self.feed.survivors(history), F.col("commit_time"))
-        warehouse[self.dimension].merge(rows, replacing=keys)
+        survivors = concerning(self.feed.survivors(warehouse[self.feed.history].read()), keys, self.feed.key)
+        dimension = warehouse[self.dimension]
+        dimension.merge(self.conform(survivors, F.col("commit_time")), keys, dimension.partitions_of(keys))
 
 
 USER_DIMENSION = DimensionFollower(USERS, catalog.DIM_USER, sync.load_users, conform.dim_user)
@@ -120,7 +115,8 @@ def _snapshot_orders(extract: Extract, warehouse: Warehouse) -> None:
 
 
 def _every_version(warehouse: Warehouse, snapshot: TableSpec, feed: Feed, *columns: str) -> DataFrame:
-    return warehouse[snapshot].read().selectExpr(*columns).union(warehouse[feed.history].read().selectExpr(*columns))
+    later = warehouse[feed.history].read().selectExpr(*columns).distinct()
+    return warehouse[snapshot].read().selectExpr(*columns).union(later)
 
 
 def _record_order_changes(change_log: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -138,10 +134,20 @@ def _record_order_changes(change_log: DataFrame, warehouse: Warehouse) -> DataFr
     return concerning(dates, affected, "order_id").where("order_date IS NOT NULL").distinct()
 
 
-def _current_order_fact(warehouse: Warehouse, now: datetime) -> DataFrame:
-    lines = LINES.current_rows(warehouse[catalog.LINE_SNAPSHOT].read(), warehouse[LINES.history].read())
-    orders = ORDERS.current_rows(warehouse[catalog.ORDER_SNAPSHOT].read(), warehouse[ORDERS.history].read())
-    return conform.fact_order_detail(lines, orders, now)
+def _current_orders(warehouse: Warehouse, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The chosen orders as they are after all recorded changes."""
+    history = warehouse[ORDERS.history].read()
+    snapshot = choose(warehouse[catalog.ORDER_SNAPSHOT].read())
+    unchanged = snapshot.join(history.select("order_id").distinct(), "order_id", "left_anti")
+    return unchanged.unionByName(choose(ORDERS.survivors(history)).select(*snapshot.columns))
+
+
+def _current_lines(orders: DataFrame, warehouse: Warehouse, now: datetime) -> DataFrame:
+    """The fact rows of `orders` after all recorded changes. Other orders' lines drop out in the first join."""
+    history = warehouse[LINES.history].read()
+    snapshot = conform.fact_order_detail(warehouse[catalog.LINE_SNAPSHOT].read(), orders, now)
+    unchanged = snapshot.join(history.selectExpr("id AS order_detail_id").distinct(), "order_detail_id", "left_anti")
+    return unchanged.unionByName(conform.fact_order_detail(LINES.survivors(history), orders, now))
 
 
 def start_order_fact(extract: Extract, warehouse: Warehouse, now: datetime) -> None:
@@ -155,9 +161,12 @@ def start_order_fact(extract: Extract, warehouse: Warehouse, now: datetime) -> N
 
 def apply_order_changes(change_log: DataFrame, warehouse: Warehouse, now: datetime) -> None:
     """Apply any portion of the change log to the order fact, by building the affected orders' lines anew."""
-    with cached(_record_order_changes(change_log, warehouse)) as affected:
-        rows = concerning(_current_order_fact(warehouse, now), affected, "order_id")
-        warehouse[catalog.FACT_ORDER_DETAIL].merge(rows, replacing=affected)
+    fact = warehouse[catalog.FACT_ORDER_DETAIL]
+    with (
+        held(_record_order_changes(change_log, warehouse), "affected-orders") as affected,
+        held(_current_orders(warehouse, lambda rows: concerning(rows, affected, "order_id")), "orders") as orders,
+    ):
+        fact.merge(_current_lines(orders, warehouse, now), affected.select("order_id"), fact.partitions_of(affected))
 
 
 def restate_revenue(extract: Extract, change_log: DataFrame, warehouse: Warehouse, now: datetime) -> DataFrame:
@@ -178,7 +187,9 @@ def restate_revenue(extract: Extract, change_log: DataFrame, warehouse: Warehous
         lambda: warehouse.once("revenue_snapshot", store_starting_view),
     )
     days = _record_order_changes(change_log, warehouse).selectExpr("order_date AS dt").distinct().toArrow()
-    paid = conform.paid_lines(_current_order_fact(warehouse, now))
-    restated = rollups.gmv_1d(paid.where(F.col("order_date").isin(days["dt"].to_pylist())))
-    view.merge(restated, replacing=warehouse.spark.createDataFrame(days))
+    is_touched = F.col("order_time").cast("date").isin(days["dt"].to_pylist())
+    with held(_current_orders(warehouse, lambda rows: rows.where(is_touched)), "orders") as orders:
+        restated = rollups.gmv_1d(conform.paid_lines(_current_lines(orders, warehouse, now)))
+        replaced = warehouse.spark.createDataFrame(days)
+        view.merge(restated, replaced, view.partitions_of(replaced))
     return revenue.restatement(before.read(), view.read())

@@ -64,7 +64,7 @@ def check_warehouse(warehouse: Warehouse, checked_at: datetime) -> DataFrame:
         for spec, checks in daily_checks(checked_at)
     }
     today, monitor = checked_at.date(), warehouse[catalog.QUALITY_MONITOR]
-    monitor.merge(union_labelled(measured, "table_name").withColumn("check_date", F.lit(today)))
+    monitor.upsert(union_labelled(measured, "table_name").withColumn("check_date", F.lit(today)))
 
     metrics = monitor.read_days(today, today).where(F.col("table_name").isin(*measured))
     alerts = metrics.where("is_abnormal = 1").select("table_name", "metric_name", "metric_value", "threshold")
@@ -77,7 +77,7 @@ def check_warehouse(warehouse: Warehouse, checked_at: datetime) -> DataFrame:
 def backfill_null_checks(extract: Extract, warehouse: Warehouse) -> None:
     """Record a null check of every column of the dated sources for every day that they have rows."""
     metrics = {table: quality.daily_null_metrics(extract[table], time) for table, time in DATED_SOURCES.items()}
-    warehouse[catalog.QUALITY_MONITOR].merge(union_labelled(metrics, "table_name"))
+    warehouse[catalog.QUALITY_MONITOR].upsert(union_labelled(metrics, "table_name"))
 
 
 def recent_alarms(warehouse: Warehouse, today: date) -> DataFrame:

@@ -1,6 +1,6 @@
 """Writing the recommendation table, recording what users did with it, and expiring it."""
 
-from datetime import datetime
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from martloom.functions.clock import moment
 from martloom.functions.vectors import VECTOR_WIDTH
 from martloom.operators.embedding import DEFAULT_EMBEDDER, Embedder
 from martloom.plans import preference_recommendations, vector_recommendations
+from martloom.plans.portraits import with_preferences
 from martloom.plans.preference_recommendations import RECOMMENDATION_LIFE
 from martloom.storage import catalog
 from martloom.storage.table import Table
@@ -56,7 +57,7 @@ def recommend_by_profile(
     if user_id is None:
         table.overwrite(rows)
     else:
-        table.merge(rows, replacing=chosen.select("user_id"))
+        table.merge(rows, replacing=chosen.select("user_id"), within=table.partitions_of(chosen))
 
 
 def record_feedback(events: DataFrame, order_lines: DataFrame, warehouse: Warehouse, issued_at: datetime) -> None:
@@ -65,6 +66,19 @@ def record_feedback(events: DataFrame, order_lines: DataFrame, warehouse: Wareho
         table.rewrite(preference_recommendations.with_feedback(table.current(), events, order_lines, issued_at))
 
 
+def backtest(
+    users: DataFrame, order_lines: DataFrame, products: DataFrame, events: DataFrame, warehouse: Warehouse, today: date
+) -> None:
+    """Make the preference recommendations whose life ended as `today` began, and record their feedback.
+
+    Preferences come only from orders that were known then. Use a warehouse whose recommendations may go.
+    """
+    issued_at = datetime.combine(today, time()) - RECOMMENDATION_LIFE
+    known_then = order_lines.where(F.col("order_time") < moment(issued_at))
+    recommend_by_preference(with_preferences(users, known_then, products), products, warehouse, issued_at)
+    record_feedback(events, order_lines, warehouse, issued_at)
+
+
 def expire_recommendations(warehouse: Warehouse, now: datetime) -> None:
     """Remove the recommendations whose life has ended."""
     has_ended = F.col("recommend_time") <= moment(now - RECOMMENDATION_LIFE)

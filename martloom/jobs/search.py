@@ -102,7 +102,7 @@ def search_documents(
     if reranker is None:
         found = document_search.by_similarity(valid, chunks, width)
     else:
-        found = document_search.reranked(valid, chunks, reranker, width)
+        found = document_search.reranked(valid, chunks, reranker, width=width)
     answers = _deliver(found, DOCUMENT_SEARCH.invalid(requests, **has_vector), output)
 
     latency = timedelta(seconds=time.monotonic() - started)

@@ -27,12 +27,12 @@ ROW_FATES = ("source", "loaded", "orphan", "rejected")
 
 def load_users(extract: Extract, warehouse: Warehouse, now: datetime) -> None:
     """Upsert all source users into the user dimension."""
-    warehouse[catalog.DIM_USER].merge(conform.dim_user(extract["ods_user_info"], moment(now)))
+    warehouse[catalog.DIM_USER].upsert(conform.dim_user(extract["ods_user_info"], moment(now)))
 
 
 def load_products(extract: Extract, warehouse: Warehouse, now: datetime) -> None:
     """Upsert all source products into the product dimension."""
-    warehouse[catalog.DIM_PRODUCT].merge(conform.dim_product(extract["ods_product_info"], moment(now)))
+    warehouse[catalog.DIM_PRODUCT].upsert(conform.dim_product(extract["ods_product_info"], moment(now)))
 
 
 def load_order_lines(extract: Extract, warehouse: Warehouse, now: datetime) -> None:

@@ -19,7 +19,7 @@ from martloom.plans import documents, order_semantics, product_vectors, vector_r
 from martloom.plans.product_search import FILTERED
 from martloom.plans.product_vectors import SHORT_TEXT, embedded, product_text
 from martloom.storage import catalog
-from martloom.storage.scratch import cached, materialize
+from martloom.storage.scratch import materialize
 from martloom.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -59,10 +59,10 @@ def vectorize_requested(
 ) -> RequestCounts:
     """Embed the name and description of the requested products, and replace their rows in the vector table."""
     table = warehouse[catalog.PRODUCT_VECTORS]
-    with cached(concerning(products, requests, "product_id")) as wanted:
-        table.merge(embedded(wanted, product_text(SHORT_TEXT), embedder, now, table.greatest("insert_seq")))
-        answered = requests.join(wanted, "product_id", "left")
-        total, success = answered.agg(F.count("*"), F.count("update_time")).first()
+    wanted = materialize(concerning(products, requests, "product_id"), "requested-products")
+    rows = embedded(wanted, product_text(SHORT_TEXT), embedder, now, table.greatest("insert_seq"))
+    table.merge(rows, replacing=wanted.select("product_id"))
+    total, success = requests.join(wanted, "product_id", "left").agg(F.count("*"), F.count("update_time")).first()
     counts = RequestCounts(total, success, total - success)
     log.info("Of %d vectorize requests, %d succeeded and %d failed.", *counts)
     return counts
@@ -110,9 +110,8 @@ def build_index(vectors: DataFrame, warehouse: Warehouse, width: int = VECTOR_WI
     items = materialize(product_vectors.searchable_items(vectors, *FILTERED, width=width), "index-input")
     total = items.count()
     centroids, placed = cluster(items, total, root_of_count(total, width))
-    if cells_table.exists():
-        # Until the new cells are stored there must be none, or they would be taken to describe the new items.
-        cells_table.overwrite(cells_table.no_rows())
+    # Until the new cells are stored there must be none, or they would be taken to describe the new items.
+    cells_table.truncate()
     items_table.overwrite(placed)
 
     index = CellIndex.of(centroids, items_table.read())

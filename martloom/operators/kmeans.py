@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martloom.functions.vectors import vector_sum
 from martloom.operators.scoring import as_matrix, as_unit_matrix
-from martloom.storage.scratch import cached
+from martloom.storage.scratch import held
 
 SETTLED_GAIN = 0.015
 NEGLIGIBLE_COST = 1e-9
@@ -49,7 +49,7 @@ def fit_centroids(vectors: DataFrame, total: int, count: int) -> np.ndarray:
     centroids = np.unique(as_unit_matrix(seeds["vector"]), axis=0)
     share = WARM_UP_VECTORS_PER_CENTROID * count / total
     if share < 0.5:
-        with cached(vectors.sample(share, seed=0)) as sample:
+        with held(vectors.sample(share, seed=0), "warm-up") as sample:
             centroids = _settle(sample, centroids)
     return _settle(vectors, centroids)
 

@@ -54,14 +54,18 @@ def by_similarity(requests: DataFrame, chunks: DataFrame, width: int = VECTOR_WI
     return matches.selectExpr("request_id", "rank", "insert_seq", *SHOWN, "score AS similarity_score")
 
 
-def reranked(requests: DataFrame, chunks: DataFrame, reranker: Reranker, width: int = VECTOR_WIDTH) -> DataFrame:
-    """Like `by_similarity`, but requests with `rerank` fetch more chunks and keep the reranker's best.
+def reranked(
+    requests: DataFrame, chunks: DataFrame, reranker: Reranker, always: bool = False, width: int = VECTOR_WIDTH
+) -> DataFrame:
+    """Like `by_similarity`, but fetching more chunks and keeping the reranker's best.
 
-    Only the fetched chunks' texts reach the reranker. Other requests get their similarity as `rerank_score`.
+    Only the fetched chunks' texts reach the reranker. Unless `always`, a request without `rerank` keeps
+    its order, and its similarity as `rerank_score`.
     """
-    depth = F.col("top_k") * F.when(F.col("rerank"), RERANK_DEPTH).otherwise(1)
+    wanted = F.col("rerank") | always
+    depth = F.col("top_k") * F.when(wanted, RERANK_DEPTH).otherwise(1)
     fetched = by_similarity(requests.withColumn("top_k", depth), chunks, width)
-    asked = requests.select("request_id", "query_text", "top_k", "rerank")
+    asked = requests.select("request_id", "query_text", "top_k", wanted.alias("rerank"))
     candidates = materialize(fetched.join(asked, "request_id"), "candidates")
 
     readable = candidates.where("rerank").join(chunks.select("insert_seq", "content"), "insert_seq")

@@ -1,15 +1,12 @@
 """User portraits, segments and recommendations."""
 
-from datetime import datetime, time
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from martloom.functions.clock import moment
 from martloom.jobs import maintenance, recommend
 from martloom.operators.combining import concerning
 from martloom.plans import portraits, preference_recommendations, vector_recommendations
-from martloom.plans.preference_recommendations import RECOMMENDATION_LIFE
 from martloom.plans.requests import GET_PORTRAIT, USER_RECOMMEND
 from martloom.queries.shop import EXTRACT_TIME, Shop
 from martloom.storage import catalog
@@ -74,11 +71,7 @@ def recommendation_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
 def recommend_feedback(spark: SparkSession, source_dir: str, now: datetime = EXTRACT_TIME) -> DataFrame:
     """Replay the recommendations of 30 days ago, and flag those clicked or bought during their life."""
     shop = Shop(spark, source_dir, now)
-    issued_at = datetime.combine(shop.today, time()) - RECOMMENDATION_LIFE
-    known_then = shop.order_lines.where(F.col("order_time") < moment(issued_at))
-    preferences = portraits.with_preferences(shop.users, known_then, shop.products)
-    recommend.recommend_by_preference(preferences, shop.products, shop.warehouse, issued_at)
-    recommend.record_feedback(shop.events, shop.order_lines, shop.warehouse, issued_at)
+    recommend.backtest(shop.users, shop.order_lines, shop.products, shop.events, shop.warehouse, shop.today)
     return shop.stored(catalog.PREFERENCE_RECOMMENDATIONS).select(
         "user_id", "product_id", "rank", "recommend_score", "is_clicked", "is_purchased"
     )

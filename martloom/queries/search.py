@@ -1,7 +1,6 @@
 """Searching products and documents, and finding similar products."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martloom.jobs import search, vectors
 from martloom.operators.embedding import Embedder
@@ -107,8 +106,8 @@ def document_search(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_model_rerank(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fetch twice `top_k` chunks for every document search, and keep the best after reading their texts."""
     shop = Shop(spark, source_dir)
-    requests = DOCUMENT_SEARCH.valid(shop.requests).withColumn("rerank", F.lit(True))
-    return document_plans.reranked(requests, shop["doc_chunks"], document_plans.wording_reranker)
+    requests = DOCUMENT_SEARCH.valid(shop.requests)
+    return document_plans.reranked(requests, shop["doc_chunks"], document_plans.wording_reranker, always=True)
 
 
 def query_log_append(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -34,8 +34,8 @@ def save(rows: DataFrame, path: str) -> DataFrame:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once into shared scratch space.
 
-    The result outlives lost executors and changes to the tables it came from, and the planner knows
-    its real size.
+    The result outlives lost executors and changes to the tables it came from. The planner knows its real
+    size, and can split a skewed join with it, which it cannot do if one side is already partitioned.
     """
     return save(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
 
@@ -47,12 +47,8 @@ def materialize_all(**frames: DataFrame) -> list[DataFrame]:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` in Spark's cache for a `with` block. Lost blocks are recomputed from lineage."""
-    if rows.is_cached:
-        yield rows
-        return
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def held(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """`materialize` for the length of a `with` block, so that a long-running stream piles nothing up."""
+    spark = rows.sparkSession
+    with Location(spark, _shared_folder(spark)).subfolder_until_done(f"martloom-{label}") as folder:
+        yield save(rows, (folder / "rows").path)

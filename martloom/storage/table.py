@@ -8,7 +8,6 @@ from __future__ import annotations
 import json
 import secrets
 from collections.abc import Collection
-from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property, partial
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from martloom.session import run_together
 from martloom.sources.schemas import Columns, ddl
 from martloom.storage.location import Location
-from martloom.storage.scratch import cached
+from martloom.storage.scratch import held
 
 # Partition columns, each with the SQL that derives its integer value from a source column.
 PARTITION_VALUES = {
@@ -113,6 +112,11 @@ class Table:
         self.recover()
         self._writer(rows).mode("overwrite").parquet(self.location.path)
 
+    def truncate(self) -> None:
+        """Leave the table, if there is one, without rows."""
+        if self.exists():
+            self.overwrite(self.no_rows())
+
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at the stored ones."""
         self.recover()
@@ -122,8 +126,7 @@ class Table:
 
     def missing(self, rows: DataFrame, keys: Collection[str] = (), among: Column | None = None) -> DataFrame:
         """Those of `rows` whose key is not stored. `among` narrows down where an equal key could be."""
-        self.recover()
-        if not self.location.names():
+        if self._is_blank():
             return rows
         keys = keys or self.spec.keys
         stored = self.read() if among is None else self._scan(self.location).where(among)
@@ -131,37 +134,41 @@ class Table:
         return rows.join(stored, F.expr(" AND ".join(f"{key} <=> stored_{key}" for key in keys)), "left_anti")
 
     def insert_missing(self, rows: DataFrame) -> None:
-        """Append the rows whose key is not yet stored in their partition."""
-        if self.spec.partitioning and self.location.names():
-            with cached(rows):
-                same_partitions = F.col(self.spec.partitioning.name).isin(*self.partitions_of(rows))
-                self.append(self.missing(rows, among=same_partitions))
-        else:
-            self.append(self.missing(rows))
+        """Append the rows whose key is not yet stored in their partition. `rows` is read twice."""
+        among = None
+        if self.spec.partitioning and not self._is_blank():
+            among = F.col(self.spec.partitioning.name).isin(self.partitions_of(rows))
+        self.append(self.missing(rows, among=among))
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Add rows, in place of any stored ones with the same key. `rows` is computed once."""
+        if self._is_blank():
+            self.append(rows)
+            return
+        with held(rows, "upserts") as upserts:
+            self.merge(upserts, upserts.select(*self.spec.keys))
 
-    def merge(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
+    def merge(self, rows: DataFrame, replacing: DataFrame, within: list[int] | None = None) -> None:
         """Drop the stored rows that equal a row of `replacing` in its columns, and add `rows`.
 
-        By default `replacing` holds the keys of `rows`, which makes this an upsert. Only the partitions
-        that lose or gain a row are rewritten.
+        Only the partitions that lose or gain a row are rewritten. Finding them reads both frames once more,
+        unless the caller names them as `within`.
         """
-        self.recover()
-        if not self.location.names():
+        if self._is_blank():
             self.append(rows)
             return
-        source = self.spec.partitioning.source
-        with nullcontext() if replacing is None else cached(replacing), cached(rows):
-            stale = rows.select(*self.spec.keys) if replacing is None else replacing
-            leaving = stale if source in stale.columns else self.read().join(stale, stale.columns, "left_semi")
-            touched = self.partitions_of(rows.select(source).union(leaving.select(source)))
-            if touched:
-                kept = self.read(touched).join(stale, stale.columns, "left_anti")
-                self.rewrite(kept.unionByName(self._conform(rows)), touched)
+        on = replacing.columns
+        if within is None:
+            source = self.spec.partitioning.source
+            leaving = replacing if source in on else self.read().join(replacing, on, "left_semi")
+            within = self.partitions_of(rows.select(source).union(leaving.select(source)))
+        if within:
+            kept = self.read(within).join(replacing, on, "left_anti")
+            self.rewrite(kept.unionByName(self._conform(rows)), within)
 
     def replace_days(self, rows: DataFrame, first: date) -> None:
         """Replace all days from `first` on by `rows`. Earlier days of the same period stay as they are."""
-        self.recover()
-        if not self.location.names():
+        if self._is_blank():
             self.append(rows)
             return
         boundary = self.spark.sql("SELECT " + self._partition_sql(f"DATE '{first.isoformat()}'")).first()[0]
@@ -188,6 +195,10 @@ class Table:
             if (staged / "pending").read_text():
                 self._publish(staged)
 
+    def _is_blank(self) -> bool:
+        self.recover()
+        return not self.location.names()
+
     def _publish(self, staged: Location) -> None:
         partitions = json.loads((staged / "pending").read_text())
         rows = self._scan(staged / "rows")

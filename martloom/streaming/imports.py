@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from martloom.jobs.documents import store_documents
 from martloom.operators.embedding import DEFAULT_EMBEDDER, Embedder
 from martloom.sources.document_files import parse_files
-from martloom.storage.scratch import cached
+from martloom.storage.scratch import held
 from martloom.storage.warehouse import Warehouse
 from martloom.streaming.runner import start_stream
 
@@ -17,7 +17,7 @@ def start_import(
     """Parse, validate, embed and append each arriving file once; bad files and documents go to quarantine."""
 
     def write_batch(batch: DataFrame, _: int) -> None:
-        with cached(parse_files(batch)) as candidates:
+        with held(parse_files(batch), "parsed-files") as candidates:
             store_documents(candidates, warehouse, embedder)
 
     return start_stream("document_import", files, write_batch, warehouse, every)

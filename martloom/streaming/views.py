@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martloom.operators.combining import sum_by_key
+from martloom.operators.combining import concerning, sum_by_key
 from martloom.plans import conform, documents, query_log, rollups, traffic
 from martloom.storage import catalog
-from martloom.storage.scratch import cached
+from martloom.storage.scratch import held
 from martloom.storage.table import Table, TableSpec
 from martloom.storage.warehouse import Warehouse
 from martloom.streaming.runner import start_stream
@@ -21,7 +21,7 @@ from martloom.streaming.runner import start_stream
 
 def _upsert_totals(totals: DataFrame, view: TableSpec, warehouse: Warehouse, every: str | None) -> StreamingQuery:
     """For aggregates with a few keys per day, which Spark's state store can hold for good."""
-    return start_stream(view.name, totals, lambda changed, _: warehouse[view].merge(changed), warehouse, every)
+    return start_stream(view.name, totals, lambda changed, _: warehouse[view].upsert(changed), warehouse, every)
 
 
 def start_document_growth(chunks: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -44,9 +44,9 @@ def _remember(rows: DataFrame, seen: Table, batch_id: int) -> DataFrame:
     if batch_id == 0:
         seen.overwrite(rows)
         return seen.read()
-    with cached(rows):
-        seen.insert_missing(rows)
-        days = [value for (value,) in rows.select(day).distinct().collect()]
+    with held(rows, "batch") as arrived:
+        seen.insert_missing(arrived)
+        days = [value for (value,) in arrived.select(day).distinct().collect()]
     return seen.read_days(min(days), max(days)).where(F.col(day).isin(days)) if days else seen.no_rows()
 
 
@@ -61,7 +61,7 @@ def start_revenue(
             F.sum("amount").alias("amount"), F.lit(batch_id).alias("batch_id")
         )
         whole_days = _remember(per_order, warehouse[catalog.PAID_ORDERS_SEEN], batch_id)
-        warehouse[catalog.GMV_VIEW].merge(rollups.gmv_1d(whole_days))
+        warehouse[catalog.GMV_VIEW].upsert(rollups.gmv_1d(whole_days))
 
     return start_stream(catalog.GMV_VIEW.name, lines, write_batch, warehouse, every)
 
@@ -71,7 +71,7 @@ def start_query_stats(logs: DataFrame, warehouse: Warehouse, every: str | None =
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         whole_days = _remember(query_log.latencies(batch), warehouse[catalog.QUERIES_SEEN], batch_id)
-        warehouse[catalog.QUERY_STATS_VIEW].merge(query_log.latency_stats_1d(whole_days))
+        warehouse[catalog.QUERY_STATS_VIEW].upsert(query_log.latency_stats_1d(whole_days))
 
     return start_stream(catalog.QUERY_STATS_VIEW.name, logs, write_batch, warehouse, every)
 
@@ -81,48 +81,55 @@ def _is_applied(view: Table, batch_id: int) -> bool:
     return not view.current().where(F.col("batch_id") == batch_id).isEmpty()
 
 
+def _add_counts(counts: DataFrame, view: Table, batch_id: int) -> None:
+    keys, partitions = view.spec.keys, view.partitions_of(counts)
+    totals = sum_by_key(concerning(view.read(partitions), counts, *keys).drop("batch_id").unionByName(counts), keys)
+    view.merge(totals.withColumn("batch_id", F.lit(batch_id)), counts.select(*keys), partitions)
+
+
 def start_conversion(behavior: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep daily views, carts and favourites per product current, by adding each batch's counts."""
     view = warehouse[catalog.CONVERSION_VIEW]
-    keys = list(view.spec.keys)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         counts = rollups.product_interest_1d(conform.fact_user_behavior(batch, datetime.now()))
         if batch_id == 0:
             view.overwrite(counts.withColumn("batch_id", F.lit(batch_id)))
         elif not _is_applied(view, batch_id):
-            with cached(counts):
-                so_far = view.read(view.partitions_of(counts)).join(counts, keys, "left_semi").drop("batch_id")
-                view.merge(sum_by_key(so_far.unionByName(counts), keys).withColumn("batch_id", F.lit(batch_id)))
+            with held(counts, "batch") as arrived:
+                _add_counts(arrived, view, batch_id)
 
     return start_stream(view.spec.name, behavior, write_batch, warehouse, every)
 
 
+def _joined(fragments: DataFrame) -> DataFrame:
+    return traffic.join_sessions(fragments, F.max("batch_id").alias("batch_id"))
+
+
+def _extend_sessions(fragments: DataFrame, view: Table, batch_id: int) -> None:
+    """Sessions are stored by their end, so all that a batch can reach lie in the periods from its start on."""
+    earliest = fragments.agg(F.min("session_start")).first()[0]
+    if earliest is None:
+        return
+    recent = view.read_days((earliest - traffic.SESSION_GAP).date())
+    reachable = concerning(recent, fragments, *traffic.VISITOR)
+    with held(_joined(reachable.unionByName(fragments)), "sessions") as sessions:
+        is_changed, keys = F.col("batch_id") == batch_id, list(view.spec.keys)
+        absorbed = reachable.select(*keys).join(sessions.where(~is_changed), keys, "left_anti")
+        view.merge(sessions.where(is_changed), replacing=absorbed)
+
+
 def start_sessions(behavior: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep the table of sessions current, open ones included. A late event can join two of them."""
     view = warehouse[catalog.USER_SESSIONS]
 
-    def joined(fragments: DataFrame) -> DataFrame:
-        return traffic.join_sessions(fragments, F.max("batch_id").alias("batch_id"))
-
-    def extend(fragments: DataFrame, batch_id: int) -> None:
-        earliest = fragments.agg(F.min("session_start")).first()[0]
-        if earliest is None:
-            return
-        recent = view.read_days((earliest - traffic.SESSION_GAP).date())
-        reachable = recent.join(fragments.select(*traffic.VISITOR).distinct(), list(traffic.VISITOR), "left_semi")
-        with cached(joined(reachable.unionByName(fragments))) as sessions:
-            is_changed, keys = F.col("batch_id") == batch_id, list(view.spec.keys)
-            absorbed = reachable.select(*keys).join(sessions.where(~is_changed), keys, "left_anti")
-            view.merge(sessions.where(is_changed), replacing=absorbed)
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         events = conform.fact_user_behavior(batch, datetime.now())
         fragments = traffic.session_fragments(events).withColumn("batch_id", F.lit(batch_id))
         if batch_id == 0:
-            view.overwrite(joined(fragments))
+            view.overwrite(_joined(fragments))
         elif not _is_applied(view, batch_id):
-            with cached(fragments):
-                extend(fragments, batch_id)
+            with held(fragments, "batch") as arrived:
+                _extend_sessions(arrived, view, batch_id)
 
     return start_stream(view.spec.name, behavior, write_batch, warehouse, every)

@@ -46,7 +46,7 @@ def test_a_table_that_was_never_written_cannot_be_read_but_an_empty_one_can(ware
 def test_upsert_moves_a_row_between_partitions_and_leaves_others_alone(table, frame):
     february = {name for name in data_files(table) if name.startswith("month=202502")}
     for _ in range(2):
-        table.merge(frame([(1, MARCH, 11), (5, MARCH, 50)]))
+        table.upsert(frame([(1, MARCH, 11), (5, MARCH, 50)]))
         assert content(table.read()) == [(1, MARCH, 11), *START[1:], (5, MARCH, 50)]
     assert february <= data_files(table)
 
@@ -82,11 +82,11 @@ def test_a_rewrite_whose_rows_fail_leaves_the_table_as_it_was(table):
 
 def test_a_rewrite_stopped_while_swapping_partitions_is_finished_by_the_next_writer(table, frame):
     with stop_at(Table, "_publish"):
-        table.merge(frame([(2, EARLY_FEBRUARY, 21)]))
+        table.upsert(frame([(2, EARLY_FEBRUARY, 21)]))
     # The worst moment of Spark's commit: the old partition is gone and the new one not yet in place.
     shutil.rmtree(Path(table.location.path) / "month=202502")
 
-    table.merge(frame([(3, LATE_FEBRUARY, 31)]))
+    table.upsert(frame([(3, LATE_FEBRUARY, 31)]))
     expected = [START[0], (2, EARLY_FEBRUARY, 21), (3, LATE_FEBRUARY, 31), START[3]]
     assert content(table.read()) == expected
     assert content(table.current()) == expected
@@ -103,7 +103,7 @@ def test_the_number_of_buckets_stays_what_it_was_at_the_first_write(warehouse, f
     spec = replace(MONTHLY, partitioning=Partitioning("bucket", "id"))
     (warehouse.root / "_meta/dws/readings/buckets").write_text("2")
     warehouse[spec].overwrite(frame([(key, MARCH, 0) for key in range(50)]))
-    warehouse[spec].merge(frame([(key, MARCH, 1) for key in range(50)]))
+    warehouse[spec].upsert(frame([(key, MARCH, 1) for key in range(50)]))
     assert warehouse[spec].location.names() == ["bucket=0", "bucket=1"]
     assert content(warehouse[spec].read()) == [(key, MARCH, 1) for key in range(50)]
 
