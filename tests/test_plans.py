@@ -5,9 +5,9 @@ from datetime import date
 
 import pytest
 
-from martloom.plans import preference_recommendations
+from martloom.plans import conform, preference_recommendations, rollups
 from martloom.queries import customers, customers_sql, sales, search
-from martloom.queries.shop import Shop
+from martloom.queries.shop import EXTRACT_TIME, Shop
 from martloom.storage import catalog
 from tests.support import assert_same_rows
 
@@ -52,6 +52,29 @@ def test_no_growing_table_is_broadcast_or_cross_joined(spark, small, settings, p
     assert not re.search("Broadcast|Cartesian", plan_of(query(spark, small.folder)))
 
 
+def test_the_join_with_a_huge_order_is_split_even_though_a_rollup_follows(spark, settings, plan_of):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    lines = spark.range(50_000, numPartitions=8).selectExpr(
+        "id", "IF(id % 5 = 0, id % 999, 0) AS order_id", "id AS product_id", "1 AS quantity", "2.50 AS price"
+    )
+    orders = spark.range(999).selectExpr(
+        "id AS order_id",
+        "id % 2 AS user_id",
+        "'paid' AS order_status",
+        "'' AS payment_type",
+        *(f"TIMESTAMP_NTZ '2025-09-01' AS {name}" for name in ("order_time", "payment_time")),
+    )
+    revenue = rollups.gmv_1d(conform.fact_order_detail(lines, orders, EXTRACT_TIME))
+    assert [tuple(row)[1:] for row in revenue.collect()] == [(125_000, 999, 2)]
+    assert "skew=true" in plan_of(revenue)
+
+
 def test_vector_search_reads_no_descriptions(spark, small, plan_of):
     assert not re.search("ReadSchema: .*description", plan_of(search.product_vector_search(spark, small.folder)))
 
