@@ -217,10 +217,10 @@ def _vectorize_changed(run: Run) -> DataFrame:
 
 
 @command("vectorize-requested", REQUESTS, WAREHOUSE, NOW, *MODEL)
-def _vectorize_requested(run: Run) -> None:
+def _vectorize_requested(run: Run) -> DataFrame:
     """Embed only the products that requests name."""
     requests = VECTORIZE_PRODUCT.calls(run.requests)
-    vectors.vectorize_requested(requests, *run.stored(catalog.DIM_PRODUCT), run.warehouse, run.now, run.embedder)
+    return vectors.vectorize_requested(requests, *run.stored(catalog.DIM_PRODUCT), run.warehouse, run.now, run.embedder)
 
 
 @command("vectorize-orders", WAREHOUSE, *MODEL)

@@ -3,7 +3,6 @@
 import json
 import logging
 from datetime import datetime
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +24,6 @@ from martloom.storage.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-class RequestCounts(NamedTuple):
-    """How many requests there were, and how many named a known product."""
-
-    total: int
-    success: int
-    failed: int
-
-
 def vectorize_all(
     products: DataFrame, warehouse: Warehouse, now: datetime, embedder: Embedder = DEFAULT_EMBEDDER
 ) -> None:
@@ -56,16 +47,19 @@ def vectorize_all(
 
 def vectorize_requested(
     requests: DataFrame, products: DataFrame, warehouse: Warehouse, now: datetime, embedder: Embedder = DEFAULT_EMBEDDER
-) -> RequestCounts:
-    """Embed the name and description of the requested products, and replace their rows in the vector table."""
+) -> DataFrame:
+    """Embed the name and description of the requested products, and replace their rows in the vector table.
+
+    Reports how many requests there were, and how many failed for a null or unknown product.
+    """
     table = warehouse[catalog.PRODUCT_VECTORS]
     wanted = materialize(concerning(products, requests, "product_id"), "requested-products")
     rows = embedded(wanted, product_text(SHORT_TEXT), embedder, now, table.greatest("insert_seq"))
     table.merge(rows, replacing=wanted.select("product_id"))
-    total, success = requests.join(wanted, "product_id", "left").agg(F.count("*"), F.count("update_time")).first()
-    counts = RequestCounts(total, success, total - success)
-    log.info("Of %d vectorize requests, %d succeeded and %d failed.", *counts)
-    return counts
+    counts = requests.join(wanted.select("product_id", F.lit(1).alias("found")), "product_id", "left").selectExpr(
+        "count(*) AS total", "count(found) AS success", "count(*) - count(found) AS failed"
+    )
+    return warehouse.report("vectorize_requests", counts)
 
 
 def vectorize_changed(

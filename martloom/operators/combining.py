@@ -1,4 +1,4 @@
-"""Putting rows of several tables or loads together."""
+"""Small steps for putting tables together: unions, semi-joins and sums."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -22,6 +22,11 @@ def concerning(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     return rows.join(others.select(*keys), list(keys), "left_semi")
 
 
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Hash rows that are about to multiply over all shuffle partitions, which Spark then won't coalesce."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
 def sum_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, with every other column added up and keeping its type.
 

@@ -13,12 +13,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martloom.operators.combining import spread
 from martloom.operators.ranking import top_per_group
-from martloom.operators.scoring import NO_MATCH, Scorer, round_half_up
+from martloom.operators.scoring import NO_MATCH, Scorer
+from martloom.operators.shortlists import Shortlists
 from martloom.storage.scratch import materialize
 
 SCORE_DECIMALS = 6
@@ -29,6 +31,9 @@ QUERIES_PER_BLOCK = 1024
 ITEMS_PER_BLOCK = 32_768
 ITEMS_PER_MATRIX = 2048
 
+# A side that is copied more often than this is spread first, so that no single task writes all copies.
+MAX_COPIES_IN_PLACE = 16
+
 
 @dataclass(frozen=True)
 class Search:
@@ -49,13 +54,12 @@ class Search:
         return top_per_group(matches, [self.query_key], [F.desc("score"), self.item_key], F.col("depth"))
 
 
-def top_matches(
-    queries: DataFrame, items: DataFrame, search: Search, excluded: DataFrame | None = None
-) -> DataFrame:
+def top_matches(queries: DataFrame, items: DataFrame, search: Search, excluded: DataFrame | None = None) -> DataFrame:
     """Rows of (query key, `depth`, item key, carried columns, `score`, `rank`).
 
     `excluded` holds (query key, item key) pairs that must not match.
     """
+    # One row more than may be broadcast shows whether there are too many.
     batch = queries.limit(MAX_BROADCAST_QUERIES + 1).toArrow()
     if len(batch) > MAX_BROADCAST_QUERIES or batch.nbytes > MAX_BROADCAST_BYTES:
         sides = (in_one_cell(materialize(side, "match-input")) for side in (queries, items))
@@ -86,24 +90,26 @@ def top_matches_in_cells(
     A query has one row for each cell that it searches. A crowded cell is cut into as many blocks as it
     needs, and one that nobody searches is skipped at the scan. Both inputs are read once more, to count.
     """
+    schema = _result_schema(queries, items, search)
+    cells = _blocks_per_cell(queries, items)
+    layout = F.broadcast(items.sparkSession.createDataFrame(cells))
 
-    def own_block(key: str, blocks: str) -> Column:
-        return F.pmod(F.xxhash64(key), F.col(blocks))
+    def in_blocks(rows: DataFrame, key: str, side: str) -> DataFrame:
+        return rows.join(layout, "cell_id").withColumn(f"{side}_block", F.expr(f"pmod(xxhash64({key}), {side}_blocks)"))
 
-    def every_block(blocks: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+    def copied_to_blocks(rows: DataFrame, key: str, side: str) -> DataFrame:
+        if max(cells[f"{side}_blocks"].to_pylist(), default=0) > MAX_COPIES_IN_PLACE:
+            rows = spread(rows, key)
+        return rows.withColumn(f"{side}_block", F.expr(f"explode(sequence(0, {side}_blocks - 1))"))
 
-    cells = _blocks_per_cell(queries, items)
-    layout = F.broadcast(items.sparkSession.createDataFrame(cells))
-    items = items.where(f"cell_id IN ({', '.join(map(str, cells['cell_id'].to_pylist())) or 'NULL'})")
-    schema = _result_schema(queries, items, search)
-    queries = queries.join(layout, "cell_id").withColumn("query_block", own_block(search.query_key, "query_blocks"))
-    items = items.join(layout, "cell_id").withColumn("item_block", own_block(search.item_key, "item_blocks"))
-    items = items.withColumn("query_block", every_block("query_blocks"))
+    searched = ", ".join(map(str, cells["cell_id"].to_pylist())) or "NULL"
+    queries = in_blocks(queries, search.query_key, "query")
+    items = in_blocks(items.where(f"cell_id IN ({searched})"), search.item_key, "item")
+    items = copied_to_blocks(items, search.item_key, "query")
     if excluded is not None:
         placed = excluded.join(queries.select(search.query_key, "cell_id", "query_block"), search.query_key)
         items = _with_barred_queries(items, placed, search, [search.item_key, "cell_id", "query_block"])
-    queries = queries.withColumn("item_block", every_block("item_blocks"))
+    queries = copied_to_blocks(queries, search.query_key, "item")
 
     def scan(query_block: pa.Table, item_block: pa.Table) -> pa.Table:
         return _best_matches(query_block, [item_block], search) or pa.table({})
@@ -140,44 +146,22 @@ def _best_matches(queries: pa.Table, item_tables: Iterable[pa.Table], search: Se
     if not len(queries):
         return None
     score = search.scorer(queries)
-    depth = queries["depth"].to_numpy()
-    floor = np.full(len(queries), NO_MATCH)
-    owner, best = np.empty(0, np.int64), []
-
+    lists = Shortlists(queries["depth"].to_numpy(), search.item_key, search.decimals)
     for table in item_tables:
         for start in range(0, len(table), ITEMS_PER_MATRIX):
             items = table.slice(start, ITEMS_PER_MATRIX)
             scores = score(items)
             if "barred" in items.column_names:
                 _bar(scores, items["barred"], queries[search.query_key])
-            rows, columns = _contenders(scores, floor, depth.max(), 10.0**-search.decimals)
-            found = items.select([search.item_key, *search.carry]).take(columns)
-            found = found.append_column("score", [round_half_up(scores[rows, columns], search.decimals)])
-
-            owner, merged = np.concatenate([owner, rows]), pa.concat_tables([*best, found])
-            order = np.lexsort((merged[search.item_key].to_numpy(), -merged["score"].to_numpy(), owner))
-            owner = owner[order]
-            free_places = depth[owner] - 1 - (np.arange(len(owner)) - np.searchsorted(owner, owner))
-            floor[owner[free_places == 0]] = merged["score"].to_numpy()[order[free_places == 0]]
-            owner, best = owner[free_places >= 0], [merged.take(order[free_places >= 0])]
-
-    if not best:
+            lists.offer(items.select([search.item_key, *search.carry]), scores)
+
+    if lists.entries is None:
         return None
-    askers = queries.select([search.query_key, "depth"]).take(owner)
-    return pa.table(askers.columns + best[0].columns, askers.column_names + best[0].column_names)
+    askers = queries.select([search.query_key, "depth"]).take(lists.owners)
+    return pa.table(askers.columns + lists.entries.columns, askers.column_names + lists.entries.column_names)
 
 
 def _bar(scores: np.ndarray, barred: pa.ChunkedArray, query_keys: pa.ChunkedArray) -> None:
     rows = pc.index_in(pc.list_flatten(barred), query_keys.combine_chunks())
     columns = pc.list_parent_indices(barred).filter(rows.is_valid())
     scores[rows.drop_null().to_numpy(), columns.to_numpy()] = NO_MATCH
-
-
-def _contenders(scores: np.ndarray, floor: np.ndarray, depth: int, step: float) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the scores that can still enter a list, allowing for ties after rounding to `step`."""
-    passing = scores > (floor - step)[:, None]
-    crowded = np.flatnonzero(np.count_nonzero(passing, axis=1) > 2 * depth)
-    if len(crowded):
-        rivals = scores[crowded]
-        passing[crowded] = rivals >= np.partition(rivals, -depth, axis=1)[:, [-depth]] - step
-    return np.nonzero(passing)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martloom.functions.clock import moment
+from martloom.operators.combining import spread
 from martloom.operators.ranking import top_per_group
 from martloom.plans.conform import paid_lines
 from martloom.plans.portraits import price_range
@@ -84,8 +85,7 @@ def recommend(portraits: DataFrame, products: DataFrame, count: int = 7) -> Data
         "price_range": F.array("prefer_price_range"),
     }
     # A portrait fans out to dozens of shelves. Spreading users first keeps those out of any shuffle.
-    tasks = int(portraits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    liked = _on_shelves(portraits.repartition(tasks, "user_id"), likes).join(fronts, "shelf")
+    liked = _on_shelves(spread(portraits, "user_id"), likes).join(fronts, "shelf")
 
     def first_ids(points: int) -> Column:
         ids = F.flatten(F.collect_list(F.when(F.col("points") == points, F.col("ids"))))

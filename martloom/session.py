@@ -1,6 +1,6 @@
 """Spark session settings, and running independent Spark actions side by side."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -11,26 +11,24 @@ from pyspark.sql import SparkSession
 # One order, user or product can hold a large part of a fact, so splitting is always worth it here.
 SQL_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
-START_SETTINGS = {
-    # Recording the Python call site of every column costs several extra calls to the JVM each.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Streams keep their state for good, so it belongs on disk rather than on the heap.
+# Streams keep their state for good, so in a long-running job it belongs on disk rather than on the heap.
+STREAMING_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    )
 }
 
 MAX_PARALLEL_ACTIONS = 8
 
 
 def start_session(app_name: str = "martloom") -> SparkSession:
-    """Get or start a session. Master and resources come from spark-submit or spark-defaults."""
-    return tune(SparkSession.builder.appName(app_name).config(map=START_SETTINGS).getOrCreate())
+    """Get or start a session for jobs. Master and resources come from spark-submit or spark-defaults."""
+    return tune(SparkSession.builder.appName(app_name).getOrCreate(), SQL_DEFAULTS | STREAMING_DEFAULTS)
 
 
-def tune(spark: SparkSession) -> SparkSession:
-    """Apply `SQL_DEFAULTS` to a session, except for settings that its owner has chosen."""
-    for key, value in SQL_DEFAULTS.items():
+def tune(spark: SparkSession, defaults: Mapping[str, str] = SQL_DEFAULTS) -> SparkSession:
+    """Apply defaults to a session, except for settings that its owner has chosen."""
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

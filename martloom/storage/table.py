@@ -207,7 +207,8 @@ class Table:
             writer.parquet(self.location.path)
         else:
             writer.option("partitionOverwriteMode", "dynamic").parquet(self.location.path)
-            emptied = set(partitions) & self._partitions_in(self.location) - self._partitions_in(staged / "rows")
+            unreplaced = self._partitions_in(self.location) - self._partitions_in(staged / "rows")
+            emptied = unreplaced.intersection(partitions)
             run_together(self.spark, *(partial(self._empty_partition, value) for value in emptied))
         (staged / "pending").write_text("")
 

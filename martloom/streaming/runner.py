@@ -1,12 +1,16 @@
 """Starting streams whose micro-batches are written by ordinary batch code."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from martloom.storage.warehouse import Warehouse
 
+_CHANGING_PARTITIONS = threading.Lock()
+
 
 def start_stream(
     name: str,
@@ -20,11 +24,25 @@ def start_stream(
     It runs at the interval `every`, such as '30 seconds'; with None it stops once it has caught up.
     After a stop Spark replays the unfinished batch under the same id, so `write_batch` must be repeatable.
     """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
+    writer = (
         rows.writeStream.outputMode("update")
         .foreachBatch(write_batch)
         .option("checkpointLocation", warehouse.checkpoint_folder(name))
-        .trigger(**trigger)
-        .start()
     )
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+
+
+@contextmanager
+def few_state_stores(spark: SparkSession) -> Iterator[None]:
+    """A stream first started in this block gets at most one state store per core.
+
+    It would otherwise get one per shuffle partition, and commit them all in every batch.
+    """
+    key = "spark.sql.shuffle.partitions"
+    with _CHANGING_PARTITIONS:
+        usual = spark.conf.get(key)
+        spark.conf.set(key, min(int(usual), spark.sparkContext.defaultParallelism))
+        try:
+            yield
+        finally:
+            spark.conf.set(key, usual)

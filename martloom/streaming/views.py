@@ -16,12 +16,13 @@ from martloom.storage import catalog
 from martloom.storage.scratch import held
 from martloom.storage.table import Table, TableSpec
 from martloom.storage.warehouse import Warehouse
-from martloom.streaming.runner import start_stream
+from martloom.streaming.runner import few_state_stores, start_stream
 
 
 def _upsert_totals(totals: DataFrame, view: TableSpec, warehouse: Warehouse, every: str | None) -> StreamingQuery:
     """For aggregates with a few keys per day, which Spark's state store can hold for good."""
-    return start_stream(view.name, totals, lambda changed, _: warehouse[view].upsert(changed), warehouse, every)
+    with few_state_stores(totals.sparkSession):
+        return start_stream(view.name, totals, lambda changed, _: warehouse[view].upsert(changed), warehouse, every)
 
 
 def start_document_growth(chunks: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:

@@ -1,12 +1,13 @@
 """Fixtures: one Spark session, the sample extracts, and empty warehouses."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from martloom.session import tune
+from martloom.session import start_session
 from martloom.storage.warehouse import Warehouse
 from tests.odd_extract import odd_tables
 from tests.support import SqlExtract, write_extract
@@ -23,8 +24,7 @@ SETTINGS = {
 # The tests run thousands of tiny jobs, whose time goes into compiling code and creating files.
 QUICK_START_SETTINGS = {
     "spark.default.parallelism": "2",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "5000",
@@ -35,7 +35,7 @@ QUICK_START_SETTINGS = {
 def spark():
     session = SparkSession.builder.master("local[*]").config(map=SETTINGS | QUICK_START_SETTINGS).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    return tune(session)
+    return start_session()
 
 
 @pytest.fixture(scope="session")
@@ -69,6 +69,26 @@ def extract(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The `result` of all selected tests of a module, computed side by side: alone, each leaves most cores idle."""
+    tests = (test for test in request.session.items if test.module is request.module and "result" in test.fixturenames)
+    parameters = (test.callspec.params for test in tests)
+    cases = [(given["query"], request.getfixturevalue(given["extract"])) for given in parameters]
+
+    def run(query, extract):
+        return query(spark, extract.folder).toArrow()
+
+    with ThreadPoolExecutor(5) as pool:
+        return {case: pool.submit(run, *case) for case in cases}
+
+
+@pytest.fixture
+def result(results, query, extract):
+    """The rows that the test's `query` gives on its `extract`."""
+    return results[query, extract].result()
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "warehouse")

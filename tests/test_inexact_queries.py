@@ -59,15 +59,14 @@ EMBEDDING_QUERIES = {
 
 
 @pytest.mark.parametrize("query", APPROXIMATE_SEARCHES, ids=lambda query: query.__name__)
-def test_approximate_search_is_complete_and_nearly_exact(spark, extract, query):
+def test_approximate_search_is_complete_and_nearly_exact(query, extract, result):
     statement, *columns = APPROXIMATE_SEARCHES[query]
-    assert recall(query(spark, extract.folder), extract.sql(statement), *columns) >= 0.9
+    assert recall(result, extract.sql(statement), *columns) >= 0.9
 
 
 @pytest.mark.parametrize("query", EMBEDDING_QUERIES, ids=lambda query: query.__name__)
-def test_texts_are_exact_and_equal_texts_get_equal_unit_vectors(spark, extract, query):
+def test_texts_are_exact_and_equal_texts_get_equal_unit_vectors(query, extract, result):
     statement, text = EMBEDDING_QUERIES[query]
-    result = query(spark, extract.folder).toArrow()
     assert_same_rows(result.drop_columns("embedding"), extract.sql(statement))
     embedded = {(row[text], tuple(row["embedding"])) for row in records(result) if row[text] is not None}
     assert len(embedded) == len(dict(embedded))

@@ -167,7 +167,7 @@ def test_only_requested_products_are_embedded(shop, warehouse):
     known = [row.product_id for row in requests.collect() if row.product_id in range(40)]
     for _ in range(2):
         counts = vectors.vectorize_requested(requests, shop.products, warehouse, NOW, MARKER)
-    assert counts == (requests.count(), len(known), requests.count() - len(known))
+    assert counts.first() == (requests.count(), len(known), requests.count() - len(known))
 
     stored = records(shop.stored(catalog.PRODUCT_VECTORS))
     assert ids([row for row in stored if row["embedding"] == MARKED], "product_id") == sorted(set(known))

@@ -60,8 +60,9 @@ def test_the_join_with_a_huge_order_is_split_even_though_a_rollup_follows(spark,
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
+    # Spark measures skew in compressed bytes, so the lines must differ as real ones do.
     lines = spark.range(50_000, numPartitions=8).selectExpr(
-        "id", "IF(id % 5 = 0, id % 999, 0) AS order_id", "id AS product_id", "1 AS quantity", "2.50 AS price"
+        "id", "IF(id % 5 = 0, id % 999, 0) AS order_id", "id AS product_id", "1 AS quantity", "id * 0.01 AS price"
     )
     orders = spark.range(999).selectExpr(
         "id AS order_id",
@@ -71,7 +72,7 @@ def test_the_join_with_a_huge_order_is_split_even_though_a_rollup_follows(spark,
         *(f"TIMESTAMP_NTZ '2025-09-01' AS {name}" for name in ("order_time", "payment_time")),
     )
     revenue = rollups.gmv_1d(conform.fact_order_detail(lines, orders, EXTRACT_TIME))
-    assert [tuple(row)[1:] for row in revenue.collect()] == [(125_000, 999, 2)]
+    assert [tuple(row)[1:] for row in revenue.collect()] == [(12_499_750, 999, 2)]
     assert "skew=true" in plan_of(revenue)
 
 

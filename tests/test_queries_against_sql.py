@@ -97,5 +97,5 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_equals_its_sql(spark, extract, query):
-    assert_same_rows(query(spark, extract.folder), extract.sql(STATEMENTS[query]))
+def test_query_equals_its_sql(query, extract, result):
+    assert_same_rows(result, extract.sql(STATEMENTS[query]))

@@ -62,7 +62,7 @@ def test_halves_round_away_from_zero():
 @pytest.mark.parametrize("broadcast_limit", [1000, 5], ids=["broadcast", "blocks"])
 def test_top_matches_is_exact_with_ties_filters_and_exclusions(spark, monkeypatch, broadcast_limit):
     sizes = {"MAX_BROADCAST_QUERIES": broadcast_limit, "QUERIES_PER_BLOCK": 16, "ITEMS_PER_BLOCK": 200}
-    for name, size in (sizes | {"ITEMS_PER_MATRIX": 64}).items():
+    for name, size in (sizes | {"ITEMS_PER_MATRIX": 64, "MAX_COPIES_IN_PLACE": 2}).items():
         monkeypatch.setattr(matching, name, size)
     generator = np.random.default_rng(1)
     queries, items = a_third_are_copies(50, 2), a_third_are_copies(700, 3)
