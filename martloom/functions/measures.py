@@ -39,8 +39,8 @@ def band(reaches: Callable[[Any], Column], floors: Mapping[str, Any], lowest: st
     return F.coalesce(*(F.when(reaches(floor), label) for label, floor in floors.items()), F.lit(lowest))
 
 
-def estimate_distinct(*columns: str) -> Column:
+def estimate_distinct(*columns: str, precision: int = SKETCH_PRECISION) -> Column:
     """Aggregate: the approximate number of distinct value combinations, null being a value."""
     # The hash skips nulls, so flags keep (null, x) apart from (x, null).
     key = F.xxhash64(*columns, *(F.isnull(column) for column in columns))
-    return F.hll_sketch_estimate(F.hll_sketch_agg(key, SKETCH_PRECISION))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(key, precision))

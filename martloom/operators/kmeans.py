@@ -9,9 +9,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from martloom.functions.vectors import vector_sum
+from martloom.operators.ranking import distinct_sample
 from martloom.operators.scoring import as_matrix, as_unit_matrix
 from martloom.storage.scratch import held
 
@@ -45,7 +45,7 @@ def fit_centroids(vectors: DataFrame, total: int, count: int) -> np.ndarray:
     do most iterations on a sample and finish on all vectors. `vectors` is read many times.
     """
     vectors = vectors.select("vector")
-    seeds = vectors.distinct().orderBy(F.xxhash64("vector")).limit(count).toArrow()
+    seeds = distinct_sample(vectors, "vector", count, total).toArrow()
     centroids = np.unique(as_unit_matrix(seeds["vector"]), axis=0)
     share = WARM_UP_VECTORS_PER_CENTROID * count / total
     if share < 0.5:

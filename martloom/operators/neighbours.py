@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from martloom.functions.vectors import fingerprint
 from martloom.operators.cell_index import CellIndex, cluster, root_of_count
 from martloom.operators.matching import ITEMS_PER_BLOCK, Search, in_one_cell, top_matches, top_matches_in_cells
-from martloom.operators.ranking import top_per_group
+from martloom.operators.ranking import distinct_sample, top_per_group
 from martloom.operators.scoring import cosine
 from martloom.storage.scratch import materialize, materialize_all
 
@@ -116,7 +116,7 @@ def _search_by_index(queries: DataFrame, items: DataFrame, total: int, search: S
 
 def _probes_for_recall(index: CellIndex, queries: DataFrame, search: Search, accuracy: Accuracy) -> int:
     """Measure on the data at hand how many cells a query must probe, instead of assuming clusters."""
-    trial = queries.orderBy(F.xxhash64(search.query_key)).limit(accuracy.trial_queries)
+    trial = materialize(distinct_sample(queries, search.query_key, accuracy.trial_queries, queries.count()), "trial")
     curve = index.probe_yield(trial, search.query_key, search.item_key, len(index.centroids))
     found = np.cumsum([0, *(row.found for row in sorted(curve.collect()))])
     return max(1, int(np.searchsorted(found, accuracy.recall * found[-1])))

@@ -1,4 +1,4 @@
-"""First and last rows, overall or per key. All of these reduce their input before the shuffle."""
+"""Picking a few rows, overall or per key. All of these reduce their input before the shuffle."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 Order = Sequence[Column | str]
 
+SAMPLE_MARGIN = 64
+
 
 def latest_by_key(rows: DataFrame, keys: Sequence[str], version: Order, *aggregates: Column) -> DataFrame:
     """Per key, the whole row with the greatest `version`, and any further aggregates over its rows."""
@@ -21,6 +23,19 @@ def top_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
     return rows.orderBy(*order).limit(count).select(rank.alias("rank"), "*")
 
 
+def distinct_sample(rows: DataFrame, key: str, count: int, total: int) -> DataFrame:
+    """`count` pseudo-random rows with different keys out of about `total`; all keys if there are fewer.
+
+    Rows are thinned by hash first, or every task would send `count` of them to the final merge.
+    """
+    share = SAMPLE_MARGIN * count / max(total, 1)
+    while True:
+        thinned = rows.where(F.pmod(F.xxhash64(key), F.lit(1 << 53)) < share * (1 << 53)).dropDuplicates([key])
+        if share >= 1 or thinned.count() >= count:
+            return thinned.orderBy(F.xxhash64(key)).limit(count)
+        share *= SAMPLE_MARGIN
+
+
 def top_per_group(rows: DataFrame, keys: Order, order: Order, count: int | Column) -> DataFrame:
     """The first `count` rows of each group, with a `rank` column from 1.
 

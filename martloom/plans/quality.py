@@ -100,20 +100,20 @@ def null_profile(rows: DataFrame, max_ratio: float = MAX_NULL_RATIO) -> DataFram
     )
 
 
-def _key_repeats(rows: DataFrame, distinct_keys: Column) -> DataFrame:
-    counts = rows.agg(F.count("*").alias("row_count"), distinct_keys.alias("distinct_keys"))
+def _key_repeats(rows: DataFrame, row_count: Column, distinct_keys: Column) -> DataFrame:
+    counts = rows.agg(row_count.alias("row_count"), distinct_keys.alias("distinct_keys"))
     return counts.withColumn("duplicate_ratio", ratio(F.col("row_count") - F.col("distinct_keys"), "row_count"))
 
 
 def duplicate_profile(rows: DataFrame, keys: Sequence[str], max_ratio: float = MAX_DUPLICATE_RATIO) -> DataFrame:
     """One row: exactly how many rows repeat a key. Nulls in a key equal each other."""
-    repeats = _key_repeats(rows, F.count_distinct(F.struct(*keys)))
+    repeats = _key_repeats(rows.groupBy(*keys).count(), F.coalesce(F.sum("count"), F.lit(0)), F.count("*"))
     return repeats.select("*", _flag(F.col("duplicate_ratio") > max_ratio))
 
 
 def duplicate_estimate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Like `duplicate_profile` without shuffling keys: precise enough to notice a doubled load."""
-    return _key_repeats(rows, F.least(estimate_distinct(*keys), F.count("*")))
+    return _key_repeats(rows, F.count("*"), F.least(estimate_distinct(*keys, precision=16), F.count("*")))
 
 
 def freshness(rows: DataFrame, column: str, max_hours: int, checked_at: datetime) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cached_property
 
@@ -76,8 +76,11 @@ class Location:
         return folder
 
     @contextmanager
-    def subfolder_until_done(self, label: str) -> Iterator[Location]:
-        """Make a uniquely named subfolder for a `with` block. It stays only if the block fails."""
+    def subfolder_until_done(self, label: str, unless: Callable[[Location], bool] | None = None) -> Iterator[Location]:
+        """Make a uniquely named subfolder that is removed after a `with` block, `unless` it is still needed."""
         folder = self._new_subfolder(label)
-        yield folder
-        folder._file_system.delete(folder._hadoop_path, True)
+        try:
+            yield folder
+        finally:
+            if not (unless and unless(folder)):
+                folder._file_system.delete(folder._hadoop_path, True)

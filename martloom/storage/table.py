@@ -54,6 +54,11 @@ class TableSpec:
     sort_by: tuple[str, ...] = ()
 
 
+def _is_pending(staged: Location) -> bool:
+    """Whether a folder holds the complete rows of a rewrite that has not been fully applied."""
+    return bool((staged / "pending").read_text())
+
+
 class Table:
     """Reads and writes one table below a warehouse folder."""
 
@@ -183,7 +188,7 @@ class Table:
         a failure either leaves the table as it was or leaves all that `recover` needs to finish.
         """
         self.recover()
-        with self._rewrites.subfolder_until_done("rewrite") as staged:
+        with self._rewrites.subfolder_until_done("rewrite", unless=_is_pending) as staged:
             self._writer(rows).parquet((staged / "rows").path)
             (staged / "pending").write_text(json.dumps(None if partitions is None else list(partitions)))
             self._publish(staged)
@@ -191,9 +196,8 @@ class Table:
     def recover(self) -> None:
         """Finish a rewrite that was stopped. Every write starts with this."""
         for name in self._rewrites.names():
-            staged = self._rewrites / name
-            if (staged / "pending").read_text():
-                self._publish(staged)
+            if _is_pending(self._rewrites / name):
+                self._publish(self._rewrites / name)
 
     def _is_blank(self) -> bool:
         self.recover()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from martloom.operators.expiry import replay_cache
 from martloom.operators.quantiles import cut_points
-from martloom.operators.ranking import latest_by_key
+from martloom.operators.ranking import distinct_sample, latest_by_key
 from martloom.operators.screening import accepted, rejected
 from martloom.operators.sequences import with_ids, with_previous
 from martloom.operators.sessions import event_spans, with_session_start
@@ -43,6 +43,13 @@ def test_the_latest_row_is_taken_whole_also_in_portions(spark):
         assert sorted(map(tuple, latest.collect())) == [(1, 2, 2, None), (2, 0, 3, "only")]
 
 
+@pytest.mark.parametrize(("keys", "expected"), [(100_000, 5), (8, 5), (3, 3)])
+def test_a_sample_finds_enough_keys_among_any_number_of_copies(spark, keys, expected):
+    rows = spark.range(100_000).select(F.least("id", F.lit(keys - 1)).alias("key"))
+    sampled = [row.key for row in distinct_sample(rows, "key", 5, 100_000).collect()]
+    assert len(sampled) == len(set(sampled)) == expected
+
+
 def test_previous_rows_are_linked_across_the_runs_of_a_long_key(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "60"})
     rows = list(enumerate(skewed_keys(random.Random(1), 200)))

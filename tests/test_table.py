@@ -74,10 +74,11 @@ def test_weeks_are_in_order_across_new_year(warehouse, frame):
     assert content(weekly.read_days(date(2024, 12, 30), date(2025, 1, 5))) == days[1:3]
 
 
-def test_a_rewrite_whose_rows_fail_leaves_the_table_as_it_was(table):
+def test_a_rewrite_whose_rows_fail_leaves_the_table_as_it_was(warehouse, table):
     with pytest.raises(Exception, match="no value"):
         table.rewrite(table.current().withColumn("value", F.raise_error("no value")))
     assert content(table.current()) == START
+    assert not (warehouse.root / "_meta/dws/readings/rewrites").names()
 
 
 def test_a_rewrite_stopped_while_swapping_partitions_is_finished_by_the_next_writer(table, frame):
