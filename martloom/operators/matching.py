@@ -92,19 +92,18 @@ def top_matches_in_cells(
     """
     schema = _result_schema(queries, items, search)
     cells = _blocks_per_cell(queries, items)
-    layout = F.broadcast(items.sparkSession.createDataFrame(cells))
 
     def in_blocks(rows: DataFrame, key: str, side: str) -> DataFrame:
-        return rows.join(layout, "cell_id").withColumn(f"{side}_block", F.expr(f"pmod(xxhash64({key}), {side}_blocks)"))
+        block = F.pmod(F.xxhash64(key), F.col(f"{side}_blocks"))
+        return _with_block_counts(rows, cells).withColumn(f"{side}_block", block)
 
     def copied_to_blocks(rows: DataFrame, key: str, side: str) -> DataFrame:
         if max(cells[f"{side}_blocks"].to_pylist(), default=0) > MAX_COPIES_IN_PLACE:
             rows = spread(rows, key)
         return rows.withColumn(f"{side}_block", F.expr(f"explode(sequence(0, {side}_blocks - 1))"))
 
-    searched = ", ".join(map(str, cells["cell_id"].to_pylist())) or "NULL"
     queries = in_blocks(queries, search.query_key, "query")
-    items = in_blocks(items.where(f"cell_id IN ({searched})"), search.item_key, "item")
+    items = in_blocks(items, search.item_key, "item")
     items = copied_to_blocks(items, search.item_key, "query")
     if excluded is not None:
         placed = excluded.join(queries.select(search.query_key, "cell_id", "query_block"), search.query_key)
@@ -130,6 +129,16 @@ def _blocks_per_cell(queries: DataFrame, items: DataFrame) -> pa.Table:
     return blocks.where("query_blocks > 0 AND item_blocks > 0").toArrow()
 
 
+def _with_block_counts(rows: DataFrame, cells: pa.Table) -> DataFrame:
+    """The rows of the cells in `_blocks_per_cell`, with their cell's counts."""
+    searched = ", ".join(map(str, cells["cell_id"].to_pylist())) or "NULL"
+    rows = rows.where(f"cell_id IN ({searched})")
+    if len(cells) == 1:
+        counts = cells.drop_columns("cell_id").to_pylist()[0]
+        return rows.withColumns({name: F.lit(count).cast("bigint") for name, count in counts.items()})
+    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(cells)), "cell_id")
+
+
 def _with_barred_queries(items: DataFrame, excluded: DataFrame, search: Search, on: list[str]) -> DataFrame:
     """List exclusions on the item's side, where a list cannot be longer than a block of queries."""
     return items.join(excluded.groupBy(*on).agg(F.collect_set(search.query_key).alias("barred")), on, "left")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from martloom.functions.vectors import fingerprint
 from martloom.operators.cell_index import CellIndex, cluster, root_of_count
+from martloom.operators.combining import concerning
 from martloom.operators.matching import ITEMS_PER_BLOCK, Search, in_one_cell, top_matches, top_matches_in_cells
 from martloom.operators.ranking import distinct_sample, top_per_group
 from martloom.operators.scoring import cosine
@@ -58,8 +59,7 @@ def nearest_neighbours(
         F.first("vector").alias("vector"), F.max("depth").alias("depth"), F.count("*").alias("copies")
     )
 
-    carry = tuple(name for name in items.columns if name not in (item_key, "vector"))
-    search = Search(cosine, "vector_key", item_key, carry)
+    search = _cosine_search(items, "vector_key", item_key)
     total = contenders.count()
     if total <= accuracy.exhaustive_items:
         answers = top_matches_in_cells(in_one_cell(distinct), in_one_cell(contenders), search)
@@ -84,27 +84,29 @@ def nearest_unseen(
     """Like `nearest_neighbours` at depth `count`, but without the (query key, item key) pairs of `seen`.
 
     Each query fetches a few spare items and drops those it has seen. The rare query that is then left
-    short, because it has seen most of its neighbourhood, is answered by an exact search. All three
-    inputs are read more than once.
+    short, because it has seen most of its neighbourhood, is answered by an exact search. `seen` is read
+    several times.
     """
-    carry = tuple(name for name in items.columns if name not in (item_key, "vector"))
-    search = Search(cosine, query_key, item_key, carry)
-    queries = queries.join(seen.groupBy(query_key).agg(F.count("*").alias("seen")), query_key, "left")
+    search = _cosine_search(items, query_key, item_key)
+    seen_counts = seen.groupBy(query_key).agg(F.count("*").alias("seen"))
     spare = F.least(F.coalesce("seen", F.lit(0)), F.lit(SPARE_ITEMS)).cast("int")
-    fetched = nearest_neighbours(
-        queries.withColumn("depth", count + spare), items, query_key, item_key, count + SPARE_ITEMS, accuracy
-    )
+    deeper = queries.join(seen_counts, query_key, "left").withColumn("depth", count + spare)
+    fetched = nearest_neighbours(deeper, items, query_key, item_key, count + SPARE_ITEMS, accuracy)
     unseen = fetched.join(seen, [query_key, item_key], "left_anti").withColumn("depth", F.lit(count))
     answers = materialize(search.rank(unseen), "unseen")
 
-    short = queries.where(F.col("seen") > SPARE_ITEMS).join(answers.where("rank = depth"), query_key, "left_anti")
+    short = seen_counts.where(F.col("seen") > SPARE_ITEMS).join(answers.where("rank = depth"), query_key, "left_anti")
     if short.isEmpty():
         return answers
-    short = materialize(short.select(query_key, "vector", F.lit(count).alias("depth")), "short")
-    exact = top_matches(short, items, search, excluded=seen.join(short, query_key, "left_semi"))
+    retried = concerning(queries, short, query_key).withColumn("depth", F.lit(count))
+    exact = top_matches(retried, items, search, excluded=concerning(seen, short, query_key))
     return answers.join(short, query_key, "left_anti").unionByName(exact)
 
 
+def _cosine_search(items: DataFrame, query_key: str, item_key: str) -> Search:
+    return Search(cosine, query_key, item_key, carry=tuple(items.drop(item_key, "vector").columns))
+
+
 def _search_by_index(queries: DataFrame, items: DataFrame, total: int, search: Search, accuracy: Accuracy) -> DataFrame:
     cells = min(root_of_count(total, len(items.first().vector)), math.ceil(total / accuracy.items_per_cell))
     centroids, placed = cluster(items, total, cells)

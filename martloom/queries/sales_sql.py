@@ -53,7 +53,7 @@ SESSIONS = f"""
 SELECT user_id, source, min(behavior_time) AS session_start, max(behavior_time) AS session_end,
        count(*) AS event_count, count(*) FILTER (behavior_type = 'view') AS pv
 FROM (
-    SELECT *, count(*) FILTER (pause > 1800) OVER (PARTITION BY user_id, source ORDER BY behavior_time) AS visit
+    SELECT *, sum(if(pause > 1800, 1, 0)) OVER (PARTITION BY user_id, source ORDER BY behavior_time) AS visit
     FROM (
         SELECT *, epoch(behavior_time - lag(behavior_time) OVER visitor) AS pause
         FROM ({EVENTS}) WINDOW visitor AS (PARTITION BY user_id, source ORDER BY behavior_time)

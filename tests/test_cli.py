@@ -1,9 +1,13 @@
 """The command line, driven through the life of one small warehouse."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from martloom.cli import COMMANDS, main
+from martloom.plans import conform, rollups
 from martloom.queries import incremental_sql, loading_sql, sales_sql, search_sql
+from martloom.sources import database
+from martloom.sources.extract import Extract
 from martloom.storage import catalog
 from martloom.storage.warehouse import Warehouse
 from tests.support import assert_same_rows
@@ -120,6 +124,26 @@ def test_stream_and_change_commands(spark, run, small, tmp_path):
     assert_same_rows(stored[catalog.DIM_PRODUCT].read(), small.sql(incremental_sql.CHANGED_PRODUCTS))
 
 
+def test_order_changes_reach_the_fact_and_the_revenue_of_one_warehouse(spark, run, small, tmp_path):
+    for target in ("orders", "revenue"):
+        run(f"merge-changes {target} SOURCE NOW --warehouse {tmp_path}")
+    stored = Warehouse(spark, tmp_path)
+    fact = stored[catalog.FACT_ORDER_DETAIL].read().drop("etl_time", "data_source")
+    assert_same_rows(fact, small.sql(incremental_sql.CHANGED_ORDER_LINES))
+    assert_same_rows(stored[catalog.GMV_VIEW].read(), rollups.gmv_1d(conform.paid_lines(fact)))
+
+
+def test_an_extract_is_written_once_and_never_overwritten(spark, run, small, tmp_path, monkeypatch):
+    monkeypatch.setattr(database, "read_database_table", lambda _, table, options: Extract(spark, small.folder)[table])
+    # The address is made up; no connection is opened.
+    (tmp_path / "options.json").write_text('{"url": "jdbc:example:shop"}')
+    line = f"extract --source {tmp_path} --jdbc-options {tmp_path / 'options.json'} --tables ods_user_info"
+    run(line)
+    with pytest.raises(AnalysisException, match="already exists"):
+        run(line)
+    assert_same_rows(Extract(spark, tmp_path)["ods_user_info"], small.sql("FROM ods_user_info"))
+
+
 def test_document_and_housekeeping_commands(spark, run, small, tmp_path):
     for line in ("adopt SOURCE", "sync-wiki SOURCE NOW", "delete-documents REQUESTS", "vectorize-texts", "expire NOW"):
         run(f"{line} --warehouse {tmp_path}")

@@ -196,6 +196,18 @@ def test_compacting_twice_drops_nothing_more(shop, odd, warehouse):
     assert_same_rows(shop.stored(catalog.PRODUCT_VECTORS), newest)
 
 
+def test_partial_sums_add_up_over_loads_and_over_a_stopped_compaction(spark, warehouse):
+    table = warehouse[catalog.PRODUCT_SALE_PARTIALS]
+    day = date(2025, 9, 1)
+    load = spark.createDataFrame([(1, day, 2, 5, 1), (1, day, 1, -5, 1), (2, day, 0, 0, 1)], list(table.spec.columns))
+    table.append(load)
+    with stop_at(Table, "_publish"):
+        maintenance.compact_sums(table)
+    table.append(load)
+    maintenance.compact_sums(table)
+    assert sorted(map(tuple, table.read().collect())) == [(1, day, 6, 0, 4), (2, day, 0, 0, 2)]
+
+
 def test_a_stored_index_loads_as_built_and_a_half_built_one_is_refused(shop, warehouse):
     built, loaded = vectors.build_index(shop["semantic_product"], warehouse), vectors.load_index(warehouse)
     assert (built.centroids == loaded.centroids).all() and (built.sizes == loaded.sizes).all()

@@ -5,8 +5,9 @@ from datetime import date
 
 import pytest
 
+from martloom.operators import matching
 from martloom.plans import conform, preference_recommendations, rollups
-from martloom.queries import customers, customers_sql, sales, search
+from martloom.queries import customers, customers_sql, sales, search, search_sql
 from martloom.queries.shop import EXTRACT_TIME, Shop
 from martloom.storage import catalog
 from tests.support import assert_same_rows
@@ -80,6 +81,25 @@ def test_vector_search_reads_no_descriptions(spark, small, plan_of):
     assert not re.search("ReadSchema: .*description", plan_of(search.product_vector_search(spark, small.folder)))
 
 
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (search.product_search, search_sql.MATCHES_BY_MODE),
+        (search.product_word_match_search, search_sql.WORD_MATCHES),
+        (search.document_search, search_sql.DOCUMENT_MATCHES),
+        (customers.user_centroid_recommend, customers_sql.NEAREST_TO_REQUESTED_PURCHASES),
+    ],
+    ids=["products", "words", "documents", "purchases"],
+)
+def test_answers_are_the_same_when_the_requests_are_too_many_to_broadcast(
+    spark, odd, settings, monkeypatch, query, statement
+):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    for name, size in {"MAX_BROADCAST_QUERIES": 1, "QUERIES_PER_BLOCK": 20, "ITEMS_PER_BLOCK": 20}.items():
+        monkeypatch.setattr(matching, name, size)
+    assert_same_rows(query(spark, odd.folder), odd.sql(statement))
+
+
 def test_recommendations_are_the_same_when_the_shelves_are_too_many_to_broadcast(
     spark, odd, settings, monkeypatch, plan_of
 ):

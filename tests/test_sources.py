@@ -48,7 +48,7 @@ def test_a_database_table_is_read_in_key_ranges_and_cast(users, bounds, tasks):
 
 def test_files_on_disk_are_read_whole_and_must_be_utf8(spark, tmp_path):
     (tmp_path / "笔记 1.txt").write_bytes("一\r\n\r\n二".encode())
-    # Deliberately not UTF-8.
+    # Made up for the test, and deliberately not UTF-8.
     (tmp_path / "legacy.txt").write_bytes("你好".encode("gbk"))
     report = document_files.file_report(document_files.parse_files(document_files.read_files(spark, str(tmp_path))))
     assert {row.file_name: (row.status, row.success) for row in report.collect()} == {

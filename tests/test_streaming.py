@@ -2,6 +2,7 @@
 
 import math
 import random
+import shutil
 from contextlib import nullcontext
 from functools import partial
 
@@ -63,6 +64,21 @@ def test_view_equals_one_computed_in_one_go(odd, warehouse, deliver, table, star
     assert_same_rows(warehouse[view].read().drop("batch_id"), odd.sql(statement))
 
 
+def test_a_running_stream_takes_up_files_as_they_arrive(spark, odd, warehouse, tmp_path):
+    folder = tmp_path / "doc_chunks.parquet"
+    folder.mkdir()
+    stream = views.start_document_growth(Extract(spark, tmp_path).stream("doc_chunks"), warehouse, every="1 second")
+    try:
+        shutil.copyfile(f"{odd.folder}/doc_chunks.parquet", folder / "_arriving").rename(folder / "first.parquet")
+        # The first wait can end on a look at the folder that began before the file was there.
+        for _ in range(2):
+            stream.processAllAvailable()
+        assert stream.isActive
+    finally:
+        stream.stop()
+    assert_same_rows(warehouse[catalog.DOC_GROWTH_VIEW].read(), odd.sql(incremental_sql.DOCUMENT_GROWTH))
+
+
 def assert_traffic(view, extract):
     assert_estimates(view, extract.sql(sales_sql.HOURLY_EVENTS), ["dt", "hour", "source"], "uv", 0.05)
 

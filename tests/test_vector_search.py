@@ -1,5 +1,7 @@
 """Exact and approximate top-k search against scoring every pair in numpy."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -60,7 +62,7 @@ def test_halves_round_away_from_zero():
 
 
 @pytest.mark.parametrize("broadcast_limit", [1000, 5], ids=["broadcast", "blocks"])
-def test_top_matches_is_exact_with_ties_filters_and_exclusions(spark, monkeypatch, broadcast_limit):
+def test_top_matches_is_exact_with_ties_filters_and_exclusions(spark, monkeypatch, capsys, broadcast_limit):
     sizes = {"MAX_BROADCAST_QUERIES": broadcast_limit, "QUERIES_PER_BLOCK": 16, "ITEMS_PER_BLOCK": 200}
     for name, size in (sizes | {"ITEMS_PER_MATRIX": 64, "MAX_COPIES_IN_PLACE": 2}).items():
         monkeypatch.setattr(matching, name, size)
@@ -77,6 +79,8 @@ def test_top_matches_is_exact_with_ties_filters_and_exclusions(spark, monkeypatc
         Search(restricted(cosine, equals("colour")), "query", "item"),
         excluded=pairs(spark, barred),
     )
+    found.explain()
+    assert not re.search("NestedLoop|Cartesian", capsys.readouterr().out)
     allowed = ((wanted[:, None] == colours) | np.equal(wanted, None)[:, None]) & ~barred
     assert_same_rows(found.select("query", "item", "rank", "score"), brute_force(queries, items, depth, allowed))
 

@@ -1,4 +1,4 @@
-"""A shop of three users and four products, with every expected figure worked out by hand."""
+"""A made-up shop of three users and four products, with every expected figure worked out by hand."""
 
 from datetime import date, datetime
 from decimal import Decimal
