@@ -1,11 +1,15 @@
 """Change data capture: applying the sources' change log to the dimensions, the order fact and revenue.
 
-Usable changes are appended to a history table. A row's state is its change with the greatest
-`change_id`, or else its row in the starting snapshot. So repeated and late changes need no special
-care, and applying a portion of the log again, after a stop for instance, changes nothing.
+A row's state is its version with the greatest `change_id`, so repeated and late changes need no special care.
+A change is recorded in its table's history only once it has taken effect. So recorded changes are skipped, and
+those of a stopped run are simply applied again.
+
+Histories are cut into ranges of their keys, and only the ranges of the changed keys are read. The work of a batch
+therefore follows its changes and not the size of the tables.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -24,6 +28,9 @@ from martloom.storage.scratch import held
 from martloom.storage.table import TableSpec
 from martloom.storage.warehouse import Warehouse
 
+# The rows of a starting snapshot count as changes that come before all others.
+SNAPSHOT = {"change_id": -(1 << 63), "op": "insert", "commit_time": None}
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -49,22 +56,32 @@ class Feed:
             "missing_image": f"op = 'delete' OR ({complete})",
         }
 
-    def record(self, change_log: DataFrame, warehouse: Warehouse) -> DataFrame:
-        """Add this table's usable changes to its history and quarantine the rest. Returns the changed keys."""
+    def unapplied(self, change_log: DataFrame, warehouse: Warehouse) -> DataFrame:
+        """This table's usable changes that are not in its history, each once. Unusable ones are quarantined."""
         own = change_log.where(F.col("source_table") == self.source_table)
         ids = (f"{logged} AS {column}" for column, logged in self.ids.items())
         changes = accepted(own, self.rules).selectExpr("change_id", "op", "commit_time", *ids, f"{self.image}.*")
         unusable = rejected(own, self.rules).dropDuplicates(["change_id"])
-        run_together(
+        applied, _ = run_together(
             warehouse.spark,
-            lambda: warehouse[self.history].append(changes),
+            lambda: warehouse[self.history].matching(changes.select(*self.history.keys)),
             lambda: warehouse[catalog.rejected_changes(self.history)].insert_missing(unusable),
         )
-        return changes.select(self.key).distinct()
+        return changes.join(applied, "change_id", "left_anti").dropDuplicates(["change_id"])
+
+    def versions(self, keys: DataFrame, unapplied: DataFrame, warehouse: Warehouse) -> DataFrame:
+        """Every version, recorded or still unapplied, of the rows whose key occurs in `keys`."""
+        recorded = warehouse[self.history].matching(keys.select(self.key))
+        return recorded.unionByName(concerning(unapplied, keys, self.key))
 
-    def survivors(self, history: DataFrame) -> DataFrame:
-        """The last change of each key, unless that is a delete."""
-        return latest_by_key(history, [self.key], ["change_id"]).where("op <> 'delete'")
+    def survivors(self, versions: DataFrame) -> DataFrame:
+        """The last version of each key, unless that is a delete."""
+        return latest_by_key(versions, [self.key], ["change_id"]).where("op <> 'delete'")
+
+    def start_history(self, extract: Extract, warehouse: Warehouse) -> None:
+        """Make the extract's rows the first versions."""
+        first = {name: F.lit(value) for name, value in SNAPSHOT.items()}
+        warehouse[self.history].overwrite(extract[self.source_table].withColumns(first))
 
 
 USERS = Feed("ods_user_info", {"user_id": "user_id"}, "user_row", catalog.USER_CHANGES)
@@ -93,80 +110,140 @@ class DimensionFollower:
 
     def apply(self, change_log: DataFrame, warehouse: Warehouse) -> None:
         """Apply any portion of the change log."""
-        keys = self.feed.record(change_log, warehouse)
-        survivors = concerning(self.feed.survivors(warehouse[self.feed.history].read()), keys, self.feed.key)
-        dimension = warehouse[self.dimension]
-        dimension.merge(self.conform(survivors, F.col("commit_time")), keys, dimension.partitions_of(keys))
+        feed, dimension = self.feed, warehouse[self.dimension]
+        with held(feed.unapplied(change_log, warehouse), "changes") as changes:
+            keys = changes.select(feed.key)
+            if partitions := dimension.partitions_of(keys):
+                survivors = feed.survivors(feed.versions(keys, changes, warehouse))
+                dimension.merge(self.conform(survivors, F.col("commit_time")), keys, partitions)
+                warehouse[feed.history].append(changes)
 
 
 USER_DIMENSION = DimensionFollower(USERS, catalog.DIM_USER, sync.load_users, conform.dim_user)
 PRODUCT_DIMENSION = DimensionFollower(PRODUCTS, catalog.DIM_PRODUCT, sync.load_products, conform.dim_product)
 
 
-def _snapshot_orders(extract: Extract, warehouse: Warehouse) -> None:
-    def copy_both() -> None:
+@dataclass(frozen=True)
+class OrderBook:
+    """Orders and lines as they are once some unapplied changes of both have taken effect."""
+
+    order_changes: DataFrame
+    line_changes: DataFrame
+    warehouse: Warehouse
+
+    def orders(self, order_ids: DataFrame) -> DataFrame:
+        """Every version of some orders, with its `order_date`."""
+        versions = ORDERS.versions(order_ids, self.order_changes, self.warehouse)
+        return versions.withColumn("order_date", F.col("order_time").cast("date"))
+
+    def affected_orders(self) -> DataFrame:
+        """`orders` that have changed, or that a changed line has ever belonged to.
+
+        These are all the orders and dates that can differ, whichever of their states the warehouse holds at present.
+        """
+        owners = LINES.versions(self.line_changes, self.line_changes, self.warehouse)
+        return self.orders(self.order_changes.select("order_id").union(owners.select("order_id")).distinct())
+
+    def line_ids(self, orders: DataFrame) -> DataFrame:
+        """The `id` of every line that one of `orders` has ever had."""
+        recorded = self.warehouse[catalog.LINES_OF_ORDERS].matching(orders.select("order_id"))
+        return recorded.select("id").union(concerning(self.line_changes, orders, "order_id").select("id"))
+
+    @contextmanager
+    def fact_rows(self, orders: DataFrame, now: datetime) -> Iterator[DataFrame]:
+        """The present fact rows of the orders whose versions are given."""
+        with held(self.line_ids(orders), "line-ids") as line_ids:
+            lines = LINES.survivors(LINES.versions(line_ids, self.line_changes, self.warehouse))
+            # Stored orders join through a shuffle of their own, which Spark can split for a huge order.
+            with held(ORDERS.survivors(orders), "orders") as present:
+                yield conform.fact_order_detail(lines, present, now)
+
+    def record(self) -> None:
+        """Note that the changes have taken effect."""
+        self.warehouse[catalog.LINES_OF_ORDERS].insert_missing(
+            self.line_changes.where("op <> 'delete'").select("order_id", "id").distinct()
+        )
         run_together(
-            warehouse.spark,
-            lambda: warehouse[catalog.ORDER_SNAPSHOT].overwrite(extract[ORDERS.source_table]),
-            lambda: warehouse[catalog.LINE_SNAPSHOT].overwrite(extract[LINES.source_table]),
+            self.warehouse.spark,
+            lambda: self.warehouse[ORDERS.history].append(self.order_changes),
+            lambda: self.warehouse[LINES.history].append(self.line_changes),
         )
 
-    warehouse.once("order_snapshot", copy_both)
 
+@contextmanager
+def _order_book(change_log: DataFrame, warehouse: Warehouse) -> Iterator[OrderBook]:
+    with (
+        held(ORDERS.unapplied(change_log, warehouse), "order-changes") as order_changes,
+        held(LINES.unapplied(change_log, warehouse), "line-changes") as line_changes,
+    ):
+        yield OrderBook(order_changes, line_changes, warehouse)
 
-def _every_version(warehouse: Warehouse, snapshot: TableSpec, feed: Feed, *columns: str) -> DataFrame:
-    later = warehouse[feed.history].read().selectExpr(*columns).distinct()
-    return warehouse[snapshot].read().selectExpr(*columns).union(later)
 
+def _start_order_book(extract: Extract, warehouse: Warehouse) -> None:
+    def copy() -> None:
+        run_together(
+            warehouse.spark,
+            lambda: ORDERS.start_history(extract, warehouse),
+            lambda: LINES.start_history(extract, warehouse),
+            lambda: warehouse[catalog.LINES_OF_ORDERS].overwrite(extract[LINES.source_table]),
+        )
 
-def _record_order_changes(change_log: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Record changes of orders and lines. Returns every (order_id, order_date) that they can affect.
+    warehouse.once("order_snapshot", copy)
 
-    That is each order that a changed line has ever belonged to, and each date that such an order or a
-    changed one has ever had. It does not matter which of these states the warehouse holds at present.
-    """
-    order_ids, line_ids = run_together(
-        warehouse.spark, lambda: ORDERS.record(change_log, warehouse), lambda: LINES.record(change_log, warehouse)
-    )
-    lines = _every_version(warehouse, catalog.LINE_SNAPSHOT, LINES, "id", "order_id")
-    affected = order_ids.union(concerning(lines, line_ids, "id").select("order_id")).distinct()
-    dates = _every_version(warehouse, catalog.ORDER_SNAPSHOT, ORDERS, "order_id", "date(order_time) AS order_date")
-    return concerning(dates, affected, "order_id").where("order_date IS NOT NULL").distinct()
 
+def _all_fact_rows(warehouse: Warehouse, now: datetime) -> DataFrame:
+    """The whole fact after the changes recorded so far."""
+    lines, orders = (feed.survivors(warehouse[feed.history].read()) for feed in (LINES, ORDERS))
+    return conform.fact_order_detail(lines, orders.hint("rebalance"), now)
 
-def _current_orders(warehouse: Warehouse, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The chosen orders as they are after all recorded changes."""
-    history = warehouse[ORDERS.history].read()
-    snapshot = choose(warehouse[catalog.ORDER_SNAPSHOT].read())
-    unchanged = snapshot.join(history.select("order_id").distinct(), "order_id", "left_anti")
-    return unchanged.unionByName(choose(ORDERS.survivors(history)).select(*snapshot.columns))
 
+def _update_fact(book: OrderBook, affected: DataFrame, now: datetime) -> None:
+    """Build the affected orders' lines anew. Only their days are rewritten."""
+    fact = book.warehouse[catalog.FOLLOWED_ORDER_FACT]
+    with book.fact_rows(affected, now) as rows:
+        fact.merge(rows, affected.select("order_id"), fact.partitions_of(affected.where("order_date IS NOT NULL")))
 
-def _current_lines(orders: DataFrame, warehouse: Warehouse, now: datetime) -> DataFrame:
-    """The fact rows of `orders` after all recorded changes. Other orders' lines drop out in the first join."""
-    history = warehouse[LINES.history].read()
-    snapshot = conform.fact_order_detail(warehouse[catalog.LINE_SNAPSHOT].read(), orders, now)
-    unchanged = snapshot.join(history.selectExpr("id AS order_detail_id").distinct(), "order_detail_id", "left_anti")
-    return unchanged.unionByName(conform.fact_order_detail(LINES.survivors(history), orders, now))
+
+def _update_revenue(book: OrderBook, affected: DataFrame, now: datetime) -> None:
+    """Compute the affected orders' days anew, from all orders that have ever lain on them."""
+    warehouse, view = book.warehouse, book.warehouse[catalog.GMV_VIEW]
+    days = affected.selectExpr("order_date AS dt").dropna().distinct().toArrow()
+    is_touched = F.col("order_time").cast("date").isin(days["dt"].to_pylist())
+    order_ids = warehouse[ORDERS.history].read().where(is_touched).select("order_id").union(affected.select("order_id"))
+    with held(book.orders(order_ids), "orders-of-days") as orders, book.fact_rows(orders, now) as rows:
+        replaced = warehouse.spark.createDataFrame(days)
+        view.merge(rollups.gmv_1d(conform.paid_lines(rows.where(is_touched))), replaced, view.partitions_of(replaced))
+
+
+# What follows the changes of orders in a warehouse where the named step has run.
+ORDER_FOLLOWERS = {"order_fact_snapshot": _update_fact, "revenue_snapshot": _update_revenue}
 
 
 def start_order_fact(extract: Extract, warehouse: Warehouse, now: datetime) -> None:
-    """Keep the starting snapshot of orders and lines and load the fact from it, unless that has been done."""
-    run_together(
-        warehouse.spark,
-        lambda: _snapshot_orders(extract, warehouse),
-        lambda: warehouse.once("order_fact_snapshot", lambda: sync.load_order_lines(extract, warehouse, now)),
-    )
+    """Keep the starting snapshot of orders and lines and load the fact, unless that has been done."""
+
+    def load() -> None:
+        refused = conform.rejected_lines(*extract.open(LINES.source_table, ORDERS.source_table))
+        run_together(
+            warehouse.spark,
+            lambda: warehouse[catalog.FOLLOWED_ORDER_FACT].overwrite(_all_fact_rows(warehouse, now)),
+            lambda: warehouse[catalog.REJECTED_LINES].overwrite(refused),
+        )
+
+    _start_order_book(extract, warehouse)
+    warehouse.once("order_fact_snapshot", load)
 
 
 def apply_order_changes(change_log: DataFrame, warehouse: Warehouse, now: datetime) -> None:
-    """Apply any portion of the change log to the order fact, by building the affected orders' lines anew."""
-    fact = warehouse[catalog.FACT_ORDER_DETAIL]
-    with (
-        held(_record_order_changes(change_log, warehouse), "affected-orders") as affected,
-        held(_current_orders(warehouse, lambda rows: concerning(rows, affected, "order_id")), "orders") as orders,
-    ):
-        fact.merge(_current_lines(orders, warehouse, now), affected.select("order_id"), fact.partitions_of(affected))
+    """Apply any portion of the change log to the order fact and the revenue view, as far as they have been started."""
+    with _order_book(change_log, warehouse) as book:
+        if book.order_changes.isEmpty() and book.line_changes.isEmpty():
+            return
+        with held(book.affected_orders(), "affected-orders") as affected:
+            for step, update in ORDER_FOLLOWERS.items():
+                if warehouse.has_run(step):
+                    update(book, affected, now)
+        book.record()
 
 
 def restate_revenue(extract: Extract, change_log: DataFrame, warehouse: Warehouse, now: datetime) -> DataFrame:
@@ -179,17 +256,9 @@ def restate_revenue(extract: Extract, change_log: DataFrame, warehouse: Warehous
     def store_starting_view() -> None:
         order_lines = conform.fact_order_detail(*extract.open(LINES.source_table, ORDERS.source_table), now)
         before.overwrite(rollups.gmv_1d(conform.paid_lines(order_lines)))
-        view.overwrite(before.read())
-
-    run_together(
-        warehouse.spark,
-        lambda: _snapshot_orders(extract, warehouse),
-        lambda: warehouse.once("revenue_snapshot", store_starting_view),
-    )
-    days = _record_order_changes(change_log, warehouse).selectExpr("order_date AS dt").distinct().toArrow()
-    is_touched = F.col("order_time").cast("date").isin(days["dt"].to_pylist())
-    with held(_current_orders(warehouse, lambda rows: rows.where(is_touched)), "orders") as orders:
-        restated = rollups.gmv_1d(conform.paid_lines(_current_lines(orders, warehouse, now)))
-        replaced = warehouse.spark.createDataFrame(days)
-        view.merge(restated, replaced, view.partitions_of(replaced))
+        view.overwrite(rollups.gmv_1d(conform.paid_lines(_all_fact_rows(warehouse, now))))
+
+    _start_order_book(extract, warehouse)
+    warehouse.once("revenue_snapshot", store_starting_view)
+    apply_order_changes(change_log, warehouse, now)
     return revenue.restatement(before.read(), view.read())

@@ -1,5 +1,6 @@
 """Changing the document store: importing files, following the wiki and deleting documents."""
 
+import json
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,9 @@ from martloom.plans import documents
 from martloom.session import run_together
 from martloom.sources import document_files
 from martloom.storage import catalog
-from martloom.storage.scratch import materialize
+from martloom.storage.location import Location
+from martloom.storage.scratch import held, materialize
+from martloom.storage.table import Table
 from martloom.storage.warehouse import Warehouse
 
 
@@ -22,26 +25,63 @@ def quarantine_documents(candidates: DataFrame, warehouse: Warehouse) -> None:
     warehouse[catalog.REJECTED_DOCUMENTS].insert_missing(candidates.where("reason IS NOT NULL"))
 
 
+def _summary_file(store: Table) -> Location:
+    """Holds the store's highest id and its models, but only while they and the ledger of files are up to date.
+
+    It lies in the store's folder, so that replacing the store resets it.
+    """
+    return store.location / "_import_summary"
+
+
+def _ledger_entries(chunks: DataFrame) -> DataFrame:
+    return chunks.groupBy(*catalog.IMPORTED_FILES.keys).agg(F.max("insert_seq").alias("last_seq"))
+
+
+def _take_stock(store: Table, ledger: Table) -> tuple[int, list[str]]:
+    """The store's highest id and its models. It is read only if something else has written it, or after a stop."""
+    if summary := _summary_file(store).read_text():
+        return json.loads(summary)
+    if not store.exists():
+        ledger.truncate()
+        return 0, []
+    chunks = store.current()
+    ledger.overwrite(_ledger_entries(chunks.where("file_md5 IS NOT NULL")))
+    return chunks.selectExpr("coalesce(max(insert_seq), 0)", "collect_set(coalesce(model, ''))").first()
+
+
 def store_documents(candidates: DataFrame, warehouse: Warehouse, embedder: Embedder = DEFAULT_EMBEDDER) -> None:
     """Embed and append the valid rows of `parse_files`, and quarantine the others.
 
-    A file is known by its name and content. Documents already stored from it are not embedded again.
+    A file is known by its name and content. One that the ledger of imported files lists is not embedded again.
     """
-    store = warehouse[catalog.DOCUMENT_STORE]
+    store, ledger = warehouse[catalog.DOCUMENT_STORE], warehouse[catalog.IMPORTED_FILES]
 
     def append_new() -> None:
-        new = store.missing(document_files.valid_documents(candidates), catalog.CHUNK_ORIGIN, F.isnotnull("file_md5"))
-        numbered = with_ids(new, "insert_seq", list(catalog.CHUNK_ORIGIN), above=store.greatest("insert_seq"))
-        store.append(documents.as_chunks(numbered, embedder, F.col("received_at"), version=F.lit(1)))
+        last_seq, models = _take_stock(store, ledger)
+        embedder.warn_of_others(store.spec.name, models)
+        new = ledger.missing(document_files.valid_documents(candidates))
+        numbered = with_ids(new, "insert_seq", list(catalog.CHUNK_ORIGIN), above=last_seq)
+        _summary_file(store).write_text("")
+        newest, *_ = run_together(
+            warehouse.spark,
+            lambda: numbered.agg(F.max("insert_seq")).first()[0],
+            lambda: store.append(documents.as_chunks(numbered, embedder, F.col("received_at"), version=F.lit(1))),
+            lambda: ledger.append(_ledger_entries(numbered)),
+        )
+        summary = (newest, sorted({*models, embedder.name})) if newest else (last_seq, models)
+        _summary_file(store).write_text(json.dumps(summary))
 
     run_together(warehouse.spark, append_new, lambda: quarantine_documents(candidates, warehouse))
 
 
 def import_files(files: DataFrame, warehouse: Warehouse, embedder: Embedder = DEFAULT_EMBEDDER) -> DataFrame:
-    """Import JSON, text and CSV files, and report per file. A bad file or document never stops the rest."""
-    candidates = materialize(document_files.parse_files(files), "parsed-files")
-    store_documents(candidates, warehouse, embedder)
-    return document_files.file_report(candidates)
+    """Import JSON, text and CSV files, and store the report `document_import` with a row for each.
+
+    A bad file or document never stops the rest.
+    """
+    with held(document_files.parse_files(files), "parsed-files") as candidates:
+        store_documents(candidates, warehouse, embedder)
+        return warehouse.report("document_import", document_files.file_report(candidates))
 
 
 def _as_deleted(chunks: DataFrame, named: DataFrame) -> DataFrame:
@@ -60,6 +100,7 @@ def sync_wiki(
     numbered = with_ids(written, "insert_seq", ["doc_id"], above=store.greatest("insert_seq"))
     chunks = documents.as_chunks(numbered, embedder, moment(now), F.col("version"))
     retired = _as_deleted(stored, plan.where("action = 'delete'"))
+    _summary_file(store).write_text("")
     store.merge(
         retired.unionByName(chunks, allowMissingColumns=True), replacing=plan.where("action <> 'none'").select("doc_id")
     )

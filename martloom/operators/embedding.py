@@ -1,10 +1,11 @@
 """Turning text columns into unit vectors with a replaceable model."""
 
 import hashlib
+import logging
 import pkgutil
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 from martloom.functions.vectors import VECTOR_WIDTH
 
+log = logging.getLogger(__name__)
+
 # The instruction that retrieval models expect in front of a query, but not in front of a document.
 QUERY_PREFIX = "为这个句子生成表示以用于检索相关文章："
 
@@ -78,6 +81,15 @@ class Embedder:
 
         return embed_text(text)
 
+    def columns(self, text: Column | str) -> dict[str, Column]:
+        """The `embedding` of a text, with the `model` and `text_md5` that say what it was made from."""
+        return {"embedding": self.embed(text), "model": F.lit(self.name), "text_md5": F.md5(text)}
+
+    def warn_of_others(self, table: str, models: Iterable[str | None]) -> None:
+        """Log a warning if a table that gets this model's vectors also holds those of other `models`."""
+        if others := sorted({model or "an unknown model" for model in models} - {self.name}):
+            log.warning("%s mixes incomparable vectors of %s and %s.", table, self.name, " and ".join(others))
+
     def check(self, spark: SparkSession) -> None:
         """Embed one text on an executor, to fail early if the model cannot be loaded or used there."""
         spark.range(1, numPartitions=1).select(self.embed(F.col("id").cast("string"))).collect()

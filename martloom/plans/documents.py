@@ -16,7 +16,7 @@ def as_chunks(documents: DataFrame, embedder: Embedder, stored_at: Column, versi
     return documents.withColumns(
         {
             "chunk_id": F.concat("doc_id", F.lit("_chunk_0")),
-            "embedding": embedder.embed("content"),
+            **embedder.columns("content"),
             "metadata": F.lit("{}"),
             "created_at": stored_at,
             "updated_at": stored_at,

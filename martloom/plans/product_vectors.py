@@ -42,7 +42,17 @@ def searchable_items(vectors: DataFrame, *columns: str, width: int = VECTOR_WIDT
 def embedded(products: DataFrame, text: Column, embedder: Embedder, now: datetime, last_seq: int = 0) -> DataFrame:
     """Conformed products as new rows of the vector table, numbered after `last_seq`."""
     numbered = with_ids(products, "insert_seq", ["product_id"], above=last_seq)
-    return numbered.withColumns({"embedding": embedder.embed(text), "created_at": moment(now)})
+    return numbered.withColumns(embedder.columns(text) | {"created_at": moment(now)})
+
+
+def with_model_vectors(products: DataFrame, stored: DataFrame, embedder: Embedder) -> DataFrame:
+    """`product_id`, `product_name` and this model's `vector` of each product, embedding only what is not stored."""
+    key = ["product_id", "text_md5"]
+    own = stored.where(F.col("model") == embedder.name).select(*key, F.col("embedding").alias("vector"))
+    wanted = products.withColumn("text_md5", F.md5(product_text()))
+    reused = wanted.join(own.dropDuplicates(key), key)
+    fresh = wanted.join(own, key, "left_anti").withColumn("vector", embedder.embed(product_text()))
+    return reused.unionByName(fresh).select("product_id", "product_name", "vector")
 
 
 def refresh_plan(products: DataFrame, vectors: DataFrame, width: int = VECTOR_WIDTH) -> DataFrame:

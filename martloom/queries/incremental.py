@@ -14,7 +14,8 @@ from martloom.streaming.changes import start_dimension, start_order_fact
 def gmv_1d_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily paid revenue with exact distinct orders and buyers, from the stream of order lines."""
     shop = Shop(spark, source_dir)
-    views.start_revenue(shop.stream("ods_order_detail"), shop["ods_order_info"], shop.warehouse).awaitTermination()
+    lines = shop.stream("ods_order_detail")
+    views.start_revenue(lines, lambda: shop["ods_order_info"], shop.warehouse).awaitTermination()
     return shop.stored(catalog.GMV_VIEW)
 
 

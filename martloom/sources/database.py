@@ -11,6 +11,9 @@ IDS_PER_TASK = 1_000_000
 MAX_CONNECTIONS = 32
 READ_OPTIONS = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
 
+# Without this, MySQL's connector ignores the fetch size and buffers a task's whole range.
+MYSQL_OPTIONS = {"useCursorFetch": "true"}
+
 
 def read_database_table(
     spark: SparkSession, table: str, options: Mapping[str, str], max_connections: int = MAX_CONNECTIONS
@@ -22,7 +25,7 @@ def read_database_table(
     """
     columns = SOURCE_TABLES[table]
     key = next(iter(columns))
-    settings = {**READ_OPTIONS, **options}
+    settings = {**READ_OPTIONS, **(MYSQL_OPTIONS if options["url"].startswith("jdbc:mysql:") else {}), **options}
     bounds = f"SELECT min({key}) AS low, max({key}) AS high FROM {table}"
     low, high = spark.read.load(format="jdbc", query=bounds, **settings).first()
     if low is not None:

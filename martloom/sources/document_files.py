@@ -5,15 +5,19 @@ if the file is unreadable. Files are parsed where they are read, without a shuff
 """
 
 import json
+import re
 from collections.abc import Iterable
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martloom.functions.text import pieces, sql_list, strip
 from martloom.operators.screening import first_broken_rule
+from martloom.sources.extract import STREAM_OPTIONS
 from martloom.sources.schemas import DOCUMENT_SOURCES, STRINGS, TIME, struct_of
+from martloom.storage.location import Location, open_file_system
 
 DOCUMENT = {
     "doc_id": "string",
@@ -50,25 +54,60 @@ _CSV_FIELD = rf'(?:{_CSV_QUOTED}|(?:[^",\r\n]++|\r(?!\n))*+)'
 _CSV_FILE = rf"\A{','.join(DOCUMENT)}(?:\r?\n(?:{_CSV_FIELD}(?:,|\r?\n))*+{_CSV_FIELD})?\z"
 _CSV_RECORD = rf'((?:{_CSV_QUOTED}|[^"\r\n]++|\r(?!\n))++)'
 
+# The names that Spark's file readers do not take for data.
+_SKIPPED_NAME = re.compile(r"(?!_metadata|_common_metadata)(_[^=]*|\..*|.*\._COPYING_)", re.DOTALL)
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _ARROW_DOCUMENTS = pa.list_(
     pa.struct({name: pa.list_(pa.string()) if name == "tags" else pa.string() for name in DOCUMENT})
 )
 
 
-def read_files(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """A file, or the files of a folder, as rows of (file_name, content, received_at).
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """A file, or every file of a folder, as rows of (file_name, content, received_at).
 
-    The content is null if it is not UTF-8. Spark skips empty files and names that start with `.` or `_`.
+    The content is null if it is not UTF-8.
     """
-    reader = spark.readStream if streaming else spark.read
-    return reader.load(path, format="binaryFile", schema=_BINARY_FILE_SCHEMA).select(
+    files = spark.read.load(path, format="binaryFile", schema=_BINARY_FILE_SCHEMA)
+    return _as_text(files.union(_overlooked_files(spark, Location(spark, path).uri)))
+
+
+def stream_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Like `read_files` as a stream. A file counts as still arriving while its name starts with `.` or `_`."""
+    return _as_text(spark.readStream.load(folder, format="binaryFile", schema=_BINARY_FILE_SCHEMA, **STREAM_OPTIONS))
+
+
+def _as_text(files: DataFrame) -> DataFrame:
+    return files.select(
         F.substring_index("path", "/", -1).alias("file_name"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
         F.col("modificationTime").cast(TIME).alias("received_at"),
     )
 
 
+def _overlooked_files(spark: SparkSession, uri: str) -> DataFrame:
+    """The files that Spark's reader skips: empty ones, and those whose name starts with `.` or `_`."""
+    system, path = open_file_system(uri)
+    named = system.get_file_info(path)
+    skipped = [
+        {"path": entry.path, "modificationTime": entry.mtime, "length": entry.size}
+        for entry in ([named] if named.is_file else system.get_file_info(FileSelector(path)))
+        if entry.is_file and (not entry.size or _SKIPPED_NAME.fullmatch(entry.base_name))
+    ]
+    if not skipped:
+        return spark.createDataFrame([], _BINARY_FILE_SCHEMA).limit(0)
+
+    @F.arrow_udf("binary")
+    def content(paths: pa.Array) -> pa.Array:
+        files, contents = open_file_system(uri)[0], []
+        for name in paths.to_pylist():
+            with files.open_input_file(name) as stream:
+                contents.append(stream.read())
+        return pa.array(contents, pa.binary())
+
+    return spark.createDataFrame(pa.Table.from_pylist(skipped)).withColumn("content", content("path"))
+
+
 def _text_or_none(value: object) -> str | None:
     # A JSON escape can name half a surrogate pair, which UTF-8 cannot store.
     return value.encode(errors="replace").decode() if isinstance(value, str) else None

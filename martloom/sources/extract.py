@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from martloom.sources.schemas import SOURCE_TABLES, ddl
 from martloom.storage.location import Location
 
+# By default a file stream ignores files that are dated a week before its newest one, as moved or restored files are.
+STREAM_OPTIONS = {"maxFileAge": "1000000d"}
+
 
 class SchemaError(ValueError):
     """A source table lacks a declared column or holds it with another type."""
@@ -58,7 +61,7 @@ class Extract:
         awaits_first_file = location.exists() and not location.names()
         if not awaits_first_file:
             self.open(table)
-        reader = self.spark.readStream.schema(ddl(SOURCE_TABLES[table]))
+        reader = self.spark.readStream.schema(ddl(SOURCE_TABLES[table])).options(**STREAM_OPTIONS)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream accepts a single file only if its path is written as a pattern.

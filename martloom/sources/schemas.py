@@ -186,6 +186,16 @@ API_REQUESTS = {
     "exclude_same_category": "boolean",
 }
 
+ORDER_INTENT_SURVEY = {"answer_id": "bigint", "order_id": "bigint", "intent": "string", "answered_at": TIME}
+
+SEARCH_JUDGEMENTS = {
+    "judgement_id": "bigint",
+    "request_id": "bigint",
+    "chunk_id": "string",
+    "judge": "string",
+    "grade": "int",
+}
+
 OPERATIONAL_TABLES = {
     "ods_user_info": USER_INFO,
     "ods_product_info": PRODUCT_INFO,
@@ -202,4 +212,6 @@ SOURCE_TABLES = OPERATIONAL_TABLES | {
     "query_logs": QUERY_LOGS,
     "import_files": IMPORT_FILES,
     "api_requests": API_REQUESTS,
+    "order_intent_survey": ORDER_INTENT_SURVEY,
+    "search_judgements": SEARCH_JUDGEMENTS,
 }

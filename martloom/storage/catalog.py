@@ -1,6 +1,7 @@
 """Definitions of all stored tables, layer by layer."""
 
 from dataclasses import replace
+from datetime import date
 
 from martloom.functions.measures import AMOUNT, PRICE
 from martloom.sources import schemas
@@ -12,16 +13,30 @@ def _counts(*names: str) -> Columns:
     return dict.fromkeys(names, "bigint")
 
 
-# ods: what change capture keeps of the source tables, namely starting snapshots and all changes since.
+# ods: what change capture keeps of the source tables.
 
-ORDER_SNAPSHOT = TableSpec("ods", "order_snapshot", schemas.ORDER_INFO, ("order_id",))
-LINE_SNAPSHOT = TableSpec("ods", "line_snapshot", schemas.ORDER_DETAIL, ("id",))
 
-_CHANGE = {"change_id": "bigint", "op": "string", "commit_time": TIME}
-USER_CHANGES = TableSpec("ods", "user_changes", _CHANGE | schemas.USER_INFO, ("change_id",))
-PRODUCT_CHANGES = TableSpec("ods", "product_changes", _CHANGE | schemas.PRODUCT_INFO, ("change_id",))
-ORDER_CHANGES = TableSpec("ods", "order_changes", _CHANGE | schemas.ORDER_INFO, ("change_id",))
-LINE_CHANGES = TableSpec("ods", "line_changes", _CHANGE | schemas.ORDER_DETAIL, ("change_id",))
+def _history(name: str, source: Columns) -> TableSpec:
+    key = next(iter(source))
+    columns = {"change_id": "bigint", "op": "string", "commit_time": TIME} | source
+    return TableSpec("ods", name, columns, (key, "change_id"), Partitioning("id_range", key), sort_by=(key,))
+
+
+# The changes that have been applied. For orders and lines, the starting snapshot's rows are among them.
+USER_CHANGES = _history("user_changes", schemas.USER_INFO)
+PRODUCT_CHANGES = _history("product_changes", schemas.PRODUCT_INFO)
+ORDER_CHANGES = _history("order_changes", schemas.ORDER_INFO)
+LINE_CHANGES = _history("line_changes", schemas.ORDER_DETAIL)
+
+# Every line that each order has ever had.
+LINES_OF_ORDERS = TableSpec(
+    "ods",
+    "lines_of_orders",
+    {"order_id": "bigint", "id": "bigint"},
+    keys=("order_id", "id"),
+    partitioning=Partitioning("id_range", "order_id"),
+    sort_by=("order_id",),
+)
 
 # dwd: conformed dimensions and facts.
 
@@ -40,7 +55,7 @@ DIM_USER = TableSpec(
         "update_time": TIME,
     },
     keys=("user_id",),
-    partitioning=Partitioning("bucket", "user_id"),
+    partitioning=Partitioning("id_range", "user_id"),
     sort_by=("user_id",),
 )
 
@@ -59,7 +74,7 @@ DIM_PRODUCT = TableSpec(
         "update_time": TIME,
     },
     keys=("product_id",),
-    partitioning=Partitioning("bucket", "product_id"),
+    partitioning=Partitioning("id_range", "product_id"),
     sort_by=("product_id",),
 )
 
@@ -99,6 +114,11 @@ FACT_ORDER_DETAIL = TableSpec(
     sort_by=("order_date",),
 )
 
+# The same table as change capture writes it: with days inside the months, so that a change rewrites only its days.
+FOLLOWED_ORDER_FACT = replace(
+    FACT_ORDER_DETAIL, partitioning=Partitioning("day", "order_date", inside="month"), sort_by=("order_id",)
+)
+
 FACT_USER_BEHAVIOR = TableSpec(
     "dwd",
     "fact_user_behavior",
@@ -207,14 +227,21 @@ PAID_ORDERS_SEEN = TableSpec(
     sort_by=("order_date",),
 )
 
+LINES_AWAITING_ORDERS = TableSpec("dws", "lines_awaiting_orders", schemas.ORDER_DETAIL | _BATCH, keys=("id",))
+
 CONVERSION_VIEW = TableSpec(
     "dws",
     "mv_product_conversion",
     {**_PRODUCT_DAY, **_INTEREST, **_BATCH},
     keys=("product_id", "dt"),
-    partitioning=Partitioning("week", "dt"),
+    partitioning=Partitioning("day", "dt"),
 )
 
+# A session is stored under the day on which it ends. The few of a day or longer share one far-off day, so that
+# all sessions around a given time lie in a few known folders.
+LONG_SESSIONS_DAY = date(9999, 12, 31)
+_SESSION_DAY = f"IF(session_end - session_start < INTERVAL 1 DAY, date(session_end), DATE '{LONG_SESSIONS_DAY}')"
+
 USER_SESSIONS = TableSpec(
     "dws",
     "user_sessions",
@@ -227,7 +254,7 @@ USER_SESSIONS = TableSpec(
         **_BATCH,
     },
     keys=("user_id", "source", "session_end"),
-    partitioning=Partitioning("week", "session_end"),
+    partitioning=Partitioning("day", _SESSION_DAY),
 )
 
 QUERIES_SEEN = TableSpec(
@@ -271,6 +298,7 @@ GMV_DASHBOARD = TableSpec(
         **_counts("order_count", "user_count", "product_count"),
         "gmv_yoy": "double",
         "gmv_mom": "double",
+        **dict.fromkeys(("top_category", "top_brand", "top_city"), "string"),
         "update_time": TIME,
     },
     keys=("dt",),
@@ -326,7 +354,7 @@ RECOMMENDATIONS_BY_METHOD = tuple(
         f"product_recommend/method={method}",
         _RECOMMENDATION,
         keys=("user_id", "product_id"),
-        partitioning=Partitioning("bucket", "user_id"),
+        partitioning=Partitioning("id_range", "user_id"),
         sort_by=("user_id", "rank"),
     )
     for method in ("preference", "profile", "centroid")
@@ -335,12 +363,15 @@ PREFERENCE_RECOMMENDATIONS, PROFILE_RECOMMENDATIONS, CENTROID_RECOMMENDATIONS =
 
 # vector: embeddings, their index, the document store and its query log.
 
+# Which model made a vector, and from which text; null for vectors that were taken over from elsewhere.
+EMBEDDED_BY = {"model": "string", "text_md5": "string"}
+
 PRODUCT_VECTORS = TableSpec(
     "vector",
     "semantic_product",
-    schemas.SEMANTIC_PRODUCT,
+    schemas.SEMANTIC_PRODUCT | EMBEDDED_BY,
     keys=("product_id",),
-    partitioning=Partitioning("bucket", "product_id"),
+    partitioning=Partitioning("id_range", "product_id"),
 )
 
 PRODUCT_NEIGHBOURS = TableSpec(
@@ -354,7 +385,14 @@ PRODUCT_NEIGHBOURS = TableSpec(
 ORDER_VECTORS = TableSpec(
     "vector",
     "semantic_order",
-    {"order_id": "bigint", "user_id": "bigint", "order_date": "date", "order_text": "string", "embedding": VECTOR},
+    {
+        "order_id": "bigint",
+        "user_id": "bigint",
+        "order_date": "date",
+        "order_text": "string",
+        "embedding": VECTOR,
+        "intent_label": "string",
+    },
     keys=("order_id",),
     partitioning=Partitioning("month", "order_date"),
 )
@@ -387,7 +425,7 @@ INDEX_CELLS = TableSpec(
     keys=("cell_id",),
 )
 
-# A cell's items lie together in one bucket, where a search finds them by the files' statistics. A folder
+# A cell's items lie together in one folder, where a search finds them by the files' statistics. A folder
 # per cell would mean listing hundreds of thousands of folders.
 INDEX_ITEMS = TableSpec(
     "vector",
@@ -403,7 +441,7 @@ INDEX_ITEMS = TableSpec(
         "price": PRICE,
     },
     keys=("product_id",),
-    partitioning=Partitioning("bucket", "cell_id"),
+    partitioning=Partitioning("id_range", "cell_id", id_bits=6),
     sort_by=("cell_id",),
 )
 
@@ -413,12 +451,20 @@ CHUNK_ORIGIN = {"file_name": "string", "file_md5": "string", "doc_index": "int"}
 DOCUMENT_STORE = TableSpec(
     "vector",
     "doc_chunks",
-    schemas.DOC_CHUNKS | CHUNK_ORIGIN,
+    schemas.DOC_CHUNKS | CHUNK_ORIGIN | EMBEDDED_BY,
     keys=("insert_seq",),
     partitioning=Partitioning("month", "created_at"),
     sort_by=("doc_id",),
 )
 
+# The files whose documents are in the store, each with the highest `insert_seq` among them.
+IMPORTED_FILES = TableSpec(
+    "vector",
+    "imported_files",
+    {"file_name": "string", "file_md5": "string", "last_seq": "bigint"},
+    keys=("file_name", "file_md5"),
+)
+
 QUERY_LOG = TableSpec(
     "vector",
     "query_logs",

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
+def open_file_system(uri: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system and path for a `Location.uri`. Unlike a location, this also works inside a task."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 class Location:
     """A file or folder, reached through Hadoop's file system API."""
 

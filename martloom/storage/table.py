@@ -10,7 +10,7 @@ import secrets
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -20,18 +20,24 @@ from martloom.sources.schemas import Columns, ddl
 from martloom.storage.location import Location
 from martloom.storage.scratch import held
 
+# Consecutive ids share a folder, so folders are added as a table grows and recent rows lie in few of them. After
+# this many, the ranges start over in the first folder.
+MAX_ID_RANGES = 4096
+
 # Partition columns, each with the SQL that derives its integer value from a source column.
 PARTITION_VALUES = {
     "month": "year({source}) * 100 + month({source})",
     "week": "extract(YEAROFWEEK FROM {source}) * 100 + weekofyear({source})",
     "day": "year({source}) * 10000 + month({source}) * 100 + day({source})",
-    "bucket": "int(pmod(xxhash64({source}), {buckets}))",
+    "id_range": f"int(pmod(shiftright({{source}}, {{id_bits}}), {MAX_ID_RANGES}))",
 }
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """How a table is cut into folders: `name`, a key of `PARTITION_VALUES`, of the column `source`.
+    """How a table is cut into folders: `name`, a key of `PARTITION_VALUES`, of the column or SQL in `source`.
+
+    `inside` names a longer period whose folders hold these. An id range spans 2 ** `id_bits` ids.
 
     Rows are normally shuffled before a write so that each folder gets few, large files. Set
     `arrives_grouped` for rows that come in about that order anyway.
@@ -40,6 +46,8 @@ class Partitioning:
     name: str
     source: str
     arrives_grouped: bool = False
+    inside: str | None = None
+    id_bits: int = 24
 
 
 @dataclass(frozen=True)
@@ -78,7 +86,13 @@ class Table:
         rows = self._scan(self.location)
         if partitions is not None:
             rows = rows.where(F.col(self.spec.partitioning.name).isin(*partitions))
-        return rows.drop(*self._partition_columns)
+        return rows.select(*self.spec.columns)
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The current rows that equal a row of `keys` in its columns. Only their partitions are read."""
+        if self._is_blank():
+            return self.no_rows()
+        return self.read(self.partitions_of(keys)).join(keys, keys.columns, "left_semi")
 
     def read_days(self, first: date | None = None, last: date | None = None) -> DataFrame:
         """The rows of a time-partitioned table dated from `first` to `last`; other periods are skipped."""
@@ -89,7 +103,7 @@ class Table:
                 bound = f"DATE '{day.isoformat()}'"
                 rows = rows.where(f"{period} {comparison} {self._partition_sql(bound)}")
                 rows = rows.where(f"date({source}) {comparison} {bound}")
-        return rows.drop(period)
+        return rows.select(*self.spec.columns)
 
     def no_rows(self) -> DataFrame:
         """An empty frame with the table's columns."""
@@ -113,9 +127,11 @@ class Table:
         return [value for (value,) in rows.select(self.partition()).distinct().collect()]
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the table by rows computed from other tables. After a stop, compute them again."""
-        self.recover()
-        self._writer(rows).mode("overwrite").parquet(self.location.path)
+        """Replace the table. If computing `rows` fails, the stored rows stay."""
+        if self._is_blank():
+            self._writer(rows).mode("overwrite").parquet(self.location.path)
+        else:
+            self.rewrite(rows)
 
     def truncate(self) -> None:
         """Leave the table, if there is one, without rows."""
@@ -211,34 +227,28 @@ class Table:
             writer.parquet(self.location.path)
         else:
             writer.option("partitionOverwriteMode", "dynamic").parquet(self.location.path)
-            unreplaced = self._partitions_in(self.location) - self._partitions_in(staged / "rows")
-            emptied = unreplaced.intersection(partitions)
-            run_together(self.spark, *(partial(self._empty_partition, value) for value in emptied))
+            stored = self._partitions_in(self.location)
+            emptied = (stored.keys() - self._partitions_in(staged / "rows").keys()).intersection(partitions)
+            run_together(self.spark, *(partial(self._empty_partition, stored[value]) for value in emptied))
         (staged / "pending").write_text("")
 
-    def _empty_partition(self, value: int) -> None:
-        folder = self.location / f"{self.spec.partitioning.name}={value}"
+    def _empty_partition(self, folder: Location) -> None:
         self.no_rows().write.mode("overwrite").parquet(folder.path)
 
     @property
     def _partition_columns(self) -> list[str]:
-        return [self.spec.partitioning.name] if self.spec.partitioning else []
-
-    @cached_property
-    def _buckets(self) -> int:
-        """Sized to the cluster when the table is first written, and fixed from then on."""
-        note = self._notes / "buckets"
-        if not note.read_text():
-            note.write_text(str(self.spark.sparkContext.defaultParallelism))
-        return int(note.read_text())
+        partitioning = self.spec.partitioning
+        return [name for name in (partitioning.inside, partitioning.name) if name] if partitioning else []
 
-    def _partition_sql(self, source: str) -> str:
-        name = self.spec.partitioning.name
-        return PARTITION_VALUES[name].format(source=source, buckets=self._buckets if name == "bucket" else None)
+    def _partition_sql(self, source: str, name: str | None = None) -> str:
+        partitioning = self.spec.partitioning
+        return PARTITION_VALUES[name or partitioning.name].format(source=source, id_bits=partitioning.id_bits)
 
-    @staticmethod
-    def _partitions_in(folder: Location) -> set[int]:
-        return {int(name.partition("=")[2]) for name in folder.names()}
+    def _partitions_in(self, root: Location) -> dict[int, Location]:
+        folders = [root]
+        for _ in self._partition_columns:
+            folders = [folder / name for folder in folders for name in folder.names()]
+        return {int(folder.path.rpartition("=")[2]): folder for folder in folders}
 
     def _scan(self, folder: Location) -> DataFrame:
         schema = {**self.spec.columns, **dict.fromkeys(self._partition_columns, "int")}
@@ -250,7 +260,8 @@ class Table:
     def _writer(self, rows: DataFrame, regroup: bool = True) -> DataFrameWriter:
         rows = self._conform(rows)
         if partitioning := self.spec.partitioning:
-            rows = rows.withColumn(partitioning.name, self.partition())
+            values = {name: self._partition_sql(partitioning.source, name) for name in self._partition_columns}
+            rows = rows.withColumns({name: F.expr(value) for name, value in values.items()})
             if regroup and not partitioning.arrives_grouped:
                 # Unlike repartition, a rebalance spreads one large partition over many tasks.
                 rows = rows.hint("rebalance", partitioning.name)

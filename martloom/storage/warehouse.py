@@ -29,12 +29,15 @@ class Warehouse:
         """Where a stream keeps its progress; it belongs with the tables that the stream writes."""
         return (self.root / "_meta" / "streams" / stream).path
 
+    def has_run(self, step: str) -> bool:
+        """Whether a step of `once` has run to its end in this warehouse."""
+        return (self.root / "_meta" / "finished" / step).exists()
+
     def once(self, step: str, action: Callable[[], object]) -> None:
         """Run `action` unless it has already run to its end in this warehouse."""
-        marker = self.root / "_meta" / "finished" / step
-        if not marker.exists():
+        if not self.has_run(step):
             action()
-            marker.write_text("")
+            (self.root / "_meta" / "finished" / step).write_text("")
 
     def register_sql(self) -> list[str]:
         """Offer the stored tables and the vector functions to `spark.sql`. Returns the view names."""

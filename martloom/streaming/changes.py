@@ -32,10 +32,11 @@ def start_dimension(
 def start_order_fact(
     change_log: DataFrame, snapshot: Extract, warehouse: Warehouse, now: datetime, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the order fact current. Only the first start loads `snapshot`, as of `now`."""
+    """Keep the order fact current. Only the first start loads `snapshot`. Rows are stamped by a clock set to `now`."""
+    clock_offset = now - datetime.now()
     changes.start_order_fact(snapshot, warehouse, now)
 
     def write_batch(batch: DataFrame, _: int) -> None:
-        changes.apply_order_changes(batch, warehouse, datetime.now())
+        changes.apply_order_changes(batch, warehouse, datetime.now() + clock_offset)
 
     return start_stream(catalog.FACT_ORDER_DETAIL.name, change_log, write_batch, warehouse, every)

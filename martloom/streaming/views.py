@@ -4,6 +4,7 @@ A stream owns its view. Batch 0 means that the source is being read from its beg
 add up batches are started afresh then.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -16,13 +17,12 @@ from martloom.storage import catalog
 from martloom.storage.scratch import held
 from martloom.storage.table import Table, TableSpec
 from martloom.storage.warehouse import Warehouse
-from martloom.streaming.runner import few_state_stores, start_stream
+from martloom.streaming.runner import start_stream
 
 
 def _upsert_totals(totals: DataFrame, view: TableSpec, warehouse: Warehouse, every: str | None) -> StreamingQuery:
     """For aggregates with a few keys per day, which Spark's state store can hold for good."""
-    with few_state_stores(totals.sparkSession):
-        return start_stream(view.name, totals, lambda changed, _: warehouse[view].upsert(changed), warehouse, every)
+    return start_stream(view.name, totals, lambda changed, _: warehouse[view].upsert(changed), warehouse, every)
 
 
 def start_document_growth(chunks: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -52,17 +52,23 @@ def _remember(rows: DataFrame, seen: Table, batch_id: int) -> DataFrame:
 
 
 def start_revenue(
-    lines: DataFrame, orders: DataFrame, warehouse: Warehouse, every: str | None = None
+    lines: DataFrame, read_orders: Callable[[], DataFrame], warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep daily revenue with exact distinct orders and buyers current, as lines of known orders arrive."""
+    """Keep daily revenue with exact distinct orders and buyers current as order lines arrive.
+
+    Each batch reads the orders afresh. A line whose order is unknown waits, and counts in the first batch that
+    knows the order. It keeps the id of the batch that brought it, so a repeated batch recognises it.
+    """
+    waiting = warehouse[catalog.LINES_AWAITING_ORDERS]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        paid = conform.paid_lines(conform.fact_order_detail(batch, orders, datetime.now()))
-        per_order = paid.groupBy("order_date", "order_id", "user_id").agg(
-            F.sum("amount").alias("amount"), F.lit(batch_id).alias("batch_id")
-        )
+        orders, earlier = read_orders(), waiting.current().where(F.col("batch_id") < batch_id)
+        open_lines = batch.withColumn("batch_id", F.lit(batch_id)).unionByName(earlier)
+        paid = conform.paid_lines(conform.fact_order_detail(open_lines, orders, datetime.now(), keep=("batch_id",)))
+        per_order = paid.groupBy("order_date", "order_id", "user_id", "batch_id").agg(F.sum("amount").alias("amount"))
         whole_days = _remember(per_order, warehouse[catalog.PAID_ORDERS_SEEN], batch_id)
         warehouse[catalog.GMV_VIEW].upsert(rollups.gmv_1d(whole_days))
+        waiting.overwrite(open_lines.join(orders, "order_id", "left_anti"))
 
     return start_stream(catalog.GMV_VIEW.name, lines, write_batch, warehouse, every)
 
@@ -77,13 +83,16 @@ def start_query_stats(logs: DataFrame, warehouse: Warehouse, every: str | None =
     return start_stream(catalog.QUERY_STATS_VIEW.name, logs, write_batch, warehouse, every)
 
 
-def _is_applied(view: Table, batch_id: int) -> bool:
-    """Rows carry the last batch that changed them, and a batch is stored wholly or not at all."""
-    return not view.current().where(F.col("batch_id") == batch_id).isEmpty()
+def _is_applied(view: Table, partitions: list[int], batch_id: int) -> bool:
+    """Rows carry the last batch that changed them, and a batch is stored in its `partitions` wholly or not at all."""
+    view.recover()
+    return not view.read(partitions).where(F.col("batch_id") == batch_id).isEmpty()
 
 
 def _add_counts(counts: DataFrame, view: Table, batch_id: int) -> None:
     keys, partitions = view.spec.keys, view.partitions_of(counts)
+    if _is_applied(view, partitions, batch_id):
+        return
     totals = sum_by_key(concerning(view.read(partitions), counts, *keys).drop("batch_id").unionByName(counts), keys)
     view.merge(totals.withColumn("batch_id", F.lit(batch_id)), counts.select(*keys), partitions)
 
@@ -96,7 +105,7 @@ def start_conversion(behavior: DataFrame, warehouse: Warehouse, every: str | Non
         counts = rollups.product_interest_1d(conform.fact_user_behavior(batch, datetime.now()))
         if batch_id == 0:
             view.overwrite(counts.withColumn("batch_id", F.lit(batch_id)))
-        elif not _is_applied(view, batch_id):
+        else:
             with held(counts, "batch") as arrived:
                 _add_counts(arrived, view, batch_id)
 
@@ -107,17 +116,23 @@ def _joined(fragments: DataFrame) -> DataFrame:
     return traffic.join_sessions(fragments, F.max("batch_id").alias("batch_id"))
 
 
+def _days_in_reach(fragments: DataFrame, view: Table) -> list[int]:
+    """The partitions of all sessions that the fragments can touch or become part of."""
+    gap = F.lit(traffic.SESSION_GAP)
+    first, last = (F.col("session_start") - gap).cast("date"), (F.col("session_end") + gap).cast("date") + 1
+    days = fragments.select(F.explode(F.array_append(F.sequence(first, last), catalog.LONG_SESSIONS_DAY)).alias("day"))
+    return view.partitions_of(days.selectExpr("day AS session_start", "day AS session_end"))
+
+
 def _extend_sessions(fragments: DataFrame, view: Table, batch_id: int) -> None:
-    """Sessions are stored by their end, so all that a batch can reach lie in the periods from its start on."""
-    earliest = fragments.agg(F.min("session_start")).first()[0]
-    if earliest is None:
+    in_reach = _days_in_reach(fragments, view)
+    if not in_reach or _is_applied(view, in_reach, batch_id):
         return
-    recent = view.read_days((earliest - traffic.SESSION_GAP).date())
-    reachable = concerning(recent, fragments, *traffic.VISITOR)
+    reachable = concerning(view.read(in_reach), fragments, *traffic.VISITOR)
     with held(_joined(reachable.unionByName(fragments)), "sessions") as sessions:
         is_changed, keys = F.col("batch_id") == batch_id, list(view.spec.keys)
-        absorbed = reachable.select(*keys).join(sessions.where(~is_changed), keys, "left_anti")
-        view.merge(sessions.where(is_changed), replacing=absorbed)
+        absorbed, changed = reachable.join(sessions.where(~is_changed), keys, "left_anti"), sessions.where(is_changed)
+        view.merge(changed, absorbed.select(*keys), view.partitions_of(absorbed.unionByName(changed)))
 
 
 def start_sessions(behavior: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -129,7 +144,7 @@ def start_sessions(behavior: DataFrame, warehouse: Warehouse, every: str | None
         fragments = traffic.session_fragments(events).withColumn("batch_id", F.lit(batch_id))
         if batch_id == 0:
             view.overwrite(_joined(fragments))
-        elif not _is_applied(view, batch_id):
+        else:
             with held(fragments, "batch") as arrived:
                 _extend_sessions(arrived, view, batch_id)
 

@@ -100,18 +100,20 @@ def by_key(rows, key):
     return groups
 
 
-def recall(actual, exact, query_key, item_key, score):
-    """Check that ranked lists are complete and well ordered; return the share as good as the exact ones."""
+def recall(actual, exact, eligible, query_key, item_key, score):
+    """Check ranked lists against the true scores of all `eligible` pairs; return the share as good as `exact`."""
     found, truth = by_key(actual, query_key), by_key(exact, query_key)
+    true_scores = {(row[query_key], row[item_key]): row[score] for row in records(eligible)}
     assert {key: len(rows) for key, rows in found.items()} == {key: len(rows) for key, rows in truth.items()}
     good = []
     for key, rows in found.items():
         rows.sort(key=lambda row: (-row[score], row[item_key]))
         assert [row["rank"] for row in rows] == list(range(1, len(rows) + 1))
         assert len({row[item_key] for row in rows}) == len(rows)
-        true_scores = {row[item_key]: row[score] for row in truth[key]}
-        assert all(abs(row[score] - true_scores.get(row[item_key], row[score])) < 1e-5 for row in rows)
-        good += [row[score] >= min(true_scores.values()) - 1e-5 for row in rows]
+        for row in rows:
+            assert (key, row[item_key]) in true_scores, f"{row} is not eligible"
+            assert abs(row[score] - true_scores[key, row[item_key]]) < 1e-5, f"{row} has a false score"
+        good += [row[score] >= min(best[score] for best in truth[key]) - 1e-5 for row in rows]
     return np.mean(good) if good else 1.0
 
 
@@ -140,3 +142,14 @@ def data_files(table):
     """The Parquet files of a stored table, relative to its folder."""
     folder = Path(table.location.path)
     return {str(path.relative_to(folder)) for path in folder.rglob("*.parquet")}
+
+
+def folders_of(files):
+    return {name.rpartition("/")[0] for name in files}
+
+
+def spoil(table, sparing=None):
+    """Fill a table's files, but for one folder, with made-up rubbish, so that reading any of them fails."""
+    for name in data_files(table):
+        if folders_of([name]) != {sparing}:
+            (Path(table.location.path) / name).write_bytes(b"spoiled for the test")

@@ -1,9 +1,11 @@
 """Streams get their rows in random order, in several batches and runs, and one batch twice."""
 
 import math
+import os
 import random
 import shutil
 from contextlib import nullcontext
+from datetime import datetime, timedelta
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -18,7 +20,16 @@ from martloom.storage import catalog
 from martloom.storage.table import Table
 from martloom.streaming import imports, views
 from martloom.streaming.changes import start_dimension, start_order_fact
-from tests.support import assert_estimates, assert_same_rows, assert_unit_vectors, records, stop_at
+from tests.support import (
+    arrow_rows,
+    assert_estimates,
+    assert_same_rows,
+    assert_unit_vectors,
+    data_files,
+    folders_of,
+    records,
+    stop_at,
+)
 
 
 @pytest.fixture
@@ -26,7 +37,7 @@ def deliver(spark, odd, tmp_path):
     """A function that feeds a table of the odd extract to a stream in four files and three runs.
 
     The second run fails right after `last_write` has stored its batch in `target`, so that the third
-    run is handed that batch again.
+    run is handed that batch again. Every file is dated a year before the one that came before it.
     """
 
     def run(table, start, target, last_write="merge"):
@@ -38,6 +49,7 @@ def deliver(spark, odd, tmp_path):
         for portions, outcome in (([0], nullcontext()), ([1], failure), ([2, 3], nullcontext())):
             for portion in portions:
                 pq.write_table(rows.take(positions[portion::4]), folder / f"{portion}.parquet")
+                os.utime(folder / f"{portion}.parquet", (0, datetime(2025 - portion, 1, 1).timestamp()))
             with outcome:
                 start(Extract(spark, folder.parent).stream(table, files_per_batch=1)).awaitTermination()
 
@@ -46,8 +58,39 @@ def deliver(spark, odd, tmp_path):
 
 def test_revenue_counts_an_order_and_a_buyer_once_a_day(spark, odd, warehouse, deliver):
     orders = Extract(spark, odd.folder)["ods_order_info"]
-    deliver("ods_order_detail", lambda lines: views.start_revenue(lines, orders, warehouse), catalog.GMV_VIEW)
+    deliver("ods_order_detail", lambda lines: views.start_revenue(lines, lambda: orders, warehouse), catalog.GMV_VIEW)
+    assert_same_rows(warehouse[catalog.GMV_VIEW].read(), odd.sql(incremental_sql.DAILY_REVENUE))
+
+
+def test_a_line_counts_once_its_order_has_arrived(spark, odd, warehouse, deliver):
+    orders = Extract(spark, odd.folder)["ods_order_info"]
+    known = (orders.where(f"order_id % 4 <= {read}") for read in range(9))
+    deliver("ods_order_detail", lambda lines: views.start_revenue(lines, known.__next__, warehouse), catalog.GMV_VIEW)
     assert_same_rows(warehouse[catalog.GMV_VIEW].read(), odd.sql(incremental_sql.DAILY_REVENUE))
+    orphans = odd.sql("FROM ods_order_detail ANTI JOIN ods_order_info USING (order_id)")
+    assert_same_rows(warehouse[catalog.LINES_AWAITING_ORDERS].read().drop("batch_id"), orphans)
+
+
+@pytest.mark.parametrize(
+    ("start", "view", "rewritten", "rows"),
+    [
+        (views.start_conversion, catalog.CONVERSION_VIEW, {"day=20250902", "day=20250910"}, 10),
+        (views.start_sessions, catalog.USER_SESSIONS, {"day=20250902", "day=99991231"}, 6),
+    ],
+    ids=["conversion", "sessions"],
+)
+def test_late_events_leave_the_files_of_other_days_untouched(spark, warehouse, tmp_path, start, view, rewritten, rows):
+    daily = [datetime(2025, 9, day, 12) for day in range(1, 6)]
+    five_days_long = [datetime(2025, 9, 10) + step * timedelta(minutes=30) for step in range(240)]
+    folder, files = tmp_path / "ods_user_behavior.parquet", []
+    folder.mkdir()
+    for number, times in enumerate([daily + five_days_long, [daily[1], five_days_long[0]]]):
+        events = [{"user_id": 1, "product_id": 1, "behavior_type": "view", "behavior_time": time} for time in times]
+        pq.write_table(arrow_rows("ods_user_behavior", events), folder / f"{number}.parquet")
+        start(Extract(spark, tmp_path).stream("ods_user_behavior"), warehouse).awaitTermination()
+        files.append(data_files(warehouse[view]))
+    assert folders_of(files[0] ^ files[1]) == rewritten
+    assert warehouse[view].read().count() == rows
 
 
 @pytest.mark.parametrize(

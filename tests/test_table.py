@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from martloom.storage.scratch import materialize, scratch_folder
 from martloom.storage.table import Partitioning, Table, TableSpec
-from tests.support import data_files, stop_at
+from tests.support import data_files, folders_of, spoil, stop_at
 
 MONTHLY = TableSpec(
     "dws", "readings", {"id": "bigint", "dt": "date", "value": "int"}, ("id",), Partitioning("month", "dt")
@@ -100,13 +100,30 @@ def test_an_append_does_not_pick_up_the_task_output_of_a_killed_one(table, frame
     assert content(table.read()) == [*START, (7, MARCH, 70)]
 
 
-def test_the_number_of_buckets_stays_what_it_was_at_the_first_write(warehouse, frame):
-    spec = replace(MONTHLY, partitioning=Partitioning("bucket", "id"))
-    (warehouse.root / "_meta/dws/readings/buckets").write_text("2")
-    warehouse[spec].overwrite(frame([(key, MARCH, 0) for key in range(50)]))
-    warehouse[spec].upsert(frame([(key, MARCH, 1) for key in range(50)]))
-    assert warehouse[spec].location.names() == ["bucket=0", "bucket=1"]
-    assert content(warehouse[spec].read()) == [(key, MARCH, 1) for key in range(50)]
+def test_a_full_load_whose_rows_fail_leaves_the_table_as_it_was(table, frame):
+    with pytest.raises(Exception, match="no value"):
+        table.overwrite(frame(START).withColumn("value", F.raise_error("no value")))
+    assert content(table.read()) == START
+
+
+def test_id_ranges_follow_from_the_ids_alone_and_only_matching_ones_are_read(warehouse, frame):
+    table = warehouse[replace(MONTHLY, partitioning=Partitioning("id_range", "id", id_bits=4))]
+    table.overwrite(frame([(key, MARCH, 0) for key in range(20)]))
+    table.upsert(frame([(key, MARCH, 1) for key in range(-1, 40)]))
+    assert table.location.names() == ["id_range=0", "id_range=1", "id_range=2", "id_range=4095"]
+    assert content(table.read()) == [(key, MARCH, 1) for key in range(-1, 40)]
+
+    spoil(table, sparing="id_range=1")
+    assert content(table.matching(frame([(17, None, None)]).select("id"))) == [(17, MARCH, 1)]
+
+
+def test_days_inside_months_are_replaced_one_by_one_and_can_be_read_by_month(warehouse, frame):
+    daily = warehouse[replace(MONTHLY, partitioning=Partitioning("day", "dt", inside="month"))]
+    daily.overwrite(frame(START))
+    before = data_files(daily)
+    daily.upsert(frame([(2, MARCH, 21)]))
+    assert folders_of(before - data_files(daily)) == {"month=202502/day=20250203", "month=202503/day=20250301"}
+    assert content(warehouse[MONTHLY].read_days(EARLY_FEBRUARY)) == [(2, MARCH, 21), *START[2:]]
 
 
 def test_a_step_runs_once_unless_it_failed(warehouse):
