@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from martloom.functions.clock import moment
 from martloom.functions.vectors import VECTOR_WIDTH
 from martloom.operators.embedding import DEFAULT_EMBEDDER, Embedder
+from martloom.operators.neighbours import DEFAULT_ACCURACY
 from martloom.plans import preference_recommendations, vector_recommendations
 from martloom.plans.portraits import with_preferences
 from martloom.plans.preference_recommendations import RECOMMENDATION_LIFE
@@ -50,10 +51,12 @@ def recommend_by_profile(
     embedder: Embedder = DEFAULT_EMBEDDER,
     user_id: int | None = None,
 ) -> None:
-    """Replace the recommendations from embedded text profiles, for all users or for only one."""
+    """Replace the recommendations from embedded text profiles, for all users or, by exact search, for one."""
     table = warehouse[catalog.PROFILE_RECOMMENDATIONS]
     chosen = users if user_id is None else users.where(F.col("user_id") == user_id)
-    rows = _issued(vector_recommendations.near_profiles(chosen, order_lines, products, embedder), now)
+    sources = chosen, order_lines, products, warehouse[catalog.PRODUCT_VECTORS].current()
+    accuracy = DEFAULT_ACCURACY if user_id is None else None
+    rows = _issued(vector_recommendations.near_profiles(*sources, embedder, accuracy=accuracy), now)
     if user_id is None:
         table.overwrite(rows)
     else:

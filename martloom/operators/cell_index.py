@@ -16,13 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martloom.operators.kmeans import assign, blocks_with_closeness, fit_centroids
-from martloom.operators.matching import Search, top_matches, top_matches_in_cells
+from martloom.operators.matching import Search, top_matches
 from martloom.operators.scoring import as_unit_matrix, cosine
 from martloom.storage.scratch import materialize
 
-# Centroids are broadcast, so together they may hold only so many values: 128 MB. At 64 values each
-# that is enough for 69 billion items; beyond that the cells grow instead.
-MAX_CENTROID_VALUES = 1 << 24
+# Centroids are broadcast, so together they may hold only so many values: 512 MB. That is enough for
+# a trillion items of 64 values, or four billion of 1,024.
+MAX_CENTROID_VALUES = 1 << 26
 
 FIRST_PROBES = 4
 
@@ -34,7 +34,10 @@ MAX_SPREAD_DIRECTIONS = 64
 
 def root_of_count(items: int, width: int) -> int:
     """The usual number of cells for so many items, ceil(sqrt(items))."""
-    return min(math.isqrt(items - 1) + 1, MAX_CENTROID_VALUES // width) if items else 0
+    cells = math.isqrt(items - 1) + 1 if items else 0
+    if cells * width > MAX_CENTROID_VALUES:
+        raise ValueError(f"{cells} centroids of width {width} are too many to broadcast; index the items in parts.")
+    return cells
 
 
 def cluster(items: DataFrame, total: int, cells: int) -> tuple[np.ndarray, DataFrame]:
@@ -114,20 +117,20 @@ class CellIndex:
 
     def search_cells(self, queries: DataFrame, cells: Column, search: Search) -> DataFrame:
         """The best matches of each query among the items of its `cells`."""
-        routed = materialize(queries.withColumn("cells", cells), "probes")
-        return top_matches_in_cells(routed.withColumn("cell_id", F.explode("cells")).drop("cells"), self.items, search)
+        return top_matches(materialize(queries.withColumn("cells", cells), "probes"), self.items, search)
 
     def search_filtered(self, queries: DataFrame, search: Search) -> DataFrame:
         """Cosine search whose conditions may rule out most items, so that no fixed probe count fits.
 
-        A first look at the nearest cells gives each query a score to beat. It then searches every cell
-        that might beat it, which is all cells if the first look did not fill its list.
+        A first look at the nearest cells gives each query a score to beat. It then searches every other
+        cell that might beat it, which is all of them if the first look did not fill its list.
         """
         first_cells = self.nearest_cells(F.lit(FIRST_PROBES), F.col("depth"))
-        first_look = self.search_cells(queries, first_cells, search)
+        first_look = materialize(self.search_cells(queries, first_cells, search), "first-look")
         floors = first_look.where("rank = depth").select(search.query_key, F.col("score").alias("floor"))
-        cells = F.array_union(first_cells, self.promising_cells(F.coalesce("floor", F.lit(-math.inf))))
-        return self.search_cells(queries.join(floors, search.query_key, "left"), cells, search)
+        cells = F.array_except(self.promising_cells(F.coalesce("floor", F.lit(-math.inf))), first_cells)
+        second_look = self.search_cells(queries.join(floors, search.query_key, "left"), cells, search)
+        return search.rank(first_look.union(second_look))
 
     def probe_yield(self, queries: DataFrame, query_key: str, item_key: str, probes: int) -> DataFrame:
         """What the queries' first, second, ... nearest cells hold, summed over the queries.

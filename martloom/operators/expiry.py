@@ -1,82 +1,66 @@
 """Replay of requests against cache entries that expire a fixed time after the miss that made them.
 
-Whether a request misses depends on the miss before it, so the obvious replay walks through all of a
-key's requests in one task. Here each block of a key's time line is replayed on its own, for every
-request that could be its first miss. Only these outcomes, most of which coincide, are then chained.
+Whether a request misses depends on the miss before it, so the obvious replay walks through all of a key's requests in
+one task. Here every request time points to the time that would miss next if it were a miss itself. The true misses
+are the chain from the key's first time, and doubling the pointers finds n of them in log2(n) passes. Times stay rows
+throughout, so a key may have any number of them.
 """
 
+from contextlib import ExitStack
 from datetime import timedelta
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martloom.functions.clock import EPOCH, epoch_micros, moment, time_slot
+from martloom.functions.clock import time_slot
+from martloom.storage.scratch import held, materialize
 
-LIFETIMES_PER_BLOCK = 24
+# A task sorts no more of a key's times than fall in one slot, and then one row for each of its slots.
+SLOT = timedelta(seconds=10)
 
-_OUTCOMES = "array<struct<entry:bigint,misses:bigint,last_miss:bigint>>"
 
-
-def _block_outcomes(blocks: pa.ListArray, lifetime: int) -> pa.ListArray:
-    """For blocks of sorted distinct times: the misses that follow from each possible first miss.
-
-    Of neighbouring first misses with the same outcome, only the latest is kept, as `entry`.
-    """
-    times = blocks.flatten().to_numpy()
-    block = blocks.value_parent_indices().to_numpy()
-    since_first = times - times[np.searchsorted(block, block)]
-
-    # Lay the blocks out far apart on one time line, to find all successors in one search.
-    line = since_first + block * (LIFETIMES_PER_BLOCK + 2) * lifetime
-    successor = np.searchsorted(line, line + lifetime)
-    has_successor = np.append(block, -1)[successor] == block
-
-    # An earlier entry expires within one lifetime, so at the latest the first request after that misses.
-    entries = np.flatnonzero((since_first == 0) | (np.roll(since_first, 1) < lifetime))
-    last, misses = entries, np.ones(len(entries), np.int64)
-    while (moving := has_successor[last]).any():
-        last, misses = np.where(moving, successor[last], last), misses + moving
-
-    kept = (np.diff(last, append=-1) != 0) | (np.diff(misses, append=0) != 0)
-    outcomes = pa.StructArray.from_arrays(
-        [times[entries[kept]], misses[kept], times[last[kept]]], ["entry", "misses", "last_miss"]
-    )
-    offsets = np.searchsorted(block[entries[kept]], np.arange(len(blocks) + 1))
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), outcomes)
-
-
-def replay_cache(requests: DataFrame, key: str, time: str, lifetime: timedelta) -> DataFrame:
-    """Per key: `requests`, `misses` and `last_miss`, starting from an empty cache.
+def miss_times(requests: DataFrame, key: str, time: str, lifetime: timedelta) -> DataFrame:
+    """Each `key` with every `time` at which it misses, starting from an empty cache.
 
     A request hits if the key's latest miss lies less than `lifetime` before it. Hits renew nothing.
     """
-    micros = lifetime // timedelta(microseconds=1)
+    times = requests.select(F.col(key).alias("key"), F.col(time).alias("time")).distinct()
+    with ExitStack() as latest:
+        chains = latest.enter_context(held(_with_successors(times, lifetime), "misses"))
+        while not chains.where("misses AND next IS NOT NULL").isEmpty():
+            with latest.pop_all():
+                chains = latest.enter_context(held(_doubled(chains), "misses"))
+        return materialize(chains.where("misses").select("key", "time"), "misses").toDF(key, time)
 
-    @F.arrow_udf(_OUTCOMES)
-    def block_outcomes(blocks: pa.Array) -> pa.Array:
-        return _block_outcomes(blocks, micros)
 
-    blocks = requests.groupBy(key, time_slot(F.col(time), lifetime * LIFETIMES_PER_BLOCK)).agg(
-        F.count("*").alias("requests"), F.sort_array(F.collect_set(epoch_micros(F.col(time)))).alias("times")
+def replay_cache(requests: DataFrame, key: str, time: str, lifetime: timedelta) -> DataFrame:
+    """Per key: its `requests`, and the number of `misses` and the `last_miss` by `miss_times`."""
+    misses = miss_times(requests, key, time, lifetime).groupBy(key)
+    totals = requests.groupBy(key).agg(F.count("*").alias("requests"))
+    return totals.join(misses.agg(F.count("*").alias("misses"), F.max(time).alias("last_miss")), key)
+
+
+def _with_successors(times: DataFrame, lifetime: timedelta) -> DataFrame:
+    """Add `next`, the key's first time from a lifetime later on, and `misses`, which is true for its very first."""
+    marks = times.withColumn("mark", F.explode(F.array("time", F.col("time") + F.lit(lifetime))))
+    requested = F.when(F.col("mark") == F.col("time"), F.col("time"))
+    marks = marks.withColumns({"slot": time_slot(F.col("mark"), SLOT), "requested": requested})
+
+    later_slots = Window.partitionBy("key").orderBy(F.desc("slot")).rowsBetween(Window.unboundedPreceding, -1)
+    slots = marks.groupBy("key", "slot").agg(
+        F.min(F.min("requested")).over(later_slots).alias("after_slot"),
+        F.min(F.min("requested")).over(Window.partitionBy("key")).alias("first"),
     )
-
-    def follow(state, outcome):
-        # The first entry after the expiry settles its block: the block's other entries lie before the
-        # expiry of its last miss.
-        expired = state.last_miss.isNull() | (outcome.entry >= state.last_miss + micros)
-        settled = F.struct((state.misses + outcome.misses).alias("misses"), outcome.last_miss.alias("last_miss"))
-        return F.when(expired, settled).otherwise(state)
-
-    empty_cache = F.expr("named_struct('misses', 0L, 'last_miss', bigint(NULL))")
-    chained = (
-        blocks.select(key, "requests", block_outcomes("times").alias("outcomes"))
-        .groupBy(key)
-        .agg(
-            F.sum("requests").alias("requests"),
-            F.aggregate(F.sort_array(F.flatten(F.collect_list("outcomes"))), empty_cache, follow).alias("end"),
-        )
+    in_slot = F.min("requested").over(Window.partitionBy("key", "slot").orderBy(F.desc("mark")))
+    expiries = marks.withColumn("in_slot", in_slot).where("requested IS NULL").join(slots, ["key", "slot"])
+    return expiries.selectExpr("key", "time", "coalesce(in_slot, after_slot) AS next", "time = first AS misses")
+
+
+def _doubled(chains: DataFrame) -> DataFrame:
+    """Mark what the known misses point to, drop the times that nothing points to, and point twice as far."""
+    targets = chains.groupBy("key", F.col("next").alias("time")).agg(F.bool_or("misses").alias("reached"))
+    alive = chains.join(targets, ["key", "time"], "left").where("misses OR reached IS NOT NULL")
+    hops = chains.selectExpr("key", "time AS next", "next AS beyond")
+    return alive.join(hops, ["key", "next"], "left").selectExpr(
+        "key", "time", "beyond AS next", "misses OR reached AS misses"
     )
-    last_miss = moment(EPOCH) + F.col("end.last_miss") * F.lit(timedelta(microseconds=1))
-    return chained.select(key, "requests", "end.misses", last_miss.alias("last_miss"))

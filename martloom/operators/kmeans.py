@@ -9,16 +9,16 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from martloom.functions.vectors import vector_sum
 from martloom.operators.ranking import distinct_sample
 from martloom.operators.scoring import as_matrix, as_unit_matrix
-from martloom.storage.scratch import held
 
 SETTLED_GAIN = 0.015
 NEGLIGIBLE_COST = 1e-9
 MAX_ITERATIONS = 100
-WARM_UP_VECTORS_PER_CENTROID = 128
+DIRECTION_LENGTH = 1 << 16
 DISTANCES_PER_MATRIX = 1 << 21
 
 
@@ -41,27 +41,29 @@ def assign(vectors: pa.Array, centroids: np.ndarray) -> Iterator[tuple[np.ndarra
 def fit_centroids(vectors: DataFrame, total: int, count: int) -> np.ndarray:
     """Up to `count` centroids for `total` vectors; fewer only if there are fewer distinct directions.
 
-    One more iteration would lower the summed squared distance by at most `SETTLED_GAIN`. Large inputs
-    do most iterations on a sample and finish on all vectors. `vectors` is read many times.
+    One more iteration would lower the summed squared distance by at most `SETTLED_GAIN`. Every iteration reads
+    all of `vectors`.
     """
     vectors = vectors.select("vector")
-    seeds = distinct_sample(vectors, "vector", count, total).toArrow()
-    centroids = np.unique(as_unit_matrix(seeds["vector"]), axis=0)
-    share = WARM_UP_VECTORS_PER_CENTROID * count / total
-    if share < 0.5:
-        with held(vectors.sample(share, seed=0), "warm-up") as sample:
-            centroids = _settle(sample, centroids)
-    return _settle(vectors, centroids)
-
-
-def _settle(vectors: DataFrame, centroids: np.ndarray) -> np.ndarray:
+    seeds = distinct_sample(_directions(vectors), "direction", count, total).toArrow()
+    centroids = np.unique(as_unit_matrix(seeds["direction"]), axis=0)
     cost, moved = _iterate(vectors, centroids)
     for _ in range(MAX_ITERATIONS):
         moved_cost, moved_again = _iterate(vectors, moved)
         if cost - moved_cost <= SETTLED_GAIN * cost + NEGLIGIBLE_COST:
-            break
+            return centroids
         cost, centroids, moved = moved_cost, moved, moved_again
-    return centroids
+    raise RuntimeError(f"The {len(centroids)} centroids have not settled after {MAX_ITERATIONS} iterations.")
+
+
+def _directions(vectors: DataFrame) -> DataFrame:
+    """The vectors at one length and in whole numbers, so that rescaled copies of a vector are equal."""
+
+    @F.arrow_udf("array<int>")
+    def direction(batch: pa.Array) -> pa.Array:
+        return pa.array(list(np.rint(as_unit_matrix(batch) * DIRECTION_LENGTH).astype(np.int32)))
+
+    return vectors.select(direction("vector").alias("direction"))
 
 
 def _iterate(vectors: DataFrame, centroids: np.ndarray) -> tuple[float, np.ndarray]:

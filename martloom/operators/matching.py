@@ -8,7 +8,7 @@ passes on only each query's best items; a window then merges these short lists.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from martloom.operators.combining import spread
 from martloom.operators.ranking import top_per_group
-from martloom.operators.scoring import NO_MATCH, Scorer
+from martloom.operators.scoring import NO_MATCH, Scorer, within_cells
 from martloom.operators.shortlists import Shortlists
 from martloom.storage.scratch import materialize
 
@@ -30,6 +30,7 @@ MAX_BROADCAST_BYTES = 32 << 20
 QUERIES_PER_BLOCK = 1024
 ITEMS_PER_BLOCK = 32_768
 ITEMS_PER_MATRIX = 2048
+MAX_LISTED_CELLS = 1024
 
 # A side that is copied more often than this is spread first, so that no single task writes all copies.
 MAX_COPIES_IN_PLACE = 16
@@ -49,22 +50,30 @@ class Search:
     carry: tuple[str, ...] = ()
     decimals: int = SCORE_DECIMALS
 
-    def rank(self, matches: DataFrame) -> DataFrame:
-        """Number each query's matches from 1 and cut them to its `depth`."""
-        return top_per_group(matches, [self.query_key], [F.desc("score"), self.item_key], F.col("depth"))
+    def rank(self, matches: DataFrame, deepest: int | None = None) -> DataFrame:
+        """Number each query's matches from 1 and cut them to its `depth`; given the `deepest`, before the shuffle."""
+        order = [F.desc("score"), self.item_key]
+        return top_per_group(matches, [self.query_key], order, deepest or F.col("depth")).where("rank <= depth")
 
 
 def top_matches(queries: DataFrame, items: DataFrame, search: Search, excluded: DataFrame | None = None) -> DataFrame:
     """Rows of (query key, `depth`, item key, carried columns, `score`, `rank`).
 
-    `excluded` holds (query key, item key) pairs that must not match.
+    `excluded` holds (query key, item key) pairs that must not match. If queries have the list `cells`, each sees
+    only the items whose `cell_id` is in it.
     """
     # One row more than may be broadcast shows whether there are too many.
     batch = queries.limit(MAX_BROADCAST_QUERIES + 1).toArrow()
     if len(batch) > MAX_BROADCAST_QUERIES or batch.nbytes > MAX_BROADCAST_BYTES:
-        sides = (in_one_cell(materialize(side, "match-input")) for side in (queries, items))
-        return top_matches_in_cells(*sides, search, excluded)
-
+        if "cells" in queries.columns:
+            sides = queries.withColumn("cell_id", F.explode("cells")).drop("cells"), items
+        else:
+            sides = (materialize(side, "match-input").withColumn("cell_id", F.lit(0)) for side in (queries, items))
+        return _top_matches_in_blocks(*sides, search, excluded)
+
+    if "cells" in queries.columns:
+        items = _near_cells(items, pc.list_flatten(batch["cells"]).unique().to_pylist())
+        search = replace(search, scorer=within_cells(search.scorer))
     shared = items.sparkSession.sparkContext.broadcast(batch)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,15 +83,11 @@ def top_matches(queries: DataFrame, items: DataFrame, search: Search, excluded:
     candidates = items if len(batch) else items.limit(0)
     if excluded is not None:
         candidates = _with_barred_queries(candidates, excluded, search, [search.item_key])
-    return search.rank(candidates.mapInArrow(scan, _result_schema(queries, items, search)))
-
-
-def in_one_cell(rows: DataFrame) -> DataFrame:
-    """Put rows in a common cell, so that `top_matches_in_cells` searches exhaustively."""
-    return rows.withColumn("cell_id", F.lit(0))
+    matches = candidates.mapInArrow(scan, _result_schema(queries, items, search))
+    return search.rank(matches, pc.max(batch["depth"]).as_py())
 
 
-def top_matches_in_cells(
+def _top_matches_in_blocks(
     queries: DataFrame, items: DataFrame, search: Search, excluded: DataFrame | None = None
 ) -> DataFrame:
     """Like `top_matches`, but a query row sees only the items with its `cell_id`.
@@ -92,6 +97,7 @@ def top_matches_in_cells(
     """
     schema = _result_schema(queries, items, search)
     cells = _blocks_per_cell(queries, items)
+    deepest, cells = pc.max(cells["deepest"]).as_py(), cells.drop_columns("deepest")
 
     def in_blocks(rows: DataFrame, key: str, side: str) -> DataFrame:
         block = F.pmod(F.xxhash64(key), F.col(f"{side}_blocks"))
@@ -116,23 +122,30 @@ def top_matches_in_cells(
     def by_block_pair(rows: DataFrame) -> GroupedData:
         return rows.drop("query_blocks", "item_blocks").groupBy("cell_id", "query_block", "item_block")
 
-    return search.rank(by_block_pair(queries).cogroup(by_block_pair(items)).applyInArrow(scan, schema))
+    return search.rank(by_block_pair(queries).cogroup(by_block_pair(items)).applyInArrow(scan, schema), deepest)
 
 
 def _blocks_per_cell(queries: DataFrame, items: DataFrame) -> pa.Table:
-    """Three numbers for each cell that has both queries and items. An index has a bounded number of cells."""
-    sides = queries.selectExpr("cell_id", "true AS is_query").union(items.selectExpr("cell_id", "false"))
+    """A few numbers for each cell that has both queries and items. An index has a bounded number of cells."""
+    sides = queries.selectExpr("cell_id", "true AS is_query", "depth").union(items.selectExpr("cell_id", "false", "0"))
     blocks = sides.groupBy("cell_id").agg(
         F.expr(f"ceil(count_if(is_query) / {QUERIES_PER_BLOCK}) AS query_blocks"),
         F.expr(f"ceil(count_if(NOT is_query) / {ITEMS_PER_BLOCK}) AS item_blocks"),
+        F.max("depth").alias("deepest"),
     )
     return blocks.where("query_blocks > 0 AND item_blocks > 0").toArrow()
 
 
+def _near_cells(rows: DataFrame, cell_ids: list[int]) -> DataFrame:
+    """Let the scan skip other cells: by a list if that is short, else by the range that they lie in."""
+    if len(cell_ids) > MAX_LISTED_CELLS:
+        return rows.where(F.col("cell_id").between(min(cell_ids), max(cell_ids)))
+    return rows.where(f"cell_id IN ({', '.join(map(str, cell_ids)) or 'NULL'})")
+
+
 def _with_block_counts(rows: DataFrame, cells: pa.Table) -> DataFrame:
     """The rows of the cells in `_blocks_per_cell`, with their cell's counts."""
-    searched = ", ".join(map(str, cells["cell_id"].to_pylist())) or "NULL"
-    rows = rows.where(f"cell_id IN ({searched})")
+    rows = _near_cells(rows, cells["cell_id"].to_pylist())
     if len(cells) == 1:
         counts = cells.drop_columns("cell_id").to_pylist()[0]
         return rows.withColumns({name: F.lit(count).cast("bigint") for name, count in counts.items()})

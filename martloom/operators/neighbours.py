@@ -1,6 +1,6 @@
 """Approximate cosine neighbours when queries and items are both large tables."""
 
-import math
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from martloom.functions.vectors import fingerprint
 from martloom.operators.cell_index import CellIndex, cluster, root_of_count
 from martloom.operators.combining import concerning
-from martloom.operators.matching import ITEMS_PER_BLOCK, Search, in_one_cell, top_matches, top_matches_in_cells
+from martloom.operators.matching import Search, top_matches
 from martloom.operators.ranking import distinct_sample, top_per_group
 from martloom.operators.scoring import cosine
 from martloom.storage.scratch import materialize, materialize_all
 
+log = logging.getLogger(__name__)
+
 # How many extra items a query fetches at most, to make up for excluded ones.
 SPARE_ITEMS = 30
 
@@ -23,15 +25,11 @@ SPARE_ITEMS = 30
 class Accuracy:
     """How to trade work against recall.
 
-    Up to `exhaustive_items`, clustering costs more than it saves, and the search is exact. Beyond that,
-    the number of cells to probe is the least that reaches `recall` for `trial_queries` of the queries.
-    Cells hold at least `items_per_cell` on average, so that scoring a cell outweighs shuffling to it.
+    The number of cells to probe is the least that reaches `recall` for `trial_queries` of the queries.
     """
 
     recall: float = 0.97
     trial_queries: int = 512
-    exhaustive_items: int = ITEMS_PER_BLOCK
-    items_per_cell: int = 1024
 
 
 DEFAULT_ACCURACY = Accuracy()
@@ -60,11 +58,7 @@ def nearest_neighbours(
     )
 
     search = _cosine_search(items, "vector_key", item_key)
-    total = contenders.count()
-    if total <= accuracy.exhaustive_items:
-        answers = top_matches_in_cells(in_one_cell(distinct), in_one_cell(contenders), search)
-    else:
-        answers = _search_by_index(materialize(distinct, "distinct-queries"), contenders, total, search, accuracy)
+    answers = _search_by_index(materialize(distinct, "distinct-queries"), contenders, search, accuracy)
 
     # Stored answers join through a shuffle of their own, which Spark can split for a popular vector.
     answers = materialize(answers.drop("depth"), "answers")
@@ -107,12 +101,14 @@ def _cosine_search(items: DataFrame, query_key: str, item_key: str) -> Search:
     return Search(cosine, query_key, item_key, carry=tuple(items.drop(item_key, "vector").columns))
 
 
-def _search_by_index(queries: DataFrame, items: DataFrame, total: int, search: Search, accuracy: Accuracy) -> DataFrame:
-    cells = min(root_of_count(total, len(items.first().vector)), math.ceil(total / accuracy.items_per_cell))
-    centroids, placed = cluster(items, total, cells)
+def _search_by_index(queries: DataFrame, items: DataFrame, search: Search, accuracy: Accuracy) -> DataFrame:
+    total, width = items.agg(F.count("*"), F.max(F.size("vector"))).first()
+    centroids, placed = cluster(items, total, root_of_count(total, width or 0))
     index = CellIndex.of(centroids, materialize(placed, "index"))
+    usual = _probes_for_recall(index, queries, search, accuracy)
+    log.info("A query probes %d of %d cells.", usual, len(centroids))
     # A vector that stands for many queries weighs more in the overall recall, so it probes further.
-    probes = F.ceil(_probes_for_recall(index, queries, search, accuracy) * F.sqrt("copies"))
+    probes = F.ceil(usual * F.sqrt("copies"))
     return index.search_cells(queries, index.nearest_cells(probes, F.col("depth")), search)
 
 

@@ -1,13 +1,14 @@
 """Scorers and conditions for `matching`: they compare a block of queries with a block of items."""
 
-from collections import defaultdict
 from collections.abc import Callable
+from functools import cache
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from martloom.operators.terms import TermFinder
+
 # A scorer prepares a block of queries and returns a function from items to a queries x items matrix.
 Scorer = Callable[[pa.Table], Callable[[pa.Table], np.ndarray]]
 # A condition gives a boolean queries x items matrix.
@@ -46,30 +47,21 @@ def dot_product(queries: pa.Table) -> Callable[[pa.Table], np.ndarray]:
 
 
 def terms_found(*text_columns: str) -> Scorer:
-    """Scorer: how many of the query's `terms` occur in any of the item's texts; at least one must.
+    """Scorer: how many of the query's `terms` occur in the item; at least one must.
 
-    Only the case of A-Z is ignored. One automaton holds the terms of all queries, so each text is read
-    once however many queries there are.
+    Items bring either the list `terms` of those that they hold, or else the texts to look for them in.
     """
 
     def prepare(queries: pa.Table) -> Callable[[pa.Table], np.ndarray]:
-        terms = pc.ascii_lower(pc.list_flatten(queries["terms"])).to_pylist()
-        askers = pc.list_parent_indices(queries["terms"]).to_pylist()
-        automaton = ahocorasick.Automaton()
-        for term in terms:
-            automaton.add_word(term, term)
-        automaton.make_automaton()
+        wanted = pc.list_flatten(queries["terms"]).unique()
+        finder = cache(lambda: TermFinder(wanted))
 
         def score(items: pa.Table) -> np.ndarray:
-            holders = defaultdict(set)
-            for column in text_columns if terms else ():
-                for item, text in enumerate(pc.ascii_lower(items[column]).to_pylist()):
-                    for _, term in automaton.iter(text):
-                        holders[term].add(item)
-            counts = np.zeros((len(queries), len(items)))
-            for query, term in zip(askers, terms):
-                counts[query, list(holders[term])] += 1
-            return np.where(counts > 0, counts, NO_MATCH)
+            is_listed = "terms" in items.column_names
+            held = items["terms"] if is_listed else finder().find(*(items[name] for name in text_columns))
+            present = pc.list_flatten(held).unique()
+            counts = _memberships(queries["terms"], present) @ _memberships(held, present).T
+            return np.where(counts > 0, counts.astype(np.float64), NO_MATCH)
 
         return score
 
@@ -77,13 +69,44 @@ def terms_found(*text_columns: str) -> Scorer:
 
 
 def restricted(scorer: Scorer, *conditions: Condition) -> Scorer:
-    """`scorer` for the pairs that meet all conditions; other pairs don't match."""
+    """`scorer` for the pairs that meet all conditions. An item that no query accepts is not scored."""
 
     def prepare(queries: pa.Table) -> Callable[[pa.Table], np.ndarray]:
         score = scorer(queries)
-        return lambda items: np.where(
-            np.logical_and.reduce([condition(queries, items) for condition in conditions]), score(items), NO_MATCH
-        )
+
+        def score_accepted(items: pa.Table) -> np.ndarray:
+            allowed = np.logical_and.reduce([condition(queries, items) for condition in conditions])
+            accepted = allowed.any(axis=0)
+            if accepted.all():
+                return np.where(allowed, score(items), NO_MATCH)
+            scores = np.full(allowed.shape, NO_MATCH)
+            if accepted.any():
+                scores[:, accepted] = np.where(allowed[:, accepted], score(items.filter(accepted)), NO_MATCH)
+            return scores
+
+        return score_accepted
+
+    return prepare
+
+
+def within_cells(scorer: Scorer) -> Scorer:
+    """`scorer` for the items whose `cell_id` is among the query's `cells`. Other pairs are not scored."""
+
+    def prepare(queries: pa.Table) -> Callable[[pa.Table], np.ndarray]:
+        cells = pc.list_flatten(queries["cells"]).to_numpy()
+        order = np.argsort(cells)
+        cells, askers = cells[order], pc.list_parent_indices(queries["cells"]).to_numpy()[order]
+        unrouted = queries.drop_columns("cells").combine_chunks()
+
+        def score(items: pa.Table) -> np.ndarray:
+            scores, homes = np.full((len(queries), len(items)), NO_MATCH), items["cell_id"].to_numpy()
+            for cell in np.unique(homes):
+                rows = askers[np.searchsorted(cells, cell) : np.searchsorted(cells, cell, "right")]
+                if len(rows):
+                    scores[np.ix_(rows, homes == cell)] = scorer(unrouted.take(rows))(items.filter(homes == cell))
+            return scores
+
+        return score
 
     return prepare
 
@@ -133,18 +156,20 @@ def between(column: str, low: str, high: str) -> Condition:
     return condition
 
 
+def _memberships(lists: pa.Array | pa.ChunkedArray, elements: pa.Array) -> np.ndarray:
+    """How often each list (row) holds each of the elements (column)."""
+    matrix = np.zeros((len(lists), len(elements) + 1), np.float32)
+    positions = pc.index_in(pc.list_flatten(lists), elements).fill_null(len(elements))
+    np.add.at(matrix, (pc.list_parent_indices(lists).to_numpy(), positions.to_numpy()), 1)
+    return matrix[:, :-1]
+
+
 def overlaps(column: str) -> Condition:
     """The lists of item and query in `column` share a non-null element, or the query's list is null."""
 
-    def memberships(lists: pa.ChunkedArray, elements: pa.Array) -> np.ndarray:
-        matrix = np.zeros((len(lists), len(elements) + 1), np.float32)
-        positions = pc.index_in(pc.list_flatten(lists), elements).fill_null(len(elements))
-        matrix[pc.list_parent_indices(lists).to_numpy(), positions.to_numpy()] = 1
-        return matrix[:, :-1]
-
     def condition(queries: pa.Table, items: pa.Table) -> np.ndarray:
         elements = pc.list_flatten(queries[column]).unique().drop_null()
-        shared = memberships(queries[column], elements) @ memberships(items[column], elements).T
+        shared = _memberships(queries[column], elements) @ _memberships(items[column], elements).T
         return (shared > 0) | _is_null(queries[column])
 
     return condition

@@ -24,6 +24,7 @@ from martloom.operators.scoring import (
     restricted,
     terms_found,
 )
+from martloom.operators.terms import terms_held
 from martloom.plans.product_vectors import current_items, searchable_items
 from martloom.storage.scratch import materialize
 
@@ -31,6 +32,9 @@ TEXT_FILTERS = ("category_1", "category_2", "brand")
 FILTERED = (*TEXT_FILTERS, "price")
 SEARCHED_TEXTS = ("product_name", "description")
 
+# A term has at most the 500 characters of a query text, so this many take 32 MB at worst.
+MAX_BROADCAST_TERMS = 16_384
+
 # Reciprocal rank fusion (Cormack et al., 2009): a list adds weight / (offset + rank) to a product.
 FUSION_WEIGHTS = {"vector": 0.7, "keyword": 0.3}
 FUSION_OFFSET = 60
@@ -77,21 +81,40 @@ def _word_score(word_count: Column) -> Column:
     return F.least(word_count / WORDS_FOR_FULL_SCORE, F.lit(1.0))
 
 
-def _term_matches(requests: DataFrame, vectors: DataFrame, terms: Column, carry: tuple[str, ...] = ()) -> DataFrame:
-    columns = dict.fromkeys((*SEARCHED_TEXTS, *FILTERED, *carry))
-    items = current_items(vectors, *columns).select("product_id", *columns)
-    search = _filtered(terms_found(*SEARCHED_TEXTS), carry)
-    return top_matches(_queries(requests, terms.alias("terms")), items, search)
+def _text_items(requests: DataFrame, vectors: DataFrame, terms: Column, *columns: str) -> DataFrame:
+    """The current items with their filter columns, `columns`, and what `terms_found` needs to match the requests.
 
+    The requests' `terms` are looked for at the scan, so that no description is shuffled. Only if there are too many
+    to broadcast do the items keep their texts instead.
+    """
+    wanted = requests.select(F.explode(terms).alias("term")).distinct().limit(MAX_BROADCAST_TERMS + 1).toArrow()
+    matched = SEARCHED_TEXTS
+    if len(wanted) <= MAX_BROADCAST_TERMS:
+        held = terms_held(vectors.sparkSession, wanted["term"].combine_chunks(), *SEARCHED_TEXTS)
+        vectors, matched = vectors.withColumn("terms", held), ("terms",)
+    kept = dict.fromkeys((*matched, *FILTERED, *columns))
+    return current_items(vectors, *kept).select("product_id", *kept)
 
-def by_vector(
-    requests: DataFrame, vectors: DataFrame, carry: tuple[str, ...] = (), width: int = VECTOR_WIDTH
-) -> DataFrame:
-    """The most similar products by cosine. `carry` names product columns to return with them."""
-    items = searchable_items(vectors, *dict.fromkeys((*FILTERED, *carry)), width=width)
+
+def _term_matches(requests: DataFrame, items: DataFrame, terms: Column, carry: tuple[str, ...] = ()) -> DataFrame:
+    return top_matches(_queries(requests, terms.alias("terms")), items, _filtered(terms_found(*SEARCHED_TEXTS), carry))
+
+
+def _keyword_answers(requests: DataFrame, items: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    matches = _term_matches(requests, items, F.array("query_text"), carry)
+    lengths = requests.select("request_id", F.size(words("query_text")).alias("word_count"))
+    return _answers(matches.join(lengths, "request_id"), *carry, score=_word_score(F.col("word_count")))
+
+
+def _vector_answers(requests: DataFrame, items: DataFrame, width: int, carry: tuple[str, ...] = ()) -> DataFrame:
     return _answers(top_matches(_vector_queries(requests, width), items, _filtered(cosine, carry)), *carry)
 
 
+def by_vector(requests: DataFrame, vectors: DataFrame, width: int = VECTOR_WIDTH) -> DataFrame:
+    """The most similar products by cosine."""
+    return _vector_answers(requests, searchable_items(vectors, *FILTERED, width=width), width)
+
+
 def by_index(requests: DataFrame, index: CellIndex, width: int = VECTOR_WIDTH) -> DataFrame:
     """Like `by_vector`, but searching only the promising cells of an index."""
     return _answers(index.search_filtered(_vector_queries(requests, width), _filtered(cosine)))
@@ -129,16 +152,15 @@ def by_dot_product(requests: DataFrame, vectors: DataFrame, count: int = 10, wid
     return _answers(matches, *shown).withColumnRenamed("similarity_score", "similarity")
 
 
-def by_keyword(requests: DataFrame, vectors: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def by_keyword(requests: DataFrame, vectors: DataFrame) -> DataFrame:
     """Products whose name or description holds the whole query text, by id. Longer queries score higher."""
-    matches = _term_matches(requests, vectors, F.array("query_text"), carry)
-    lengths = requests.select("request_id", F.size(words("query_text")).alias("word_count"))
-    return _answers(matches.join(lengths, "request_id"), *carry, score=_word_score(F.col("word_count")))
+    return _keyword_answers(requests, _text_items(requests, vectors, F.array("query_text")))
 
 
 def by_words(requests: DataFrame, vectors: DataFrame) -> DataFrame:
     """Products ranked by how many of the query's words occur in their name or description."""
-    matches = _term_matches(requests, vectors, words("query_text"))
+    terms = words("query_text")
+    matches = _term_matches(requests, _text_items(requests, vectors, terms), terms)
     return _answers(matches, F.col("score").cast("int").alias("matched_words"), score=_word_score(F.col("score")))
 
 
@@ -147,14 +169,19 @@ def by_mode(
 ) -> DataFrame:
     """Answer each request in its `search_mode`, with one vector scan and one keyword scan for all.
 
-    A hybrid request takes longer lists from both scans and fuses them by rank.
+    A hybrid request takes longer lists from both scans and fuses them by rank. `carry` names product columns to
+    return with the answers.
     """
     mode = F.col("search_mode")
     is_hybrid = mode == "hybrid"
     fetching = requests.withColumn("top_k", F.col("top_k") * F.when(is_hybrid, FUSION_DEPTH).otherwise(1))
+    by_text, by_meaning = fetching.where(mode != "vector"), fetching.where(mode != "keyword")
+    # Both scans take the same columns, so Spark picks the current rows once for both.
+    items = _text_items(by_text, vectors, F.array("query_text"), "embedding", *carry)
+    items = items.withColumnRenamed("embedding", "vector")
     lists = {
-        "vector": by_vector(fetching.where(mode != "keyword"), vectors, carry, width),
-        "keyword": by_keyword(fetching.where(mode != "vector"), vectors, carry),
+        "vector": _vector_answers(by_meaning, items.where(is_usable("vector", width)), width, carry),
+        "keyword": _keyword_answers(by_text, items, carry),
     }
     ranks = [F.min(F.when(F.col("list") == name, F.col("rank"))).alias(f"{name}_rank") for name in lists]
     found = (

@@ -12,7 +12,7 @@ from martloom.operators.ranking import top_per_group
 from martloom.operators.scoring import cosine, differs, restricted
 from martloom.plans.conform import paid_lines
 from martloom.plans.preference_recommendations import POPULAR_REASON
-from martloom.plans.product_vectors import product_text, searchable_items
+from martloom.plans.product_vectors import searchable_items, with_model_vectors
 from martloom.plans.revenue import popular_products
 from martloom.storage.scratch import materialize, materialize_all
 
@@ -68,14 +68,16 @@ def _purchase_centroids(purchases: DataFrame, items: DataFrame, width: int) -> D
 
 
 def _nearest_unbought(
-    users: DataFrame, items: DataFrame, purchases: DataFrame, count: int, accuracy: Accuracy
+    users: DataFrame, items: DataFrame, purchases: DataFrame, count: int, accuracy: Accuracy | None
 ) -> DataFrame:
     pair = ["user_id", "product_id"]
-    return (
-        nearest_unseen(users, items, purchases.select(*pair), *pair, count, accuracy)
-        .selectExpr("user_id", "rank", "product_id", "product_name", "score AS recommend_score")
-        .withColumn("recommend_reason", F.lit(PROFILE_REASON))
-    )
+    if accuracy:
+        found = nearest_unseen(users, items, purchases.select(*pair), *pair, count, accuracy)
+    else:
+        search = Search(cosine, *pair, carry=("product_name",))
+        found = top_matches(users.withColumn("depth", F.lit(count)), items, search, purchases.select(*pair))
+    recommended = found.selectExpr("user_id", "rank", "product_id", "product_name", "score AS recommend_score")
+    return recommended.withColumn("recommend_reason", F.lit(PROFILE_REASON))
 
 
 def near_purchases_of_requested(
@@ -133,19 +135,21 @@ def near_profiles(
     users: DataFrame,
     order_lines: DataFrame,
     products: DataFrame,
+    vectors: DataFrame,
     embedder: Embedder,
     count: int = 10,
-    accuracy: Accuracy = DEFAULT_ACCURACY,
+    accuracy: Accuracy | None = DEFAULT_ACCURACY,
 ) -> DataFrame:
     """For each of `users`, unbought products whose text is close to a sentence about their purchases.
 
-    Products are embedded here too, because both sides must come from the same model. Users who have
-    bought nothing get the best sellers.
+    Both sides must come from the same model, so products without its vector in the stored table `vectors` are
+    embedded here. Without `accuracy` the search is exact and builds no index, which suits a few users. Users who
+    have bought nothing get the best sellers.
     """
     labelled = _purchases(order_lines).join(products.select("product_id", "category_1", "brand"), "product_id")
     purchases, items, popular = materialize_all(
         purchases=concerning(labelled, users, "user_id"),
-        items=products.select("product_id", "product_name", embedder.embed(product_text()).alias("vector")),
+        items=with_model_vectors(products, vectors, embedder),
         popular=popular_products(order_lines, products, count),
     )
     profiles = materialize(profile_texts(purchases), "profiles")

@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from martloom.functions.clock import moment
 from martloom.operators.expiry import replay_cache
 from martloom.operators.quantiles import cut_points
 from martloom.operators.ranking import distinct_sample, latest_by_key
@@ -111,6 +112,14 @@ def test_cache_replay_equals_a_replay_one_request_at_a_time(spark, count, span,
     assert {row.key: row[1:] for row in replayed.collect()} == expected
 
 
+def test_cache_replay_of_one_text_with_a_million_times_in_a_day(spark):
+    step, start = timedelta(microseconds=86_399), datetime(2025, 3, 7)
+    requests = spark.range(1_000_000).select(F.lit(0).alias("key"), (moment(start) + F.col("id") * step).alias("time"))
+    misses = range(0, 1_000_000, math.ceil(HOUR / step))
+    expected = (0, 1_000_000, len(misses), start + misses[-1] * step)
+    assert replay_cache(requests, "key", "time", HOUR).collect() == [expected]
+
+
 def test_actions_run_together_all_end_before_a_failure_is_raised(spark):
     ended = []
     with pytest.raises(ZeroDivisionError):

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from martloom.operators import matching
-from martloom.plans import conform, preference_recommendations, rollups
+from martloom.plans import conform, preference_recommendations, product_search, rollups
 from martloom.queries import customers, customers_sql, sales, search, search_sql
 from martloom.queries.shop import EXTRACT_TIME, Shop
 from martloom.storage import catalog
@@ -77,6 +77,18 @@ def test_the_join_with_a_huge_order_is_split_even_though_a_rollup_follows(spark,
     assert "skew=true" in plan_of(revenue)
 
 
+@pytest.mark.parametrize("query", [search.product_word_match_search, search.product_hybrid_search])
+def test_text_search_shuffles_products_once_and_without_their_descriptions(spark, small, plan_of, query):
+    answers = query(spark, small.folder)
+    answers.collect()
+    tree, *steps = plan_of(answers).split("\n\n")
+    executed = set(re.findall(r"\(\d+\)", tree.partition("== Initial Plan ==")[0]))
+    by_product = [step for step in steps if "hashpartitioning(product_id" in step and step.split()[0] in executed]
+    assert len(by_product) == 1
+    assert not any("description" in step for step in steps if re.match(r"\s*\(\d+\) (Exchange|\w*Aggregate)", step))
+    assert "WindowGroupLimit" in tree
+
+
 def test_vector_search_reads_no_descriptions(spark, small, plan_of):
     assert not re.search("ReadSchema: .*description", plan_of(search.product_vector_search(spark, small.folder)))
 
@@ -97,6 +109,7 @@ def test_answers_are_the_same_when_the_requests_are_too_many_to_broadcast(
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     for name, size in {"MAX_BROADCAST_QUERIES": 1, "QUERIES_PER_BLOCK": 20, "ITEMS_PER_BLOCK": 20}.items():
         monkeypatch.setattr(matching, name, size)
+    monkeypatch.setattr(product_search, "MAX_BROADCAST_TERMS", 1)
     assert_same_rows(query(spark, odd.folder), odd.sql(statement))
 
 

@@ -1,5 +1,6 @@
 """Exact and approximate top-k search against scoring every pair in numpy."""
 
+import logging
 import re
 
 import numpy as np
@@ -16,7 +17,7 @@ from martloom.storage.scratch import materialize
 from tests.support import assert_same_rows, recall, records
 
 WIDTH = 16
-USE_INDEX = Accuracy(exhaustive_items=0, items_per_cell=20, trial_queries=150)
+FEW_TRIALS = Accuracy(trial_queries=150)
 
 
 def clustered(count, seed):
@@ -53,6 +54,11 @@ def brute_force(queries, items, depth, allowed=True):
     ]
 
 
+def recall_of(found, queries, items, depth, allowed=True):
+    exact, eligible = (brute_force(queries, items, count, allowed) for count in (depth, len(items)))
+    return recall(found, exact, eligible, "query", "item", "score")
+
+
 def pairs(spark, mask):
     return spark.createDataFrame(pa.table(dict(zip(["query", "item"], map(np.array, np.nonzero(mask))))))
 
@@ -86,11 +92,25 @@ def test_top_matches_is_exact_with_ties_filters_and_exclusions(spark, monkeypatc
 
 
 @pytest.mark.parametrize("vectors", [clustered, structureless, a_third_are_copies])
-def test_approximate_neighbours_reach_their_recall_on_any_data(spark, vectors):
+def test_approximate_neighbours_reach_their_recall_on_any_data_without_probing_every_cell(spark, caplog, vectors):
+    caplog.set_level(logging.INFO, "martloom")
     queries, items = vectors(400, 4), vectors(1500, 5)
     asked = frame(spark, "query", queries).withColumn("depth", F.lit(5))
-    found = nearest_neighbours(asked, frame(spark, "item", items), "query", "item", 5, USE_INDEX)
-    assert recall(found, brute_force(queries, items, 5), "query", "item", "score") >= 0.93
+    found = nearest_neighbours(asked, frame(spark, "item", items), "query", "item", 5, FEW_TRIALS)
+    assert recall_of(found, queries, items, 5) >= 0.93
+    probes, cells = caplog.records[-1].args
+    assert probes < 0.6 * cells
+
+
+def test_the_measure_of_recall_rejects_false_scores_and_ineligible_items():
+    vectors = clustered(20, 1)
+    others = ~np.eye(20, dtype=bool)
+    exact = brute_force(vectors, vectors, 1, others)
+    assert recall_of(exact, vectors, vectors, 1, others) == 1
+    with pytest.raises(AssertionError, match="false score"):
+        recall_of([row | {"item": (row["query"] + 1) % 20} for row in exact], vectors, vectors, 1, others)
+    with pytest.raises(AssertionError, match="not eligible"):
+        recall_of(brute_force(vectors, vectors, 1), vectors, vectors, 1, others)
 
 
 def test_a_query_that_has_seen_nearly_everything_gets_what_is_left(spark):
@@ -98,15 +118,21 @@ def test_a_query_that_has_seen_nearly_everything_gets_what_is_left(spark):
     seen = np.random.default_rng(8).random((60, 600)) < 0.02
     seen[0, 4:], seen[1], seen[3, :400:3] = True, True, True
     found = nearest_unseen(
-        frame(spark, "query", queries), frame(spark, "item", items), pairs(spark, seen), "query", "item", 10, USE_INDEX
+        frame(spark, "query", queries), frame(spark, "item", items), pairs(spark, seen), "query", "item", 10, FEW_TRIALS
     )
     found = records(found)
     assert not any(seen[row["query"], row["item"]] for row in found)
-    assert recall(found, brute_force(queries, items, 10, ~seen), "query", "item", "score") >= 0.93
+    assert recall_of(found, queries, items, 10, ~seen) >= 0.93
 
 
-@pytest.mark.parametrize("vectors", [clustered, structureless, a_third_are_copies])
-def test_filtered_index_search_fills_every_list_however_selective_the_filter(spark, vectors):
+@pytest.mark.parametrize(
+    ("vectors", "small_batch"), [(clustered, False), (structureless, True), (a_third_are_copies, True)]
+)
+def test_filtered_index_search_fills_every_list_and_a_small_batch_moves_no_item(
+    spark, monkeypatch, capsys, vectors, small_batch
+):
+    monkeypatch.setattr(matching, "MAX_BROADCAST_QUERIES", 90 if small_batch else 89)
+    monkeypatch.setattr(matching, "MAX_LISTED_CELLS", 40)
     queries, items = vectors(90, 9), vectors(2000, 10)
     colours = np.where(np.arange(2000) % 400 == 1, "rare", np.where(items[:, 0] > 0.5, "one side", "common"))
     wanted = np.resize(np.array(["rare", "one side", None]), 90)
@@ -116,7 +142,9 @@ def test_filtered_index_search_fills_every_list_however_selective_the_filter(spa
     asked = frame(spark, "query", queries, colour=wanted).withColumn("depth", F.lit(10))
     found = index.search_filtered(asked, Search(restricted(cosine, equals("colour")), "query", "item"))
     allowed = (wanted[:, None] == colours) | np.equal(wanted, None)[:, None]
-    assert recall(found, brute_force(queries, items, 10, allowed), "query", "item", "score") >= 0.95
+    assert recall_of(found, queries, items, 10, allowed) >= 0.95
+    found.explain()
+    assert ("CoGroup" in capsys.readouterr().out) != small_batch
 
 
 @pytest.mark.parametrize(("vectors", "cells"), [(clustered, 40), (a_third_are_copies, 40), (structureless, 5)])
@@ -140,3 +168,18 @@ def test_centroids_have_settled_and_items_lie_in_their_nearest_cell(spark, vecto
 def test_there_are_no_more_centroids_than_directions(spark):
     vectors = np.repeat(clustered(2, 12), 50, axis=0) * np.resize([1, 2, 4], 100)[:, None].astype(np.float32)
     assert len(kmeans.fit_centroids(frame(spark, "item", vectors), 100, 10)) == 2
+
+
+def test_rescaled_copies_do_not_use_up_the_centroids(spark):
+    directions = structureless(16, 13)
+    vectors = np.vstack([directions[1:], directions[0] * np.linspace(0.3, 7, 85, dtype=np.float32)[:, None]])
+    centroids, placed = cluster(frame(spark, "item", vectors), 100, root_of_count(100, WIDTH))
+    assert len(centroids) == placed.select("cell_id").distinct().count() == 10
+
+
+def test_reaching_a_limit_of_the_index_is_an_error(spark, monkeypatch):
+    with pytest.raises(ValueError, match="too many"):
+        root_of_count(10**10, 1024)
+    monkeypatch.setattr(kmeans, "MAX_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        kmeans.fit_centroids(frame(spark, "item", structureless(200, 14)), 200, 5)
