@@ -12,22 +12,36 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from martloom.functions.clock import WINDOW_DAYS
-from martloom.jobs import build, changes, documents, maintenance, monitoring, recommend, refresh, search, sync, vectors
+from martloom.jobs import (
+    build,
+    changes,
+    documents,
+    lookups,
+    maintenance,
+    monitoring,
+    recommend,
+    refresh,
+    search,
+    sync,
+    vectors,
+)
 from martloom.operators.embedding import DEFAULT_EMBEDDER, Embedder
 from martloom.plans.preference_recommendations import RECOMMENDATION_LIFE
 from martloom.plans.requests import DELETE_DOCUMENT, VECTORIZE_PRODUCT
 from martloom.session import start_session
 from martloom.sources.database import extract_database
-from martloom.sources.document_files import read_files
+from martloom.sources.document_files import read_files, stream_files
 from martloom.sources.extract import Extract, read_source
 from martloom.sources.schemas import OPERATIONAL_TABLES
 from martloom.storage import catalog
+from martloom.storage.scratch import save
 from martloom.storage.table import TableSpec
 from martloom.storage.warehouse import Warehouse
 from martloom.streaming import changes as change_streams
 from martloom.streaming import imports, views
 
 SHOWN_ROWS = 50
+SHOWN_CHARACTERS = 100
 
 VIEW_STREAMS = {
     "conversion": ("ods_user_behavior", views.start_conversion),
@@ -52,6 +66,7 @@ NOW = option("--now", "--today", type=datetime.fromisoformat, help="ISO date or
 DAYS = option("--days", type=int, default=WINDOW_DAYS, help="length of the window (default: %(default)s)")
 REQUESTS = option("--requests", dest="requests_path", required=True, help="Parquet table of requests")
 OUTPUT = option("--output", required=True, help="folder for the results")
+KEEP = option("--output", help=f"folder to store the whole result in (default: only print {SHOWN_ROWS} rows)")
 WIDTH = option("--width", type=int, default=DEFAULT_EMBEDDER.width, help="values per vector (default: %(default)s)")
 MODEL = (
     option("--model", default=DEFAULT_EMBEDDER.model, help="text model loader, as package.module:function"),
@@ -104,6 +119,10 @@ class Run(argparse.Namespace):
         """Tables of the warehouse."""
         return [self.warehouse[spec].read() for spec in specs]
 
+    def kept(self, rows: DataFrame) -> DataFrame:
+        """`rows`, stored as <output>/result if --output is given."""
+        return save(rows, f"{self.output}/result") if self.output else rows
+
 
 Handler = Callable[[Run], DataFrame | Sequence[DataFrame] | None]
 COMMANDS: dict[str, tuple[Handler, tuple[Option, ...]]] = {}
@@ -182,6 +201,12 @@ def _refresh_marts(run: Run) -> DataFrame:
     return refresh.refresh_marts(run.warehouse, run.now, run.days)
 
 
+@command("publish-dashboard", WAREHOUSE, NOW, DAYS)
+def _publish_dashboard(run: Run) -> DataFrame:
+    """Replace the revenue dashboard, with each day's leaders, and write the page's JSON feed."""
+    return refresh.publish_dashboard(run.warehouse, run.now, run.days).orderBy("dt")
+
+
 @command("check-quality", WAREHOUSE, NOW)
 def _check_quality(run: Run) -> Sequence[DataFrame]:
     """Run the daily checks of the stored tables, and list the last week's alarms."""
@@ -223,10 +248,12 @@ def _vectorize_requested(run: Run) -> DataFrame:
     return vectors.vectorize_requested(requests, *run.stored(catalog.DIM_PRODUCT), run.warehouse, run.now, run.embedder)
 
 
-@command("vectorize-orders", WAREHOUSE, *MODEL)
+@command("vectorize-orders", option("--survey", help="table of replies to learn intents from"), WAREHOUSE, *MODEL)
 def _vectorize_orders(run: Run) -> None:
-    """Embed the product mix of every order."""
-    vectors.vectorize_orders(*run.stored(catalog.FACT_ORDER_DETAIL, catalog.DIM_PRODUCT), run.warehouse, run.embedder)
+    """Embed the product mix of every order, and label its intent."""
+    survey = read_source(run.spark, run.survey, "order_intent_survey") if run.survey else None
+    tables = run.stored(catalog.FACT_ORDER_DETAIL, catalog.DIM_PRODUCT)
+    vectors.vectorize_orders(*tables, run.warehouse, run.embedder, survey)
 
 
 @command("vectorize-texts", WAREHOUSE, *MODEL)
@@ -298,9 +325,23 @@ def _search_documents(run: Run) -> DataFrame:
     return search.search_documents(run.searches, chunks, run.warehouse, run.output, run.reranker, run.width)
 
 
+@command("search-document-texts", REQUESTS, OUTPUT, WAREHOUSE, *MODEL)
+def _search_document_texts(run: Run) -> DataFrame:
+    """Answer and log document searches, embedding both the stored chunks and the query texts with the model."""
+    (chunks,) = run.stored(catalog.DOCUMENT_STORE)
+    answers = search.search_documents_by_text(run.requests, chunks, run.warehouse, run.output, run.embedder)
+    return answers.drop("query_embedding")
+
+
+@command("look-up", REQUESTS, OUTPUT, WAREHOUSE)
+def _look_up(run: Run) -> DataFrame:
+    """Answer portrait, recommendation and document look-ups from the stored tables, and write vector statistics."""
+    return lookups.answer_lookups(run.requests, run.warehouse, run.output).groupBy("endpoint", "status").count()
+
+
 @command("import", option("path", help="a JSON, text or CSV file, or a folder of them"), WAREHOUSE, *MODEL)
 def _import(run: Run) -> DataFrame:
-    """Import document files into the document store, and report per file."""
+    """Import document files into the document store, and write reports/document_import with a row per file."""
     return documents.import_files(read_files(run.spark, run.path), run.warehouse, run.embedder)
 
 
@@ -346,7 +387,8 @@ def _stream_changes(run: Run) -> None:
 def _stream_view(run: Run) -> None:
     """Keep a stored view current as files are added to its source table."""
     if run.view == "revenue":
-        table, start = "ods_order_detail", partial(views.start_revenue, orders=run.source["ods_order_info"])
+        read_orders = partial(read_source, run.spark, f"{run.source.folder}/ods_order_info.parquet", "ods_order_info")
+        table, start = "ods_order_detail", partial(views.start_revenue, read_orders=read_orders)
     else:
         table, start = VIEW_STREAMS[run.view]
     start(run.source.stream(table, run.files_per_batch), warehouse=run.warehouse, every=run.every).awaitTermination()
@@ -355,7 +397,7 @@ def _stream_view(run: Run) -> None:
 @command("stream-imports", option("path", help="folder that document files arrive in"), WAREHOUSE, EVERY, *MODEL)
 def _stream_imports(run: Run) -> None:
     """Import document files as they arrive in a folder."""
-    files = read_files(run.spark, run.path, streaming=True)
+    files = stream_files(run.spark, run.path)
     imports.start_import(files, run.warehouse, run.embedder, run.every).awaitTermination()
 
 
@@ -381,17 +423,17 @@ def _export_portraits(run: Run) -> None:
     maintenance.export_json(*run.stored(catalog.USER_PORTRAIT), f"{run.output}/{catalog.USER_PORTRAIT.name}")
 
 
-@command("sql", option("statement"), WAREHOUSE)
+@command("sql", option("statement"), WAREHOUSE, KEEP)
 def _sql(run: Run) -> DataFrame:
     """Run Spark SQL over the stored tables, with cosine_similarity and euclidean_distance available."""
     run.warehouse.register_sql()
-    return run.spark.sql(run.statement)
+    return run.kept(run.spark.sql(run.statement))
 
 
-@command("query", option("name", help="module and function in martloom.queries, such as sales.gmv_dashboard"), SOURCE)
+@command("query", option("name", help="module and function in martloom.queries, as in sales.top_users"), SOURCE, KEEP)
 def _query(run: Run) -> DataFrame:
     """Run a ready-made query straight on an extract."""
-    return pkgutil.resolve_name(f"martloom.queries.{run.name}")(run.spark, run.source_dir)
+    return run.kept(pkgutil.resolve_name(f"martloom.queries.{run.name}")(run.spark, run.source_dir))
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -409,4 +451,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("martloom").setLevel(logging.INFO)
     reports = run.handler(run)
     for report in [reports] if isinstance(reports, DataFrame) else reports or ():
-        report.show(SHOWN_ROWS, truncate=False)
+        report.show(SHOWN_ROWS, truncate=SHOWN_CHARACTERS)

@@ -21,6 +21,7 @@ from martloom.storage.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 REFRESH_MODES = ("full", "dws", "ads")
+FEED_OPTIONS = {"ignoreNullFields": "false"}
 
 
 def _stamped(rows: DataFrame, now: datetime) -> DataFrame:
@@ -109,9 +110,38 @@ def rebuild_views(warehouse: Warehouse) -> None:
 
 
 def refresh_dashboard(warehouse: Warehouse, now: datetime, days: int = WINDOW_DAYS) -> None:
-    """Replace the revenue dashboard from the stored user rollup."""
-    trade = warehouse[catalog.TRADE_USER_1D].read_days(window_start(now.date(), days))
-    warehouse[catalog.GMV_DASHBOARD].overwrite(_stamped(revenue.gmv_dashboard(trade), now))
+    """Replace the revenue dashboard from the stored rollups. A day without revenue has '' for its three leaders."""
+    first = window_start(now.date(), days)
+    sales, trade = (warehouse[spec].read_days(first) for spec in (catalog.PRODUCT_SALE_1D, catalog.TRADE_USER_1D))
+    products, users = (warehouse[spec].read() for spec in (catalog.DIM_PRODUCT, catalog.DIM_USER))
+    dashboard = revenue.gmv_dashboard(trade).join(revenue.top_dimensions(sales, trade, products, users), "dt", "left")
+    warehouse[catalog.GMV_DASHBOARD].overwrite(_stamped(dashboard.fillna(""), now))
+
+
+def publish_dashboard(warehouse: Warehouse, now: datetime, days: int = WINDOW_DAYS) -> DataFrame:
+    """Bring the sales rollups and the dashboard up to date, and write the feed `reports/dashboard_feed.json`.
+
+    The feed lists the dashboard's days, the ten best sellers and the ten biggest spenders. Returns the dashboard.
+    """
+    refresh_rollups(warehouse, now, days)
+    refresh_dashboard(warehouse, now, days)
+    first, dashboard = window_start(now.date(), days), warehouse[catalog.GMV_DASHBOARD].read()
+    sales, lines = (warehouse[spec].read_days(first) for spec in (catalog.PRODUCT_SALE_1D, catalog.FACT_ORDER_DETAIL))
+    lists = {
+        "gmv_trend": dashboard,
+        "top_products": revenue.top_products(sales, warehouse[catalog.DIM_PRODUCT].read()),
+        "top_users": revenue.top_users(lines, warehouse[catalog.DIM_USER].read()),
+    }
+    # The first column of each list, its day or its rank, orders it.
+    in_order = F.sort_array(F.collect_list(F.struct("*")))
+    feed = F.to_json(F.struct(*(rows.agg(in_order).scalar().alias(name) for name, rows in lists.items())), FEED_OPTIONS)
+    (warehouse.root / "reports" / "dashboard_feed.json").write_text(warehouse.spark.range(1).select(feed).first()[0])
+    return dashboard
+
+
+def store_portraits(rows: DataFrame, warehouse: Warehouse, now: datetime) -> None:
+    """Replace the stored user portraits by `rows`."""
+    warehouse[catalog.USER_PORTRAIT].overwrite(_stamped(rows, now))
 
 
 def refresh_portraits(warehouse: Warehouse, now: datetime) -> None:
@@ -119,8 +149,7 @@ def refresh_portraits(warehouse: Warehouse, now: datetime) -> None:
     users, order_lines, products = (
         warehouse[spec].read() for spec in (catalog.DIM_USER, catalog.FACT_ORDER_DETAIL, catalog.DIM_PRODUCT)
     )
-    rows = portraits.user_portrait(users, order_lines, products, now.date())
-    warehouse[catalog.USER_PORTRAIT].overwrite(_stamped(rows, now))
+    store_portraits(portraits.user_portrait(users, order_lines, products, now.date()), warehouse, now)
 
 
 def refresh_user_marts(warehouse: Warehouse, now: datetime) -> None:

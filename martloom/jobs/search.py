@@ -13,14 +13,16 @@ from martloom.operators.combining import concerning
 from martloom.operators.embedding import DEFAULT_EMBEDDER, QUERY_PREFIX, Embedder
 from martloom.plans import document_search, product_search, query_log, vector_recommendations
 from martloom.plans.document_search import Reranker
+from martloom.plans.documents import IS_LIVE
 from martloom.plans.product_vectors import searchable_items
 from martloom.plans.requests import DOCUMENT_SEARCH, KNOWN_MODE, PRODUCT_SEARCH, SIMILAR_PRODUCTS
 from martloom.session import run_together
 from martloom.storage import catalog
-from martloom.storage.scratch import materialize, save
+from martloom.storage.scratch import broadcast_if_small, materialize, materialize_all, save
 from martloom.storage.warehouse import Warehouse
 
 PRODUCT_COLUMNS = ("product_name", "category_1", "category_2", "brand", "price")
+CHUNK_TEXTS = ("content", "tags")
 
 
 def _deliver(answers: DataFrame, rejected: DataFrame, output: str) -> DataFrame:
@@ -30,6 +32,12 @@ def _deliver(answers: DataFrame, rejected: DataFrame, output: str) -> DataFrame:
     return stored
 
 
+def _with_texts(answers: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
+    """Fetch long columns for only the rows of `table` that were found."""
+    found = broadcast_if_small(materialize(answers, "answers"))
+    return found.join(table.select("insert_seq", *columns), "insert_seq").select(*answers.columns, *columns)
+
+
 def embed_requests(
     requests: DataFrame, warehouse: Warehouse, now: datetime, embedder: Embedder = DEFAULT_EMBEDDER
 ) -> DataFrame:
@@ -61,9 +69,10 @@ def embed_requests(
 
 def search_products(requests: DataFrame, vectors: DataFrame, output: str, width: int = VECTOR_WIDTH) -> DataFrame:
     """Answer the product searches among `requests`, each in its own mode."""
-    found = product_search.by_mode(PRODUCT_SEARCH.valid(requests, **KNOWN_MODE), vectors, PRODUCT_COLUMNS, width)
-    answers = found.selectExpr(
-        "request_id", "rank", "product_id", *PRODUCT_COLUMNS, "similarity_score", "search_mode AS match_reason"
+    valid = PRODUCT_SEARCH.valid(requests, **KNOWN_MODE)
+    found = product_search.by_mode(valid, vectors, (*PRODUCT_COLUMNS, "insert_seq"), width)
+    answers = _with_texts(found.withColumnRenamed("search_mode", "match_reason"), vectors, "description").select(
+        "request_id", "rank", "product_id", *PRODUCT_COLUMNS, "similarity_score", "match_reason", "description"
     )
     return _deliver(answers, PRODUCT_SEARCH.invalid(requests, **KNOWN_MODE), output)
 
@@ -103,8 +112,29 @@ def search_documents(
         found = document_search.by_similarity(valid, chunks, width)
     else:
         found = document_search.reranked(valid, chunks, reranker, width=width)
-    answers = _deliver(found, DOCUMENT_SEARCH.invalid(requests, **has_vector), output)
+    rejected = DOCUMENT_SEARCH.invalid(requests, **has_vector)
+    answers = _deliver(_with_texts(found, chunks, *CHUNK_TEXTS), rejected, output)
 
     latency = timedelta(seconds=time.monotonic() - started)
     warehouse[catalog.QUERY_LOG].insert_missing(query_log.entries(valid, answers, latency))
     return answers
+
+
+def search_documents_by_text(
+    requests: DataFrame, chunks: DataFrame, warehouse: Warehouse, output: str, embedder: Embedder = DEFAULT_EMBEDDER
+) -> DataFrame:
+    """Like `search_documents`, but one model embeds both the chunks and the query texts, whatever vectors they bring.
+
+    The model sees each query text once. Returns the answers with their request's `cache_hit` and `query_embedding`.
+    """
+    valid = query_log.with_cache_hits(DOCUMENT_SEARCH.valid(requests).drop("query_vector"))
+    query_vector = embedder.embed(F.concat(F.lit(QUERY_PREFIX), "query_text"))
+    vectors = valid.select("query_text").distinct().withColumn("query_vector", query_vector)
+    asked, embedded = materialize_all(
+        searches=valid.join(vectors, "query_text"),
+        chunks=chunks.where(IS_LIVE).where("content <> ''").withColumn("embedding", embedder.embed("content")),
+    )
+    calls = asked.unionByName(DOCUMENT_SEARCH.invalid(requests).drop("reason"), allowMissingColumns=True)
+    answers = search_documents(calls, embedded, warehouse, output, width=embedder.width)
+    about = asked.selectExpr("request_id", "cache_hit = 1 AS cache_hit", "query_vector AS query_embedding")
+    return answers.join(about, "request_id")

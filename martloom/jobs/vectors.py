@@ -14,11 +14,12 @@ from martloom.operators.cell_index import CellIndex, cluster, root_of_count
 from martloom.operators.combining import concerning
 from martloom.operators.embedding import DEFAULT_EMBEDDER, Embedder
 from martloom.operators.scoring import as_matrix
-from martloom.plans import documents, order_semantics, product_vectors, vector_recommendations
+from martloom.plans import documents, order_semantics, product_vectors, surveyed_intents, vector_recommendations
 from martloom.plans.product_search import FILTERED
 from martloom.plans.product_vectors import SHORT_TEXT, embedded, product_text
 from martloom.storage import catalog
 from martloom.storage.scratch import materialize
+from martloom.storage.table import Table
 from martloom.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -31,20 +32,22 @@ def vectorize_all(
     table = warehouse[catalog.PRODUCT_VECTORS]
     embedder.check(warehouse.spark)
     expected = products.count()
-    rows = embedded(products, product_text(), embedder, now)
-    if not table.exists():
-        table.overwrite(rows)
-    elif expected:
-        table.rewrite(rows)
-    else:
+    if table.exists() and not expected:
         log.warning("There are no products; the vector table is kept.")
         return
+    table.overwrite(embedded(products, product_text(), embedder, now))
 
     stored, right_width = table.read().agg(F.count("*"), F.count_if(F.size("embedding") == embedder.width)).first()
     if not stored == right_width == expected:
         raise RuntimeError(f"{expected} products gave {stored} vectors, {right_width} of width {embedder.width}.")
 
 
+def _warn_of_mixed_models(table: Table, embedder: Embedder) -> None:
+    models = [model for (model,) in table.read().select("model").distinct().collect()]
+    if len(models) > 1:
+        embedder.warn_of_others(table.spec.name, models)
+
+
 def vectorize_requested(
     requests: DataFrame, products: DataFrame, warehouse: Warehouse, now: datetime, embedder: Embedder = DEFAULT_EMBEDDER
 ) -> DataFrame:
@@ -56,6 +59,7 @@ def vectorize_requested(
     wanted = materialize(concerning(products, requests, "product_id"), "requested-products")
     rows = embedded(wanted, product_text(SHORT_TEXT), embedder, now, table.greatest("insert_seq"))
     table.merge(rows, replacing=wanted.select("product_id"))
+    _warn_of_mixed_models(table, embedder)
     counts = requests.join(wanted.select("product_id", F.lit(1).alias("found")), "product_id", "left").selectExpr(
         "count(*) AS total", "count(found) AS success", "count(*) - count(found) AS failed"
     )
@@ -70,20 +74,35 @@ def vectorize_changed(
     stored = table.current()
     plan = materialize(product_vectors.refresh_plan(products, stored, embedder.width), "vector-actions")
 
-    kept = stored.select("insert_seq", "product_id", "embedding", "created_at").join(
+    kept = stored.select("insert_seq", "product_id", "embedding", "created_at", *catalog.EMBEDDED_BY).join(
         plan.where("action = 'keep'"), ["product_id", "insert_seq"], "left_semi"
     )
     outdated = concerning(products, plan.where("action <> 'keep'"), "product_id")
     fresh = embedded(outdated, product_text(), embedder, now, table.greatest("insert_seq"))
     table.rewrite(kept.join(products, "product_id").unionByName(fresh))
+    _warn_of_mixed_models(table, embedder)
     return plan.drop("insert_seq")
 
 
 def vectorize_orders(
-    order_lines: DataFrame, products: DataFrame, warehouse: Warehouse, embedder: Embedder = DEFAULT_EMBEDDER
+    order_lines: DataFrame,
+    products: DataFrame,
+    warehouse: Warehouse,
+    embedder: Embedder = DEFAULT_EMBEDDER,
+    survey: DataFrame | None = None,
 ) -> None:
-    """Replace the table of orders with the embedded names of their products."""
-    warehouse[catalog.ORDER_VECTORS].overwrite(order_semantics.order_vectors(order_lines, products, embedder))
+    """Replace the table of orders with the embedded names of their products and their `intent_label`.
+
+    Intents are learned from buyers' replies if there is a `survey`, and otherwise follow from rules.
+    """
+    orders = order_lines.select("order_id", "user_id", "order_time").distinct()
+    if survey is None:
+        labels = order_semantics.intent_labels(orders, order_lines, products)
+    else:
+        labels = surveyed_intents.learned_intents(orders, order_lines, products, survey)
+    described = order_semantics.order_texts(order_lines, products)
+    labelled = described.join(labels.select("order_id", "intent_label"), "order_id")
+    warehouse[catalog.ORDER_VECTORS].overwrite(labelled.withColumn("embedding", embedder.embed("order_text")))
 
 
 def vectorize_texts(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from martloom.functions.text import words
 from martloom.functions.vectors import VECTOR_WIDTH, is_usable
+from martloom.operators.combining import concerning
 from martloom.operators.matching import SCORE_DECIMALS, Search, top_matches
 from martloom.operators.ranking import top_per_group
 from martloom.operators.scoring import between, cosine, equals, overlaps, restricted
@@ -120,3 +121,19 @@ def model_reranker(load: Callable[[], PairModel]) -> Reranker:
         return candidates.withColumn("rerank_score", relevance("query_text", "content"))
 
     return rerank
+
+
+def ranking_quality(answers: DataFrame, judgements: DataFrame) -> DataFrame:
+    """One row: the answered `requests` that readers have graded, their `mean_dcg` and their leaders' `mean_top_grade`.
+
+    A chunk gains the mean of its grades, discounted by rank, and only where it first appears. An ungraded one gains
+    nothing.
+    """
+    pair = ["request_id", "chunk_id"]
+    grades = judgements.where("grade >= 0").groupBy(*pair).agg(F.avg("grade").alias("grade"))
+    placed = concerning(answers, grades, "request_id").groupBy(*pair).agg(F.min("rank").alias("rank"))
+    return placed.join(grades, pair, "left").selectExpr(
+        "count_if(rank = 1) AS requests",
+        "try_divide(sum(coalesce(grade, 0) / log2(rank + 1)), count_if(rank = 1)) AS mean_dcg",
+        "avg(coalesce(grade, 0)) FILTER (WHERE rank = 1) AS mean_top_grade",
+    )

@@ -1,5 +1,7 @@
 """Orders described by their product mix, and the purchase intent behind them."""
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,12 +13,20 @@ from martloom.operators.scoring import as_matrix
 from martloom.plans.product_vectors import product_text
 from martloom.storage.scratch import materialize_all
 
-# Words in a product's name or description that present it as a gift.
-GIFT_CUES = "(?i)礼品|礼物|礼盒|送礼|送长辈|送朋友|节日|生日|gift"
 
-# An order is plainly a promotion from this discount on, and plainly a gift from this share of its lines.
-PROMOTION_DISCOUNT = 0.10
-GIFT_SHARE = 0.5
+@dataclass(frozen=True)
+class IntentRules:
+    """When an order's intent is plain: from what discount on, or from what share of lines with a gift cue.
+
+    `gift_cues` is a pattern for the words in a product's name or description that present it as a gift.
+    """
+
+    gift_cues: str = "(?i)礼品|礼物|礼盒|送礼|送长辈|送朋友|节日|生日|gift"
+    gift_share: float = 0.5
+    promotion_discount: float = 0.10
+
+
+DEFAULT_RULES = IntentRules()
 
 # Each intent with the sign that an order must show at least faintly to get it.
 INTENT_SIGNS = {"daily": "true", "gift": "gift_share > 0", "promotion": "discount > 0"}
@@ -25,24 +35,27 @@ INTENT_SIGNS = {"daily": "true", "gift": "gift_share > 0", "promotion": "discoun
 INTENT_EMBEDDER = Embedder(width=256)
 
 
-def order_vectors(order_lines: DataFrame, products: DataFrame, embedder: Embedder) -> DataFrame:
-    """Per order with a known product: the sorted names of its products, and their embedding."""
+def order_texts(order_lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Per order with a known product: the sorted names of its products."""
     # A set drops repeated lines before the shuffle, so it never outgrows the text that it becomes.
     names = F.sort_array(F.collect_set(F.struct("product_name", "product_id")))["product_name"]
     return (
         order_lines.join(products.select("product_id", "product_name"), "product_id")
         .groupBy("order_id", "user_id", "order_date")
         .agg(F.array_join(names, " ").alias("order_text"))
-        .withColumn("embedding", embedder.embed("order_text"))
     )
 
 
 def intent_labels(
-    orders: DataFrame, order_lines: DataFrame, products: DataFrame, embedder: Embedder = INTENT_EMBEDDER
+    orders: DataFrame,
+    order_lines: DataFrame,
+    products: DataFrame,
+    embedder: Embedder = INTENT_EMBEDDER,
+    rules: IntentRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Label every source order 'daily', 'gift' or 'promotion'. `label_basis` says how.
 
-    No labelled orders exist, so plain cases serve as examples ('rule'): mostly gift products, a clear
+    This needs no labelled orders: plain cases serve as examples ('rule'): mostly gift products, a clear
     discount on list prices, or no sign of either. An order with only weak signs gets, of the intents
     that it shows signs of, the one whose examples' mean vector is closest to its own ('vector'). An
     order without a valid line of a known product is 'daily' ('default').
@@ -51,7 +64,7 @@ def intent_labels(
     lines, so the model runs once per product rather than once per order.
     """
     mixes, vectors = materialize_all(
-        mixes=_product_mixes(order_lines, products),
+        mixes=product_mixes(order_lines, products, rules),
         vectors=products.select("product_id", embedder.embed(product_text()).alias("vector")),
     )
     lines = order_lines.select("order_id", "product_id").join(mixes, "order_id")
@@ -84,14 +97,15 @@ def intent_labels(
     )
 
 
-def _product_mixes(order_lines: DataFrame, products: DataFrame) -> DataFrame:
-    is_gift = F.concat_ws(" ", "product_name", "description").rlike(GIFT_CUES).cast("int")
+def product_mixes(order_lines: DataFrame, products: DataFrame, rules: IntentRules = DEFAULT_RULES) -> DataFrame:
+    """Per order with a known product: its `gift_share`, its `discount` on list prices, and any `plain_label`."""
+    is_gift = F.concat_ws(" ", "product_name", "description").rlike(rules.gift_cues).cast("int")
     catalogue = products.select("product_id", F.col("price").alias("list_price"), is_gift.alias("is_gift"))
     listed = F.col("quantity") * F.greatest("list_price", "price")
     gift_share, discount = F.avg("is_gift"), ratio(F.sum(listed - F.col("amount")), F.sum(listed))
     plain_label = (
-        F.when(gift_share >= GIFT_SHARE, "gift")
-        .when(discount >= PROMOTION_DISCOUNT, "promotion")
+        F.when(gift_share >= rules.gift_share, "gift")
+        .when(discount >= rules.promotion_discount, "promotion")
         .when((gift_share == 0) & (discount == 0), "daily")
     )
     return (

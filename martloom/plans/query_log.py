@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martloom.functions.clock import moment
 from martloom.functions.text import name_uuid
 from martloom.functions.vectors import VECTOR_WIDTH, is_usable
-from martloom.operators.expiry import replay_cache
+from martloom.operators.expiry import miss_times, replay_cache
 from martloom.operators.neighbours import DEFAULT_ACCURACY, Accuracy, nearest_neighbours
 from martloom.plans.documents import IS_LIVE
 
@@ -57,6 +57,20 @@ def latency_stats_1d(searches: DataFrame) -> DataFrame:
     )
 
 
+def with_cache_hits(requests: DataFrame, lifetime: timedelta = CACHE_LIFETIME) -> DataFrame:
+    """Add `cache_hit`, 0 or 1, as the requests pass an empty embedding cache in order of time and id.
+
+    A request with `use_cache` false neither reads nor fills the cache.
+    """
+    is_cached, moment_of_text = F.coalesce("use_cache", F.lit(True)), ["query_text", "requested_at"]
+    cached = requests.where(is_cached)
+    at_misses = cached.join(miss_times(cached, *moment_of_text, lifetime), moment_of_text)
+    misses = at_misses.groupBy(*moment_of_text).agg(F.min("request_id").alias("missed_by"))
+    is_hit = is_cached & ~F.col("request_id").eqNullSafe(F.col("missed_by"))
+    flagged = requests.join(misses, moment_of_text, "left").withColumn("cache_hit", is_hit.cast("int"))
+    return flagged.select(*requests.columns, "cache_hit")
+
+
 def cache_replay(logs: DataFrame, now: datetime, lifetime: timedelta = CACHE_LIFETIME) -> DataFrame:
     """Per query text: how often an embedding cache with this lifetime would have hit and missed."""
     searches = logs.select("query_id", F.concat(F.lit("emb:"), F.md5("query_text")).alias("cache_key"), "logged_at")

@@ -9,20 +9,11 @@ from martloom.functions.clock import window_start
 from martloom.functions.measures import estimate_distinct, growth_percent, money, money_sum
 from martloom.operators.combining import union_labelled
 from martloom.operators.ranking import top_rows
-from martloom.plans.conform import paid_lines
+from martloom.plans.conform import IS_PAID, paid_lines
 
 TREND_DAYS = 7
 
 
-def _daily_totals(trade: DataFrame, user_count: Column) -> DataFrame:
-    return trade.groupBy("dt").agg(
-        money_sum("total_amount").alias("gmv"),
-        F.sum("order_count").alias("order_count"),
-        user_count.alias("user_count"),
-        F.sum("product_count").alias("product_count"),
-    )
-
-
 def _growth(rows_back: int) -> Column:
     # The window has no partitions, but its input is only one row per day.
     return growth_percent(F.col("gmv"), F.lag("gmv", rows_back).over(Window.orderBy("dt")))
@@ -34,12 +25,23 @@ def gmv_dashboard(trade: DataFrame) -> DataFrame:
     The columns keep the names that dashboards know, `gmv_yoy` and `gmv_mom`. A day without orders has
     no row and so shifts both; `calendar_growth` compares true dates.
     """
-    return _daily_totals(trade, F.count("*")).withColumns({"gmv_yoy": _growth(7), "gmv_mom": _growth(1)})
+    totals = trade.groupBy("dt").agg(
+        money_sum("total_amount").alias("gmv"),
+        F.sum("order_count").alias("order_count"),
+        F.count("*").alias("user_count"),
+        F.sum("product_count").alias("product_count"),
+    )
+    return totals.withColumns({"gmv_yoy": _growth(7), "gmv_mom": _growth(1)})
 
 
-def gmv_estimates(trade: DataFrame) -> DataFrame:
-    """Daily totals with sketched users, which stay right when a user's day is spread over many rows."""
-    return _daily_totals(trade, estimate_distinct("user_id"))
+def gmv_estimates(order_lines: DataFrame) -> DataFrame:
+    """The dashboard's daily totals straight from the fact. Users are sketched, so no rollup per user is needed."""
+    return order_lines.groupBy(F.col("order_date").alias("dt")).agg(
+        money_sum(F.when(F.expr(IS_PAID), F.col("amount"))).alias("gmv"),
+        F.count_distinct("order_id").alias("order_count"),
+        estimate_distinct("user_id").alias("user_count"),
+        F.count_distinct("user_id", "product_id").alias("product_count"),
+    )
 
 
 def gmv_trend(dashboard: DataFrame, today: date, days: int = TREND_DAYS) -> DataFrame:

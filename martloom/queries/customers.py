@@ -4,11 +4,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martloom.jobs import maintenance, recommend
+from martloom.jobs import lookups, maintenance, recommend, refresh
 from martloom.operators.combining import concerning
 from martloom.plans import portraits, preference_recommendations, vector_recommendations
 from martloom.plans.requests import GET_PORTRAIT, USER_RECOMMEND
 from martloom.queries.shop import EXTRACT_TIME, Shop
+from martloom.session import run_together
 from martloom.storage import catalog
 
 
@@ -68,6 +69,19 @@ def recommendation_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     return requests.join(recommended, "user_id").select("request_id", *recommended.columns)
 
 
+def warehouse_lookups(spark: SparkSession, source_dir: str, now: datetime = EXTRACT_TIME) -> DataFrame:
+    """Store portraits, recommendations, documents and vectors; answer the look-ups from them and account for each."""
+    shop = Shop(spark, source_dir, now)
+
+    def store_user_marts() -> None:
+        refresh.store_portraits(shop.portraits, shop.warehouse, now)
+        recommend.recommend_by_preference(shop.stored(catalog.USER_PORTRAIT), shop.products, shop.warehouse, now)
+
+    shop.adopt(catalog.DOCUMENT_STORE)
+    run_together(spark, store_user_marts, lambda: shop.adopt(catalog.PRODUCT_VECTORS))
+    return lookups.answer_lookups(shop.requests, shop.warehouse, shop.output)
+
+
 def recommend_feedback(spark: SparkSession, source_dir: str, now: datetime = EXTRACT_TIME) -> DataFrame:
     """Replay the recommendations of 30 days ago, and flag those clicked or bought during their life."""
     shop = Shop(spark, source_dir, now)

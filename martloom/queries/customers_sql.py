@@ -1,5 +1,6 @@
 """The results of `customers` in DuckDB SQL."""
 
+from martloom.queries.documents_sql import REQUESTED_DOCUMENTS
 from martloom.queries.loading_sql import (
     ORDER_LINES,
     PAID,
@@ -128,6 +129,22 @@ SELECT request_id, r.* FROM api_requests JOIN ({PREFERENCE_RECOMMENDATIONS}) r U
 WHERE endpoint = 'user_recommend'
 """
 
+LOOKUP_ACCOUNTS = f"""
+WITH answers AS (
+    SELECT request_id FROM ({REQUESTED_PORTRAITS}) WHERE found
+    UNION ALL SELECT request_id FROM ({REQUESTED_DOCUMENTS})
+    UNION ALL SELECT request_id FROM ({REQUESTED_RECOMMENDATIONS}) JOIN api_requests USING (request_id)
+    WHERE top_k IS NULL OR rank <= top_k
+)
+SELECT request_id, endpoint,
+       CASE WHEN if(endpoint = 'document_get', doc_id IS NULL, user_id IS NULL) THEN 'invalid'
+            WHEN endpoint = 'user_recommend' AND top_k < 1 THEN 'invalid'
+            WHEN n IS NULL THEN 'not_found' ELSE 'ok' END AS status,
+       coalesce(n, 0)::INT AS result_count
+FROM api_requests LEFT JOIN (SELECT request_id, count(*) AS n FROM answers GROUP BY ALL) USING (request_id)
+WHERE endpoint IN ('user_portrait', 'user_recommend', 'document_get')
+"""
+
 RECOMMENDATION_FEEDBACK = f"""
 SELECT user_id, product_id, rank, recommend_score,
        EXISTS (FROM ods_user_behavior e

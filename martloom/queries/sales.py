@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from martloom.functions.clock import window_start
-from martloom.jobs import refresh
+from martloom.jobs import refresh, sync
 from martloom.plans import revenue, rollups
 from martloom.queries.shop import EXTRACT_TIME, Shop
 from martloom.storage import catalog
@@ -47,9 +47,16 @@ def gmv_dashboard(spark: SparkSession, source_dir: str, now: datetime = EXTRACT_
     return revenue.gmv_dashboard(trade_user_1d(spark, source_dir, now))
 
 
+def dashboard_publish(spark: SparkSession, source_dir: str, now: datetime = EXTRACT_TIME) -> DataFrame:
+    """Store the dashboard with each day's leading category, brand and city, and write the page's JSON feed."""
+    shop = Shop(spark, source_dir, now)
+    sync.load_sales(shop, shop.warehouse, now)
+    return refresh.publish_dashboard(shop.warehouse, now)
+
+
 def gmv_daily_approx(spark: SparkSession, source_dir: str, now: datetime = EXTRACT_TIME) -> DataFrame:
     """The last 30 days' revenue figures, with an estimated number of ordering users."""
-    return revenue.gmv_estimates(trade_user_1d(spark, source_dir, now))
+    return revenue.gmv_estimates(Shop(spark, source_dir, now).recent_lines)
 
 
 def gmv_calendar_growth(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -118,6 +118,12 @@ SELECT dt, {_leader("category_1")} AS top_category, {_leader("brand")} AS top_br
 FROM (SELECT DISTINCT dt FROM labelled) d
 """
 
+PUBLISHED_DASHBOARD = f"""
+SELECT d.*, coalesce(top_category, '') AS top_category, coalesce(top_brand, '') AS top_brand,
+       coalesce(top_city, '') AS top_city, TIMESTAMP '2025-09-15 12:00:00' AS update_time
+FROM ({DASHBOARD}) d LEFT JOIN ({DAILY_LEADERS}) USING (dt)
+"""
+
 RECENT_BEST_SELLERS = f"""
 SELECT row_number() OVER (ORDER BY sum(amount) DESC, product_name, brand, category_1)::INT AS rank,
        product_name, brand, category_1, sum(amount)::DECIMAL(18,2) AS total_sales,

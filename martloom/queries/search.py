@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from martloom.jobs import search, vectors
-from martloom.operators.embedding import Embedder
+from martloom.operators.combining import union_labelled
+from martloom.operators.embedding import DEFAULT_EMBEDDER, Embedder
 from martloom.plans import document_search as document_plans
 from martloom.plans import product_search as product_plans
 from martloom.plans import query_log
@@ -19,7 +20,7 @@ TEXT_SEARCH_EMBEDDER = Embedder(width=256)
 def product_search(spark: SparkSession, source_dir: str) -> DataFrame:
     """Answer the product searches, each in its own mode: vector, keyword or hybrid."""
     shop = Shop(spark, source_dir)
-    return search.search_products(shop.requests, shop["semantic_product"], shop.output)
+    return search.search_products(shop.requests, shop["semantic_product"], shop.output).drop("description")
 
 
 def product_text_search(spark: SparkSession, source_dir: str, embedder: Embedder = TEXT_SEARCH_EMBEDDER) -> DataFrame:
@@ -31,7 +32,8 @@ def product_text_search(spark: SparkSession, source_dir: str, embedder: Embedder
         lambda: vectors.vectorize_all(shop.products, warehouse, shop.now, embedder),
         lambda: search.embed_requests(PRODUCT_SEARCH.calls(shop.requests), warehouse, shop.now, embedder),
     )
-    return search.search_products(requests, shop.stored(catalog.PRODUCT_VECTORS), shop.output, embedder.width)
+    answers = search.search_products(requests, shop.stored(catalog.PRODUCT_VECTORS), shop.output, embedder.width)
+    return answers.drop("description")
 
 
 def product_vector_search(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -100,7 +102,14 @@ def item_recommend_all(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_search(spark: SparkSession, source_dir: str) -> DataFrame:
     """Answer and log the document searches, by cosine under source, tag, date and author filters."""
     shop = Shop(spark, source_dir)
-    return search.search_documents(shop.requests, shop["doc_chunks"], shop.warehouse, shop.output)
+    answers = search.search_documents(shop.requests, shop["doc_chunks"], shop.warehouse, shop.output)
+    return answers.drop(*search.CHUNK_TEXTS)
+
+
+def document_text_search(spark: SparkSession, source_dir: str, embedder: Embedder = DEFAULT_EMBEDDER) -> DataFrame:
+    """Answer and log the document searches from text alone: one model embeds chunks and, through a cache, queries."""
+    shop = Shop(spark, source_dir)
+    return search.search_documents_by_text(shop.requests, shop["doc_chunks"], shop.warehouse, shop.output, embedder)
 
 
 def document_model_rerank(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -110,6 +119,17 @@ def document_model_rerank(spark: SparkSession, source_dir: str) -> DataFrame:
     return document_plans.reranked(requests, shop["doc_chunks"], document_plans.wording_reranker, always=True)
 
 
+def document_rerank_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well the document searches are answered by readers' grades, by similarity alone and after reranking."""
+    shop = Shop(spark, source_dir)
+    rankings = {
+        "similarity": document_plans.by_similarity(DOCUMENT_SEARCH.valid(shop.requests), shop["doc_chunks"]),
+        "reranked": document_model_rerank(spark, source_dir),
+    }
+    judged = {name: document_plans.ranking_quality(rows, shop["search_judgements"]) for name, rows in rankings.items()}
+    return union_labelled(judged, "ranking")
+
+
 def query_log_append(spark: SparkSession, source_dir: str) -> DataFrame:
     """Answer the document searches, and return the rows that this adds to the existing query log."""
     shop = Shop(spark, source_dir)

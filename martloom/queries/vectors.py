@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martloom.jobs import maintenance, vectors
+from martloom.operators.combining import union_all
 from martloom.operators.embedding import DEFAULT_EMBEDDER, Embedder
-from martloom.plans import order_semantics, product_search, product_vectors, query_log
+from martloom.plans import order_semantics, product_search, product_vectors, query_log, surveyed_intents
 from martloom.plans.product_vectors import SHORT_TEXT, product_text
 from martloom.plans.requests import PRODUCT_SEARCH, VECTORIZE_PRODUCT
 from martloom.queries.shop import EXTRACT_TIME, Shop
@@ -27,7 +28,7 @@ def vectorize_requested_products(spark: SparkSession, source_dir: str, now: date
     """Upsert vectors for the requested products, and return the table with what happened to each row."""
     shop = Shop(spark, source_dir, now)
     table = shop.warehouse[catalog.PRODUCT_VECTORS]
-    table.overwrite(product_vectors.current_items(shop["semantic_product"]))
+    maintenance.adopt(product_vectors.current_items(shop["semantic_product"]), table)
     is_kept = F.col("insert_seq") <= table.greatest("insert_seq")
     vectors.vectorize_requested(VECTORIZE_PRODUCT.calls(shop.requests), shop.products, shop.warehouse, now)
 
@@ -53,7 +54,7 @@ def semantic_product_compact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Collapse the appended product vector table to the newest row of each product."""
     shop = Shop(spark, source_dir)
     shop.adopt(catalog.PRODUCT_VECTORS)
-    return maintenance.compact_product_vectors(shop.warehouse)
+    return maintenance.compact_product_vectors(shop.warehouse).drop(*catalog.EMBEDDED_BY)
 
 
 def vector_stats(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -96,10 +97,28 @@ def semantic_order(spark: SparkSession, source_dir: str, embedder: Embedder = DE
     """Describe each order by its product names, and store that text with its embedding."""
     shop = Shop(spark, source_dir)
     vectors.vectorize_orders(shop.order_lines, shop.products, shop.warehouse, embedder)
-    return shop.stored(catalog.ORDER_VECTORS)
+    return shop.stored(catalog.ORDER_VECTORS).drop("intent_label")
 
 
 def order_intent_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Label every order as a daily, gift or promotion purchase, from its product mix and vector."""
     shop = Shop(spark, source_dir)
     return order_semantics.intent_labels(shop["ods_order_info"], shop.order_lines, shop.products)
+
+
+def order_intent_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Label every order by a model of its basket, price and date that is learned from buyers' replies."""
+    shop = Shop(spark, source_dir)
+    orders, survey = shop.open("ods_order_info", "order_intent_survey")
+    return surveyed_intents.learned_intents(orders, shop.order_lines, shop.products, survey)
+
+
+def order_intent_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each way of labelling orders agrees with held-out replies, beside calling every order 'daily'."""
+    orders, survey = Shop(spark, source_dir).open("ods_order_info", "order_intent_survey")
+    labels = [
+        order_intent_labels(spark, source_dir).selectExpr("label_basis AS method", "order_id", "intent_label"),
+        order_intent_model(spark, source_dir).selectExpr("'learned' AS method", "order_id", "intent_label"),
+        orders.selectExpr("'always_daily' AS method", "order_id", "'daily' AS intent_label"),
+    ]
+    return surveyed_intents.agreement(union_all(labels), survey)

@@ -1,11 +1,13 @@
 """The command line, driven through the life of one small warehouse."""
 
+import os
+
 import pytest
 from pyspark.errors import AnalysisException
 
 from martloom.cli import COMMANDS, main
 from martloom.plans import conform, rollups
-from martloom.queries import incremental_sql, loading_sql, sales_sql, search_sql
+from martloom.queries import customers_sql, incremental_sql, loading_sql, sales_sql, search_sql, vectors_sql
 from martloom.sources import database
 from martloom.sources.extract import Extract
 from martloom.storage import catalog
@@ -68,9 +70,11 @@ def test_nightly_commands(built, run, small, capsys):
 def test_search_commands(spark, built, run, folders, small):
     answers = f"{folders['OUTPUT'][1]}/answers"
     expected = {
-        "search-products": search_sql.MATCHES_BY_MODE,
+        "search-products": f"""SELECT m.*, description FROM ({search_sql.MATCHES_BY_MODE}) m
+                               JOIN ({vectors_sql.NEWEST_ITEMS}) USING (product_id)""",
         "similar-products": search_sql.SIMILAR_TO_REQUESTED,
-        "search-documents": search_sql.DOCUMENT_MATCHES,
+        "search-documents": f"""SELECT m.*, content, tags FROM ({search_sql.DOCUMENT_MATCHES}) m
+                                JOIN doc_chunks USING (insert_seq)""",
     }
     for name, statement in expected.items():
         run(f"{name} REQUESTS OUTPUT WAREHOUSE")
@@ -78,6 +82,15 @@ def test_search_commands(spark, built, run, folders, small):
 
     run("search-documents REQUESTS OUTPUT WAREHOUSE --reranker martloom.plans.document_search:wording_reranker")
     assert "rerank_score" in spark.read.parquet(answers).columns
+    run("search-document-texts REQUESTS OUTPUT WAREHOUSE --width 32")
+    assert {"content", "tags"} < set(spark.read.parquet(answers).columns)
+
+
+def test_look_ups_and_the_dashboard(spark, built, run, folders, small):
+    run("look-up REQUESTS OUTPUT WAREHOUSE")
+    assert_same_rows(spark.read.parquet(f"{folders['OUTPUT'][1]}/requests"), small.sql(customers_sql.LOOKUP_ACCOUNTS))
+    run("publish-dashboard WAREHOUSE NOW")
+    assert_same_rows(built[catalog.GMV_DASHBOARD].read(), small.sql(sales_sql.PUBLISHED_DASHBOARD))
 
 
 def test_vector_commands_with_another_width(spark, run, folders, tmp_path):
@@ -111,8 +124,27 @@ def test_a_file_imported_by_hand_is_not_imported_again_by_the_stream(spark, run,
     (inbox / "b.txt").write_text("three")
     run(f"import {inbox / 'a.txt'} --warehouse {warehouse}")
     run(f"stream-imports {inbox} --warehouse {warehouse}")
+    (inbox / "old.txt").write_text("four")
+    os.utime(inbox / "old.txt", (0, 0))
+    run(f"stream-imports {inbox} --warehouse {warehouse}")
     stored = Warehouse(spark, warehouse)[catalog.DOCUMENT_STORE].read()
-    assert sorted(row.doc_id for row in stored.collect()) == ["txt_a_000", "txt_a_001", "txt_b_000"]
+    assert sorted(row.doc_id for row in stored.collect()) == ["txt_a_000", "txt_a_001", "txt_b_000", "txt_old_000"]
+
+
+def test_every_file_of_a_folder_is_imported_or_quarantined(spark, run, tmp_path):
+    inbox, warehouse = tmp_path / "in box", Warehouse(spark, tmp_path / "warehouse")
+    inbox.mkdir()
+    for name, content in {"a.txt": "one", "_faq.txt": "two", "empty.json": "", "empty.csv": ""}.items():
+        (inbox / name).write_text(content)
+    run(f"import --warehouse {warehouse.root.path}", str(inbox))
+    report = spark.read.parquet(f"{warehouse.root.path}/reports/document_import")
+    assert sorted(report.select("file_name", "status", "success").collect()) == [
+        ("_faq.txt", "ok", 1),
+        ("a.txt", "ok", 1),
+        ("empty.csv", "unreadable", 0),
+        ("empty.json", "unreadable", 0),
+    ]
+    assert warehouse[catalog.DOCUMENT_STORE].read().count() == warehouse[catalog.REJECTED_DOCUMENTS].read().count() == 2
 
 
 def test_stream_and_change_commands(spark, run, small, tmp_path):
@@ -169,6 +201,8 @@ def test_sql_sees_the_tables_and_the_vector_functions(built, run, capsys):
     assert "0.96/5.0/0.0" in capsys.readouterr().out
 
 
-def test_a_ready_made_query_needs_no_warehouse(run, capsys):
+def test_a_ready_made_query_needs_no_warehouse_and_can_store_its_whole_result(spark, run, folders, small, capsys):
     run("query sales.top_users SOURCE")
     assert "total_amount" in capsys.readouterr().out
+    run("query loading.dim_user SOURCE OUTPUT")
+    assert_same_rows(spark.read.parquet(f"{folders['OUTPUT'][1]}/result"), small.sql(loading_sql.USERS))

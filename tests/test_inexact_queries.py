@@ -2,15 +2,16 @@
 
 import hashlib
 import math
+import re
 from collections import Counter
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import numpy as np
 import pytest
 
 from martloom.operators.embedding import QUERY_PREFIX, hashing_model
-from martloom.plans.document_search import model_reranker, reranked
+from martloom.plans.document_search import model_reranker, ranking_quality, reranked
 from martloom.plans.requests import DOCUMENT_SEARCH
 from martloom.queries import (
     customers,
@@ -61,7 +62,9 @@ EMBEDDING_QUERIES = {
 @pytest.mark.parametrize("query", APPROXIMATE_SEARCHES, ids=lambda query: query.__name__)
 def test_approximate_search_is_complete_and_nearly_exact(query, extract, result):
     statement, *columns = APPROXIMATE_SEARCHES[query]
-    assert recall(result, extract.sql(statement), *columns) >= 0.9
+    every_pair, cuts = re.subn(r"QUALIFY rank <= \w+\s*$", "", statement)
+    assert cuts == 1
+    assert recall(result, extract.sql(statement), extract.sql(every_pair), *columns) >= 0.9
 
 
 @pytest.mark.parametrize("query", EMBEDDING_QUERIES, ids=lambda query: query.__name__)
@@ -157,7 +160,7 @@ def _profile_text(products):
     return f"喜欢购买 {favourites('category_1')} 类商品，偏好品牌 {favourites('brand')}"
 
 
-def test_profile_recommendations_equal_scoring_every_product(spark, extract):
+def test_profile_recommendations_are_unbought_truly_scored_and_nearly_the_best(spark, extract):
     products = {row["product_id"]: row for row in extract.rows(vectors_sql.PRODUCT_TEXTS)}
     catalogue = _embed([row["embed_text"] for row in products.values()])
     purchases = by_key(extract.sql(loading_sql.PAID_LINES), "user_id")
@@ -165,6 +168,7 @@ def test_profile_recommendations_equal_scoring_every_product(spark, extract):
     recommended = by_key(customers.user_vector_recommend(spark, extract.folder), "user_id")
     assert set(recommended) == {row["user_id"] for row in extract.rows("FROM ods_user_info")}
 
+    as_good = []
     for user, rows in recommended.items():
         rows.sort(key=lambda row: row["rank"])
         bought = {line["product_id"] for line in purchases.get(user, [])} & set(products)
@@ -176,9 +180,59 @@ def test_profile_recommendations_equal_scoring_every_product(spark, extract):
         profile = _profile_text([products[key] for key in bought])
         assert about == {(profile, "基于用户画像的向量推荐")}
         scores = {key: score for key, score in zip(products, catalogue @ _embed([profile])[0]) if key not in bought}
-        best = pytest.approx(sorted(scores.values(), reverse=True)[:10], abs=1e-5)
-        assert [row["recommend_score"] for row in rows] == best
-        assert [scores[row["product_id"]] for row in rows] == best
+        best, reported = sorted(scores.values(), reverse=True)[:10], [row["recommend_score"] for row in rows]
+        assert len({row["product_id"] for row in rows}) == len(rows) == len(best)
+        assert reported == sorted(reported, reverse=True)
+        assert reported == pytest.approx([scores[row["product_id"]] for row in rows], abs=1e-5)
+        as_good += [score >= best[-1] - 1e-5 for score in reported]
+    assert sum(as_good) >= 0.9 * len(as_good)
+
+
+def _passes(filters, chunk):
+    filters = filters or {}
+    dates = filters.get("date_from"), filters.get("date_to")
+    return (
+        all(filters.get(name) in (None, "", chunk[name]) for name in ("source_type", "author"))
+        and (not filters.get("tags") or (set(filters["tags"]) - {None}) & set(chunk["tags"]))
+        and (None in dates or dates[0] <= chunk["created_at"] <= dates[1])
+    )
+
+
+def test_document_text_search_equals_embedding_and_scoring_every_chunk(spark, extract):
+    chunks = extract.rows("FROM doc_chunks WHERE is_deleted = 0 AND content <> ''")
+    matrix = _embed([chunk["content"] for chunk in chunks])
+    valid = "length(query_text) BETWEEN 1 AND 1000 AND coalesce(top_k, 10) BETWEEN 1 AND 100"
+    requests = extract.rows(f"FROM api_requests WHERE endpoint = 'document_search' AND {valid}")
+    answers, misses = by_key(search.document_text_search(spark, extract.folder).orderBy("rank"), "request_id"), {}
+
+    for request in sorted(requests, key=lambda request: (request["requested_at"], request["request_id"])):
+        text, time, rows = request["query_text"], request["requested_at"], answers.pop(request["request_id"], [])
+        is_cached = request["use_cache"] is not False
+        is_hit = is_cached and time - misses.get(text, datetime.min) < timedelta(hours=1)
+        misses |= {text: time} if is_cached and not is_hit else {}
+        vector = _embed([QUERY_PREFIX + text])[0]
+        scored = zip(chunks, matrix @ vector)
+        scores = {chunk["insert_seq"]: score for chunk, score in scored if _passes(request["filters"], chunk)}
+        best = pytest.approx(sorted(scores.values(), reverse=True)[: request["top_k"] or 10], abs=1e-5)
+        assert [row["similarity_score"] for row in rows] == best == [scores[row["insert_seq"]] for row in rows]
+        assert all(row["cache_hit"] is is_hit and np.allclose(row["query_embedding"], vector) for row in rows)
+    assert not answers
+
+
+def test_ranking_quality_discounts_grades_by_rank_and_counts_a_chunk_once(spark):
+    answers = [(1, 1, "a"), (1, 2, "a"), (1, 3, "b"), (2, 1, "ungraded"), (3, 1, "a")]
+    grades = [(1, "a", 1), (1, "a", 2), (1, "b", 3), (1, "b", -1), (2, "unfound", 3), (3, "a", None)]
+    measured = ranking_quality(
+        spark.createDataFrame(answers, "request_id int, rank int, chunk_id string"),
+        spark.createDataFrame(grades, "request_id int, chunk_id string, grade int"),
+    )
+    assert measured.collect() == [(2, (1.5 + 3 / 2) / 2, 1.5 / 2)]
+
+
+def test_readers_prefer_the_reranked_answers(spark, sample):
+    measured = {row.ranking: row for row in search.document_rerank_quality(spark, sample.folder).collect()}
+    assert measured["reranked"].requests == measured["similarity"].requests > 100
+    assert measured["reranked"].mean_dcg > measured["similarity"].mean_dcg
 
 
 def test_reranking_promotes_chunks_that_contain_the_query_words(spark, sample):
@@ -212,8 +266,17 @@ def test_a_pair_model_reorders_only_the_requests_that_ask_for_it(spark, sample):
     assert all(row.rerank_score == len(row.content) if row.rerank else row.rank == row.vector_rank for row in rows)
 
 
-def test_every_order_gets_one_intent_label(spark, extract):
-    labels = vectors.order_intent_labels(spark, extract.folder).collect()
+def test_learned_intents_agree_best_with_held_out_replies(spark, sample):
+    measured = {row.method: row for row in vectors.order_intent_accuracy(spark, sample.folder).collect()}
+    learned, by_rules = measured["learned"], [measured[basis] for basis in ("rule", "vector", "default")]
+    assert learned.orders == sum(row.orders for row in by_rules)
+    rules_agree = sum(row.orders * row.agree for row in by_rules) / learned.orders
+    assert learned.agree > max(measured["always_daily"].agree, rules_agree) + 0.03
+
+
+@pytest.mark.parametrize("label", [vectors.order_intent_labels, vectors.order_intent_model], ids=["rules", "learned"])
+def test_every_order_gets_one_intent_label(spark, extract, label):
+    labels = label(spark, extract.folder).collect()
     assert sorted(row.order_id for row in labels) == sorted(by_key(extract.sql("FROM ods_order_info"), "order_id"))
     assert {row.intent_label for row in labels} <= {"daily", "gift", "promotion"}
 

@@ -3,23 +3,54 @@
 import json
 import uuid
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from martloom.jobs import changes, documents, maintenance, monitoring, recommend, refresh, search, sync, vectors
+from martloom.jobs import (
+    changes,
+    documents,
+    lookups,
+    maintenance,
+    monitoring,
+    recommend,
+    refresh,
+    search,
+    sync,
+    vectors,
+)
 from martloom.operators.embedding import Embedder
 from martloom.plans import rollups, traffic
 from martloom.plans.requests import DELETE_DOCUMENT, VECTORIZE_PRODUCT
-from martloom.queries import incremental_sql, loading_sql, sales_sql, search_sql, vectors_sql
+from martloom.queries import (
+    customers_sql,
+    documents_sql,
+    incremental_sql,
+    loading_sql,
+    sales_sql,
+    search_sql,
+    vectors_sql,
+)
 from martloom.queries.search import query_log_append
 from martloom.queries.shop import EXTRACT_TIME as NOW
 from martloom.queries.shop import Shop
+from martloom.sources.schemas import DOC_CHUNKS, SEMANTIC_PRODUCT
 from martloom.storage import catalog
 from martloom.storage.location import Location
 from martloom.storage.table import Table
-from tests.support import assert_same_rows, by_key, data_files, records, source_frame, stop_at
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    data_files,
+    folders_of,
+    records,
+    source_frame,
+    spoil,
+    stop_at,
+    write_extract,
+)
 
 # A stand-in model whose vector shows which rows a job has embedded.
 MARKED = [0.0] * 63 + [1.0]
@@ -147,6 +178,73 @@ def test_restating_in_portions_and_again_gives_the_same_revenue(shop, odd, wareh
         assert_same_rows(report, odd.sql(incremental_sql.RESTATED_REVENUE))
 
 
+def test_changing_one_order_touches_only_its_days_and_id_ranges_and_only_once(spark, warehouse, tmp_path):
+    keys = [number << 24 for number in range(4)]
+    orders = [{"order_id": key, "user_id": 1, "order_status": "paid"} for key in keys]
+    orders = [order | {"order_time": datetime(2025, 9, day)} for day, order in enumerate(orders, 1)]
+    lines = [{"id": key, "order_id": key, "product_id": 1, "quantity": 1, "price": Decimal(5)} for key in keys]
+    shop = Shop(spark, write_extract(tmp_path / "extract", {"ods_order_info": orders, "ods_order_detail": lines}))
+    changes.start_order_fact(shop, warehouse, NOW)
+    kept = [warehouse[spec] for spec in (catalog.ORDER_CHANGES, catalog.LINE_CHANGES, catalog.LINES_OF_ORDERS)]
+    for table in kept:
+        spoil(table, sparing="id_range=1")
+
+    moved = {"change_id": 1, "source_table": "ods_order_info", "op": "update", "order_id": keys[1], "user_id": 1}
+    change_log = source_frame(spark, "ods_change_log", [moved | {"order_row": orders[3]}] * 2)
+    fact = warehouse[catalog.FACT_ORDER_DETAIL]
+    before = data_files(fact)
+    changes.apply_order_changes(change_log, warehouse, NOW)
+    assert folders_of(before ^ data_files(fact)) == {"month=202509/day=20250902", "month=202509/day=20250904"}
+    assert [day.day for day in ids(fact.read(), "order_date")] == [1, 3, 4, 4]
+    assert warehouse[catalog.ORDER_CHANGES].read([1]).count() == 2
+
+    files = [data_files(table) for table in (fact, *kept)]
+    changes.apply_order_changes(change_log, warehouse, NOW)
+    assert [data_files(table) for table in (fact, *kept)] == files
+
+
+def test_merging_a_log_again_leaves_the_dimension_and_its_history_untouched(shop, warehouse):
+    changes.USER_DIMENSION.start_from(shop, warehouse, NOW)
+    files = []
+    for _ in range(2):
+        changes.USER_DIMENSION.apply(shop["ods_change_log"], warehouse)
+        files.append([data_files(warehouse[spec]) for spec in (catalog.DIM_USER, catalog.USER_CHANGES)])
+    assert files[0] == files[1]
+
+
+def test_publishing_after_a_stop_leaves_a_complete_dashboard_and_its_feed(shop, odd, warehouse):
+    sync.load_sales(shop, warehouse, NOW)
+    with stop_at(Location, "write_text", when=lambda file, _: file.path.endswith(".json")):
+        refresh.publish_dashboard(warehouse, NOW - timedelta(days=300))
+    assert_same_rows(refresh.publish_dashboard(warehouse, NOW), odd.sql(sales_sql.PUBLISHED_DASHBOARD))
+
+    feed = json.loads((warehouse.root / "reports/dashboard_feed.json").read_text(), parse_float=Decimal)
+    assert [row["dt"] for row in feed["gmv_trend"]] == list(map(str, ids(odd.sql(sales_sql.DASHBOARD), "dt")))
+    assert feed["top_products"] == odd.rows(f"FROM ({sales_sql.RECENT_BEST_SELLERS}) ORDER BY rank")
+    assert feed["top_users"] == odd.rows(f"FROM ({sales_sql.BIGGEST_SPENDERS}) ORDER BY rank")
+
+
+def test_look_ups_come_from_the_stored_tables_and_change_none(shop, odd, warehouse):
+    refresh.store_portraits(shop.portraits, warehouse, NOW)
+    recommend.recommend_by_preference(shop.portraits, shop.products, warehouse, NOW)
+    for spec in (catalog.DOCUMENT_STORE, catalog.PRODUCT_VECTORS):
+        shop.adopt(spec)
+    files = [data_files(warehouse[spec]) for spec in catalog.SQL_TABLES]
+    for _ in range(2):
+        accounts = lookups.answer_lookups(shop.requests, warehouse, shop.output)
+
+    assert [data_files(warehouse[spec]) for spec in catalog.SQL_TABLES] == files
+    expected = {
+        "portraits": f"FROM ({customers_sql.REQUESTED_PORTRAITS}) WHERE found",
+        "documents": documents_sql.REQUESTED_DOCUMENTS,
+        "vector_stats": vectors_sql.TABLE_SUMMARY,
+    }
+    for name, statement in expected.items():
+        assert_same_rows(shop.spark.read.parquet(f"{shop.output}/{name}"), odd.sql(statement))
+    refused = shop.spark.read.parquet(f"{shop.output}/rejected")
+    assert ids(refused, "request_id") == ids(accounts.where("status = 'invalid'"), "request_id") != []
+
+
 def test_the_vector_table_outlives_a_failing_model_and_an_empty_catalogue(shop, warehouse):
     shop.adopt(catalog.PRODUCT_VECTORS)
     table = warehouse[catalog.PRODUCT_VECTORS]
@@ -175,7 +273,7 @@ def test_only_requested_products_are_embedded(shop, warehouse):
     assert len(by_key(stored, "insert_seq")) == len(stored)
 
 
-def test_only_changed_products_are_embedded(shop, odd, warehouse):
+def test_only_changed_products_are_embedded(shop, odd, warehouse, caplog):
     shop.adopt(catalog.PRODUCT_VECTORS)
     plan = vectors.vectorize_changed(shop.products, warehouse, NOW, MARKER)
     kept = set(ids(plan.where("action = 'keep'"), "product_id"))
@@ -184,6 +282,8 @@ def test_only_changed_products_are_embedded(shop, odd, warehouse):
     assert kept
     for row in stored.collect():
         assert row.embedding == (before[row.product_id] if row.product_id in kept else MARKED)
+        assert row.model == (None if row.product_id in kept else MARKER.name)
+    assert f"semantic_product mixes incomparable vectors of {MARKER.name} and an unknown model." in caplog.messages
     assert_same_rows(stored.select("product_id", "price"), shop.products.select("product_id", "price"))
     assert set(ids(vectors.vectorize_changed(shop.products, warehouse, NOW), "action")) == {"keep"}
 
@@ -192,8 +292,8 @@ def test_compacting_twice_drops_nothing_more(shop, odd, warehouse):
     shop.adopt(catalog.PRODUCT_VECTORS)
     maintenance.compact_product_vectors(warehouse)
     assert set(ids(maintenance.compact_product_vectors(warehouse), "version_count")) == {1}
-    newest = odd.sql(vectors_sql.NEWEST_ITEMS).select(list(catalog.PRODUCT_VECTORS.columns))
-    assert_same_rows(shop.stored(catalog.PRODUCT_VECTORS), newest)
+    newest = odd.sql(vectors_sql.NEWEST_ITEMS).select(list(SEMANTIC_PRODUCT))
+    assert_same_rows(shop.stored(catalog.PRODUCT_VECTORS).drop(*catalog.EMBEDDED_BY), newest)
 
 
 def test_partial_sums_add_up_over_loads_and_over_a_stopped_compaction(spark, warehouse):
@@ -231,6 +331,30 @@ def test_recommendations_of_one_user_replace_only_that_users_and_all_expire(shop
     assert list(map(tuple, left.collect())) == [("profile", 3, later)]
 
 
+def test_recommending_to_one_user_embeds_only_the_products_that_lack_a_vector_of_the_model(shop, warehouse):
+    def marking(position):
+        return Embedder(lambda width: lambda texts: [[float(place == position) for place in range(width)]] * len(texts))
+
+    vectors.vectorize_all(shop.products.where("product_id % 8 > 0"), warehouse, NOW, marking(0))
+    recommend.recommend_by_profile(shop.users, shop.order_lines, shop.products, warehouse, NOW, marking(1), user_id=3)
+    recommended = shop.stored(catalog.PROFILE_RECOMMENDATIONS).collect()
+    assert {(row.product_id % 8 > 0, row.recommend_score) for row in recommended} == {(False, 1), (True, 0)}
+
+
+def test_an_import_does_not_read_the_store_and_warns_of_another_model(spark, warehouse, caplog):
+    def files(*names):
+        return source_frame(spark, "import_files", [{"file_name": n, "content": n, "received_at": NOW} for n in names])
+
+    store = warehouse[catalog.DOCUMENT_STORE]
+    documents.import_files(files("a.txt"), warehouse)
+    first, before = store.read().first(), data_files(store)
+    spoil(store)
+    documents.import_files(files("a.txt", "b.txt"), warehouse, MARKER)
+    (added,) = spark.read.parquet(*(f"{store.location.path}/{name}" for name in data_files(store) - before)).collect()
+    assert (added.file_name, added.model) == ("b.txt", MARKER.name) and added.insert_seq > first.insert_seq
+    assert f"doc_chunks mixes incomparable vectors of {MARKER.name} and {first.model}." in caplog.messages
+
+
 def test_a_file_is_imported_again_only_if_its_content_has_changed(shop, warehouse):
     files = shop["import_files"].where("file_name <> 'long.txt'")
     successes = sum(row.success for row in documents.import_files(files, warehouse).collect())
@@ -249,7 +373,7 @@ def test_after_a_wiki_sync_the_store_mirrors_the_published_pages(spark, sample):
     assert set(actions.values()) == {"insert", "update", "delete", "none"}
 
     before = by_key(shop["doc_chunks"].orderBy("insert_seq"), "doc_id")
-    after = by_key(shop.stored(catalog.DOCUMENT_STORE).drop(*catalog.CHUNK_ORIGIN).orderBy("insert_seq"), "doc_id")
+    after = by_key(shop.stored(catalog.DOCUMENT_STORE).select(*DOC_CHUNKS).orderBy("insert_seq"), "doc_id")
     for doc_id in before.keys() | actions.keys():
         if actions.get(doc_id) in ("insert", "update"):
             assert [(row["embedding"], row["is_deleted"]) for row in after[doc_id]] == [(MARKED, 0)]

@@ -39,6 +39,7 @@ STATEMENTS = {
     sales.product_conversion_rate: sales_sql.CONVERSION_RATES,
     sales.traffic_stat_1h: sales_sql.HOURLY_TRAFFIC,
     sales.gmv_dashboard: sales_sql.DASHBOARD,
+    sales.dashboard_publish: sales_sql.PUBLISHED_DASHBOARD,
     sales.gmv_calendar_growth: sales_sql.CALENDAR_GROWTH,
     sales.gmv_top_dims: sales_sql.DAILY_LEADERS,
     sales.top_products: sales_sql.RECENT_BEST_SELLERS,
@@ -53,6 +54,7 @@ STATEMENTS = {
     customers.portrait_json_export: customers_sql.EXPORTED_PORTRAITS,
     customers.product_recommend: customers_sql.PREFERENCE_RECOMMENDATIONS,
     customers.recommendation_lookup: customers_sql.REQUESTED_RECOMMENDATIONS,
+    customers.warehouse_lookups: customers_sql.LOOKUP_ACCOUNTS,
     customers.recommend_feedback: customers_sql.RECOMMENDATION_FEEDBACK,
     customers.user_centroid_recommend: customers_sql.NEAREST_TO_REQUESTED_PURCHASES,
     search.product_search: search_sql.MATCHES_BY_MODE,
