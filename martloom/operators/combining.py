@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -22,6 +22,15 @@ def concerning(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     return rows.join(others.select(*keys), list(keys), "left_semi")
 
 
+def summary_for_join(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Aggregates per `key`, made so that a join with them can still be split where one key has many rows.
+
+    Spark splits a join only if both sides come straight from a shuffle. A needless second grouping column keeps it
+    from reusing the aggregate's own.
+    """
+    return rows.groupBy(key, F.isnull(key).alias("needless")).agg(*aggregates).drop("needless")
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Hash rows that are about to multiply over all shuffle partitions, which Spark then won't coalesce."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
