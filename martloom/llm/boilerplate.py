@@ -10,9 +10,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martloom.llm.corpus import Keep, broadcast_if_small, identified, with_findings, workspace
+from martloom.llm.corpus import Keep, identified, with_findings, workspace
 from martloom.llm.spans import covered, merged_spans, or_no_spans, outside
-from martloom.storage.scratch import materialize
+from martloom.storage.scratch import broadcast_if_small, materialize
 
 BLANKS = " \t\x0b\x0c\r"
 

@@ -7,14 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martloom.session import SQL_DEFAULTS, tune
-from martloom.storage.scratch import held
+from martloom.storage.scratch import broadcast_if_small, held
 
 # Steps hand over written tables, so a step's shuffle files are dead weight on the executors once it has ended.
 CORPUS_DEFAULTS = SQL_DEFAULTS | {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-BROADCAST_BYTES = 32 << 20
-ROW_OVERHEAD_BYTES = 32
-
 Keep = Callable[[DataFrame, str], DataFrame]
 
 
@@ -54,16 +51,6 @@ def identified(rows: DataFrame, key: str = "doc_id", content: str = "text") -> D
     return rows.limit(0).unionByName(rows.join(repeated, key, "left_anti")).unionByName(chosen)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """About how much memory all of `rows` take in a hash table."""
-    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + ROW_OVERHEAD_BYTES)).first()[0] or 0
-
-
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcast if it measures at most `BROADCAST_BYTES`; a larger one is shuffled."""
-    return F.broadcast(stored) if estimated_bytes(stored) <= BROADCAST_BYTES else stored
-
-
 def with_derived(rows: DataFrame, value: Column, derive: Callable[[Column], Mapping[str, Column]]) -> DataFrame:
     """Compute `value` once per row, and set the columns that `derive` makes of it."""
     name = unused_name(rows, "derived")

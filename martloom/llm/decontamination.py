@@ -11,16 +11,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martloom.llm.corpus import (
-    BROADCAST_BYTES,
-    broadcast_if_small,
-    estimated_bytes,
-    identified,
-    with_findings,
-    workspace,
-)
+from martloom.llm.corpus import identified, with_findings, workspace
 from martloom.llm.spans import covered, merged_spans, or_no_spans, outside
-from martloom.storage.scratch import materialize
+from martloom.storage.scratch import BROADCAST_BYTES, broadcast_if_small, estimated_bytes, materialize
 
 WINDOW_WORDS = 10
 

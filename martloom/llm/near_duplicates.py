@@ -27,10 +27,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martloom.llm.components import smallest_reachable
-from martloom.llm.corpus import Keep, broadcast_if_small, identified, workspace
+from martloom.llm.corpus import Keep, identified, workspace
 from martloom.llm.minhash import Similarity
 from martloom.llm.texts import chunks, offsets_of
-from martloom.storage.scratch import materialize
+from martloom.storage.scratch import broadcast_if_small, materialize
 
 # Prefixes are made long enough that a true pair collides this often in them, which chance pairs rarely do.
 PREFIX_COLLISIONS = 4

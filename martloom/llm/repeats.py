@@ -22,17 +22,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martloom.llm.corpus import (
-    broadcast_if_small,
-    identified,
-    shuffle_partitions,
-    with_derived,
-    with_findings,
-    workspace,
-)
+from martloom.llm.corpus import identified, shuffle_partitions, with_derived, with_findings, workspace
 from martloom.llm.spans import covered, merged_spans, or_no_spans
 from martloom.llm.texts import Stretches, Texts, chunks, ranges, window_hashes
-from martloom.storage.scratch import materialize
+from martloom.storage.scratch import broadcast_if_small, materialize
 
 CHUNK_BYTES = 1 << 22
 

@@ -11,7 +11,6 @@ executor left behind is therefore never listed or read. The manifest is written
 Tasks reach the shards through PyArrow's file systems: a shared mount, HDFS, S3, GCS or Azure.
 """
 
-import re
 import uuid
 from collections.abc import Callable, Iterator
 from functools import partial
@@ -19,7 +18,6 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,7 +27,7 @@ from martloom.llm.pretokens import CachingEncoder
 from martloom.llm.shards import READ_BYTES, ShardReader, ShardWriter
 from martloom.llm.texts import chunks
 from martloom.llm.workers import per_worker
-from martloom.storage.location import Location
+from martloom.storage.location import Location, open_file_system
 from martloom.storage.scratch import save
 
 SHARD_BYTES = 1 << 28
@@ -83,10 +81,6 @@ def read_token_files(
     return shards.repartition(shuffle_partitions(spark)).mapInArrow(read, columns)
 
 
-def _open_folder(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
-
-
 def _encoded(encoder: CachingEncoder, batches: Batches, end_id: int) -> Iterator[tuple[int, np.ndarray]]:
     end = np.array([end_id], np.uint32)
     for batch in batches:
@@ -99,7 +93,7 @@ def _encoded(encoder: CachingEncoder, batches: Batches, end_id: int) -> Iterator
 def _write_shards(
     encoder: Callable[[], CachingEncoder], uri: str, end_id: int, shard_bytes: int, batches: Batches
 ) -> Batches:
-    files, folder = _open_folder(uri)
+    files, folder = open_file_system(uri)
     files.create_dir(folder)
     id_bytes = 2 if max(encoder().vocabulary_size - 1, end_id) < 1 << 16 else 4
     documents = _encoded(encoder(), batches, end_id)
@@ -117,7 +111,7 @@ def _write_shards(
 
 
 def _read_shards(uri: str, packed: bool, batches: Batches) -> Batches:
-    files, folder = _open_folder(uri)
+    files, folder = open_file_system(uri)
     for listed in chain.from_iterable(batch.to_pylist() for batch in batches):
         with files.open_input_file(f"{folder}/{listed['shard']}") as stream:
             shard = ShardReader(stream, listed["shard"])

@@ -7,12 +7,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from martloom.llm import corpus as corpus_steps
 from martloom.llm import near_duplicates
 from martloom.llm.components import smallest_reachable
 from martloom.llm.corpus import workspace
 from martloom.llm.minhash import Similarity
 from martloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from martloom.storage import scratch
 from tests.llm.support import (
     ODD_TEXTS,
     by_id,
@@ -68,7 +68,7 @@ def families():
 def test_groups_equal_a_comparison_of_all_pairs(spark, monkeypatch, settings, width, roomy):
     if not roomy:
         monkeypatch.setattr(near_duplicates, "TILE_DOCUMENTS", 16)
-        monkeypatch.setattr(corpus_steps, "BROADCAST_BYTES", -1)
+        monkeypatch.setattr(scratch, "BROADCAST_BYTES", -1)
         settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     long = random_words(200_000, "long")
     letters = [" ".join("abcdefghijklmn"[: width - 1 + shingles]) for shingles in (10, 8, 6)]

@@ -4,9 +4,9 @@ import random
 
 import pytest
 
-from martloom.llm import corpus as corpus_steps
 from martloom.llm import repeats
 from martloom.llm.repeats import remove_repeats
+from martloom.storage import scratch
 from tests.llm.support import (
     ODD_TEXTS,
     by_id,
@@ -49,7 +49,7 @@ def test_removed_words_equal_a_walk_through_all_windows(spark, monkeypatch, wind
     monkeypatch.setattr(repeats, "CHUNK_BYTES", chunk_bytes)
     if chunk_bytes == 1:
         monkeypatch.setattr(repeats, "BUCKET_TEXT_BYTES", 50_000)
-        monkeypatch.setattr(corpus_steps, "BROADCAST_BYTES", -1)
+        monkeypatch.setattr(scratch, "BROADCAST_BYTES", -1)
     long = random_words(100_000, "long")
     rows = numbered([*passages(window), *ODD_TEXTS, *ODD_TEXTS, " ".join(long + long[50_003:70_000])])
     found = by_id(remove_repeats(with_clashing_columns(corpus(spark, rows)), window))
