@@ -6,21 +6,26 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martloom.session import SQL_DEFAULTS, tune
+from martloom.session import tune
 from martloom.storage.scratch import broadcast_if_small, held
 
-# Steps hand over written tables, so a step's shuffle files are dead weight on the executors once it has ended.
-CORPUS_DEFAULTS = SQL_DEFAULTS | {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Keep = Callable[[DataFrame, str], DataFrame]
 
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Keep]:
-    """Gives `keep(rows, label)`, which stores rows in the shared scratch folder until the `with` block ends."""
-    tune(spark, CORPUS_DEFAULTS)
-    with ExitStack() as tables:
-        yield lambda rows, label: tables.enter_context(held(rows, label))
+    """Gives `keep(rows, label)`, which stores rows in the shared scratch folder until the `with` block ends.
+
+    Once a step's rows are stored, its shuffle files are dead weight on the executors. So within the block Spark drops
+    them at once, unless the session's owner has chosen otherwise.
+    """
+    with ExitStack() as cleanup:
+        if tune(spark).conf.get(SHUFFLE_CLEANUP, None) is None:
+            spark.conf.set(SHUFFLE_CLEANUP, True)
+            cleanup.callback(spark.conf.unset, SHUFFLE_CLEANUP)
+        yield lambda rows, label: cleanup.enter_context(held(rows, label))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

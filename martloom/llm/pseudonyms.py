@@ -137,7 +137,7 @@ def _caseless(value: Column, alphabets: list[str], shuffle: Shuffle) -> Column:
 
 
 def _email(value: Column, shuffle: Shuffle) -> Column:
-    """The letters and digits before the @ are permuted; the domain stays."""
+    """The ASCII letters and digits before the @ are permuted; the domain stays."""
     mailbox = _caseless(F.substring_index(value, "@", 1), [string.digits, string.ascii_lowercase], shuffle)
     return F.concat(mailbox, F.lit("@"), F.substring_index(value, "@", -1))
 
@@ -152,7 +152,7 @@ class Kind:
 
     pattern: str
     pseudonym: Callable[[Column, Shuffle], Column]
-    after: str = r"(?<!\d[.,/-])"
+    after: str = r"(?<!\d[.-])"
 
 
 # The first kind that matches at a place wins.
@@ -170,7 +170,7 @@ KINDS = {
 
 # A value is neither part of a word nor of a longer number, but a date may be followed by the T of a time.
 STARTS = r"(?<![\p{L}\d_])"
-ENDS = r"(?![.,/-]\d)(?:(?![\p{L}\d_])|(?=T\d\d:))"
+ENDS = r"(?![.-]\d)(?:(?![\p{L}\d_])|(?=T\d\d:))"
 
 
 def pseudonymise(docs: DataFrame, key: str, kinds: Collection[str] = tuple(KINDS)) -> DataFrame:

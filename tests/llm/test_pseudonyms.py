@@ -67,7 +67,7 @@ def passes_luhn(number):
 def test_valid_values_change_within_their_format(spark):
     secret = "0123456789abcdefABCDEF0123456789"
     cases = [("See (", value, ").", kind) for value, kind in VALID.items()]
-    cases += [("", value, "", kind) for value, kind in VALID.items()]
+    cases += [(edge, value, edge[::-1], kind) for value, kind in VALID.items() for edge in ("", "12,")]
     cases += [('TOKEN = "', secret, '"', "secret"), ("", "2020-05-06", "T10:30", "date")]
     for row, (before, value, after, kind) in zip(masked(spark, ["".join(case[:3]) for case in cases]), cases):
         pseudonym = row["text"].removeprefix(before).removesuffix(after)
