@@ -76,6 +76,21 @@ def _card(value: Column, shuffle: Shuffle) -> Column:
     return let(_digits(value), renumbered)
 
 
+def _bank_account(value: Column, shuffle: Shuffle) -> Column:
+    """An IBAN keeps its country and letters, and gets the check digits of its new number."""
+    country, account = F.substring(value, 1, 2), F.substr(value, F.lit(5))
+
+    def append(rest: Column, number: Column) -> Column:
+        return (rest * F.when(number < 10, 10).otherwise(100) + number) % 97
+
+    def complete(number: Column) -> Column:
+        symbols = F.regexp_extract_all(F.concat(number, country, F.lit("00")), F.lit(r"\w"), 0)
+        rest = F.aggregate(F.transform(symbols, lambda symbol: F.conv(symbol, 36, 10).cast("int")), F.lit(0), append)
+        return F.format_string("%s%02d%s", country, 98 - rest, number)
+
+    return F.when(complete(account) == value, let(_replace_within(account, [string.digits], shuffle), complete))
+
+
 def _phone(value: Column, shuffle: Shuffle) -> Column:
     """The country code stays, so the number is linked with its national form; if not set apart, its first digit."""
     country = F.regexp_extract(value, r"^(\+\d{1,3}(?!\d)|\+\d)?", 0)
@@ -160,6 +175,7 @@ KINDS = {
     "email": Kind(r"[\p{L}\d._%+-]{1,64}+@[\p{L}\d-]{1,63}+(?:\.[\p{L}\d-]{1,63}+){1,8}", _email, r"(?<![.%+-])"),
     "secret": Kind(r"\p{XDigit}{32,128}+", _secret, r"""(?<=(?i:token|key|secret|password)["']? ?[:=] ?["']?)"""),
     "card": Kind(r"[2-6](?:\d{12,18}|\d{3}(?:[ -]\d{4}){3}|\d{3}[ -]\d{6}[ -]\d{4,5})", _card),
+    "bank_account": Kind(r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?", _bank_account),
     "social_security": Kind(r"\d{3}-\d\d-\d{4}", _social_security),
     "date": Kind("|".join(DATE_LAYOUTS), _date),
     "ip_address": Kind(r"\d{1,3}(?:\.\d{1,3}){3}", _address),
@@ -195,22 +211,22 @@ def _rewrite(docs: DataFrame, key: str, names: Collection[str], inverse: bool) -
     choices = (f"(?=(?:{kind.pattern})){kind.after}(?:{kind.pattern})" for kind in kinds.values())
     candidate = f"{STARTS}(?:{'|'.join(choices)}){ENDS}"
 
-    def judged(value: Column) -> Column:
+    def examined(value: Column) -> Column:
         def as_kind(name: str, kind: Kind) -> Column:
             own_key = F.lit(hashlib.sha256(f"{name}|{key}".encode()).hexdigest())
             pseudonym = kind.pseudonym(value, lambda symbols, radices: permute(symbols, radices, own_key, inverse))
-            verdict = F.struct(F.lit(name).alias("kind"), value.alias("value"), pseudonym.alias("pseudonym"))
-            return F.when(value.rlike(f"^(?:{kind.pattern})$"), verdict)
+            finding = F.struct(F.lit(name).alias("kind"), value.alias("value"), pseudonym.alias("pseudonym"))
+            return F.when(value.rlike(f"^(?:{kind.pattern})$"), finding)
 
         return F.coalesce(*(as_kind(name, kind) for name, kind in kinds.items()))
 
     def results(found: Column) -> dict[str, Column]:
-        values = F.transform(found, lambda verdict: F.coalesce(verdict.pseudonym, verdict.value))
+        values = F.transform(found, lambda finding: F.coalesce(finding.pseudonym, finding.value))
         return {
             "text": F.when(F.size(found) > 0, _interleave(F.split("text", candidate), values)).otherwise(F.col("text")),
-            "replaced": F.filter(found, lambda verdict: verdict.pseudonym.isNotNull())["kind"],
+            "replaced": F.filter(found, lambda finding: finding.pseudonym.isNotNull())["kind"],
         }
 
     may_hold_one = F.col("text").rlike(r"[\d@]")
     candidates = F.when(may_hold_one, F.regexp_extract_all("text", F.lit(candidate), 0)).otherwise(F.array())
-    return with_derived(docs, F.transform(candidates, judged), results)
+    return with_derived(docs, F.transform(candidates, examined), results)

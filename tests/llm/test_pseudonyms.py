@@ -15,6 +15,8 @@ VALID = {
     "4111111111111111": "card",
     "5500 0000 0000 0004": "card",
     "3782-822463-10005": "card",
+    "DE89 3704 0044 0532 0130 00": "bank_account",
+    "GB82WEST12345698765432": "bank_account",
     "+1 (202) 555-0143": "phone",
     "202.555.0143": "phone",
     "+44 20 7946 0958": "phone",
@@ -33,6 +35,7 @@ INVALID = [
     "41111111111111111111111",
     "id4111111111111111",
     "0.4111111111111111",
+    "GB83WEST12345698765432",
     "666-05-1120",
     "078-00-1120",
     "192.0.2.256",
@@ -75,6 +78,12 @@ def test_valid_values_change_within_their_format(spark):
         assert row["replaced"] == [kind]
 
 
+def test_every_kind_passes_its_check_again_and_is_revealed(spark):
+    text = "; ".join(VALID)
+    revealed = reveal(corpus(spark, [(1, masked(spark, [text])[0]["text"])]), "key").first()
+    assert (revealed.text, revealed.replaced) == (text, list(VALID.values()))
+
+
 def test_everything_else_stays(spark):
     texts = [*INVALID, *ODD_TEXTS, "1 " * 300_000, "a.b" * 100_000 + "@"]
     assert [(row["text"], row["replaced"]) for row in masked(spark, texts)] == [(text, []) for text in texts]
