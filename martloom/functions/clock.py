@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WINDOW_DAYS = 30
-EPOCH = datetime(1970, 1, 1)
 
 
 def window_start(today: date, days: int = WINDOW_DAYS) -> date:
@@ -24,11 +23,6 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(18,6)")
 
 
-def epoch_micros(time: Column) -> Column:
-    """Microseconds since 1970-01-01 00:00 on the same clock."""
-    return (seconds_between(moment(EPOCH), time) * 1_000_000).cast("bigint")
-
-
 def time_slot(time: Column, width: timedelta) -> Column:
     """Number of the slot that holds `time` when the time line is cut into slots of whole seconds."""
     return F.floor((time - moment(datetime.min)).cast("bigint") / int(width.total_seconds()))

@@ -192,7 +192,7 @@ def _start_order_book(extract: Extract, warehouse: Warehouse) -> None:
 
 
 def _all_fact_rows(warehouse: Warehouse, now: datetime) -> DataFrame:
-    """The whole fact after the changes recorded so far."""
+    """The whole fact after the changes recorded so far. Shuffling the orders anew lets Spark split a huge one."""
     lines, orders = (feed.survivors(warehouse[feed.history].read()) for feed in (LINES, ORDERS))
     return conform.fact_order_detail(lines, orders.hint("rebalance"), now)
 

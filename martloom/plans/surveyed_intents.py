@@ -13,7 +13,7 @@ from martloom.storage.scratch import materialize
 
 INTENTS = list(INTENT_SIGNS)
 
-# The replies for a fifth of the orders are never learned from, so that they can judge the labels.
+# The replies for a fifth of the orders are never learned from, so that the labels can be measured.
 IS_HELD_OUT = "crc32(string(order_id)) % 5 = 0"
 
 FEATURES = 1 << 13

@@ -4,14 +4,22 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from martloom.operators import matching
-from martloom.plans import conform, preference_recommendations, product_search, rollups
+from martloom.operators.combining import summary_for_join
+from martloom.plans import conform, portraits, preference_recommendations, product_search, rollups
 from martloom.queries import customers, customers_sql, sales, search, search_sql
 from martloom.queries.shop import EXTRACT_TIME, Shop
 from martloom.storage import catalog
 from tests.support import assert_same_rows
 
+SMALL_SKEW = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
+
 
 @pytest.fixture
 def plan_of(capsys):
@@ -53,14 +61,27 @@ def test_no_growing_table_is_broadcast_or_cross_joined(spark, small, settings, p
     assert not re.search("Broadcast|Cartesian", plan_of(query(spark, small.folder)))
 
 
+def test_the_join_of_a_hot_key_with_its_own_summary_is_split(spark, settings, plan_of):
+    settings(SMALL_SKEW)
+    rows = spark.range(50_000, numPartitions=8).selectExpr("id", "IF(id % 5 = 0, id % 999, 0) AS key")
+    joined = rows.join(summary_for_join(rows, "key", F.min("id")), "key")
+    assert len(joined.collect()) == 50_000
+    assert "skew=true" in plan_of(joined)
+
+
+def test_the_products_that_all_new_users_get_are_split(spark, small, settings, monkeypatch, plan_of):
+    settings(SMALL_SKEW | {"spark.sql.shuffle.partitions": "32"})
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(preference_recommendations, "MAX_BROADCAST_SHELVES", 0)
+    shop = Shop(spark, small.folder)
+    users = portraits.with_preferences(spark.range(20_000).toDF("user_id"), shop.order_lines, shop.products)
+    recommended = preference_recommendations.recommend(users, shop.products)
+    assert len(recommended.toArrow()) == 7 * 20_000
+    assert plan_of(recommended).split("\n\n")[0].count("skew=true") == 2
+
+
 def test_the_join_with_a_huge_order_is_split_even_though_a_rollup_follows(spark, settings, plan_of):
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
-    )
+    settings(SMALL_SKEW)
     # Spark measures skew in compressed bytes, so the lines must differ as real ones do.
     lines = spark.range(50_000, numPartitions=8).selectExpr(
         "id", "IF(id % 5 = 0, id % 999, 0) AS order_id", "id AS product_id", "1 AS quantity", "id * 0.01 AS price"

@@ -177,7 +177,7 @@ def test_late_changes_neither_overwrite_newer_ones_nor_revive_rows(spark, odd, w
 
 
 @pytest.mark.parametrize(
-    ("target", "last_write"), [(catalog.FACT_ORDER_DETAIL, "merge"), (catalog.ORDER_CHANGES, "append")]
+    ("target", "last_write"), [(catalog.FOLLOWED_ORDER_FACT, "merge"), (catalog.ORDER_CHANGES, "append")]
 )
 def test_order_fact_follows_orders_and_lines(spark, odd, warehouse, deliver, target, last_write):
     start = partial(start_order_fact, snapshot=Extract(spark, odd.folder), warehouse=warehouse, now=EXTRACT_TIME)
