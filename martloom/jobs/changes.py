@@ -9,7 +9,7 @@ therefore follows its changes and not the size of the tables.
 """
 
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -172,11 +172,12 @@ class OrderBook:
 
 @contextmanager
 def _order_book(change_log: DataFrame, warehouse: Warehouse) -> Iterator[OrderBook]:
-    with (
-        held(ORDERS.unapplied(change_log, warehouse), "order-changes") as order_changes,
-        held(LINES.unapplied(change_log, warehouse), "line-changes") as line_changes,
-    ):
-        yield OrderBook(order_changes, line_changes, warehouse)
+    with ExitStack() as stored:
+
+        def hold(feed: Feed) -> DataFrame:
+            return stored.enter_context(held(feed.unapplied(change_log, warehouse), "changes"))
+
+        yield OrderBook(*run_together(warehouse.spark, lambda: hold(ORDERS), lambda: hold(LINES)), warehouse)
 
 
 def _start_order_book(extract: Extract, warehouse: Warehouse) -> None:
