@@ -14,7 +14,7 @@ a chunk of text is settled there and sent once, so a very common passage does no
 import math
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import chain
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pandas as pd
@@ -23,15 +23,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martloom.llm.corpus import identified, shuffle_partitions, with_derived, with_findings, workspace
-from martloom.llm.spans import covered, merged_spans, or_no_spans
+from martloom.llm.spans import SPANS, covered, or_no_spans
 from martloom.llm.texts import Stretches, Texts, chunks, ranges, window_hashes
 from martloom.storage.scratch import broadcast_if_small, materialize
 
 CHUNK_BYTES = 1 << 22
 
-# What one task holds in memory: the blocks of so much text, or so many extensions.
-BUCKET_TEXT_BYTES = 64 << 20
-BUCKET_EXTENSIONS = 1 << 20
+# What a task holds at a time: the blocks or hits of so much text, or so many extensions.
+BUCKET_TEXT_BYTES = 32 << 20
+BUCKET_EXTENSIONS = 1 << 21
 
 # The roles of the occurrences in a parcel, in the order in which a bucket reads them.
 INDEXED, PROBING, SETTLED = range(3)
@@ -57,18 +57,13 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     with workspace(docs.sparkSession) as keep:
         buckets = _bucket_count(texts, F.octet_length("text"), BUCKET_TEXT_BYTES)
-        hits = _exchange(texts, partial(_send_anchors, block), _probe_blocks, buckets)
-        around = F.transform(
-            merged_spans(F.col("starts"), block),
-            lambda span: F.struct((span.start - block + 1).alias("start"), (span.stop - block + 1).alias("stop")),
-        )
-        anchored = keep(hits.select("doc_id", around.alias("spans")), "anchors")
+        around_hits = partial(_merge_spans, 1 - block, 1)
+        anchored = keep(_exchange(texts, buckets, partial(_send_anchors, block), _probe_blocks, around_hits), "anchors")
 
         buckets = _bucket_count(anchored, covered(F.col("spans")), BUCKET_EXTENSIONS)
         anchored = texts.join(broadcast_if_small(anchored), "doc_id")
-        repeated = _exchange(anchored, partial(_send_extensions, window), _compare_extensions, buckets)
-        repeats = repeated.select("doc_id", merged_spans(F.col("starts"), window).alias("spans"))
-        repeats = materialize(repeats, "repeats")
+        steps = partial(_send_extensions, window), _compare_extensions, partial(_merge_spans, 0, window)
+        repeats = materialize(_exchange(anchored, buckets, *steps), "repeats")
 
     def results(cut: Column) -> dict[str, Column]:
         return {"text": F.coalesce(cut.text, "text"), "n_words": cut.n_words, "n_removed": covered(F.col("repeats"))}
@@ -89,7 +84,7 @@ class Occurrences:
     @classmethod
     def unpack(cls, parcels: list[pa.RecordBatch], role: int, key_type: type) -> "Occurrences":
         """All occurrences that have one role in some parcels."""
-        chosen = [batch.filter(batch["role"].to_numpy() == role) for batch in parcels]
+        chosen = [_with_role(batch, role) for batch in parcels]
         columns = (
             np.frombuffer(b"".join(chain.from_iterable(batch[name].to_pylist() for batch in chosen)), kind)
             for name, kind in (("keys", key_type), ("doc_ids", np.int64), ("starts", np.int32))
@@ -110,15 +105,9 @@ class Occurrences:
         yield pa.record_batch(packed)
 
     def settle(self, buckets: int) -> Batches:
-        """Parcels of occurrences that need no partner, spread by document rather than by their words."""
-        yield from self.pack(SETTLED, pd.util.hash_array(self.doc_ids), buckets)
-
-    def by_document(self) -> Batches:
-        """Rows of `doc_id` and `starts`."""
-        if len(self.keys):
-            ordered = self[np.argsort(self.doc_ids, kind="stable")]
-            doc_ids, bounds = _runs(ordered.doc_ids)
-            yield pa.record_batch({"doc_id": doc_ids, "starts": pa.ListArray.from_arrays(bounds, ordered.starts)})
+        """Parcels of occurrences that are known to count, each for the bucket of its document."""
+        keyless = Occurrences(np.zeros(len(self.keys), np.uint8), self.doc_ids, self.starts)
+        yield from keyless.pack(SETTLED, pd.util.hash_array(self.doc_ids), buckets)
 
     def is_later(self) -> np.ndarray:
         """Which occurrences have an earlier one with the same key."""
@@ -128,6 +117,10 @@ class Occurrences:
         return later
 
 
+def _with_role(parcels: pa.RecordBatch, role: int) -> pa.RecordBatch:
+    return parcels.filter(parcels["role"].to_numpy() == role)
+
+
 def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values of a sorted, non-empty array, and the offsets between their runs."""
     bounds = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1], [True]])).astype(np.int32)
@@ -135,17 +128,32 @@ def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _bucket_count(rows: DataFrame, load: Column, per_bucket: int) -> int:
-    total = rows.agg(F.sum(load)).first()[0] or 0
-    return max(shuffle_partitions(rows.sparkSession), math.ceil(total / per_bucket))
+    """Enough buckets for the rows' total load, and equally many for each shuffle partition."""
+    total, partitions = rows.agg(F.sum(load)).first()[0] or 1, shuffle_partitions(rows.sparkSession)
+    return partitions * math.ceil(total / per_bucket / partitions)
 
 
-def _exchange(texts: DataFrame, send: Callable, receive: Callable, buckets: int) -> DataFrame:
-    """Send parcels to one task per bucket, and gather the `starts` that those report for each document."""
+def _exchange(texts: DataFrame, buckets: int, send: Callable, compare: Callable, merge: Callable) -> DataFrame:
+    """Occurrences are sent to the bucket of their key and compared; those that count are merged at their document's."""
     # Sorted input makes a repeated task cut the same chunks, and so send the same parcels.
-    parcels = texts.sortWithinPartitions("doc_id").mapInArrow(partial(send, buckets), PARCELS)
-    delivered = parcels.repartitionById(buckets, "bucket").sortWithinPartitions("role")
-    reported = delivered.mapInArrow(receive, "doc_id bigint, starts array<int>")
-    return reported.repartition("doc_id").groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    sent = texts.sortWithinPartitions("doc_id").mapInArrow(partial(send, buckets), PARCELS)
+    settled = _map_buckets(sent, partial(compare, buckets), PARCELS)
+    return _map_buckets(settled, merge, f"doc_id bigint, spans {SPANS}")
+
+
+def _map_buckets(parcels: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """Stream each bucket's parcels through `work`, in the order of their roles."""
+
+    def parts(batches: Batches) -> Batches:
+        for batch in batches:
+            yield from (batch[first:stop] for first, stop in pairwise(_runs(batch["bucket"].to_numpy())[1]))
+
+    def each_bucket(batches: Batches) -> Batches:
+        for _, own in groupby(parts(batches), lambda part: part["bucket"][0].as_py()):
+            yield from work(own)
+
+    delivered = parcels.repartitionById(shuffle_partitions(parcels.sparkSession), "bucket")
+    return delivered.sortWithinPartitions("bucket", "role").mapInArrow(each_bucket, schema)
 
 
 def _send_anchors(block: int, buckets: int, batches: Batches) -> Batches:
@@ -169,7 +177,7 @@ def _send_anchors(block: int, buckets: int, batches: Batches) -> Batches:
 
 def _read_index(batches: Batches, key_type: type) -> tuple[Occurrences, Batches]:
     """A bucket's indexed occurrences, which come first, and the batches that hold all its others."""
-    batches, leading = iter(batches), []
+    leading = []
     for batch in batches:
         leading.append(batch)
         if batch["role"][-1].as_py() != INDEXED:
@@ -177,7 +185,7 @@ def _read_index(batches: Batches, key_type: type) -> tuple[Occurrences, Batches]
     return Occurrences.unpack(leading, INDEXED, key_type), chain(leading[-1:], batches)
 
 
-def _probe_blocks(batches: Batches) -> Batches:
+def _probe_blocks(buckets: int, batches: Batches) -> Batches:
     """Report the probes that find a block, and the blocks that a probe or another block finds."""
     blocks, others = _read_index(batches, np.uint32)
     codes, index = pd.Index(blocks.keys).factorize()
@@ -186,9 +194,9 @@ def _probe_blocks(batches: Batches) -> Batches:
         probes = Occurrences.unpack([batch], PROBING, np.uint32)
         found = index.get_indexer(probes.keys)
         is_hit[found[found >= 0]] = True
-        yield from probes[found >= 0].by_document()
-        yield from Occurrences.unpack([batch], SETTLED, np.uint32).by_document()
-    yield from blocks[is_hit[codes]].by_document()
+        yield from probes[found >= 0].settle(buckets)
+        yield _with_role(batch, SETTLED)
+    yield from blocks[is_hit[codes]].settle(buckets)
 
 
 def _span_limits(spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -216,11 +224,24 @@ def _send_extensions(window: int, buckets: int, batches: Batches) -> Batches:
             yield from found[later].settle(buckets)
 
 
-def _compare_extensions(batches: Batches) -> Batches:
+def _compare_extensions(buckets: int, batches: Batches) -> Batches:
     extensions, others = _read_index(batches, np.uint64)
-    yield from extensions[extensions.is_later()].by_document()
-    for batch in others:
-        yield from Occurrences.unpack([batch], SETTLED, np.uint64).by_document()
+    yield from extensions[extensions.is_later()].settle(buckets)
+    yield from (_with_role(batch, SETTLED) for batch in others)
+
+
+def _merge_spans(first: int, stop: int, batches: Batches) -> Batches:
+    """Per document, the maximal spans covered by its occurrences, each from `first` to `stop` after its start."""
+    found = Occurrences.unpack(list(batches), SETTLED, np.uint8)
+    if not len(found.starts):
+        return
+    order = np.lexsort((found.starts, found.doc_ids))
+    doc_ids, starts = found.doc_ids[order], found.starts[order]
+    is_apart = (doc_ids[1:] != doc_ids[:-1]) | (np.diff(starts) > stop - first)
+    edges = np.flatnonzero(np.concatenate([[True], is_apart, [True]]))
+    spans = pa.StructArray.from_arrays([starts[edges[:-1]] + first, starts[edges[1:] - 1] + stop], ["start", "stop"])
+    owners, bounds = _runs(doc_ids[edges[:-1]])
+    yield pa.record_batch({"doc_id": owners, "spans": pa.ListArray.from_arrays(bounds, spans)})
 
 
 def _cut(strings: pa.Array, spans: pa.Array) -> pa.Array:
