@@ -109,7 +109,9 @@ def document_search(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_text_search(spark: SparkSession, source_dir: str, embedder: Embedder = DEFAULT_EMBEDDER) -> DataFrame:
     """Answer and log the document searches from text alone: one model embeds chunks and, through a cache, queries."""
     shop = Shop(spark, source_dir)
-    return search.search_documents_by_text(shop.requests, shop["doc_chunks"], shop.warehouse, shop.output, embedder)
+    answers = search.search_documents_by_text(shop.requests, shop["doc_chunks"], shop.warehouse, shop.output, embedder)
+    chunk = ["insert_seq", "doc_id", "chunk_id", "title", "content", "author", "tags", "created_at"]
+    return answers.select("request_id", "rank", *chunk, "similarity_score", "cache_hit", "query_embedding")
 
 
 def document_model_rerank(spark: SparkSession, source_dir: str) -> DataFrame:
