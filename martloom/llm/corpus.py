@@ -6,7 +6,8 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martloom.session import tune
+from martloom.llm.workers import WORKER_DEFAULTS
+from martloom.session import SQL_DEFAULTS, tune
 from martloom.storage.scratch import broadcast_if_small, held
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -21,8 +22,9 @@ def workspace(spark: SparkSession) -> Iterator[Keep]:
     Once a step's rows are stored, its shuffle files are dead weight on the executors. So within the block Spark drops
     them at once, unless the session's owner has chosen otherwise.
     """
+    tune(spark, SQL_DEFAULTS | WORKER_DEFAULTS)
     with ExitStack() as cleanup:
-        if tune(spark).conf.get(SHUFFLE_CLEANUP, None) is None:
+        if spark.conf.get(SHUFFLE_CLEANUP, None) is None:
             spark.conf.set(SHUFFLE_CLEANUP, True)
             cleanup.callback(spark.conf.unset, SHUFFLE_CLEANUP)
         yield lambda rows, label: cleanup.enter_context(held(rows, label))

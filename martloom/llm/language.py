@@ -23,39 +23,51 @@ from martloom.llm.workers import per_worker
 UNDETERMINED = "und"
 
 # Texts are counted and scored this many bytes at a time.
-STRIP_BYTES = 1 << 21
+STRIP_BYTES = 3 << 19
 
 GUESS = "lang_pred string, score double, bits_per_byte double"
 
 
+class BitTable:
+    """Code lengths by sorted key."""
+
+    def __init__(self, keys: np.ndarray, chances: np.ndarray):
+        self.keys, self._bits = keys, -np.log2(chances)
+
+    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of `keys` the table has, and their code lengths; 0 for the others."""
+        places = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        found = self.keys[places] == keys
+        return found, np.where(found, self._bits[places], 0)
+
+
 class ContextTree:
     """One language's code lengths. An n-gram is an integer whose lowest byte is the oldest.
 
-    Level `n` holds the contexts of `n` bytes. The bytes that a context has seen are excluded after an escape from
-    it. They are a subset of what its parent has seen, so the gain from that is folded into the cost of the escape.
+    Level `n` holds the bytes seen after contexts of `n` bytes, and those contexts' escapes. The bytes that a context
+    has seen are excluded after an escape from it. They are a subset of what its parent has seen, so the gain from that
+    is folded into the cost of the escape.
     """
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int):
-        self.levels: list[tuple[pd.Series, pd.Series]] = []
-        shorter_shares = None
+        self.levels: list[tuple[BitTable, BitTable]] = []
         for depth in range(order + 1):
-            seen = pd.Series(counts).groupby(grams >> 8 * (order - depth)).sum()
-            keys = seen.index.to_numpy()
-            contexts = keys & LOW_BYTES[depth]
-            room = (seen + 1).groupby(contexts).transform("sum")
-            in_parent = shorter_shares.reindex(keys >> 8).to_numpy() if depth else np.full(len(keys), 1 / 256)
-            escape = (1 / room).groupby(contexts).sum() / (1 - pd.Series(in_parent).groupby(contexts).sum())
-            shorter_shares = seen / room
-            self.levels.append((-np.log2(shorter_shares), -np.log2(escape)))
+            keys, key_of_gram = np.unique(grams >> 8 * (order - depth), return_inverse=True)
+            contexts, context_of_key = np.unique(keys & LOW_BYTES[depth], return_inverse=True)
+            seen = np.bincount(key_of_gram, counts)
+            room = np.bincount(context_of_key, seen + 1)
+            excluded = np.bincount(context_of_key, np.exp2(-self.bits(keys >> 8)))
+            escapes = np.bincount(context_of_key) / room / (1 - excluded)
+            self.levels.append((BitTable(keys, seen / room[context_of_key]), BitTable(contexts, escapes)))
 
     def bits(self, grams: np.ndarray) -> np.ndarray:
         """The code length of each n-gram's last byte, given the bytes before it."""
         total, uncoded = np.zeros(len(grams)), np.arange(len(grams))
-        for depth, (byte_bits, escape_bits) in reversed(list(enumerate(self.levels))):
-            found = byte_bits.index.get_indexer(grams)
-            total[uncoded[found >= 0]] += byte_bits.to_numpy()[found[found >= 0]]
-            uncoded, grams = uncoded[found < 0], grams[found < 0]
-            total[uncoded] += escape_bits.reindex(grams & LOW_BYTES[depth], fill_value=0.0).to_numpy()
+        for depth, (seen, escapes) in reversed(list(enumerate(self.levels))):
+            found, bits = seen.look_up(grams)
+            total[uncoded] += bits
+            uncoded, grams = uncoded[~found], grams[~found]
+            total[uncoded] += escapes.look_up(grams & LOW_BYTES[depth])[1]
             grams = grams >> 8
         total[uncoded] += 8
         return total
@@ -72,7 +84,7 @@ class LanguageModel:
         """The bits that each text (row) takes in each language (column)."""
         bits = np.zeros((len(strings), len(self.trees)))
         for rows, starts, grams in _strips(strings, self.order):
-            codes, distinct = pd.factorize(grams)
+            codes, distinct = pd.factorize(grams, sort=True, size_hint=len(grams) // 16)
             for column, tree in enumerate(self.trees.values()):
                 bits[rows, column] += np.add.reduceat(tree.bits(distinct)[codes], starts)
         return bits
@@ -105,11 +117,11 @@ def train_languages(labelled: DataFrame, order: int = 4, max_grams: int = 1 << 2
         share = max_grams // max(counts.select("lang").distinct().count(), 1)
         as_frequent = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("times")))
         fitting = counts.groupBy("lang", "times").count().withColumn("fits", as_frequent <= share).where("fits")
-        kept = counts.join(F.broadcast(fitting), ["lang", "times"], "left_semi").toArrow().to_pandas()
-    trees = {
-        language: ContextTree(rows["gram"].to_numpy().view(np.uint64), rows["times"].to_numpy(), order)
-        for language, rows in kept.groupby("lang")
-    }
+        kept = counts.join(F.broadcast(fitting), ["lang", "times"], "left_semi").toArrow()
+    trees = {}
+    for language in sorted(kept["lang"].unique().to_pylist()):
+        own = kept.filter(pc.equal(kept["lang"], language))
+        trees[language] = ContextTree(own["gram"].to_numpy().view(np.uint64), own["times"].to_numpy(), order)
     return LanguageModel(order, trees)
 
 

@@ -27,7 +27,8 @@ from martloom.llm.spans import SPANS, covered, or_no_spans
 from martloom.llm.texts import Stretches, Texts, chunks, ranges, window_hashes
 from martloom.storage.scratch import broadcast_if_small, materialize
 
-CHUNK_BYTES = 1 << 22
+# A little more than a batch, which is then one chunk.
+CHUNK_BYTES = 5 << 20
 
 # What a task holds at a time: the blocks or hits of so much text, or so many extensions.
 BUCKET_TEXT_BYTES = 32 << 20

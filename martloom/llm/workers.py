@@ -1,22 +1,30 @@
-"""Objects that live in a Python worker across its tasks."""
+"""What a Python worker holds in memory: small batches, and objects that outlive its tasks."""
 
+import gc
 from collections.abc import Callable
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+from martloom.session import tune
+
+# A batch is copied several times on its way to Python, all of them outside the executor's heap.
+WORKER_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 
 def per_worker[T](spark: SparkSession, make: Callable[[], T]) -> Callable[[], T]:
     """Broadcast `make` with all that it refers to. In a task, the result returns the worker's one `make()`.
 
     A worker keeps a broadcast value between the tasks of a stage, which makes it the place for models and caches.
     """
-    shared = spark.sparkContext.broadcast({"make": cloudpickle.dumps(make)})
+    shared = tune(spark, WORKER_DEFAULTS).sparkContext.broadcast({"make": cloudpickle.dumps(make)})
 
     def get() -> T:
         slot = shared.value
         if "made" not in slot:
-            slot["made"] = cloudpickle.loads(slot["make"])()
+            # An earlier stage's object may linger in a reference cycle.
+            gc.collect()
+            slot.update(made=cloudpickle.loads(slot["make"])(), make=None)
         return slot["made"]
 
     return get

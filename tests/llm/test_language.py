@@ -56,7 +56,7 @@ def test_code_lengths_equal_a_plain_coder(labelled, monkeypatch, order, strip_by
 
 def test_the_next_bytes_chances_add_up_to_one_in_a_pruned_model(labelled):
     model = train_languages(labelled, order=2, max_grams=60)
-    assert 0 < sum(len(tree.levels[-1][0]) for tree in model.trees.values()) <= 60
+    assert 0 < sum(len(tree.levels[-1][0].keys) for tree in model.trees.values()) <= 60
     for tree in model.trees.values():
         for context in (b"th", b"ze", b"??"):
             grams = np.array([int.from_bytes(context + bytes([byte]), "little") for byte in range(256)], np.uint64)
