@@ -17,8 +17,9 @@ from martloom.storage.scratch import BROADCAST_BYTES, broadcast_if_small, estima
 
 WINDOW_WORDS = 10
 
-# Words are made of ASCII letters and digits and of all characters beyond ASCII.
-SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Words are made of ASCII letters and digits and of all characters beyond ASCII. The others are listed one by one:
+# Java looks single characters up in a table, but tries ranges in turn.
+SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
