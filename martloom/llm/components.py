@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martloom.llm.corpus import Keep
+from martloom.operators.combining import summary_for_join
 
 
 def smallest_reachable(links: DataFrame, keep: Keep) -> DataFrame:
@@ -20,7 +21,7 @@ def smallest_reachable(links: DataFrame, keep: Keep) -> DataFrame:
 
 
 def _lowest(edges: DataFrame, name: str) -> DataFrame:
-    return edges.groupBy(F.col("node").alias(name)).agg(F.min("root").alias("lowest"))
+    return summary_for_join(edges, "node", F.min("root")).toDF(name, "lowest")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

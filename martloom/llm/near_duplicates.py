@@ -30,6 +30,7 @@ from martloom.llm.components import smallest_reachable
 from martloom.llm.corpus import Keep, identified, workspace
 from martloom.llm.minhash import Similarity
 from martloom.llm.texts import chunks, offsets_of
+from martloom.operators.combining import summary_for_join
 from martloom.storage.scratch import broadcast_if_small, materialize
 
 # Prefixes are made long enough that a true pair collides this often in them, which chance pairs rarely do.
@@ -63,7 +64,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         roots = smallest_reachable(_links(_visits(celled, similarity, keep), texts, similarity, keep), keep)
 
         rooted = celled.join(roots, "node", "left").selectExpr("doc_id", "coalesce(root, node) AS root")
-        firsts = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+        firsts = summary_for_join(rooted, "root", F.min("doc_id").alias("component_id"))
         components = rooted.join(firsts, "root").selectExpr("doc_id AS representative", "component_id")
         groups = sketches.join(components, "representative", "left").selectExpr(
             "doc_id", "n_shingles", "coalesce(component_id, representative) AS component_id"
@@ -113,7 +114,7 @@ def _prefixes(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """
     needed = _needed_collisions(similarity)
     postings = sketches.select("doc_id", F.explode("signature").alias("list"))
-    lists = postings.groupBy("list").agg(F.count("*").alias("length"), F.min("doc_id").alias("head"))
+    lists = summary_for_join(postings, "list", F.count("*").alias("length"), F.min("doc_id").alias("head"))
     longest_first = Window.partitionBy("doc_id").orderBy(F.desc("length"), "list")
     ranked = postings.join(lists.where("length > 1"), "list").withColumn("rank", F.row_number().over(longest_first))
     prefixes = (
@@ -136,7 +137,7 @@ def _prefixes(sketches: DataFrame, similarity: Similarity) -> DataFrame:
 def _with_centres(prefixes: DataFrame) -> DataFrame:
     """A group's centre is the member whose rarest values are the most widely shared."""
     centre = F.max_by("doc_id", F.struct("typicality", "doc_id")).alias("centre")
-    return prefixes.join(prefixes.groupBy("group").agg(centre, F.count("*").alias("members")), "group")
+    return prefixes.join(summary_for_join(prefixes, "group", centre, F.count("*").alias("members")), "group")
 
 
 def _with_cells(grouped: DataFrame, centre_links: DataFrame) -> DataFrame:
@@ -168,7 +169,9 @@ def _links(seats: DataFrame, texts: DataFrame, similarity: Similarity, keep: Kee
     """Links (`one`, `other`) between nodes that connect all near duplicates among a cell's guests and its hosts."""
     is_host = F.col("is_host")
     load = F.greatest(F.col("n_shingles") / TILE_SHINGLES, F.lit(1 / TILE_DOCUMENTS))
-    grids = seats.groupBy("cell").agg(
+    grids = summary_for_join(
+        seats,
+        "cell",
         F.ceil(F.sum(F.when(is_host, load))).alias("host_parts"),
         F.ceil(F.sum(F.when(~is_host, load))).alias("guest_parts"),
     )
