@@ -40,9 +40,9 @@ def root_of_count(items: int, width: int) -> int:
     return cells
 
 
-def cluster(items: DataFrame, total: int, cells: int) -> tuple[np.ndarray, DataFrame]:
+def cluster(items: DataFrame, total: int, cells: int, iterations: int | None = None) -> tuple[np.ndarray, DataFrame]:
     """Learn centroids for `total` items, and add each item's `cell_id` and `distance` to its centroid."""
-    centroids = fit_centroids(items, total, cells) if total else np.empty((0, 0))
+    centroids = fit_centroids(items, total, cells, iterations) if total else np.empty((0, 0))
     shared = items.sparkSession.sparkContext.broadcast(centroids)
 
     @F.arrow_udf("struct<cell_id:int,distance:double>")

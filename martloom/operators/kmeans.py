@@ -38,15 +38,19 @@ def assign(vectors: pa.Array, centroids: np.ndarray) -> Iterator[tuple[np.ndarra
         yield points, nearest, np.linalg.norm(points - centroids[nearest], axis=1)
 
 
-def fit_centroids(vectors: DataFrame, total: int, count: int) -> np.ndarray:
+def fit_centroids(vectors: DataFrame, total: int, count: int, iterations: int | None = None) -> np.ndarray:
     """Up to `count` centroids for `total` vectors; fewer only if there are fewer distinct directions.
 
-    One more iteration would lower the summed squared distance by at most `SETTLED_GAIN`. Every iteration reads
-    all of `vectors`.
+    Every iteration reads all of `vectors`. Unless their number is given, they go on until one more would lower the
+    summed squared distance by at most `SETTLED_GAIN`.
     """
     vectors = vectors.select("vector")
     seeds = distinct_sample(_directions(vectors), "direction", count, total).toArrow()
     centroids = np.unique(as_unit_matrix(seeds["direction"]), axis=0)
+    if iterations is not None:
+        for _ in range(iterations):
+            centroids = _iterate(vectors, centroids)[1]
+        return centroids
     cost, moved = _iterate(vectors, centroids)
     for _ in range(MAX_ITERATIONS):
         moved_cost, moved_again = _iterate(vectors, moved)

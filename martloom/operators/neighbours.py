@@ -13,6 +13,7 @@ from martloom.operators.combining import concerning
 from martloom.operators.matching import Search, top_matches
 from martloom.operators.ranking import distinct_sample, top_per_group
 from martloom.operators.scoring import cosine
+from martloom.session import run_together
 from martloom.storage.scratch import materialize, materialize_all
 
 log = logging.getLogger(__name__)
@@ -26,10 +27,12 @@ class Accuracy:
     """How to trade work against recall.
 
     The number of cells to probe is the least that reaches `recall` for `trial_queries` of the queries.
+    The index serves one search, so its centroids get only a few `iterations`: more would cost more than they save.
     """
 
     recall: float = 0.97
     trial_queries: int = 512
+    iterations: int = 2
 
 
 DEFAULT_ACCURACY = Accuracy()
@@ -102,19 +105,26 @@ def _cosine_search(items: DataFrame, query_key: str, item_key: str) -> Search:
 
 
 def _search_by_index(queries: DataFrame, items: DataFrame, search: Search, accuracy: Accuracy) -> DataFrame:
-    total, width = items.agg(F.count("*"), F.max(F.size("vector"))).first()
-    centroids, placed = cluster(items, total, root_of_count(total, width or 0))
-    index = CellIndex.of(centroids, materialize(placed, "index"))
-    usual = _probes_for_recall(index, queries, search, accuracy)
-    log.info("A query probes %d of %d cells.", usual, len(centroids))
+    def build_index() -> CellIndex:
+        total, width = items.agg(F.count("*"), F.max(F.size("vector"))).first()
+        centroids, placed = cluster(items, total, root_of_count(total, width or 0), accuracy.iterations)
+        return CellIndex.of(centroids, materialize(placed, "index"))
+
+    def store_queries() -> tuple[DataFrame, DataFrame]:
+        stored = materialize(queries, "distinct-queries")
+        sample = distinct_sample(stored, search.query_key, accuracy.trial_queries, stored.count())
+        return stored, materialize(sample, "trial")
+
+    index, (stored, trial) = run_together(items.sparkSession, build_index, store_queries)
+    usual = _probes_for_recall(index, trial, search, accuracy.recall)
+    log.info("A query probes %d of %d cells.", usual, len(index.centroids))
     # A vector that stands for many queries weighs more in the overall recall, so it probes further.
     probes = F.ceil(usual * F.sqrt("copies"))
-    return index.search_cells(queries, index.nearest_cells(probes, F.col("depth")), search)
+    return index.search_cells(stored, index.nearest_cells(probes, F.col("depth")), search)
 
 
-def _probes_for_recall(index: CellIndex, queries: DataFrame, search: Search, accuracy: Accuracy) -> int:
+def _probes_for_recall(index: CellIndex, trial: DataFrame, search: Search, recall: float) -> int:
     """Measure on the data at hand how many cells a query must probe, instead of assuming clusters."""
-    trial = materialize(distinct_sample(queries, search.query_key, accuracy.trial_queries, queries.count()), "trial")
     curve = index.probe_yield(trial, search.query_key, search.item_key, len(index.centroids))
     found = np.cumsum([0, *(row.found for row in sorted(curve.collect()))])
-    return max(1, int(np.searchsorted(found, accuracy.recall * found[-1])))
+    return max(1, int(np.searchsorted(found, recall * found[-1])))
