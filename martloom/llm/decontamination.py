@@ -6,6 +6,8 @@ stored. A hit on the hash is verified on the words. Only the hits are shuffled.
 
 import math
 import string
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -41,13 +43,17 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
         }
 
     docs = identified(docs)
-    return with_findings(docs, _contaminated(docs, benchmark, window), report)
+    with _scanned(docs, benchmark, window) as (hits, owners):
+        item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
+        findings = hits.join(owners, "window_id").groupBy("doc_id").agg(_spans(), item_ids)
+        return with_findings(docs, materialize(findings, "contamination"), report)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """The documents in which `find_contamination` hits no word, with all their columns."""
     docs = identified(docs)
-    dropped = _contaminated(docs, benchmark, window).select("doc_id")
+    with _scanned(docs, benchmark, window) as (hits, _):
+        dropped = materialize(hits.select("doc_id").distinct(), "contaminated")
     return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti")
 
 
@@ -61,52 +67,68 @@ def cut_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW
         return {"text": F.when(found.isNull(), F.col("text")).otherwise(rest)}
 
     docs = identified(docs)
-    return with_findings(docs, _contaminated(docs, benchmark, window).drop("item_ids"), cut)
+    with _scanned(docs, benchmark, window) as (hits, _):
+        return with_findings(docs, materialize(hits.groupBy("doc_id").agg(_spans()), "contamination"), cut)
 
 
-def _normalised_words() -> Column:
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(f"[^{SEPARATORS}]+"), 0).alias("words")
+def _words() -> Column:
+    return F.regexp_extract_all("text", F.lit(f"[^{SEPARATORS}]+"), 0).alias("words")
 
 
-def _contaminated(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
-    """`doc_id`, `spans` and `item_ids` of the documents with a hit.
+def _lowered(text: Column) -> Column:
+    """A-Z in lower case. `lower` is much faster than `translate`, but would also change letters beyond ASCII."""
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(translated)
 
-    A benchmark too large for one broadcast is split by hash, and the corpus is scanned once for each part.
+
+def _spans() -> Column:
+    hit_words = F.flatten(F.collect_set(F.expr("sequence(start, start + length - 1)")))
+    return merged_spans(hit_words).alias("spans")
+
+
+@contextmanager
+def _scanned(docs: DataFrame, benchmark: DataFrame, window: int) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Gives the hits (`doc_id`, `start`, `length`, `window_id`) and the owners (`window_id`, `item_id`) of windows.
+
+    A window is looked for once, however many items share it. A benchmark too large for one broadcast is split by hash,
+    and the corpus is scanned once for each part.
     """
     if window < 1:
         raise ValueError("A window needs one word or more.")
     with workspace(docs.sparkSession) as keep:
-        windows = keep(_benchmark_windows(benchmark, window), "windows")
+        owned = _benchmark_windows(benchmark, window)
+        windows = owned.select("window").distinct().withColumn("hash", F.xxhash64("window"))
+        windows = keep(windows.withColumn("window_id", F.monotonically_increasing_id()), "windows")
         parts = max(1, math.ceil(estimated_bytes(windows) / BROADCAST_BYTES))
         scans = (_hits(docs, windows.where(F.pmod("hash", F.lit(parts)) == part)) for part in range(parts))
         hits = reduce(DataFrame.union, [keep(scan, "hits") for scan in scans])
-        found = hits.groupBy("doc_id").agg(
-            merged_spans(F.flatten(F.collect_set(F.expr("sequence(start, start + length - 1)")))).alias("spans"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        )
-        return materialize(found, "contamination")
+        yield hits, owned.join(windows, "window").select("window_id", "item_id").distinct()
 
 
 def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    items = benchmark.select("item_id", _normalised_words()).where("size(words) > 0")
+    """`item_id` and `window`: lower-cased words with single spaces between them."""
+    items = benchmark.select("item_id", _words()).where("size(words) > 0")
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
-    windows = items.withColumn("start", F.explode(starts)).select(
-        "item_id", F.slice("words", "start", window).alias("window")
+    passages = items.withColumn("start", F.explode(starts)).select(
+        "item_id", F.array_join(F.slice("words", "start", window), " ").alias("window")
     )
-    return windows.distinct().withColumn("hash", F.xxhash64("window"))
+    return passages.withColumn("window", _lowered(F.col("window")))
 
 
 def _hits(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """Every occurrence of a window. Its first word tells which window lengths are worth hashing at a position."""
-    openings = windows.select(F.xxhash64(F.col("window")[0]).alias("opening"), F.size("window").alias("length"))
+    """Every occurrence of a window. Words are hashed together only if a window begins and ends as they do."""
+    start, length, parts = F.col("start"), F.col("length"), F.split("window", " ")
+    outlines = windows.withColumns({"opening": F.xxhash64(parts[0]), "length": F.size(parts)})
+    openings = outlines.select("opening", "length").distinct()
+    ends = outlines.select(F.xxhash64("opening", "length", parts[length - 1]).alias("ends"))
+
     # The outer form keeps Spark from splitting each text a second time, just to see whether it has words.
-    positions = docs.select("doc_id", _normalised_words()).select(
-        "doc_id", "words", F.posexplode_outer("words").alias("start", "word")
-    )
-    opened = positions.join(F.broadcast(openings.distinct()), F.xxhash64("word") == F.col("opening"))
-    scanned = opened.select("doc_id", "start", "length", F.slice("words", F.col("start") + 1, "length").alias("seen"))
-    verified = scanned.join(F.broadcast(windows), F.xxhash64("seen") == F.col("hash")).where(
-        F.forall(F.zip_with("seen", "window", lambda seen, wanted: seen.eqNullSafe(wanted)), lambda same: same)
+    positions = docs.select("doc_id", _words()).select("*", F.posexplode_outer("words").alias("start", "word"))
+    opened = positions.join(F.broadcast(openings), F.xxhash64(_lowered(F.col("word"))) == F.col("opening"))
+    own_ends = F.xxhash64("opening", "length", _lowered(F.get("words", start + length - 1)))
+    scanned = opened.join(F.broadcast(ends), own_ends == F.col("ends"), "left_semi").select(
+        "doc_id", start, length, _lowered(F.array_join(F.slice("words", start + 1, length), " ")).alias("seen")
     )
-    return verified.select("doc_id", "start", "length", "item_id")
+    found = scanned.join(F.broadcast(windows), F.xxhash64("seen") == F.col("hash"))
+    # From a plain equality Spark would infer a test for null, and join the words at every position to make it.
+    return found.where("seen <=> window").select("doc_id", start, length, "window_id")

@@ -89,6 +89,21 @@ def test_documents_or_spans_are_removed(spark, benchmark):
     assert "Before: between after)" in {row["text"] for row in cut.values()}
 
 
+def test_a_passage_that_many_items_share_is_looked_for_once(spark):
+    preamble = " ".join(QUESTION[:10])
+    items = spark.range(3000).selectExpr("id AS item_id", f"'{preamble} ' || id AS text")
+    docs = corpus(spark, [(1, preamble)])
+    with decontamination._scanned(docs, items, 10) as (hits, _):
+        assert hits.count() == 1
+    assert find_contamination(docs, items).first().item_ids == list(range(3000))
+
+
+def test_equal_ends_are_no_hit_and_only_ascii_capitals_are_lowered(spark):
+    items = spark.createDataFrame([(1, "Über den großen Fluß")], "item_id bigint, text string")
+    texts = ["ÜBER DEN GROßEN FLUß", "über den großen Fluß", "Über den kleinen Fluß", "am Ende: Über den großen"]
+    assert sorted(by_id(drop_contaminated(corpus(spark, list(enumerate(texts))), items))) == [1, 2, 3]
+
+
 def test_an_empty_corpus_or_benchmark_has_no_hits(spark, benchmark):
     assert find_contamination(corpus(spark, []), benchmark).count() == 0
     assert not find_contamination(corpus(spark, [(1, "two words")]), benchmark.limit(0)).first().contaminated
