@@ -136,14 +136,19 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_derived(docs, _guess(docs.sparkSession, model), lambda guess: {name: guess[name] for name in fields})
 
 
-def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def drop_unidentified(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, max_bits_per_byte: float = 8
+) -> DataFrame:
     """The rows whose text has a letter and whose language scores `min_score` or more, unchanged.
 
+    The score only compares the model's languages, so one of them wins even for a text in a foreign script. Such a text
+    goes because it takes over `max_bits_per_byte`: by default, more than its plain bytes do.
     A model that has learned nothing has no grounds to reject a text with letters.
     """
     if not model.trees:
         return docs.where(_has_letter())
-    return docs.where(_has_letter() & (_guess(docs.sparkSession, model).score >= min_score))
+    guess = _guess(docs.sparkSession, model)
+    return docs.where(_has_letter() & (guess.score >= min_score) & (guess.bits_per_byte <= max_bits_per_byte))
 
 
 def _has_letter() -> Column:

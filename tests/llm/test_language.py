@@ -84,6 +84,16 @@ def test_every_row_gets_a_language_from_its_whole_text(spark, labelled):
     assert sorted(row.doc_id for row in kept.select("doc_id").collect()) == [0, 0, 1, 1, 2, 2, 3, 3]
 
 
+def test_a_text_in_none_of_the_languages_is_rejected_and_texts_are_scored_once(spark, labelled, capsys):
+    docs = corpus(spark, [(1, "the dog runs"), (2, "собака бежит через улицу"), (3, "ο σκύλος τρέχει στον δρόμο")])
+    model = train_languages(labelled)
+    assert sorted(by_id(drop_unidentified(docs, model, max_bits_per_byte=math.inf))) == [1, 2, 3]
+    kept = drop_unidentified(docs, model)
+    kept.explain()
+    assert capsys.readouterr().out.count("guess_language(") == 1
+    assert list(by_id(kept)) == [1]
+
+
 def test_a_tie_goes_to_the_first_language_and_is_rejected(spark):
     docs = corpus(spark, [(None, "the same words", name) for name in "cab"])
     model = train_languages(docs)
