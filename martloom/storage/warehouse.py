@@ -11,19 +11,15 @@ from martloom.storage.location import Location
 from martloom.storage.scratch import save
 from martloom.storage.table import Table, TableSpec
 
-# A table may have thousands of small day folders, each with a fixed cost. By default Spark would leave a megabyte of
-# them to one task to write, yet start a task for every single one to list it.
-FOLDER_DEFAULTS = {
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
-}
+# A table may have thousands of day folders, and by default Spark starts a task for every single one to list it.
+LISTING_DEFAULTS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "32"}
 
 
 class Warehouse:
     """Gives access to the tables of one warehouse: `warehouse[DIM_USER].read()`."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = tune(spark, FOLDER_DEFAULTS)
+        self.spark = tune(spark, LISTING_DEFAULTS)
         self.root = Location(spark, root)
 
     def __getitem__(self, spec: TableSpec) -> Table:

@@ -5,8 +5,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from martloom.session import tune
 from martloom.storage.warehouse import Warehouse
 
+# Even a small batch may touch hundreds of day folders, which Spark would leave to one task to write in turn.
+# A stream works in its own copy of the session, so this does not reach other jobs.
+BATCH_DEFAULTS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}
+
 
 def start_stream(
     name: str,
@@ -20,9 +25,14 @@ def start_stream(
     It runs at the interval `every`, such as '30 seconds'; with None it stops once it has caught up.
     After a stop Spark replays the unfinished batch under the same id, so `write_batch` must be repeatable.
     """
+
+    def write_tuned(batch: DataFrame, batch_id: int) -> None:
+        tune(batch.sparkSession, BATCH_DEFAULTS)
+        write_batch(batch, batch_id)
+
     writer = (
         rows.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
+        .foreachBatch(write_tuned)
         .option("checkpointLocation", warehouse.checkpoint_folder(name))
     )
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

@@ -18,7 +18,7 @@ from martloom.queries.shop import EXTRACT_TIME
 from martloom.sources.extract import Extract
 from martloom.storage import catalog
 from martloom.storage.table import Table
-from martloom.streaming import imports, views
+from martloom.streaming import imports, runner, views
 from martloom.streaming.changes import start_dimension, start_order_fact
 from tests.support import (
     arrow_rows,
@@ -126,6 +126,19 @@ def assert_traffic(view, extract):
     assert_estimates(view, extract.sql(sales_sql.HOURLY_EVENTS), ["dt", "hour", "source"], "uv", 0.05)
 
 
+def test_the_settings_of_batches_stay_within_their_stream(spark, odd, warehouse):
+    def settings_of(session):
+        return {key: session.conf.get(key, None) for key in runner.BATCH_DEFAULTS}
+
+    def write_batch(batch, _):
+        seen.append(settings_of(batch.sparkSession))
+
+    seen, chunks = [], Extract(spark, odd.folder).stream("doc_chunks")
+    runner.start_stream("settings", chunks, write_batch, warehouse, None).awaitTermination()
+    assert seen == [runner.BATCH_DEFAULTS]
+    assert not any(settings_of(spark).values())
+
+
 def test_traffic_in_batches(odd, warehouse, deliver):
     deliver("ods_user_behavior", partial(views.start_traffic, warehouse=warehouse), catalog.TRAFFIC_VIEW)
     assert_traffic(warehouse[catalog.TRAFFIC_VIEW].read(), odd)
