@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martloom.functions.vectors import fingerprint
+from martloom.operators.bulk_search import listed_matches, match_lists
 from martloom.operators.cell_index import CellIndex, cluster, root_of_count
 from martloom.operators.combining import concerning
 from martloom.operators.matching import Search, top_matches
@@ -48,7 +49,7 @@ def nearest_neighbours(
 ) -> DataFrame:
     """For each query (key, `vector`, `depth` up to `max_depth`) its `depth` nearest items, if so many exist.
 
-    Items have a key, a `vector` and any columns to return. Scores are exact; only the choice of items
+    Items have a unique key, a `vector` and any columns to return. Scores are exact; only the choice of items
     is approximate. Copies of a vector cost nothing on either side: equal queries are searched once, and
     of equal items only the first `max_depth` can be in any answer, since ties go to the smaller key.
     """
@@ -60,13 +61,12 @@ def nearest_neighbours(
         F.first("vector").alias("vector"), F.max("depth").alias("depth"), F.count("*").alias("copies")
     )
 
-    search = _cosine_search(items, "vector_key", item_key)
-    answers = _search_by_index(materialize(distinct, "distinct-queries"), contenders, search, accuracy)
+    search = Search(cosine, "vector_key", item_key)
+    answers = _search_by_index(distinct, contenders.select(item_key, "vector"), search, accuracy)
 
     # Stored answers join through a shuffle of their own, which Spark can split for a popular vector.
-    answers = materialize(answers.drop("depth"), "answers")
-    matches = queries.select(query_key, "depth", "vector_key").join(answers, "vector_key")
-    return matches.where("rank <= depth").drop("vector_key")
+    lists = queries.select(query_key, "depth", "vector_key").join(materialize(answers, "answers"), "vector_key")
+    return _with_item_columns(listed_matches(lists, query_key, item_key), contenders, item_key)
 
 
 def nearest_unseen(
@@ -104,6 +104,16 @@ def _cosine_search(items: DataFrame, query_key: str, item_key: str) -> Search:
     return Search(cosine, query_key, item_key, carry=tuple(items.drop(item_key, "vector").columns))
 
 
+def _with_item_columns(matches: DataFrame, items: DataFrame, item_key: str) -> DataFrame:
+    """Add the items' other columns to the final matches, so that no mere candidate has to carry them."""
+    columns = items.drop(item_key, "vector").columns
+    if not columns:
+        return matches
+    details = items.select(F.col(item_key).alias("described"), *columns).dropDuplicates(["described"])
+    described = matches.join(details, F.col(item_key).eqNullSafe(F.col("described")))
+    return described.select(*matches.drop("score", "rank").columns, *columns, "score", "rank")
+
+
 def _search_by_index(queries: DataFrame, items: DataFrame, search: Search, accuracy: Accuracy) -> DataFrame:
     def build_index() -> CellIndex:
         total, width = items.agg(F.count("*"), F.max(F.size("vector"))).first()
@@ -120,7 +130,8 @@ def _search_by_index(queries: DataFrame, items: DataFrame, search: Search, accur
     log.info("A query probes %d of %d cells.", usual, len(index.centroids))
     # A vector that stands for many queries weighs more in the overall recall, so it probes further.
     probes = F.ceil(usual * F.sqrt("copies"))
-    return index.search_cells(stored, index.nearest_cells(probes, F.col("depth")), search)
+    routed = stored.withColumn("cells", index.nearest_cells(probes, F.col("depth")))
+    return match_lists(routed, stored.count(), index, search.query_key, search.item_key)
 
 
 def _probes_for_recall(index: CellIndex, trial: DataFrame, search: Search, recall: float) -> int:
