@@ -78,17 +78,21 @@ def listed_matches(lists: DataFrame, query_key: str, item_key: str) -> DataFrame
 def _in_shards(queries: DataFrame, index: CellIndex, item_key: str, shards: int) -> tuple[DataFrame, DataFrame]:
     """A row for each query and `shard` with its `cells` there, and each item with its `shard`.
 
-    A cell that lies across a cut is shared out by hash, so a crowded cell makes no shard larger.
+    Cells are numbered anew so that similar ones, which are probed together, share a shard. A cell that lies across a
+    cut is shared out by hash, so a crowded cell makes no shard larger.
     """
-    size = max(1, math.ceil(index.sizes.sum() / shards))
-    ends = np.cumsum(index.sizes)
-    starts = ends - index.sizes
+    order = _by_similarity(np.arange(len(index.centroids)), index.centroids)
+    sizes, numbers = index.sizes[order], np.argsort(order)
+    size, ends = max(1, math.ceil(sizes.sum() / shards)), np.cumsum(sizes)
+    starts = ends - sizes
 
     def of_cell(values: np.ndarray) -> str:
         return f"CAST(array({', '.join(map(str, values))}) AS array<bigint>)[cell_id]"
 
-    shard = f"({of_cell(starts)} + pmod(xxhash64({item_key}), {of_cell(index.sizes)})) DIV {size} AS shard"
-    items = index.items.selectExpr(item_key, "vector AS item_vector", "cell_id", shard)
+    queries = queries.withColumn("cells", F.expr(f"transform(cells, cell_id -> int({of_cell(numbers)}))"))
+    items = index.items.selectExpr(item_key, "vector AS item_vector", f"int({of_cell(numbers)}) AS cell_id")
+    position = f"{of_cell(starts)} + pmod(xxhash64({item_key}), {of_cell(sizes)})"
+    items = items.withColumn("shard", F.expr(f"({position}) DIV {size}"))
 
     cuts = np.arange(shards + 1) * size
     spans = zip(np.searchsorted(ends, cuts[:-1], "right"), np.searchsorted(starts, cuts[1:]))
@@ -99,6 +103,16 @@ def _in_shards(queries: DataFrame, index: CellIndex, item_key: str, shards: int)
     return routed.drop("low", "high"), items
 
 
+def _by_similarity(cells: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """The cells, halved again and again across the direction in which their centroids differ most."""
+    if len(cells) <= 2:
+        return cells
+    points = centroids[cells] - centroids[cells].mean(axis=0)
+    direction = np.linalg.svd(points, full_matrices=False).Vh[0]
+    halves = np.array_split(cells[np.argsort(points @ direction)], 2)
+    return np.concatenate([_by_similarity(half, centroids) for half in halves])
+
+
 class _Shard:
     """The items of one task, which must be sorted by cell."""
 

@@ -81,27 +81,23 @@ def nearest_unseen(
     """Like `nearest_neighbours` at depth `count`, but without the (query key, item key) pairs of `seen`.
 
     Each query fetches a few spare items and drops those it has seen. The rare query that is then left
-    short, because it has seen most of its neighbourhood, is answered by an exact search. `seen` is read
-    several times.
+    short, because it has seen most of its neighbourhood, is answered by an exact search. `items` and `seen`
+    are read several times.
     """
-    search = _cosine_search(items, query_key, item_key)
+    search, vectors = Search(cosine, query_key, item_key), items.select(item_key, "vector")
     seen_counts = seen.groupBy(query_key).agg(F.count("*").alias("seen"))
     spare = F.least(F.coalesce("seen", F.lit(0)), F.lit(SPARE_ITEMS)).cast("int")
     deeper = queries.join(seen_counts, query_key, "left").withColumn("depth", count + spare)
-    fetched = nearest_neighbours(deeper, items, query_key, item_key, count + SPARE_ITEMS, accuracy)
+    fetched = nearest_neighbours(deeper, vectors, query_key, item_key, count + SPARE_ITEMS, accuracy)
     unseen = fetched.join(seen, [query_key, item_key], "left_anti").withColumn("depth", F.lit(count))
     answers = materialize(search.rank(unseen), "unseen")
 
     short = seen_counts.where(F.col("seen") > SPARE_ITEMS).join(answers.where("rank = depth"), query_key, "left_anti")
-    if short.isEmpty():
-        return answers
-    retried = concerning(queries, short, query_key).withColumn("depth", F.lit(count))
-    exact = top_matches(retried, items, search, excluded=concerning(seen, short, query_key))
-    return answers.join(short, query_key, "left_anti").unionByName(exact)
-
-
-def _cosine_search(items: DataFrame, query_key: str, item_key: str) -> Search:
-    return Search(cosine, query_key, item_key, carry=tuple(items.drop(item_key, "vector").columns))
+    if not short.isEmpty():
+        retried = concerning(queries, short, query_key).withColumn("depth", F.lit(count))
+        exact = top_matches(retried, vectors, search, excluded=concerning(seen, short, query_key))
+        answers = answers.join(short, query_key, "left_anti").unionByName(exact)
+    return _with_item_columns(answers, items, item_key)
 
 
 def _with_item_columns(matches: DataFrame, items: DataFrame, item_key: str) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from martloom.operators import bulk_search
 from martloom.operators.cell_index import CellIndex
-from martloom.operators.neighbours import nearest_neighbours
+from martloom.operators.neighbours import nearest_neighbours, nearest_unseen
 from martloom.storage import scratch
-from tests.support import assert_same_rows
-from tests.test_vector_search import FEW_TRIALS, WIDTH, a_third_are_copies, brute_force, frame, structureless
+from tests.support import assert_same_rows, records
+from tests.test_vector_search import FEW_TRIALS, WIDTH, a_third_are_copies, brute_force, frame, pairs, structureless
 
 
 @pytest.fixture
@@ -37,7 +37,7 @@ def test_lists_are_exact_within_the_probed_cells_even_if_a_cell_spans_shards(
     probed = generator.random((100, 8)) < 0.4
     depth = generator.integers(1, 12, 100, dtype=np.int32)
     placed = frame(spark, "item", items, cell_id=homes).repartition(3)
-    index = CellIndex(placed, np.zeros((8, WIDTH)), np.bincount(homes, minlength=8), np.zeros(8))
+    index = CellIndex(placed, structureless(8, 4), np.bincount(homes, minlength=8), np.zeros(8))
     cells = pa.array(list(map(np.flatnonzero, probed)), pa.list_(pa.int32()))
     asked = frame(spark, "query", queries, depth=depth, cells=cells)
 
@@ -54,3 +54,23 @@ def test_no_shuffle_has_a_row_for_each_probed_cell(spark, steps, capsys):
     steps[-1].explain("formatted")
     shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)
     assert 3000 < max(map(float, shuffled)) <= 6 * 3000
+
+
+def test_item_columns_join_only_the_final_answers(spark, steps):
+    seen = np.random.default_rng(6).random((40, 300)) < 0.05
+    seen[0, 10:] = True
+    asked = frame(spark, "query", structureless(40, 7))
+    items = frame(spark, "item", structureless(300, 8), name=[f"item {item}" for item in range(300)])
+    found = records(nearest_unseen(asked, items, pairs(spark, seen), "query", "item", 5, FEW_TRIALS))
+    assert len(found) == 5 * 40
+    assert all(row["name"] == f"item {row['item']}" and not seen[row["query"], row["item"]] for row in found)
+    assert not any("name" in step.columns for step in steps)
+
+
+def test_a_query_that_probes_similar_cells_visits_one_shard(spark):
+    centroids = np.tile(np.arange(4.0), 2)[:, None] * np.ones(WIDTH)
+    placed = frame(spark, "item", structureless(80, 9), cell_id=np.arange(80, dtype=np.int32) % 8)
+    index = CellIndex(placed, centroids, np.full(8, 10), np.zeros(8))
+    cells = pa.array([[cell, cell + 4] for cell in range(4)], pa.list_(pa.int32()))
+    routed, _ = bulk_search._in_shards(frame(spark, "query", structureless(4, 10), cells=cells), index, "item", 4)
+    assert routed.count() == 4
