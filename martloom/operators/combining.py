@@ -31,9 +31,12 @@ def summary_for_join(rows: DataFrame, key: str, *aggregates: Column) -> DataFram
     return rows.groupBy(key, F.isnull(key).alias("needless")).agg(*aggregates).drop("needless")
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Hash rows that are about to multiply over all shuffle partitions, which Spark then won't coalesce."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+def spread(rows: DataFrame, key: str, at_least: int = 1) -> DataFrame:
+    """Hash rows that are about to multiply over all shuffle partitions, which Spark then won't coalesce.
+
+    `at_least` raises the number of partitions, for a caller that knows how many rows are coming.
+    """
+    return rows.repartition(max(at_least, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))), key)
 
 
 def sum_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ list, and an equi-join of users with these shelf fronts gives the exact result.
 """
 
 import itertools
+import math
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -38,6 +39,9 @@ TIERS = sorted({BASE_POINTS + sum(outcome) for outcome in _MATCH_OUTCOMES}, reve
 
 MAX_BROADCAST_SHELVES = 250_000
 
+# Collecting lists per user makes a task sort its liked shelves. This many take about 70 MB, and stay in memory.
+LIKED_SHELVES_PER_TASK = 500_000
+
 
 def _on_shelves(rows: DataFrame, values: dict[str, Column]) -> DataFrame:
     """One row for each `shelf` that can be formed from the given values of each attribute, null being open."""
@@ -84,8 +88,11 @@ def recommend(portraits: DataFrame, products: DataFrame, count: int = 7) -> Data
         "brand": F.col("prefer_brand"),
         "price_range": F.array("prefer_price_range"),
     }
+    tastes = materialize(portraits.select("user_id", "prefer_category", "prefer_brand", "prefer_price_range"), "tastes")
+    fan_out = math.prod(F.size(choices).cast("bigint") + 1 for choices in likes.values())
+    tasks = math.ceil((tastes.agg(F.sum(fan_out)).first()[0] or 0) / LIKED_SHELVES_PER_TASK)
     # A portrait fans out to dozens of shelves. Spreading users first keeps those out of any shuffle.
-    liked = _on_shelves(spread(portraits, "user_id"), likes).join(fronts, "shelf")
+    liked = _on_shelves(spread(tastes, "user_id", tasks), likes).join(fronts, "shelf")
 
     def first_ids(points: int) -> Column:
         ids = F.flatten(F.collect_list(F.when(F.col("points") == points, F.col("ids"))))

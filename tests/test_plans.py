@@ -80,6 +80,19 @@ def test_the_products_that_all_new_users_get_are_split(spark, small, settings, m
     assert plan_of(recommended).split("\n\n")[0].count("skew=true") == 2
 
 
+@pytest.mark.parametrize("users", [10_000, 40_000])
+def test_the_liked_shelves_that_one_task_sorts_do_not_grow_with_the_users(spark, small, plan_of, users):
+    tastes = spark.range(users).selectExpr(
+        "id AS user_id",
+        "CAST(sequence(1, 9) AS array<string>) AS prefer_category",
+        "CAST(sequence(1, 49) AS array<string>) AS prefer_brand",
+        f"'{portraits.LOWEST_PRICE_RANGE}' AS prefer_price_range",
+    )
+    plan = plan_of(preference_recommendations.recommend(tastes, Shop(spark, small.folder).products))
+    tasks = int(re.search(r"hashpartitioning\(user_id#\w+, (\d+)\), REPARTITION_BY_NUM", plan)[1])
+    assert users * 10 * 50 * 2 / tasks <= 500_000
+
+
 def test_the_join_with_a_huge_order_is_split_even_though_a_rollup_follows(spark, settings, plan_of):
     settings(SMALL_SKEW)
     # Spark measures skew in compressed bytes, so the lines must differ as real ones do.
