@@ -23,12 +23,18 @@ DISTANCES_PER_MATRIX = 1 << 21
 
 
 def blocks_with_closeness(vectors: pa.Array, centroids: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Blocks of unit vectors, each with a vectors x centroids matrix that is greater for nearer pairs."""
+    """Blocks of unit vectors, each with a vectors x centroids matrix that is greater for nearer pairs.
+
+    Each block overwrites the matrix of the one before.
+    """
     half_norms = (centroids**2).sum(axis=1) / 2
     size = max(1, DISTANCES_PER_MATRIX // len(centroids))
+    matrix = np.empty((min(size, len(vectors)), len(centroids)))
     for start in range(0, len(vectors), size):
         points = as_unit_matrix(vectors.slice(start, size))
-        yield points, points @ centroids.T - half_norms
+        closeness = np.matmul(points, centroids.T, out=matrix[: len(points)])
+        closeness -= half_norms
+        yield points, closeness
 
 
 def assign(vectors: pa.Array, centroids: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -67,7 +73,8 @@ def _directions(vectors: DataFrame) -> DataFrame:
     def direction(batch: pa.Array) -> pa.Array:
         return pa.array(list(np.rint(as_unit_matrix(batch) * DIRECTION_LENGTH).astype(np.int32)))
 
-    return vectors.select(direction("vector").alias("direction"))
+    # Otherwise Spark copies the call into a later filter, and every task starts a second Python worker for it.
+    return vectors.select(direction.asNondeterministic()("vector").alias("direction"))
 
 
 def _iterate(vectors: DataFrame, centroids: np.ndarray) -> tuple[float, np.ndarray]:

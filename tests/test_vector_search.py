@@ -2,6 +2,7 @@
 
 import logging
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from martloom.operators import kmeans, matching
 from martloom.operators.cell_index import CellIndex, cluster, root_of_count
 from martloom.operators.matching import Search, top_matches
 from martloom.operators.neighbours import Accuracy, nearest_neighbours, nearest_unseen
+from martloom.operators.ranking import distinct_sample
 from martloom.operators.scoring import cosine, equals, restricted, round_half_up
 from martloom.storage.scratch import materialize
 from tests.support import assert_same_rows, recall, records
@@ -177,6 +179,24 @@ def test_rescaled_copies_do_not_use_up_the_centroids(spark):
     assert len(centroids) == placed.select("cell_id").distinct().count() == 10
 
 
+def test_drawing_seeds_takes_one_python_worker_per_task(spark, capsys):
+    directions = kmeans._directions(frame(spark, "item", structureless(1000, 15)))
+    distinct_sample(directions, "direction", 5, 1000).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
+def test_assigning_many_blocks_holds_one_matrix_of_distances():
+    vectors, centroids = pa.array(list(structureless(10_000, 16))), unit(structureless(1000, 17))
+    tracemalloc.start()
+    try:
+        assigned = sum(len(nearest) for _, nearest, _ in kmeans.assign(vectors, centroids))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert assigned == 10_000
+    assert peak < 1.5 * 8 * kmeans.DISTANCES_PER_MATRIX
+
+
 def test_reaching_a_limit_of_the_index_is_an_error(spark, monkeypatch):
     with pytest.raises(ValueError, match="too many"):
         root_of_count(10**10, 1024)
